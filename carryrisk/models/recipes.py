@@ -53,3 +53,4 @@ LOGISTIC = logistic_recipe("logistic", FEATURES + RATIOS, test_share=0.6)
 RATING_LOGISTIC = logistic_recipe("rating_logistic", _RATED_FEATURES + RATIOS, test_share=0.7)
 RATING_ONLY = Recipe("rating_only", (RATING_INPUT,), test_share=0.7, learn=fit_rating_only)
 BOOSTED = boosted_recipe()
+STANDARD_RECIPES = (LOGISTIC, RATING_LOGISTIC, RATING_ONLY, BOOSTED)

@@ -18,7 +18,7 @@ from carryrisk.models.logistic import (
     usable_rows,
     with_log_odds,
 )
-from carryrisk.models.recipes import BOOSTED, LOGISTIC, RATING_LOGISTIC, RATING_ONLY, Recipe
+from carryrisk.models.recipes import BOOSTED, LOGISTIC, STANDARD_RECIPES, Recipe
 from carryrisk.models.scoring import model_inputs, score_pd
 from carryrisk.operators.metrics import accuracy
 from carryrisk.operators.roc import roc_auc
@@ -94,7 +94,7 @@ def _set_sizes(book: DataFrame) -> dict[str, int] | None:
 
 def compare_models(
     loans: DataFrame,
-    recipes: Sequence[Recipe] = (LOGISTIC, RATING_LOGISTIC, RATING_ONLY, BOOSTED),
+    recipes: Sequence[Recipe] = STANDARD_RECIPES,
     test_share: float = 0.3,
 ) -> DataFrame:
     """Accuracy and ROC area of models trained and tested on the loans that all of them can use."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carryrisk.functions.credit import classify
 from carryrisk.operators import agreement, metrics, monitoring, roc
 from carryrisk.operators.feeds import model_scores
+from carryrisk.plans.inputs import scored_pairs
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming.scores import monitor_daily_scores
 from carryrisk.workspace import fresh_folder
@@ -15,12 +16,6 @@ _MODEL = ["model_id"]
 _SEGMENT = ["model_id", "grain", "portfolio_id"]
 
 
-def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's current scores with the labelled loans that they are about."""
-    scores = model_scores(read_table(spark, data_dir, "pd_scores"))
-    return metrics.align_predictions(scores, read_table(spark, data_dir, "loans"))
-
-
 def scores_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current score beside the borrower's outcome, and its call at 60%."""
     return scored_pairs(spark, data_dir).select(

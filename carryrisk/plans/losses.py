@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.operators import loss
 from carryrisk.operators.feeds import borrower_scores
-from carryrisk.plans.evaluation import scored_pairs
+from carryrisk.plans.inputs import scored_pairs
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming.scores import track_portfolio_loss
 from carryrisk.workspace import fresh_folder

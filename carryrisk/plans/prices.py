@@ -8,18 +8,13 @@ from carryrisk.jobs.commodities import forecast_prices
 from carryrisk.jobs.loading import load_prices
 from carryrisk.jobs.merging import merge_price_curve
 from carryrisk.operators import curves, forecast
-from carryrisk.operators.feeds import current_curve
 from carryrisk.operators.strategies import backtest_seasonal_contract
+from carryrisk.plans.inputs import quoted_curve
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming.prices import track_price_trends
 from carryrisk.workspace import fresh_folder
 
 
-def quoted_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current price of every series and date in the quote feed."""
-    return current_curve(read_table(spark, data_dir, "price_quotes"))
-
-
 def price_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curve that the price history files give once bad lines are set aside."""
     return load_prices(spark, data_dir, fresh_folder(spark, "price-files"))

@@ -9,7 +9,7 @@ from carryrisk.operators import inventory, valuation
 from carryrisk.operators.curves import price_corrections
 from carryrisk.operators.feeds import distinct_legs, valid_legs
 from carryrisk.operators.schedules import best_schedules
-from carryrisk.plans.prices import quoted_curve
+from carryrisk.plans.inputs import quoted_curve
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming.storage import track_contract_values, track_inventory_breaches
 from carryrisk.workspace import fresh_folder

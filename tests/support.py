@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -103,3 +104,10 @@ def assert_matches_sql(result, data_dir, sql):
         zip(expected.column_names, expected.schema.types)
     )
     assert_same_rows(records(actual), records(expected))
+
+
+def exact_auc(probabilities, labels):
+    """The share of all default and non-default combinations in the right order, ties half."""
+    probabilities, labels = np.asarray(probabilities, float), np.asarray(labels)
+    gaps = probabilities[labels == 1][:, None] - probabilities[labels == 0]
+    return (np.sign(gaps).mean() + 1) / 2 if gaps.size else None
