@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -47,11 +45,6 @@ def is_labelled(label: Column | str = "is_default") -> Column:
     return as_column(label).isin(0, 1)
 
 
-def is_complete(columns: Sequence[str]) -> Column:
-    """Whether none of the columns is null."""
-    return functools.reduce(operator.and_, [F.col(name).isNotNull() for name in columns])
-
-
 def is_probability(pd: Column | str = "pd") -> Column:
     """Whether the value lies within [0, 1]; NaN does not."""
     return as_column(pd).between(0.0, 1.0)
@@ -89,9 +82,3 @@ def loss_given_default(
 ) -> Column:
     """The money lost if the borrower defaults; null unless the amount is finite."""
     return (1 - recovery) * finite(amount)
-
-
-def log_loss(log_odds: Column | str, label: Column | str = "is_default") -> Column:
-    """The natural log loss of one prediction, without overflow for extreme log-odds."""
-    against = (1 - 2 * as_column(label)) * as_column(log_odds)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return functools.reduce(operator.and_, [F.col(name).isNotNull() for name in columns])
+
+
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite."""
     return F.when(F.abs(value) < math.inf, as_column(value))

@@ -3,16 +3,36 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carryrisk.jobs.loading import load_prices
 from carryrisk.operators import forecast, valuation
-from carryrisk.operators.feeds import valid_legs
+from carryrisk.operators.feeds import distinct_legs
+from carryrisk.operators.inventory import audit_terms
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from carryrisk.workspace import materialize
 
 
+def write_forecast(
+    curve: DataFrame, outputs: Outputs, horizon: int = forecast.HORIZON_MONTHS
+) -> DataFrame:
+    """Fit every series; write ``price_trends``, ``price_seasons`` and ``price_forecast``."""
+    models = materialize(forecast.fit_price_models(curve))
+    outputs.write("price_trends", models.drop("seasons"))
+    outputs.write("price_seasons", forecast.price_seasonality(models))
+    return outputs.write("price_forecast", forecast.price_forecast(models, horizon))
+
+
+def write_valuation(curve: DataFrame, input_dir: str, outputs: Outputs) -> DataFrame:
+    """Value the book; write ``term_problems``, ``leg_problems`` and ``contract_values``."""
+    contracts = read_table(outputs.spark, input_dir, "storage_contracts")
+    legs = distinct_legs(read_table(outputs.spark, input_dir, "contract_legs"))
+    assessed = materialize(valuation.assess_legs(legs, contracts, curve))
+    outputs.write("term_problems", audit_terms(contracts))
+    outputs.write("leg_problems", valuation.leg_problems(assessed))
+    return outputs.write("contract_values", valuation.value_assessed_legs(assessed, contracts))
+
+
 def forecast_prices(
     spark: SparkSession,
     input_dir: str,
@@ -20,29 +40,21 @@ def forecast_prices(
     files: str | None = None,
     horizon: int = forecast.HORIZON_MONTHS,
 ) -> DataFrame:
-    """Fit every series; write ``price_trends``, ``price_seasons`` and ``price_forecast``.
+    """Load the price files, and write each series' trend, seasons and ``price_forecast``.
 
     The forecast has the columns of a curve, so contracts can be valued on it.
     """
-    outputs = Outputs(spark, output_dir)
     curve = load_prices(spark, input_dir, output_dir, files)
-    models = materialize(forecast.fit_price_models(curve))
-    outputs.write("price_trends", models.drop("seasons"))
-    outputs.write("price_seasons", forecast.price_seasonality(models))
-    return outputs.write("price_forecast", forecast.price_forecast(models, horizon))
+    return write_forecast(curve, Outputs(spark, output_dir), horizon)
 
 
 def value_storage(
     spark: SparkSession, input_dir: str, output_dir: str, files: str | None = None
 ) -> DataFrame:
-    """Value every storage contract; write ``leg_problems`` and ``contract_values``.
+    """Load the price files, and write the ``contract_values`` of the whole storage book.
 
-    ``leg_problems`` names the legs that have no price and those that were left out.
+    ``leg_problems`` names the legs that have no price or were left out, and ``term_problems`` the
+    contracts whose terms look wrong.
     """
-    outputs = Outputs(spark, output_dir)
     curve = load_prices(spark, input_dir, output_dir, files)
-    contracts = read_table(spark, input_dir, "storage_contracts")
-    legs = read_table(spark, input_dir, "contract_legs")
-    outputs.write("leg_problems", valuation.leg_problems(legs, contracts, curve))
-    values = valuation.value_contracts(valid_legs(legs), contracts, curve)
-    return outputs.write("contract_values", values)
+    return write_valuation(curve, input_dir, Outputs(spark, output_dir))

@@ -31,7 +31,7 @@ _TICK = datetime.timedelta(microseconds=1)
 
 
 def newer_rows(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each key's latest row if it beats the stored one, which comes along as struct ``previous``."""
+    """Each key's latest row if it beats the stored one, which comes along as ``previous``."""
     incoming = latest(rows, table.key, order)
     whole_row = F.struct(*rows.columns)
     if table.last_batch() is None:

@@ -1,7 +1,8 @@
 """Jobs that fit a default model on part of the book, test it on the rest and score all of it.
 
-Each writes the same evaluation of its held-out loans: ``test_confusion_matrix`` and
-``test_class_report`` at 60%, ``test_accuracy`` at 50%, ``test_roc_curve`` and ``test_roc_area``.
+Each saves its ``model`` and writes the same evaluation of its held-out loans:
+``test_confusion_matrix`` and ``test_class_report`` at 60%, ``test_accuracy`` at 50%,
+``test_roc_curve`` and ``test_roc_area``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import classify, is_labelled, round_pd
 from carryrisk.models.boosting import TREES
-from carryrisk.models.logistic import LogisticModel, model_terms
 from carryrisk.models.rating_only import rating_prior_pd
 from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, RATING_ONLY, Recipe, boosted_recipe
 from carryrisk.models.scoring import Model, score_pd
@@ -21,24 +21,27 @@ from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from carryrisk.workspace import materialize
 
+EVALUATION_TABLES = {
+    "test_roc_curve": roc.roc_curve,
+    "test_roc_area": roc.roc_auc,
+    "test_confusion_matrix": metrics.confusion_matrix,
+    "test_class_report": metrics.classification_report,
+    "test_accuracy": metrics.accuracy,
+}
+
 
 def _fit(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> tuple[Model | None, DataFrame]:
     """The fitted model, and the prepared book with its ``raw_pd``."""
     book = recipe.prepare(loans)
     model = recipe.fit(book)
-    if isinstance(model, LogisticModel):
-        outputs.write("model", model_terms(outputs.spark, model))
+    if model:
+        model.save(outputs)
     return model, score_pd(model, book)
 
 
 def _evaluate(scored: DataFrame, outputs: Outputs) -> None:
     held_out = scored.where(F.col("is_test") & is_labelled() & F.col("raw_pd").isNotNull())
-    pairs = held_out.select("is_default", F.col("raw_pd").alias("pd"))
-    outputs.write("test_confusion_matrix", metrics.confusion_matrix(pairs))
-    outputs.write("test_class_report", metrics.classification_report(pairs))
-    outputs.write("test_accuracy", metrics.accuracy(pairs))
-    outputs.write("test_roc_curve", roc.roc_curve(pairs))
-    outputs.write("test_roc_area", roc.roc_auc(pairs))
+    outputs.write_all(held_out.select("is_default", F.col("raw_pd").alias("pd")), EVALUATION_TABLES)
 
 
 def _rank_losses(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> DataFrame:

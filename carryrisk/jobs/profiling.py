@@ -16,6 +16,7 @@ from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 
 PROFILE_TABLES = {
+    "column_summary": loan_profile.column_summary,
     "columns": profile_columns,
     "class_counts": loan_profile.class_counts,
     "fico_histogram": loan_profile.score_histogram,
@@ -24,15 +25,13 @@ PROFILE_TABLES = {
     "default_crosstab": loan_profile.default_crosstab,
     "credit_line_means": loan_profile.credit_line_means,
     "correlations": loan_profile.correlations,
-    "column_summary": loan_profile.column_summary,
 }
 
 
 def profile_loans(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write every profile table of the loan book, and return ``column_summary``."""
-    loans, outputs = read_table(spark, input_dir, "loans"), Outputs(spark, output_dir)
-    written = {name: outputs.write(name, build(loans)) for name, build in PROFILE_TABLES.items()}
-    return written["column_summary"]
+    loans = read_table(spark, input_dir, "loans")
+    return Outputs(spark, output_dir).write_all(loans, PROFILE_TABLES)["column_summary"]
 
 
 def build_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.functions.numbers import MONEY, total
-from carryrisk.jobs.commodities import forecast_prices, value_storage
+from carryrisk.jobs.commodities import write_forecast, write_valuation
+from carryrisk.jobs.loading import load_prices
 from carryrisk.jobs.modelling import boosted_losses, rating_priors
 from carryrisk.models.boosting import TREES
 from carryrisk.sources.outputs import Outputs
@@ -16,7 +15,8 @@ from carryrisk.sources.outputs import Outputs
 
 def _figures(table: DataFrame, **aggregates: Column) -> Column:
     """Named aggregates of a table, as one struct that can stand beside those of other tables."""
-    return table.select(F.struct(*[value.alias(name) for name, value in aggregates.items()])).scalar()
+    named = [value.alias(name) for name, value in aggregates.items()]
+    return table.select(F.struct(*named)).scalar()
 
 
 def risk_report(
@@ -31,17 +31,19 @@ def risk_report(
     The output folder stands for one run. A job whose last table is already there is not run again,
     so starting the same command after a stop resumes it.
     """
-
-    def finished(job, folder: str, last_table: str) -> Outputs:
-        outputs = Outputs(spark, f"{output_dir}/{folder}")
-        if not outputs.has(last_table):
-            job(spark, input_dir, outputs.folder)
-        return outputs
-
-    prices = finished(functools.partial(forecast_prices, files=files), "prices", "price_forecast")
-    storage = finished(functools.partial(value_storage, files=files), "storage", "contract_values")
-    losses = finished(functools.partial(boosted_losses, trees=trees), "losses", "scored_book")
-    ratings = finished(rating_priors, "ratings", "priors")
+    prices, storage, losses, ratings = (
+        Outputs(spark, f"{output_dir}/{job}") for job in ("prices", "storage", "losses", "ratings")
+    )
+    if not prices.has("price_curve"):
+        load_prices(spark, input_dir, prices.folder, files)
+    if not prices.has("price_forecast"):
+        write_forecast(prices.read("price_curve"), prices)
+    if not storage.has("contract_values"):
+        write_valuation(prices.read("price_curve"), input_dir, storage)
+    if not losses.has("scored_book"):
+        boosted_losses(spark, input_dir, losses.folder, trees)
+    if not ratings.has("priors"):
+        rating_priors(spark, input_dir, ratings.folder)
 
     def rate_of(rating: int) -> Column:
         return F.max(F.when(F.col("rating") == rating, F.col("observed_rate")))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryrisk.models.logistic import LogisticModel, model_from_terms, model_terms
+from carryrisk.models.logistic import LogisticModel
 from carryrisk.models.recipes import LOGISTIC
-from carryrisk.models.scoring import model_inputs, score_pd
+from carryrisk.models.scoring import MODEL_TABLE, model_inputs, score_pd
 from carryrisk.operators.feeds import UPDATE_ORDER, latest, opening_states
 from carryrisk.operators.joins import broadcast_if_small
-from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
+from carryrisk.sources.keyed_table import KeyedTable
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from carryrisk.workspace import materialize
@@ -18,12 +18,13 @@ from carryrisk.workspace import materialize
 
 def saved_model(loans: DataFrame, output_dir: str) -> LogisticModel | None:
     """Load the logistic ``model`` from the output folder; the first call fits and saves it."""
-    spark = loans.sparkSession
-
-    def fit() -> DataFrame:
-        return model_terms(spark, LOGISTIC.fit(LOGISTIC.prepare(loans)))
-
-    return model_from_terms(Outputs(spark, output_dir).read_or_write("model", fit))
+    outputs = Outputs(loans.sparkSession, output_dir)
+    if not outputs.has(MODEL_TABLE):
+        model = LOGISTIC.fit(LOGISTIC.prepare(loans))
+        if model is None:
+            return None
+        model.save(outputs)
+    return LogisticModel.load(outputs)
 
 
 def rescore_changed_loans(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,8 +13,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import SEED, is_complete
-from carryrisk.models.logistic import usable_rows
+from carryrisk.functions.credit import SEED
+from carryrisk.functions.literals import small_table
+from carryrisk.functions.numbers import is_complete
+from carryrisk.models.scoring import MODEL_TABLE, usable_rows
+from carryrisk.sources.outputs import Outputs
 from carryrisk.workspace import materialize
 
 TREES = 100
@@ -61,20 +65,34 @@ class BoostedModel:
         """Each input's share of what all splits gained in training."""
         return dict(zip(self.inputs, self.ensemble.featureImportances.toArray().tolist()))
 
+    def save(self, outputs: Outputs) -> None:
+        """Write the ensemble to a new folder, and publish a ``model`` table that points to it."""
+        record = {"inputs": self.inputs, "ensemble": f"ensemble-{uuid.uuid4().hex[:12]}"}
+        self.ensemble.save(f"{outputs.folder}/{record['ensemble']}")
+        fields = "inputs array<string>, ensemble string"
+        outputs.write(MODEL_TABLE, small_table(outputs.spark, [record], fields))
+
+    @classmethod
+    def load(cls, outputs: Outputs) -> BoostedModel:
+        """Read what :meth:`save` wrote."""
+        inputs, ensemble = outputs.read(MODEL_TABLE).first()
+        return cls(tuple(inputs), GBTClassificationModel.load(f"{outputs.folder}/{ensemble}"))
+
 
 def fit_boosted_trees(
-    train: DataFrame, inputs: Sequence[str], trees: int = TREES
+    train: DataFrame, inputs: Sequence[str], trees: int = TREES, key: str = "customer_id"
 ) -> BoostedModel | None:
     """Fit ``is_default`` on the inputs; None if the usable rows lack a class.
 
-    The rows, and the residuals every ten trees, are checkpointed in the shared folder, so a lost
-    executor costs a few passes and not the whole fit.
+    The rows are dealt to tasks by their unique ``key``, so the model does not depend on how the
+    input was laid out. They, and the residuals every ten trees, are checkpointed in the shared
+    folder, so a lost executor costs a few passes and not the whole fit.
     """
-    rows = usable_rows(train, inputs).select(*inputs, "is_default")
+    rows = usable_rows(train, inputs).select(key, *inputs, "is_default")
     loans, defaults = rows.select(F.count("*"), F.count_if(F.col("is_default") == 1)).first()
     if not 0 < defaults < loans:
         return None
     cores = train.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(min(cores, loans / _FEWEST_ROWS_PER_TASK), loans / _MOST_ROWS_PER_TASK))
-    spread = _assemble(materialize(rows.repartition(tasks)), inputs)
+    spread = _assemble(materialize(rows.repartition(tasks, key).sortWithinPartitions(key)), inputs)
     return BoostedModel(tuple(inputs), GBTClassifier(maxIter=trees, **_SETTINGS).fit(spread))

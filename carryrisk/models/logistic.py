@@ -1,4 +1,4 @@
-"""Penalised logistic regression, fitted to its exact optimum by Spark aggregations.
+"""Penalised logistic regression, fitted to its exact optimum from sums that Spark adds up.
 
 The objective is the summed log loss plus ``penalty`` times half the squared weights, on unscaled
 inputs and with a free intercept. With so few inputs the Hessian is one row of sums, so Newton's
@@ -9,18 +9,19 @@ penalties share those scans.
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import is_complete, is_labelled, log_loss
-from carryrisk.functions.literals import for_each, small_table
-from carryrisk.models.newton import Derivatives, NewtonSearch
+from carryrisk.functions.literals import small_table
+from carryrisk.models.newton import NewtonSearch, loss_sums
+from carryrisk.models.scoring import MODEL_TABLE, usable_rows
+from carryrisk.sources.outputs import Outputs
 
 PENALTY = 1
 INTERCEPT = "intercept"
@@ -36,112 +37,105 @@ class LogisticModel:
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of default as a plain expression; null if an input is null."""
         log_odds = sum(F.col(term) * weight for term, weight in self.weights.items())
-        return rows.withColumn(name, _probability(log_odds + self.intercept))
+        return rows.withColumn(name, 1 / (1 + F.exp(-(log_odds + self.intercept))))
 
+    def terms(self) -> dict[str, float]:
+        """The intercept and the weights, by name."""
+        return {INTERCEPT: self.intercept, **self.weights}
 
-class Variant(NamedTuple):
-    """One of several fits on the same rows: its penalty, and the fold that it must not see."""
+    def save(self, outputs: Outputs) -> None:
+        """Publish the terms as the ``model`` table."""
+        records = [{"term": term, "weight": weight} for term, weight in self.terms().items()]
+        fields = "term string, weight double"
+        outputs.write(MODEL_TABLE, small_table(outputs.spark, records, fields))
 
-    penalty: float = PENALTY
-    held_out: int | None = None
+    @classmethod
+    def load(cls, outputs: Outputs) -> LogisticModel:
+        """Read what :meth:`save` wrote."""
+        weights = dict(outputs.read(MODEL_TABLE).collect())
+        return cls(weights.pop(INTERCEPT), weights)
 
 
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
+def _scan(
+    rows: DataFrame, inputs: Sequence[str], trials: Sequence[tuple[np.ndarray, Sequence[int]]]
+) -> np.ndarray:
+    """One pass: for each trial of (weights, folds), the loss sums over the rows of those folds.
 
-
-def model_terms(spark: SparkSession, model: LogisticModel | None) -> DataFrame:
-    """The model as rows of ``term`` and ``weight``, which is how it is saved; none for no model."""
-    terms = {INTERCEPT: model.intercept, **model.weights} if model else {}
-    records = [{"term": term, "weight": weight} for term, weight in terms.items()]
-    return small_table(spark, records, "term string, weight double")
-
-
-def model_from_terms(terms: DataFrame) -> LogisticModel | None:
-    """Load what :func:`model_terms` saved."""
-    weights = dict(terms.select("term", "weight").collect())
-    return LogisticModel(weights.pop(INTERCEPT), weights) if weights else None
-
-
-def usable_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """The rows that a model can learn from: those with an outcome and every input."""
-    return rows.where(is_labelled() & is_complete(inputs))
-
-
-def with_log_odds(rows: DataFrame, inputs: Sequence[str], trials: Sequence[Mapping]) -> DataFrame:
-    """Each row once per trial, a dict of ``trial``, ``held_out`` and ``weights``, with log-odds.
-
-    The weights are data and not code, so every step of a fit reuses the same compiled stage.
+    Every task multiplies its Arrow batches out as matrices and emits one vector of sums.
     """
-    products = [f"weights[{place}] * `{name}`" for place, name in enumerate(inputs, start=1)]
-    repeated = rows.select("*", for_each(trials, "trial int, held_out int, weights array<double>"))
-    return repeated.withColumn("log_odds", F.expr(" + ".join(["weights[0]", *products])))
-
-
-def _derivatives(
-    rows: DataFrame, inputs: Sequence[str], trials: Sequence[Mapping]
-) -> dict[int, Derivatives]:
-    """One scan: the loss, gradient and Hessian of each trial on the folds that it may see."""
-    terms = ["1", *[f"`{name}`" for name in inputs]]
-    gradient = ", ".join(f"sum(residual * {term})" for term in terms)
-    upper = ", ".join(
-        f"sum(curvature * {a} * {b})" for a, b in itertools.combinations_with_replacement(terms, 2)
-    )
-    fitted = F.col("fitted")
-    sums = (
-        with_log_odds(rows, inputs, trials)
-        .where(~F.col("held_out").eqNullSafe(F.col("fold")))
-        .withColumn("fitted", _probability(F.col("log_odds")))
-        .withColumns({"residual": fitted - F.col("is_default"), "curvature": fitted * (1 - fitted)})
-        .groupBy("trial")
-        .agg(F.sum(log_loss("log_odds")), F.expr(f"array({gradient})"), F.expr(f"array({upper})"))
-    )
-    found = {}
-    for trial, loss, slopes, triangle in sums.collect():
-        hessian = np.zeros((len(terms), len(terms)))
-        hessian[np.triu_indices(len(terms))] = triangle
-        found[trial] = Derivatives(loss, np.array(slopes), hessian + np.triu(hessian, 1).T)
-    return found
-
-
-@contextmanager
-def training_rows(rows: DataFrame, inputs: Sequence[str], fold: Column) -> Iterator[DataFrame]:
-    """The usable rows with their ``fold``, cached for the duration of a fit."""
-    cached = usable_rows(rows, inputs).select(*inputs, "is_default", fold.alias("fold")).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()
-
-
-def fit_variants(
-    rows: DataFrame, inputs: Sequence[str], variants: Sequence[Variant]
-) -> list[LogisticModel | None]:
-    """Fit all variants on :func:`training_rows`; one that sees a single class gives None."""
-    folds = rows.groupBy("fold").agg(F.count("*"), F.sum("is_default")).collect()
-    searches = {}
-    for trial, variant in enumerate(variants):
-        seen = [fold for fold in folds if fold[0] != variant.held_out]
-        loans, defaults = sum(fold[1] for fold in seen), sum(fold[2] for fold in seen)
-        if 0 < defaults < loans:
-            searches[trial] = NewtonSearch(len(inputs), variant.penalty, defaults, loans)
-    while trials := [
-        {"trial": trial, "held_out": variants[trial].held_out, "weights": search.weights.tolist()}
-        for trial, search in searches.items()
-        if not search.done
-    ]:
-        for trial, derivatives in _derivatives(rows, inputs, trials).items():
-            searches[trial].advance(derivatives)
-    models = [None] * len(variants)
-    for trial, search in searches.items():
-        intercept, *weights = search.weights.tolist()
-        models[trial] = LogisticModel(intercept, dict(zip(inputs, weights)))
-    return models
+    size = len(inputs) + 1
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(trials), 1 + size + size * size))
+        for batch in batches:
+            values = np.array([batch[name].to_numpy() for name in inputs], dtype=float)
+            labels, folds = batch["is_default"].to_numpy(), batch["fold"].to_numpy()
+            masks = [np.isin(folds, wanted) for _, wanted in trials]
+            sums += [
+                loss_sums(weights, values, counted, counted * labels)
+                for (weights, _), counted in zip(trials, masks)
+            ]
+        yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
+
+    totals = rows.mapInArrow(task_sums, "place bigint, value double").groupBy("place").sum("value")
+    return np.reshape([value for _, value in sorted(totals.collect())], (len(trials), -1))
+
+
+class Training:
+    """The usable rows in their folds, cached for as long as this context is open."""
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], fold: Column):
+        self.inputs = list(inputs)
+        self._rows = usable_rows(rows, inputs).select(*inputs, "is_default", fold.alias("fold"))
+        self._outcomes = Counter()
+
+    def __enter__(self) -> Training:
+        cells = self._rows.persist().groupBy("fold", "is_default").count().collect()
+        self._outcomes.update({(fold, label): count for fold, label, count in cells})
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._rows.unpersist()
+
+    def count(self, folds: Sequence[int], labels: Sequence[int] = (0, 1)) -> int:
+        """The rows in those folds with those outcomes."""
+        return sum(self._outcomes[cell] for cell in itertools.product(folds, labels))
+
+    def fit(self, variants: Sequence[tuple[float, Sequence[int]]]) -> list[LogisticModel | None]:
+        """Fit each variant of (penalty, folds); one whose folds lack a class gives None."""
+        searches = {}
+        for place, (penalty, folds) in enumerate(variants):
+            loans, defaults = self.count(folds), self.count(folds, labels=[1])
+            if 0 < defaults < loans:
+                searches[place] = NewtonSearch(len(self.inputs), penalty, defaults, loans)
+        while unfinished := [place for place, search in searches.items() if not search.done]:
+            trials = [(searches[place].weights, variants[place][1]) for place in unfinished]
+            for place, sums in zip(unfinished, _scan(self._rows, self.inputs, trials)):
+                searches[place].advance(sums)
+        models = [None] * len(variants)
+        for place, search in searches.items():
+            intercept, *weights = search.weights.tolist()
+            models[place] = LogisticModel(intercept, dict(zip(self.inputs, weights)))
+        return models
+
+    def log_losses(self, tests: Sequence[tuple[LogisticModel | None, int]]) -> list[float | None]:
+        """The mean log loss of each test of (model, fold); None without a model or rows."""
+        trials = {
+            place: (np.array([model.intercept, *model.weights.values()]), [fold])
+            for place, (model, fold) in enumerate(tests)
+            if model and self.count([fold])
+        }
+        losses = [None] * len(tests)
+        if trials:
+            sums = _scan(self._rows, self.inputs, list(trials.values()))
+            for (place, (_, folds)), loss in zip(trials.items(), sums[:, 0].tolist()):
+                losses[place] = loss / self.count(folds)
+        return losses
 
 
 def fit_logistic(
     train: DataFrame, inputs: Sequence[str], penalty: float = PENALTY
 ) -> LogisticModel | None:
     """Fit ``is_default`` on the inputs; None if the usable rows lack a class."""
-    with training_rows(train, inputs, fold=F.lit(0)) as rows:
-        return fit_variants(rows, inputs, [Variant(penalty)])[0]
+    with Training(train, inputs, fold=F.lit(0)) as training:
+        return training.fit([(penalty, [0])])[0]

@@ -1,13 +1,11 @@
 """Newton's method for a log loss with a ridge penalty, one step at a time.
 
-The caller evaluates the loss, which is the only part that touches data. Several searches can so
-advance together on a single scan.
+The caller adds up :func:`loss_sums` over the data, wherever that lies, and hands back the total.
+Several searches can therefore advance together on a single scan.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 
 _MAX_STEPS = 200
@@ -16,12 +14,21 @@ _MAX_STEPS = 200
 _TOLERANCE = 1e-10
 
 
-class Derivatives(NamedTuple):
-    """The summed log loss at some weights, with its gradient and Hessian."""
+def loss_sums(
+    weights: np.ndarray, inputs: np.ndarray, loans: np.ndarray, defaults: np.ndarray
+) -> np.ndarray:
+    """The summed log loss, its gradient and its Hessian, as one vector that adds up across rows.
 
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
+    Column j of ``inputs`` stands for ``loans[j]`` loans, of which ``defaults[j]`` defaulted.
+    """
+    terms = np.vstack([np.ones(len(loans)), inputs])
+    log_odds = weights @ terms
+    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
+    fitted = np.exp(log_odds - softplus)
+    loss = (loans * softplus - defaults * log_odds).sum()
+    gradient = terms @ (loans * fitted - defaults)
+    hessian = (terms * (loans * fitted * (1 - fitted))) @ terms.T
+    return np.concatenate([[loss], gradient, hessian.ravel()])
 
 
 class NewtonSearch:
@@ -33,17 +40,18 @@ class NewtonSearch:
         self.done = False
         self._accepted, self._objective, self._steps = self.weights, np.inf, 0
 
-    def advance(self, at_weights: Derivatives) -> None:
-        """Step from ``weights``, or halve the previous step if it made the objective worse."""
+    def advance(self, sums: np.ndarray) -> None:
+        """Step on from the :func:`loss_sums` at ``weights``, or halve a step that did harm."""
         self._steps += 1
         if self._steps > _MAX_STEPS:
             raise ArithmeticError(f"the logistic fit did not converge in {_MAX_STEPS} steps")
-        objective = at_weights.loss + self._ridge @ self.weights**2 / 2
+        size = len(self.weights)
+        objective = sums[0] + self._ridge @ self.weights**2 / 2
         if not objective <= self._objective * (1 + _TOLERANCE):
             self.weights = (self.weights + self._accepted) / 2
             return
-        gradient = at_weights.gradient + self._ridge * self.weights
-        hessian = at_weights.hessian + np.diag(self._ridge)
+        gradient = sums[1 : size + 1] + self._ridge * self.weights
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(self._ridge)
         # Inputs differ by orders of magnitude; a unit diagonal keeps the system well conditioned.
         scale = 1 / np.sqrt(np.diag(hessian))
         step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]

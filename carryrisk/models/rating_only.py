@@ -6,8 +6,6 @@ on. One aggregation of the book therefore replaces every scan of an ordinary fit
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,9 +13,9 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import ACCURACY_THRESHOLD, STANDARD_BANDS, classify
 from carryrisk.functions.literals import small_table
-from carryrisk.models.logistic import PENALTY, LogisticModel, usable_rows
-from carryrisk.models.newton import Derivatives, NewtonSearch
-from carryrisk.models.scoring import RATING_INPUT, score_pd
+from carryrisk.models.logistic import PENALTY, LogisticModel
+from carryrisk.models.newton import NewtonSearch, loss_sums
+from carryrisk.models.scoring import RATING_INPUT, score_pd, usable_rows
 from carryrisk.operators.ordering import with_tile
 from carryrisk.operators.ratings import outcome_counts
 
@@ -27,33 +25,25 @@ _PORTFOLIO_MODEL = (
 )
 
 
-def _derivatives(cells: pd.DataFrame, inputs: Sequence[str], weights: np.ndarray) -> Derivatives:
-    terms = np.column_stack([np.ones(len(cells)), cells[list(inputs)].to_numpy(float)])
-    loans, defaults = cells["loan_count"].to_numpy(), cells["defaults"].to_numpy()
-    log_odds = terms @ weights
-    fitted = np.exp(-np.logaddexp(0, -log_odds))
-    return Derivatives(
-        loss=loans @ np.logaddexp(0, log_odds) - defaults @ log_odds,
-        gradient=terms.T @ (loans * fitted - defaults),
-        hessian=(terms.T * loans * fitted * (1 - fitted)) @ terms,
-    )
+def _cell_sums(cells: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+    ratings, loans, defaults = cells[[RATING_INPUT, "loan_count", "defaults"]].to_numpy(float).T
+    return loss_sums(weights, ratings, loans, defaults)
 
 
-def _fit_cells(cells: pd.DataFrame, inputs: Sequence[str], penalty: float) -> np.ndarray | None:
+def _fit_cells(cells: pd.DataFrame, penalty: float) -> np.ndarray | None:
     loans, defaults = cells["loan_count"].sum(), cells["defaults"].sum()
     if not 0 < defaults < loans:
         return None
-    search = NewtonSearch(len(inputs), penalty, defaults, loans)
+    search = NewtonSearch(1, penalty, defaults, loans)
     while not search.done:
-        search.advance(_derivatives(cells, inputs, search.weights))
+        search.advance(_cell_sums(cells, search.weights))
     return search.weights
 
 
 def fit_rating_only(train: DataFrame, penalty: float = PENALTY) -> LogisticModel | None:
     """Fit default on the rating as one number; None if the rated loans lack a class."""
-    inputs = [RATING_INPUT]
-    cells = usable_rows(train, inputs).groupBy(*inputs).agg(*outcome_counts())
-    weights = _fit_cells(pd.DataFrame(cells.collect(), columns=cells.columns), inputs, penalty)
+    cells = usable_rows(train, [RATING_INPUT]).groupBy(RATING_INPUT).agg(*outcome_counts())
+    weights = _fit_cells(pd.DataFrame(cells.collect(), columns=cells.columns), penalty)
     if weights is None:
         return None
     return LogisticModel(float(weights[0]), {RATING_INPUT: float(weights[1])})
@@ -68,12 +58,11 @@ def _portfolio_model(cells: pd.DataFrame, penalty: float) -> pd.DataFrame:
         "test_loans": test["loan_count"].sum(),
         **dict.fromkeys(["intercept", "weight", "test_log_loss"]),
     }
-    weights = _fit_cells(train, [RATING_INPUT], penalty)
+    weights = _fit_cells(train, penalty)
     if weights is not None:
         row["intercept"], row["weight"] = weights
         if row["test_loans"]:
-            loss = _derivatives(test, [RATING_INPUT], weights).loss
-            row["test_log_loss"] = loss / row["test_loans"]
+            row["test_log_loss"] = _cell_sums(test, weights)[0] / row["test_loans"]
     return pd.DataFrame([row])
 
 

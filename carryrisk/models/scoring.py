@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import UNRATED, assign_rating
+from carryrisk.functions.credit import UNRATED, assign_rating, is_labelled
+from carryrisk.functions.numbers import is_complete
 from carryrisk.operators.features import income_ratios
+from carryrisk.sources.outputs import Outputs
 
 # As a number, "unrated" would pass for the best rating of all, so models see it as missing.
 RATING_INPUT = "known_rating"
+MODEL_TABLE = "model"
 
 
 class Model(Protocol):
@@ -20,6 +24,9 @@ class Model(Protocol):
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of default as column ``name``; null if an input is null."""
 
+    def save(self, outputs: Outputs) -> None:
+        """Store the model among a job's outputs."""
+
 
 def model_inputs(loans: DataFrame) -> DataFrame:
     """Add every input that a model may use; one that is missing or not finite is null."""
@@ -27,6 +34,11 @@ def model_inputs(loans: DataFrame) -> DataFrame:
     return rated.withColumn(RATING_INPUT, F.when(F.col("rating") != UNRATED, F.col("rating")))
 
 
+def usable_rows(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The rows that a model can learn from: those with an outcome and every input."""
+    return rows.where(is_labelled() & is_complete(inputs))
+
+
 def score_pd(model: Model | None, rows: DataFrame, name: str = "raw_pd") -> DataFrame:
     """Score :func:`model_inputs`, batch or stream. Without a model every probability is null."""
     return model.score(rows, name) if model else rows.withColumn(name, F.lit(None).cast("double"))

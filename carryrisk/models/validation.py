@@ -8,18 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import fold_of, is_held_out, log_loss
+from carryrisk.functions.credit import fold_of, is_held_out
 from carryrisk.functions.literals import small_table
-from carryrisk.models.logistic import (
-    Variant,
-    fit_variants,
-    model_terms,
-    training_rows,
-    usable_rows,
-    with_log_odds,
-)
+from carryrisk.models.logistic import Training
 from carryrisk.models.recipes import BOOSTED, LOGISTIC, STANDARD_RECIPES, Recipe
-from carryrisk.models.scoring import model_inputs, score_pd
+from carryrisk.models.scoring import model_inputs, score_pd, usable_rows
 from carryrisk.operators.metrics import accuracy
 from carryrisk.operators.roc import roc_auc
 from carryrisk.workspace import materialize
@@ -27,22 +20,17 @@ from carryrisk.workspace import materialize
 
 def coefficient_table(loans: DataFrame, recipe: Recipe = LOGISTIC) -> DataFrame:
     """A logistic recipe's weights, with each input's spread in training to compare them by."""
-    book = recipe.prepare(loans)
-    train = usable_rows(book.where(~F.col("is_test")), recipe.inputs)
-    spreads = F.map_from_arrays(
-        F.lit(list(recipe.inputs)), F.array(*[F.stddev_samp(name) for name in recipe.inputs])
-    )
-    summary = train.select(F.struct(spreads.alias("spreads"), F.count("*").alias("loans")))
-    return (
-        model_terms(loans.sparkSession, recipe.fit(book))
-        .withColumn("training", summary.scalar())
-        .select(
-            "term",
-            "weight",
-            F.try_element_at("training.spreads", "term").alias("input_std"),
-            F.col("training.loans").alias("train_loans"),
-        )
-    )
+    book, records = recipe.prepare(loans), []
+    if model := recipe.fit(book):
+        train = usable_rows(book.where(~F.col("is_test")), recipe.inputs)
+        size, *deviations = train.select(F.count("*"), *map(F.stddev_samp, recipe.inputs)).first()
+        spreads = dict(zip(recipe.inputs, deviations))
+        records = [
+            {"term": term, "weight": weight, "input_std": spreads.get(term), "train_loans": size}
+            for term, weight in model.terms().items()
+        ]
+    fields = "term string, weight double, input_std double, train_loans bigint"
+    return small_table(loans.sparkSession, records, fields)
 
 
 def cross_validate(
@@ -52,30 +40,20 @@ def cross_validate(
     folds: int = 5,
 ) -> DataFrame:
     """The held-out log loss of the logistic model per penalty and fold, and each penalty's mean."""
-    variants = [Variant(*choice) for choice in itertools.product(penalties, range(folds))]
-    with training_rows(model_inputs(loans), inputs, fold_of(folds)) as rows:
-        sizes = dict(rows.groupBy("fold").count().collect())
-        models = fit_variants(rows, inputs, variants)
-        trials = [
-            {
-                "trial": trial,
-                "held_out": variant.held_out,
-                "weights": [model.intercept, *model.weights.values()],
-            }
-            for trial, (variant, model) in enumerate(zip(variants, models))
-            if model
-        ]
-        tests = with_log_odds(rows, inputs, trials).where(F.col("fold") == F.col("held_out"))
-        losses = dict(tests.groupBy("trial").agg(F.avg(log_loss("log_odds"))).collect())
+    choices = list(itertools.product(penalties, range(folds)))
+    others = {fold: [other for other in range(folds) if other != fold] for fold in range(folds)}
+    with Training(model_inputs(loans), inputs, fold_of(folds)) as training:
+        models = training.fit([(penalty, others[fold]) for penalty, fold in choices])
+        losses = training.log_losses([(model, fold) for model, (_, fold) in zip(models, choices)])
     records = [
         {
             "penalty": penalty,
             "fold": fold,
-            "train_loans": sum(sizes.values()) - sizes.get(fold, 0),
-            "test_loans": sizes.get(fold, 0),
-            "log_loss": losses.get(trial),
+            "train_loans": training.count(others[fold]),
+            "test_loans": training.count([fold]),
+            "log_loss": loss,
         }
-        for trial, (penalty, fold) in enumerate(variants)
+        for (penalty, fold), loss in zip(choices, losses)
     ]
     fields = "penalty int, fold int, train_loans bigint, test_loans bigint, log_loss double"
     return small_table(loans.sparkSession, records, fields).withColumn(
@@ -101,7 +79,7 @@ def compare_models(
     inputs = sorted({name for recipe in recipes for name in recipe.inputs})
     book = materialize(
         usable_rows(model_inputs(loans), inputs).select(
-            *inputs, "is_default", is_held_out(test_share).alias("is_test")
+            "customer_id", *inputs, "is_default", is_held_out(test_share).alias("is_test")
         )
     )
     sizes = _set_sizes(book)

@@ -9,29 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryrisk.functions.literals import for_each, small_table
-from carryrisk.functions.numbers import finite
+from carryrisk.operators.quantiles import finite_doubles
 
-_PAIR = "column_a string, column_b string, a int, b int, slot int"
+_PAIR = "column_a string, column_b string, a int, b int"
 
 
 def _moments_by_pattern(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Means, extremes and covariances for each pattern of present and missing columns."""
-    values = rows.select(*[finite(F.col(name).cast("double")).alias(name) for name in columns])
+    """Per pattern of missing columns: its ``size`` and each column's ``moments``, in their order.
+
+    The columns are stacked so that the aggregate stays narrow enough to be compiled.
+    """
     pattern = sum(F.col(name).isNull().cast("bigint") * 2**i for i, name in enumerate(columns))
-    singles = [
-        F.struct(
-            F.avg(name).alias("mean"),
-            F.var_pop(name).alias("variance"),
-            F.min(name).alias("low"),
-            F.max(name).alias("high"),
-        )
-        for name in columns
-    ]
-    covariances = [F.covar_pop(a, b) for a, b in itertools.combinations(columns, 2)]
-    return values.groupBy(pattern).agg(
-        F.count("*").alias("size"),
-        F.array(*singles).alias("singles"),
-        F.array(*covariances).alias("covariances"),
+    moments = F.struct(
+        "_place",
+        F.avg("_value").alias("mean"),
+        F.min("_value").alias("low"),
+        F.max("_value").alias("high"),
+        F.array(*[F.covar_pop("_value", name) for name in columns]).alias("covariances"),
+    )
+    return (
+        finite_doubles(rows, columns)
+        .withColumn("_pattern", pattern)
+        .select("*", F.posexplode(F.array(*columns)).alias("_place", "_value"))
+        .groupBy("_pattern", "_place")
+        .agg(F.count("*").alias("size"), moments.alias("moments"))
+        .groupBy("_pattern", "size")
+        .agg(F.sort_array(F.collect_list("moments")).alias("moments"))
     )
 
 
@@ -41,32 +44,29 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The correlation is null where a column is constant among the pair's rows. A single scan takes
     moments per pattern of missing columns; a pair then pools the patterns that hold both.
     """
-    slots = {pair: i for i, pair in enumerate(itertools.combinations(range(len(columns)), 2))}
     pairs = [
-        {"column_a": x, "column_b": y, "a": a, "b": b, "slot": slots.get((min(a, b), max(a, b)))}
+        {"column_a": x, "column_b": y, "a": a, "b": b}
         for (a, x), (b, y) in itertools.product(enumerate(columns), repeat=2)
     ]
     names = ["column_a", "column_b"]
-    size, x, y = F.col("size"), F.col("x"), F.col("y")
+    size, x, y, dx, dy = map(F.col, ("size", "x", "y", "dx", "dy"))
     pair = Window.partitionBy(*names)
 
     def off_centre(column: Column) -> Column:
         return column.mean - F.sum(size * column.mean).over(pair) / F.sum(size).over(pair)
 
-    def pooled(within: Column, first: str, second: str) -> Column:
-        return F.sum(size * (within + F.col(first) * F.col(second)))
+    def pooled(column: Column, other: str, between: Column) -> Column:
+        return F.sum(size * (F.get(column.covariances, other) + between))
 
     both_vary = (F.min(x.low) < F.max(x.high)) & (F.min(y.low) < F.max(y.high))
     correlation = F.try_divide(
-        pooled(F.col("covariance"), "dx", "dy"),
-        F.sqrt(pooled(x.variance, "dx", "dx")) * F.sqrt(pooled(y.variance, "dy", "dy")),
+        pooled(x, "b", dx * dy), F.sqrt(pooled(x, "a", dx * dx)) * F.sqrt(pooled(y, "b", dy * dy))
     )
     found = (
         _moments_by_pattern(rows, columns)
         .select("*", for_each(pairs, _PAIR))
-        .withColumns({"x": F.get("singles", "a"), "y": F.get("singles", "b")})
+        .withColumns({"x": F.get("moments", "a"), "y": F.get("moments", "b")})
         .where(x.mean.isNotNull() & y.mean.isNotNull())
-        .withColumn("covariance", F.coalesce(F.get("covariances", "slot"), x.variance))
         .withColumns({"dx": off_centre(x), "dy": off_centre(y)})
         .groupBy(*names)
         .agg(F.sum(size).alias("pair_count"), F.when(both_vary, correlation).alias("correlation"))

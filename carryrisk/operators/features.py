@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import SEED, assign_rating, is_complete, is_held_out, is_labelled
-from carryrisk.functions.numbers import finite, ratio
+from carryrisk.functions.credit import SEED, assign_rating, is_held_out, is_labelled
+from carryrisk.functions.numbers import finite, is_complete, ratio
 from carryrisk.sources.tables import FEATURE_TYPES, FEATURES
 
 RATIOS = ("income_to_debt", "income_to_loan")

@@ -11,18 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryrisk.functions.dates import month_end, month_number
+from carryrisk.functions.numbers import is_complete
 from carryrisk.operators.curves import by_series
 
 HORIZON_MONTHS = 12
 
 
 def _points(curve: DataFrame) -> DataFrame:
-    return by_series(curve.select("series_id", "price_date", "price")).withColumns(
-        {"month": month_number("price_date"), "level": F.col("price").cast("double")}
+    columns = ["series_id", "price_date", "price"]
+    return by_series(curve.select(columns).where(is_complete(columns))).withColumns(
+        {
+            "month": month_number("price_date"),
+            "month_of_year": F.month("price_date"),
+            "level": F.col("price").cast("double"),
+        }
     )
 
 
-def _fit_lines(points: DataFrame) -> DataFrame:
+def _fit_lines(points: DataFrame, *extra: Column) -> DataFrame:
     # Comparing extremes tells a constant exactly; its computed variance may be rounding noise.
     spans_months = F.min("month") < F.max("month")
     moves = F.min("price") < F.max("price")
@@ -32,81 +38,61 @@ def _fit_lines(points: DataFrame) -> DataFrame:
         F.count("*").alias("points"),
         F.min("price_date").alias("first_date"),
         F.max("price_date").alias("last_date"),
-        F.max_by("price", "price_date").alias("last_price"),
         slope.alias("slope"),
         (F.avg("level") - slope * (F.avg("month") - F.min("month"))).alias("intercept"),
         F.when(spans_months & moves, explained).alias("r_squared"),
+        *extra,
     )
 
 
+def _trend_at(month: Column) -> Column:
+    return F.col("intercept") + F.col("slope") * (month - month_number("first_date"))
+
+
 def _fit_models(points: DataFrame) -> DataFrame:
-    series = Window.partitionBy("series_id")
-    elapsed = F.col("month") - F.min("month").over(series)
-    lined = (
-        points.withColumn("elapsed", elapsed)
-        .withColumns(
-            {
-                "slope": F.regr_slope("level", "elapsed").over(series),
-                "intercept": F.regr_intercept("level", "elapsed").over(series),
-            }
-        )
-        .where(F.col("slope").isNotNull())
-    )
-    residual = F.col("level") - F.col("intercept") - F.col("slope") * F.col("elapsed")
-    line = ["series_id", "slope", "intercept"]
-    entry = F.struct("month_of_year", F.struct("points", "seasonal"))
-    return (
-        lined.groupBy(*line, F.month("price_date").alias("month_of_year"))
-        .agg(
-            F.count("*").alias("points"),
-            F.avg(residual).alias("seasonal"),
-            F.min("price_date").alias("first_date"),
-            F.max("price_date").alias("last_date"),
-        )
-        .groupBy(*line)
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.map_from_entries(F.collect_list(entry)).alias("seasons"),
-        )
-    )
+    """One pass: a month's mean residual is its mean price less the line at its mean time."""
 
+    def sums_in(month_of_year: int) -> Column:
+        only = f"FILTER (WHERE month_of_year = {month_of_year})"
+        fields = f"count(*) {only} AS n, sum(level) {only} AS level, sum(month) {only} AS month"
+        return F.expr(f"struct({fields})")
 
-def _season(month_of_year: Column, field: str) -> Column:
-    return F.coalesce(F.try_element_at("seasons", month_of_year)[field], F.lit(0))
+    def season(sums: Column) -> Column:
+        residual = F.try_divide(sums.level, sums.n) - _trend_at(F.try_divide(sums.month, sums.n))
+        return F.struct(sums.n.alias("points"), F.coalesce(residual, F.lit(0.0)).alias("seasonal"))
+
+    return (
+        _fit_lines(points, F.array(*map(sums_in, range(1, 13))).alias("seasons"))
+        .where(F.col("slope").isNotNull())
+        .withColumn("seasons", F.transform("seasons", season))
+    )
 
 
 def _terms_on(day: str) -> dict[str, Column]:
     """A model row's ``trend`` and ``seasonal`` term on the given day."""
-    elapsed = month_number(day) - month_number("first_date")
     return {
-        "trend": F.col("intercept") + F.col("slope") * elapsed,
-        "seasonal": _season(F.month(day), "seasonal"),
+        "trend": _trend_at(month_number(day)),
+        "seasonal": F.element_at("seasons", F.month(day))["seasonal"],
     }
 
 
 def price_trend(curve: DataFrame) -> DataFrame:
-    """Each series' span, last price, slope per month, intercept at its first month and R².
+    """Each series' span, slope per month, intercept at its first month, R² and last price.
 
     The line is null for a series within one month; a constant series has slope 0 and no R².
     """
-    return _fit_lines(_points(curve))
+    return _fit_lines(_points(curve), F.max_by("price", "price_date").alias("last_price"))
 
 
 def fit_price_models(curve: DataFrame) -> DataFrame:
-    """One row per series that spans two months or more: its line and its ``seasons`` by month."""
+    """One row per series that spans two months or more: its line and its twelve ``seasons``."""
     return _fit_models(_points(curve))
 
 
 def price_seasonality(models: DataFrame) -> DataFrame:
     """Twelve rows per model: each month's points and seasonal term, 0 for a month never seen."""
-    month = F.col("month_of_year")
-    return models.withColumn("month_of_year", F.explode(F.sequence(F.lit(1), F.lit(12)))).select(
-        "series_id",
-        month,
-        _season(month, "points").alias("points"),
-        _season(month, "seasonal").alias("seasonal"),
-    )
+    months = models.select("series_id", F.posexplode("seasons").alias("place", "season"))
+    return months.select("series_id", (F.col("place") + 1).alias("month_of_year"), "season.*")
 
 
 def price_forecast(models: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
@@ -129,14 +115,11 @@ def backtest_forecast(curve: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
         "is_test", F.col("month") > F.max("month").over(series) - horizon
     )
     models = _fit_models(points.where(~F.col("is_test")))
-    train_points = F.aggregate(
-        F.map_values("seasons"), F.lit(0).cast("bigint"), lambda seen, month: seen + month.points
-    )
     trend_error = F.col("trend") - F.col("level")
     error = trend_error + F.col("seasonal")
     return (
         points.where("is_test")
-        .join(models.withColumn("train_points", train_points), "series_id")
+        .join(models.withColumnRenamed("points", "train_points"), "series_id")
         .withColumns(_terms_on("price_date"))
         .groupBy("series_id", "train_points")
         .agg(

@@ -42,7 +42,6 @@ def _every_bin(first: int, bins: int) -> Column:
 def _histograms(values: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """One histogram of ``value`` per group. The caller's lists of names bound the groups."""
     by, span = list(by), F.col("span")
-    values = values.where(F.col("value").isNotNull())
     spans = materialize(values.groupBy(*by).agg(_span("value").alias("span")))
     counts = (
         values.join(F.broadcast(spans), by)

@@ -93,6 +93,18 @@ def stock_summary(movements: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def audit_terms(contracts: DataFrame) -> DataFrame:
+    """One row per contract and ``problem`` with its terms. Such contracts are still valued."""
+    charges = ("injection_fee", "withdrawal_fee", "transport_fee", "monthly_rent")
+    problems = F.array(
+        F.when(F.col("series_id").isNull(), "no_series"),
+        F.when(F.least("injection_rate", "withdrawal_rate") <= 0, "rate_not_positive"),
+        F.when(F.least(*charges) < 0, "negative_charge"),
+        F.when(F.col("capacity") < F.col("injection_rate"), "capacity_below_rate"),
+    )
+    return contracts.select("contract_id", F.explode(problems).alias("problem")).dropna()
+
+
 def audit_schedules(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     """One row per contract and ``issue`` of its schedule, with the number of ``occurrences``.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carryrisk.functions.numbers import is_complete
 from carryrisk.workspace import materialize
 
 BROADCAST_ROWS = 500_000
@@ -30,7 +31,7 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Like :func:`group_join`, but a null key matches nothing."""
-    return group_join(rows, lookup.dropna(subset=list(on)), on, how)
+    return group_join(rows, lookup.where(is_complete(on)), on, how)
 
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

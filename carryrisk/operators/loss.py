@@ -18,7 +18,7 @@ from carryrisk.functions.numbers import finite, total
 from carryrisk.operators.joins import group_join, lookup_join
 from carryrisk.operators.metrics import book_and_portfolios
 from carryrisk.operators.ordering import with_position, with_running_sums
-from carryrisk.operators.quantiles import sketch_quantiles
+from carryrisk.operators.quantiles import sketch_groups
 from carryrisk.workspace import materialize
 
 # A running sum that misses its target by less than this share has reached it but for rounding.
@@ -125,7 +125,7 @@ def borrowers_behind_loss(
 
 def loss_quantiles(book: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Sketched quantiles of expected loss per loan in each portfolio."""
-    sketched = sketch_quantiles(_with_loss(book), "expected_loss", percents, ["portfolio_id"])
+    sketched = sketch_groups(_with_loss(book), "expected_loss", percents, ["portfolio_id"])
     return sketched.withColumnRenamed("non_null", "loan_count")
 
 

@@ -12,6 +12,8 @@ from carryrisk.operators.feeds import SCORE_ORDER, latest, valid_scores
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+# The tasks' sketches of one month are merged in this many branches, and not all in one place.
+_MERGE_BRANCHES = 64
 
 
 def pd_distribution(
@@ -49,8 +51,11 @@ def borrower_coverage(scores: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("model_id").orderBy("score_month")
     return (
         _with_month(scores)
-        .groupBy("model_id", "score_month")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("model_id", "score_month", "branch")
         .agg(F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch"))
+        .groupBy("model_id", "score_month")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
         .select(
             "model_id",
             "score_month",

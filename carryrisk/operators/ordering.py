@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ class SortedGroups:
 
     sliced: DataFrame
     by: tuple[str, ...]
+    slices: int
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
@@ -64,7 +65,9 @@ class SortedGroups:
             .where(F.col("_pieces") > 1)
             .drop("_pieces")
         )
-        return group_join(self.sliced, F.broadcast(crossing), piece)
+        # Hashing would put several slices in one task of the window and leave other tasks idle.
+        one_task_each = self.sliced.repartitionById(self.slices, _SLICE)
+        return group_join(one_task_each, F.broadcast(crossing), piece)
 
     def with_running_sums(self, values: Mapping[str, Column | str]) -> SortedGroups:
         """Add ``running_<name>``, through the row itself, and the group's ``total_<name>``."""
@@ -82,7 +85,7 @@ class SortedGroups:
                 f"_carry.total_{name}", F.sum(value).over(_whole(within))
             )
         rows = self._with_carry(summary, carry).withColumns(added)
-        return SortedGroups(rows.drop("_carry"), self.by)
+        return replace(self, sliced=rows.drop("_carry"))
 
     def with_neighbours(self, name: str) -> SortedGroups:
         """Add ``previous_<name>`` and ``next_<name>`` for a column that is never null."""
@@ -99,7 +102,7 @@ class SortedGroups:
                 f"next_{name}": F.coalesce(F.lead(name).over(within), "_carry.next"),
             }
         )
-        return SortedGroups(rows.drop("_carry"), self.by)
+        return replace(self, sliced=rows.drop("_carry"))
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
@@ -115,7 +118,8 @@ def sort_groups(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Sorted
         .withColumn(_SLICE, F.spark_partition_id())
         .withColumn(_ROW, F.monotonically_increasing_id().bitwiseAND(_ROW_BITS))
     )
-    return SortedGroups(materialize(sliced), tuple(by))
+    stored = materialize(sliced)
+    return SortedGroups(stored, tuple(by), max(stored.rdd.getNumPartitions(), 1))
 
 
 def with_running_sums(
@@ -127,9 +131,10 @@ def with_running_sums(
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a single shuffle."""
-    sliced = sort_groups(rows, order).sliced
+    groups = sort_groups(rows, order)
+    sliced = groups.sliced
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    counts = (sizes.get(index, 0) for index in range(groups.slices))
     starts = constant(list(itertools.accumulate(counts, initial=1)), "array<bigint>")
     return sliced.withColumn(name, starts[F.col(_SLICE)] + F.col(_ROW)).drop(_SLICE, _ROW)
 

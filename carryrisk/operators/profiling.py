@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,21 +10,10 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.literals import small_table
 from carryrisk.operators.ordering import Order, with_position
-from carryrisk.operators.quantiles import (
-    bracket_ends,
-    exact_quantiles,
-    long_values,
-    sketch_quantiles,
-)
+from carryrisk.operators.quantiles import exact_quantiles, finite_doubles, sketch_columns
 from carryrisk.workspace import materialize
 
-QUARTILE_PERCENTS = (25, 50, 75)
-
-
-def _column_list(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    types = dict(rows.dtypes)
-    records = [{"column_name": name, "data_type": types[name]} for name in columns]
-    return small_table(rows.sparkSession, records, "column_name string, data_type string")
+QUARTILES = {25: 0.25, 50: 0.5, 75: 0.75}
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -43,47 +33,42 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, standard deviation, extremes and exact quartiles of each column's finite values.
-
-    It takes two scans: the first also brackets the quartiles, and the second finds them.
-    """
-    shares = [percent / 100 for percent in QUARTILE_PERCENTS]
-    values = long_values(rows, columns)
-    moments = materialize(
-        values.groupBy("column_name").agg(
+    """Count, mean, standard deviation, extremes and exact quartiles of the finite values."""
+
+    def moments_of(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(rows.schema[name].dataType.simpleString()).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count("value").alias("non_null"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std_dev"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-            bracket_ends("value", shares).alias("ends"),
-        )
-    )
-    # Both broadcast tables have one row per column.
-    bracketed = values.join(F.broadcast(moments.select("column_name", "ends")), "column_name")
-    quartiles = exact_quantiles(bracketed, "value", shares, ["column_name"], F.col("ends"))
-    return (
-        _column_list(rows, columns)
-        .join(F.broadcast(moments), "column_name", "left")
-        .join(F.broadcast(quartiles), "column_name", "left")
-        .fillna(0, ["row_count", "non_null"])
-        .select(
-            *["column_name", "data_type", "row_count", "non_null", "mean", "std_dev", "minimum"],
-            *[F.get("quantiles", i).alias(f"q{p}") for i, p in enumerate(QUARTILE_PERCENTS)],
-            "maximum",
+            F.count(name).alias("non_null"),
+            F.avg(name).alias("mean"),
+            F.stddev_samp(name).alias("std_dev"),
+            F.min(name).alias("minimum"),
+            F.max(name).alias("maximum"),
         )
+
+    one_row = finite_doubles(rows, columns).agg(F.array(*map(moments_of, columns)).alias("all"))
+    moments = materialize(one_row.select(F.inline("all")))
+    sizes = dict(moments.select("column_name", "non_null").collect())
+    quartiles = exact_quantiles(rows, sizes, list(QUARTILES.values()))
+    return moments.join(quartiles, "column_name", "left").select(
+        *moments.drop("maximum").columns,
+        *[F.get("quantiles", i).alias(f"q{percent}") for i, percent in enumerate(QUARTILES)],
+        "maximum",
     )
 
 
 def sketch_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimated quartiles of each column from a single scan, one row per column and quartile."""
-    key = ["column_name", "quantile_percent"]
-    wanted = _column_list(rows, columns).select(
-        "column_name", F.explode(F.lit(list(QUARTILE_PERCENTS))).alias("quantile_percent")
-    )
-    found = sketch_quantiles(long_values(rows, columns), "value", QUARTILE_PERCENTS, key[:1])
-    return wanted.join(found, key, "left").fillna(0, ["non_null"])
+    """Estimated quartiles, one row per column and quartile, without shuffling any value."""
+    sizes = finite_doubles(rows, columns).select(*map(F.count, columns)).first()
+    estimates = sketch_columns(rows, columns, list(QUARTILES.values()))
+    records = [
+        {"column_name": name, "quantile_percent": percent, "non_null": size, "estimate": estimate}
+        for name, size in zip(columns, sizes)
+        for percent, estimate in itertools.zip_longest(QUARTILES, estimates[name])
+    ]
+    fields = "column_name string, quantile_percent int, non_null bigint, estimate double"
+    return small_table(rows.sparkSession, records, fields)
 
 
 def sort_summary(summary: DataFrame, order: Order) -> DataFrame:

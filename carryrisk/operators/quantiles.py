@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,30 @@ SKETCH_ACCURACY = 2_000
 _BRACKET = 3 / SKETCH_ACCURACY
 
 
+def finite_doubles(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The columns as doubles that are null where not finite, after the columns to ``keep``."""
+    return rows.select(*keep, *[finite(F.col(name).cast("double")).alias(name) for name in columns])
+
+
 def long_values(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The columns stacked as ``column_name`` and a double ``value``, null where not finite."""
-    doubles = [finite(F.col(name).cast("double")).alias(name) for name in columns]
-    return rows.select(*keep, *doubles).unpivot(list(keep), list(columns), "column_name", "value")
+    """The columns' finite values, stacked as ``column_name`` and ``value``."""
+    return (
+        finite_doubles(rows, columns, keep)
+        .unpivot(list(keep), list(columns), "column_name", "value")
+        .where(F.col("value").isNotNull())
+    )
+
+
+def sketch_columns(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """Each column's estimated quantiles, from sketches merged in a tree; none without values."""
+    values = finite_doubles(rows, columns)
+    estimates = values.approxQuantile(list(columns), list(shares), 1 / SKETCH_ACCURACY)
+    return dict(zip(columns, estimates))
 
 
-def sketch_quantiles(
+def sketch_groups(
     rows: DataFrame, value: str, percents: Sequence[int], by: Sequence[str]
 ) -> DataFrame:
     """Per group and ``quantile_percent``: the exact ``non_null`` count and an ``estimate``."""
@@ -34,57 +51,44 @@ def sketch_quantiles(
     )
 
 
-def bracket_ends(value: Column | str, shares: Sequence[float]) -> Column:
-    """Aggregate: per share, a value surely at or below its quantile and one surely at or above.
-
-    Null for a group so small that the two ranks around a quantile could lie outside the bracket.
-    """
-    ranks = [min(max(share + side * _BRACKET, 0.0), 1.0) for share in shares for side in (-1, 1)]
-    ends = F.percentile_approx(value, ranks, SKETCH_ACCURACY)
-    return F.when(F.count(value) >= 2 * SKETCH_ACCURACY, ends)
-
-
-def _coarsen(value: Column, ends: Column, brackets: int) -> Column:
+def _coarsen(name: str, ends: Sequence[float]) -> Column:
     """Keep values within a bracket; move the others onto a bracket's end, keeping their order."""
-    coarse = F.when(ends.isNull(), value)
-    for place in range(0, 2 * brackets, 2):
-        coarse = coarse.when(value <= ends[place + 1], F.greatest(value, ends[place]))
-    return coarse.otherwise(ends[2 * brackets - 1])
+    value = F.col(name)
+    coarse = F.when(value > ends[-1], ends[-1])
+    for low, high in zip(ends[::2], ends[1::2]):
+        coarse = coarse.when(value <= high, F.greatest(value, F.lit(low)))
+    return coarse
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    value: str,
-    shares: Sequence[float],
-    by: Sequence[str],
-    ends: Column | None = None,
+    rows: DataFrame, sizes: Mapping[str, int], shares: Sequence[float]
 ) -> DataFrame:
-    """Per group, the array ``quantiles`` at the ascending ``shares``, interpolated linearly.
+    """Per ``column_name``, the array ``quantiles`` at the shares, interpolated linearly.
 
-    Distinct values are counted, then ranked across tasks. Given each group's :func:`bracket_ends`,
-    only the few values near a quantile stay distinct, so about one in a hundred is shuffled. The
-    result is the same, because no value moves past a rank that is looked at.
+    ``sizes`` names the columns and tells how many finite values each has. In a long column a
+    sketch first brackets each quantile, and only values within a bracket stay distinct, so about
+    one in a hundred is shuffled. No value moves past a rank that is looked at, so the result stays
+    exact. The distinct values are then counted and ranked across tasks.
     """
-    if list(shares) != sorted(shares):
-        raise ValueError("shares must be in ascending order")
-    point = F.col(value) if ends is None else _coarsen(F.col(value), ends, len(shares))
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, point.alias("point"))
-        .agg(F.count("*").alias("ties"))
-    )
+    values = finite_doubles(rows, list(sizes))
+    # In a shorter column, the two ranks around a quantile could lie outside its bracket.
+    if long_columns := [name for name, size in sizes.items() if size >= 2 * SKETCH_ACCURACY]:
+        ranks = [min(max(s + side * _BRACKET, 0), 1) for s in sorted(shares) for side in (-1, 1)]
+        brackets = sketch_columns(values, long_columns, ranks)
+        values = values.withColumns({name: _coarsen(name, ends) for name, ends in brackets.items()})
+    counts = long_values(values, list(sizes)).groupBy("column_name", "value").count()
 
     def at_rank(rank: Column) -> Column:
-        return F.min(F.when(F.col("running_ties") > rank, F.col("point")))
+        return F.min(F.when(F.col("running_count") > rank, F.col("value")))
 
     def quantile(share: float) -> Column:
-        place = share * (F.col("total_ties") - 1)
+        place = share * (F.col("total_count") - 1)
         below, above = at_rank(F.floor(place)), at_rank(F.ceil(place))
         return below + (above - below) * (place - F.floor(place))
 
     return (
-        with_running_sums(counts, ["point"], {"ties": "ties"}, by)
-        .groupBy(*by, "total_ties")
+        with_running_sums(counts, ["value"], {"count": "count"}, ["column_name"])
+        .groupBy("column_name", "total_count")
         .agg(F.array(*[quantile(share) for share in shares]).alias("quantiles"))
-        .drop("total_ties")
+        .drop("total_count")
     )

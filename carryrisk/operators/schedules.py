@@ -53,12 +53,14 @@ def _search(terms: dict[str, np.ndarray], prices: np.ndarray, months: np.ndarray
             _BUY: -price * rate_in - terms["buy_fee"],
             _SELL: price * rate_out - terms["sell_fee"],
         }
+        # More stock than the remaining dates can sell is as useless as more than fits.
+        ceiling = np.minimum(terms["capacity"], (len(prices) - 1 - day) * rate_out)
         for (buys, sells), (reachable, margin, schedule) in list(states.items()):
             if buys == 0:
                 margin = rent * month
             for move, state in ((_BUY, (buys + 1, sells)), (_SELL, (buys, sells + 1))):
                 stock = state[0] * rate_in - state[1] * rate_out
-                allowed = reachable & (stock >= 0) & (stock <= terms["capacity"])
+                allowed = reachable & (stock >= 0) & (stock <= ceiling)
                 if not allowed.any():
                     continue
                 earned, moves = margin + cash[move], schedule + move * 3**day
@@ -113,9 +115,8 @@ def best_schedules(contracts: DataFrame, curve: DataFrame, dates: int = 12) -> D
     """
     if not 1 <= dates <= _MAX_DATES:
         raise ValueError(f"a schedule spans 1 to {_MAX_DATES} dates")
-    point = F.struct(
-        month_number("price_date").alias("month"), _ticks(F.col("price")).alias("price")
-    )
+    price = _ticks(F.col("price")).cast("bigint")
+    point = F.struct(month_number("price_date").alias("month"), price.alias("price"))
     recent = F.reverse(F.slice(F.sort_array(F.collect_list(point), asc=False), 1, dates))
     series = (
         curve.where(is_month_end("price_date"))

@@ -4,8 +4,9 @@ A contract buys its injection rate on every injection and sells its withdrawal r
 withdrawal, at its series' price on exactly that day. It pays flat fees per leg, and rent on every
 month-end from the first injection to the last withdrawal. Nothing is discounted.
 
-Legs are first counted per contract and day (:func:`daily_movements`), so a pooled contract with
-a third of all legs enters the joins with no more rows than the calendar has days.
+Unless single legs are asked for, they are first counted per contract and day as *movements*, so a
+pooled contract with a third of all legs enters the joins with no more rows than the calendar has
+days. Hot keys that remain, such as a benchmark series, are split by :func:`lookup_join`.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from carryrisk.functions.dates import count_month_ends, month_end_calendar
-from carryrisk.functions.numbers import MONEY, total
+from carryrisk.functions.numbers import MONEY, is_complete, total
 from carryrisk.operators.curves import interpolate_prices
-from carryrisk.operators.feeds import INJECT, WITHDRAW, has_valid_side
+from carryrisk.operators.feeds import INJECT, LEG_COLUMNS, WITHDRAW, has_valid_side
 from carryrisk.operators.forecast import HORIZON_MONTHS, extend_curve
 from carryrisk.operators.joins import group_join, lookup_join
+from carryrisk.workspace import materialize
 
 _PRICE_KEY = ["series_id", "leg_date"]
 VALUATION_COLUMNS = (
@@ -79,12 +81,18 @@ def handling_fees() -> Column:
     return inward + F.col("withdrawals") * (F.col("transport_fee") + F.col("withdrawal_fee"))
 
 
+def as_movements(legs: DataFrame) -> DataFrame:
+    """Each leg as a movement of its own, with 1 or 0 ``injections`` and ``withdrawals``."""
+    side = F.col("side")
+    return legs.withColumns(
+        {"injections": (side == INJECT).cast("int"), "withdrawals": (side == WITHDRAW).cast("int")}
+    )
+
+
 def daily_movements(legs: DataFrame) -> DataFrame:
     """Count distinct, valid legs as ``injections`` and ``withdrawals`` per contract and day."""
-    return legs.groupBy("contract_id", "leg_date").agg(
-        F.count_if(F.col("side") == INJECT).alias("injections"),
-        F.count_if(F.col("side") == WITHDRAW).alias("withdrawals"),
-    )
+    counts = [F.sum(name).alias(name) for name in ("injections", "withdrawals")]
+    return as_movements(legs).groupBy("contract_id", "leg_date").agg(*counts)
 
 
 def with_terms(legs: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -185,6 +193,30 @@ def value_on_forecast(
     )
 
 
+def value_on_estimates(
+    legs: DataFrame, contracts: DataFrame, curve: DataFrame, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
+    """Value the contracts that the curve alone cannot, with a price for any day that it spans.
+
+    The curve is extended by its forecast, and days between two points are interpolated. Legs
+    outside that span, or without a date, stay ``missing_prices``.
+    """
+    movements = materialize(daily_movements(legs))
+    extended = materialize(extend_curve(curve, horizon))
+    dated = with_terms(movements, contracts).where(is_complete(_PRICE_KEY))
+    wanted = dated.withColumnRenamed("leg_date", "price_date")
+    between = interpolate_prices(extended, wanted).select(
+        "series_id", "price_date", "estimated_price", F.lit(True)
+    )
+    prices = extended.withColumnRenamed("is_forecast", "is_estimate").union(between.dropna())
+    estimated_legs = total(F.when(F.col("is_estimate"), leg_count())).alias("estimated_legs")
+    return (
+        settle(lookup_prices(movements, contracts, prices), contracts, estimated_legs)
+        .where(F.col("estimated_legs") > 0)
+        .select("contract_id", "estimated_legs", "missing_prices", "net_margin")
+    )
+
+
 def revalue_contracts(legs: DataFrame, contracts: DataFrame, corrections: DataFrame) -> DataFrame:
     """How a curve of price changes moves each contract that it touches.
 
@@ -242,24 +274,39 @@ def leg_cash_flows(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> D
     )
 
 
-def leg_problems(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """The legs of the raw feed that cannot be valued, each once, with the first ``problem``."""
+def assess_legs(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
+    """Every distinct leg with its ``price``, or else with the first ``problem`` that it has.
+
+    ``counts`` is false for the legs that valuation leaves out altogether.
+    """
     prices = curve.withColumnRenamed("price_date", "leg_date")
+    is_known = F.col("injection_rate").isNotNull()
     problem = (
-        F.when(F.col("injection_rate").isNull(), "unknown_contract")
+        F.when(~is_known, "unknown_contract")
         .when(~has_valid_side(), "bad_side")
         .when(F.col("leg_date").isNull(), "no_date")
         .when(F.col("series_id").isNull(), "no_series")
         .when(F.col("price").isNull(), "no_price")
     )
-    return (
-        lookup_join(lookup_join(legs, contracts, ["contract_id"]), prices, _PRICE_KEY)
-        .select("leg_id", "contract_id", "series_id", "side", "leg_date", problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-        .distinct()
+    return lookup_join(lookup_join(legs, contracts, ["contract_id"]), prices, _PRICE_KEY).select(
+        *LEG_COLUMNS,
+        "series_id",
+        "price",
+        (is_known & has_valid_side()).alias("counts"),
+        problem.alias("problem"),
     )
 
 
+def leg_problems(assessed: DataFrame) -> DataFrame:
+    """The legs in which :func:`assess_legs` found a problem."""
+    return assessed.where(F.col("problem").isNotNull()).drop("price", "counts")
+
+
+def value_assessed_legs(assessed: DataFrame, contracts: DataFrame) -> DataFrame:
+    """What :func:`value_contracts` gives, from legs that :func:`assess_legs` has priced."""
+    return settle(as_movements(assessed.where("counts")), contracts).select(*VALUATION_COLUMNS)
+
+
 def estimate_leg_prices(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
     """For each dated leg that the curve does not price, the line between its neighbours."""
     dated = with_terms(legs.where(F.col("leg_date").isNotNull()), contracts)
@@ -283,14 +330,8 @@ def rent_calendar(legs: DataFrame, contracts: DataFrame) -> DataFrame:
 
     Only the earliest and latest dates matter, so ``legs`` may be the raw feed with its repeats.
     """
-    movements = legs.withColumns(
-        {
-            "injections": (F.col("side") == INJECT).cast("int"),
-            "withdrawals": (F.col("side") == WITHDRAW).cast("int"),
-        }
-    )
     month_no = F.col("months_before") + 1
-    return _rent_dates(movements, contracts).select(
+    return _rent_dates(as_movements(legs), contracts).select(
         "contract_id",
         "month_end",
         month_no.alias("month_no"),
@@ -302,7 +343,7 @@ def rent_calendar(legs: DataFrame, contracts: DataFrame) -> DataFrame:
 def monthly_cash_flow(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
     """Per series and month with a leg or rent: trading cash, fees, rent and the closing stock."""
     contracts = contracts.where(F.col("series_id").isNotNull())
-    movements = daily_movements(legs.where(F.col("leg_date").isNotNull()))
+    movements = daily_movements(legs.where(is_complete(["contract_id", "leg_date"])))
     trades = lookup_prices(movements, contracts, curve).select(
         "series_id",
         F.last_day("leg_date").alias("month_end"),

@@ -166,6 +166,16 @@ SELECT 'tail', row_number() OVER (ORDER BY customer_id)::INT, *
 FROM (SELECT * FROM loans ORDER BY customer_id DESC LIMIT 10)
 """
 
+LOAN_COLUMN_PROFILE = """
+WITH filled AS (
+    UNPIVOT (SELECT count(nullif(COLUMNS(*)::DOUBLE, 'NaN')) FROM loans)
+    ON COLUMNS(*) INTO NAME column_name VALUE non_null
+)
+SELECT column_name, replace(lower(column_type), 'integer', 'int') AS data_type,
+       (SELECT count(*) FROM loans) AS row_count, non_null
+FROM (DESCRIBE loans) JOIN filled USING (column_name)
+"""
+
 DEFAULT_CLASS_COUNTS = """
 SELECT is_default, count(*) AS loan_count, count(*) / sum(count(*)) OVER () AS share,
        row_number() OVER (ORDER BY count(*) DESC, is_default)::INT AS sort_position

@@ -56,6 +56,11 @@ def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.price_seasonality(forecast.fit_price_models(quoted_curve(spark, data_dir)))
 
 
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve-month forecast of every series in the quote feed."""
+    return forecast.price_forecast(forecast.fit_price_models(quoted_curve(spark, data_dir)))
+
+
 def price_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of forecasting each series' last year, with and without the seasonal term."""
     return forecast.backtest_forecast(quoted_curve(spark, data_dir))

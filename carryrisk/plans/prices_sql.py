@@ -77,6 +77,8 @@ PRICE_FILES_LOAD = f"WITH {FILE_CURVE} SELECT * FROM curve"
 
 PRICE_FORECAST_JOB = f"WITH {FILE_CURVE}, {FORECAST} SELECT * FROM forecast"
 
+PRICE_FORECAST = f"WITH {QUOTED_CURVE}, {FORECAST} SELECT * FROM forecast"
+
 PRICE_CURVE_MERGE = f"WITH {QUOTED_CURVE} SELECT * FROM curve"
 
 PRICE_KEY_CONFLICTS = """

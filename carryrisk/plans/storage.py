@@ -29,6 +29,18 @@ def storage_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_storage(spark, data_dir, fresh_folder(spark, "storage-valuation"))
 
 
+def value_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The net margin of every contract on the quote feed's current curve, with each component."""
+    return valuation.value_contracts(*_book(spark, data_dir), quoted_curve(spark, data_dir))
+
+
+def leg_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every booked leg that cannot be valued on the quote feed's curve, with the reason."""
+    legs = distinct_legs(read_table(spark, data_dir, "contract_legs"))
+    contracts, curve = _contracts(spark, data_dir), quoted_curve(spark, data_dir)
+    return valuation.leg_problems(valuation.assess_legs(legs, contracts, curve))
+
+
 def leg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg's price on exactly its date and its cash flow; unpriced legs stay visible."""
     return valuation.leg_cash_flows(*_book(spark, data_dir), quoted_curve(spark, data_dir))
@@ -61,6 +73,11 @@ def contract_values_on_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return valuation.value_on_forecast(*_book(spark, data_dir), quoted_curve(spark, data_dir))
 
 
+def contract_values_on_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value of the contracts with legs off their curve, on interpolated or forecast prices."""
+    return valuation.value_on_estimates(*_book(spark, data_dir), quoted_curve(spark, data_dir))
+
+
 def contract_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contracts whose value was moved by price corrections, and by how much."""
     corrections = price_corrections(read_table(spark, data_dir, "price_quotes"))

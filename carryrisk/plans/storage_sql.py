@@ -80,6 +80,25 @@ WITH {FILE_CURVE}, {_valued_on("curve")}
 SELECT * EXCLUDE (series_id) FROM margins
 """
 
+VALUE_CONTRACTS = f"""
+WITH {QUOTED_CURVE}, {_valued_on("curve")}
+SELECT * EXCLUDE (series_id) FROM margins
+"""
+
+LEG_PROBLEMS = f"""
+WITH {QUOTED_CURVE}
+SELECT DISTINCT leg_id, l.contract_id, leg_date, side, c.series_id,
+       CASE WHEN c.contract_id IS NULL THEN 'unknown_contract'
+            WHEN coalesce(side, '') NOT IN ('inject', 'withdraw') THEN 'bad_side'
+            WHEN leg_date IS NULL THEN 'no_date'
+            WHEN c.series_id IS NULL THEN 'no_series'
+            WHEN price IS NULL THEN 'no_price' END AS problem
+FROM contract_legs l
+LEFT JOIN storage_contracts c ON c.contract_id = l.contract_id
+LEFT JOIN curve ON curve.series_id = c.series_id AND price_date = leg_date
+WHERE problem IS NOT NULL
+"""
+
 LEG_PRICES = f"""
 WITH {QUOTED_CURVE}, {_priced_on("curve")}
 SELECT leg_id, contract_id, series_id, side, leg_date,
@@ -137,14 +156,38 @@ findings AS (
 SELECT contract_id, issue, count(*) AS occurrences FROM findings GROUP BY ALL
 """
 
-CONTRACT_VALUES_ON_FORECAST = f"""
-WITH {QUOTED_CURVE}, {FORECAST},
+_EXTENDED = f"""{QUOTED_CURVE}, {FORECAST},
 extended AS (
     SELECT series_id, price_date, price::DOUBLE AS price FROM curve
     UNION ALL
     SELECT series_id, price_date, price FROM forecast
+)"""
+
+CONTRACT_VALUES_ON_ESTIMATES = f"""
+WITH {_EXTENDED},
+stretches AS (
+    SELECT *, coalesce(lead(price_date) OVER later - price_date, 1) AS days,
+           coalesce(lead(price) OVER later - price, 0) AS rise
+    FROM extended
+    WINDOW later AS (PARTITION BY series_id ORDER BY price_date)
+),
+daily AS (
+    SELECT series_id, price_date + day::INT AS price_date, price + rise * day / days AS price
+    FROM (SELECT *, unnest(range(days)) AS day FROM stretches)
 ),
-{_valued_on("extended")},
+{_valued_on("daily")},
+estimated AS (
+    SELECT contract_id, count(price) AS estimated_legs
+    FROM priced ANTI JOIN curve ON curve.series_id = priced.series_id AND price_date = leg_date
+    GROUP BY contract_id
+)
+SELECT contract_id, estimated_legs, missing_prices, net_margin
+FROM margins JOIN estimated USING (contract_id)
+WHERE estimated_legs > 0
+"""
+
+CONTRACT_VALUES_ON_FORECAST = f"""
+WITH {_EXTENDED}, {_valued_on("extended")},
 ahead AS (
     SELECT contract_id, count(*) AS forecast_legs
     FROM legs JOIN forecast f ON f.series_id = legs.series_id AND price_date = leg_date

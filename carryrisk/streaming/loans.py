@@ -14,7 +14,7 @@ from carryrisk.operators.feeds import UPDATE_ORDER, opening_states
 from carryrisk.operators.loss import expected_loss
 from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
 from carryrisk.sources.tables import FEATURES, read_table, stream_table
-from carryrisk.streaming.runner import Pace, first_deliveries, run_stream
+from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount
 from carryrisk.workspace import materialize
 
@@ -69,4 +69,4 @@ def score_loan_updates(
 
     feed = stream_table(spark, input_dir, "loan_updates", pace.files_per_batch)
     states = feed.where(~F.col("is_closed")).select("update_id", "customer_id", *FEATURES)
-    return run_stream(first_deliveries(states), apply_batch, scores, pace)
+    return run_stream(states, apply_batch, scores, pace, drop_repeats=True)

@@ -16,7 +16,7 @@ from carryrisk.streaming.runner import Pace, run_stream
 def track_price_trends(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Merge quotes into the stored ``curve``, and refit in ``trends`` the series that they touch."""
+    """Merge quotes into the stored ``curve``, and refit the series they touch in ``trends``."""
     curve = KeyedTable(spark, f"{output_dir}/curve", CURVE_KEY)
     trends = KeyedTable(spark, f"{output_dir}/trends", ["series_id"])
 

@@ -14,11 +14,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryrisk.sources.keyed_table import OPENING_BATCH
+from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
 from carryrisk.workspace import materialize
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the feed, so it lives on disk and a batch uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class Pace:
     interval: str | None = None
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
+def _first_deliveries(feed: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
@@ -49,38 +55,44 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the feed, so keep it off the heap unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts meanwhile the state settings that the session leaves open."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_stream(
-    rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], result: KeyedTable, pace: Pace
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    result: KeyedTable,
+    pace: Pace,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Call ``apply_batch(rows, number)`` for each micro-batch, then read the table that it keeps.
 
-    The stream's progress is stored with that table, so the two cannot be mixed up.
+    With ``drop_repeats``, a batch holds only rows that no earlier one held, each once. The stream's
+    progress is stored with the table, so the two cannot be mixed up.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(materialize(batch), OPENING_BATCH + 1 + batch_id)
+        apply_batch(materialize(batch) if drop_repeats else batch, OPENING_BATCH + 1 + batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        rows.writeStream.outputMode("update")
+        (_first_deliveries(rows) if drop_repeats else rows)
+        .writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{result.folder}/progress")
         .trigger(**trigger)
     )
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()

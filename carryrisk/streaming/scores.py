@@ -13,7 +13,7 @@ from carryrisk.operators.loss import expected_loss
 from carryrisk.operators.monitoring import daily_score_counts
 from carryrisk.sources.keyed_table import KeyedTable
 from carryrisk.sources.tables import read_table, stream_table
-from carryrisk.streaming.runner import Pace, first_deliveries, run_stream
+from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount
 from carryrisk.workspace import materialize
 
@@ -56,4 +56,4 @@ def monitor_daily_scores(
         add_to_totals(days, batch, daily_score_counts(new_scores), {"mean_pd": mean_pd})
 
     feed = stream_table(spark, input_dir, "pd_scores", pace.files_per_batch)
-    return run_stream(first_deliveries(feed), apply_batch, days, pace).drop("pd_sum")
+    return run_stream(feed, apply_batch, days, pace, drop_repeats=True).drop("pd_sum")

@@ -19,7 +19,7 @@ from carryrisk.operators.valuation import daily_movements, leg_count, lookup_pri
 from carryrisk.sources.keyed_table import KeyedTable
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table, stream_table
-from carryrisk.streaming.runner import Pace, first_deliveries, run_stream
+from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.totals import add_to_totals
 
 
@@ -42,8 +42,8 @@ def _track_contracts(
         result.upsert(batch, work_out(movements.read(matching=touched), terms), remove)
 
     feed = stream_table(spark, input_dir, "contract_legs", pace.files_per_batch)
-    legs = first_deliveries(feed.where(has_valid_side()).select(*LEG_COLUMNS))
-    return run_stream(legs, apply_batch, result, pace)
+    legs = feed.where(has_valid_side()).select(*LEG_COLUMNS)
+    return run_stream(legs, apply_batch, result, pace, drop_repeats=True)
 
 
 def track_contract_values(

@@ -114,7 +114,8 @@ def _legs(dice):
 def _loan(dice):
     def amount(usual):
         odd = [None, NAN, INF, -INF, 0.0, -0.0, -250.0]
-        return dice.choice(odd if dice.random() < 0.1 else [usual, round(dice.uniform(1, usual), 2)])
+        plain = [usual, round(dice.uniform(1, usual), 2)]
+        return dice.choice(odd if dice.random() < 0.1 else plain)
 
     codes = [None, 0, 299, 300, 599, 600, 799, 800, 850, 851, 999]
     score = dice.choice(codes) if dice.random() < 0.3 else dice.randrange(500, 800, 20)

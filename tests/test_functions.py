@@ -8,7 +8,6 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from carryrisk.functions import credit, dates, numbers, text
@@ -40,11 +39,6 @@ def test_ratio_is_null_unless_finite(spark):
     assert ratios == [None, -4.0, None, None, None, None]
 
 
-def test_log_loss_survives_extreme_odds(spark):
-    losses = apply(spark, lambda x: credit.log_loss(x, F.lit(1)), "double", [-1000.0, 0.0, 1000.0])
-    assert losses == pytest.approx([1000, math.log(2), 0])
-
-
 def test_folds_follow_the_digest_of_the_key(spark):
     keys = [-5, 0, 1, 3_000_000_010]
     digests = [int(hashlib.md5(f"123:{key}".encode()).hexdigest()[:8], 16) for key in keys]
@@ -96,5 +90,8 @@ def test_csv_fields(spark):
         '1,"' + '"",' * 50_000 + '"': ["1", '",' * 50_000],
         **dict.fromkeys(['a,"b', 'a"b,c', '"a"b,c']),
     }
-    fields = apply(spark, lambda x: F.transform(text.csv_fields(x), text.field_value), "string", cases)
-    assert fields == list(cases.values())
+
+    def values(line):
+        return F.transform(text.csv_fields(line), text.field_value)
+
+    assert apply(spark, values, "string", cases) == list(cases.values())

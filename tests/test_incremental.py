@@ -12,7 +12,14 @@ from carryrisk.jobs import merging
 from carryrisk.jobs.rescoring import rescore_changed_loans
 from carryrisk.models.recipes import Recipe
 from carryrisk.operators.feeds import CURVE_KEY, QUOTE_ORDER, priced_quotes
-from carryrisk.plans import evaluation_sql, loans_sql, losses_sql, prices_sql, ratings_sql, storage_sql
+from carryrisk.plans import (
+    evaluation_sql,
+    loans_sql,
+    losses_sql,
+    prices_sql,
+    ratings_sql,
+    storage_sql,
+)
 from carryrisk.sources.keyed_table import KeyedTable
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming import loans, prices, scores, storage
@@ -155,7 +162,7 @@ def test_rescoring_keeps_stored_scores_for_exactly_the_open_loans(spark, tmp_pat
         rescore_changed_loans(spark, data_dir, output)
     stored = KeyedTable(spark, f"{output}/scores", ["customer_id"]).read()
     sql = f"SELECT customer_id, last_update_id AS update_id FROM ({loans_sql.LOAN_BOOK_MERGE})"
-    assert_same_rows(records(stored.select("customer_id", "update_id")), records(run_sql(data_dir, sql)))
+    assert_matches_sql(stored.select("customer_id", "update_id"), data_dir, sql)
 
 
 def test_keyed_table_follows_a_dict_through_upserts_removals_and_folds(spark, tmp_path):

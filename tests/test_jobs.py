@@ -77,8 +77,9 @@ def test_report_resumes_after_a_stop_and_agrees_with_its_tables(spark, awkward_d
     with mock.patch.object(report, "rating_priors", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
             report.risk_report(spark, awkward_dir, str(tmp_path), trees=3)
-    finished = ["forecast_prices", "value_storage", "boosted_losses"]
-    with mock.patch.multiple(report, **dict.fromkeys(finished, mock.Mock(side_effect=AssertionError))):
+    finished = ["load_prices", "write_forecast", "write_valuation", "boosted_losses"]
+    never_again = mock.Mock(side_effect=AssertionError)
+    with mock.patch.multiple(report, **dict.fromkeys(finished, never_again)):
         [figures] = records(report.risk_report(spark, awkward_dir, str(tmp_path), trees=3))
 
     sql = f"WITH {prices_sql.FILE_CURVE}, {prices_sql.FORECAST} FROM lines"

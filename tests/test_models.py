@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from carryrisk.jobs.modelling import boosted_losses, logistic_losses
 from carryrisk.models import validation
-from carryrisk.models.logistic import fit_logistic, usable_rows
+from carryrisk.models.boosting import BoostedModel
+from carryrisk.models.logistic import fit_logistic
+from carryrisk.models.newton import loss_sums
 from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, STANDARD_RECIPES, boosted_recipe
-from carryrisk.models.scoring import score_pd
+from carryrisk.models.scoring import score_pd, usable_rows
 from carryrisk.plans import modelling, report
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import FEATURES, read_table
@@ -97,6 +99,13 @@ def test_logistic_fit_agrees_with_mllib(spark, sample_dir):
     )
 
 
+def test_log_loss_survives_extreme_odds():
+    log_odds, one = np.array([[-1000.0, 0.0, 1000.0]]), np.ones(3)
+    loss, *derivatives = loss_sums(np.array([0.0, 1.0]), log_odds, loans=one, defaults=one)
+    assert loss == pytest.approx(1000 + np.log(2))
+    assert derivatives == pytest.approx([-1.5, 1000, 0.25, 0, 0, 0])
+
+
 def test_logistic_fit_converges_on_separable_constant_and_repeated_inputs(spark):
     rows = [(1e5 * x, 1e5 * x, 3.0, int(x > 0)) for x in range(-10, 12)]
     train = frame(spark, "a double, b double, c double, is_default int", rows)
@@ -124,7 +133,8 @@ def test_logistic_losses_and_their_evaluation(spark, loans_dir, tmp_path):
     assert tuples(outputs.read("test_confusion_matrix")) == [
         (a, p, ((labels == a) & (calls == p)).sum()) for a in (0, 1) for p in (0, 1)
     ]
-    assert_close(outputs.read("test_accuracy").first().accuracy, (labels == (test["pd"] > 0.5)).mean())
+    right = labels == (test["pd"] > 0.5)
+    assert_close(outputs.read("test_accuracy").first().accuracy, right.mean())
     assert_close(outputs.read("test_roc_area").first().auc, exact_auc(test["pd"], labels))
     assert tuples(outputs.read("test_roc_curve").select("fpr", "tpr"))[-1] == (1, 1)
     assert outputs.read("test_class_report").count() == 5
@@ -143,7 +153,8 @@ def test_rating_model(spark, loans_dir):
 
 
 def test_coefficients(spark, loans_dir):
-    book, found = prepared(loans_dir), by_key(modelling.logistic_coefficients(spark, loans_dir), "term")
+    book = prepared(loans_dir)
+    found = by_key(modelling.logistic_coefficients(spark, loans_dir), "term")
     train = usable(book[~held_out(book, 0.6)], INPUTS)
     found = found.loc[["intercept", *INPUTS]]
     assert_close(found["weight"], solve(train, INPUTS))
@@ -157,7 +168,8 @@ def test_cross_validation(spark, loans_dir):
     assert list(found.index) == [(penalty, k) for penalty in (1, 100, 10_000) for k in range(5)]
     for (penalty, fold), row in found.iterrows():
         train, test = book[book["draw"] % 5 != fold], book[book["draw"] % 5 == fold]
-        loss = mean_log_loss(predict(solve(train, INPUTS, penalty), test, INPUTS), test["is_default"])
+        weights = solve(train, INPUTS, penalty)
+        loss = mean_log_loss(predict(weights, test, INPUTS), test["is_default"])
         assert_close(row, [len(train), len(test), loss, found.loc[penalty, "log_loss"].mean()])
 
 
@@ -219,7 +231,8 @@ def test_updates_are_scored_by_the_model_of_the_opening_book(spark, loans_dir):
     assert list(streamed.index) == list(every.index)
     assert_close(streamed["raw_pd"], every["pd"])
     assert_close(streamed["predicted"], (every["pd"] > 0.6) + 0 * every["pd"])
-    assert_close(streamed["expected_loss"], every["pd"].round(2) * 0.9 * every["loan_amt_outstanding"])
+    lgd = 0.9 * every["loan_amt_outstanding"]
+    assert_close(streamed["expected_loss"], every["pd"].round(2) * lgd)
 
 
 def test_boosted_model_beats_the_credit_score_on_held_out_loans(spark, sample_dir):
@@ -237,6 +250,14 @@ def test_boosted_model_scores_exactly_the_complete_loans(spark, awkward_dir, tmp
     assert_losses_follow(found, book)
 
 
+def test_boosted_model_is_the_same_after_reshuffling_and_reloading(spark, sample_dir, tmp_path):
+    recipe, outputs = boosted_recipe(trees=3), Outputs(spark, str(tmp_path))
+    book = recipe.prepare(read_table(spark, sample_dir, "loans"))
+    recipe.fit(book.repartition(5)).save(outputs)
+    scored = score_pd(BoostedModel.load(outputs), score_pd(recipe.fit(book), book), "again")
+    assert scored.where(~F.col("raw_pd").eqNullSafe(F.col("again"))).count() == 0
+
+
 def test_boosting_curve_ends_at_the_loss_of_the_whole_model(spark, sample_dir):
     loans, recipe = read_table(spark, sample_dir, "loans"), boosted_recipe(trees=6)
     curve = by_key(validation.boosting_curve(loans, recipe, every=2), "rounds")

@@ -66,7 +66,8 @@ def test_no_schedule_beats_the_best(spark, awkward_dir):
 
 
 def test_best_schedules_are_allowed_and_earn_their_margin(spark, data_dir):
-    contracts, curve = read_table(spark, data_dir, "storage_contracts"), quoted_curve(spark, data_dir)
+    contracts = read_table(spark, data_dir, "storage_contracts")
+    curve = quoted_curve(spark, data_dir)
     found = storage.best_storage_schedule(spark, data_dir)
     check_schedules(found, contracts, curve, 12, exhaustive=False)
 
@@ -76,11 +77,8 @@ def test_margins_beyond_64_bits_stay_exact(spark):
     prices = [Decimal("1234567890123.4567") * factor for factor in (3, 1, 7, -2, 5, 6)]
     schema = "series_id bigint, price_date date, price decimal(18,4)"
     curve = frame(spark, schema, [(1, day, price) for day, price in zip(days, prices)])
-    contracts = frame(
-        spark,
-        "storage_contracts",
-        [(n, 1, "0.01", 2, 3, None, 2 * rate, rate, 7, None) for n, rate in enumerate([1, 2**61 + 1])],
-    )
+    terms = [(rate, 1, "0.01", 2, 3, None, 2 * rate, rate, 7, None) for rate in (1, 2**61 + 1)]
+    contracts = frame(spark, "storage_contracts", terms)
     check_schedules(best_schedules(contracts, curve), contracts, curve, 12, exhaustive=True)
 
 

@@ -31,9 +31,10 @@ GROUPED_VALUES = st.lists(
 def test_sliced_results_equal_those_of_one_sort(spark, values):
     rows = frame(spark, "id int, team int, x int", [(n, *row) for n, row in enumerate(values)])
     order, by = [F.desc("x"), "id"], ["team"]
-    found = ordering.sort_groups(rows, order, by).with_neighbours("id").with_running_sums({"x": "x"})
-    found = ordering.with_tile(found.rows(), order, 4, "tile", by)
-    found = ordering.with_position(ordering.with_shared_rank(found, "x", "rank", by), order, "place")
+    groups = ordering.sort_groups(rows, order, by).with_neighbours("id")
+    found = ordering.with_tile(groups.with_running_sums({"x": "x"}).rows(), order, 4, "tile", by)
+    found = ordering.with_shared_rank(found, "x", "rank", by)
+    found = ordering.with_position(found, order, "place")
 
     everyone = sorted(records(rows), key=lambda row: (-row["x"], row["id"]))
     expected = []

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from carryrisk.operators import curves, forecast, inventory, loss, metrics, roc, valuation
 from carryrisk.operators.strategies import SeasonalContract, backtest_seasonal_contract
 from carryrisk.sources.price_files import read_prices
-from tests.support import frame, records, tuples
+from tests.support import frame, tuples
 
 # Month-end gas prices from October 2020 to September 2024, one year to a line.
 GAS_PRICES = """
@@ -46,7 +46,8 @@ def legs(spark, injections, withdrawals):
 @pytest.fixture
 def pairs(spark):
     probabilities = [0.9, 0.7, 0.7, 0.6, 0.55, 0.5, 0.2, 0.1]
-    return frame(spark, "is_default int, pd double", [*zip([1, 1, 0, 1, 1, 0, 1, 0], probabilities)])
+    outcomes = [1, 1, 0, 1, 1, 0, 1, 0]
+    return frame(spark, "is_default int, pd double", list(zip(outcomes, probabilities)))
 
 
 def test_gas_summary(gas):
@@ -62,8 +63,9 @@ def test_gas_rises_by_four_cents_a_month(gas):
 
 def test_gas_season_and_forecast(gas):
     models = forecast.fit_price_models(gas)
-    seasons = {row.month_of_year: row.seasonal for row in forecast.price_seasonality(models).collect()}
-    assert [seasons[1], seasons[6], seasons[12]] == pytest.approx([0.6654, -0.6046, 0.6295], abs=1e-4)
+    seasons = dict(tuples(forecast.price_seasonality(models).select("month_of_year", "seasonal")))
+    found = [seasons[month] for month in (1, 6, 12)]
+    assert found == pytest.approx([0.6654, -0.6046, 0.6295], abs=1e-4)
     ahead = tuples(forecast.price_forecast(models).select("price_date", "price"))
     assert len(ahead) == 12
     assert ahead[0] == (datetime.date(2024, 10, 31), pytest.approx(11.9204, abs=1e-4))
@@ -97,10 +99,21 @@ def test_a_fourth_injection_overfills(spark, contract):
     assert tuples(profile.where("over_capacity").select("stock")) == [(2_000_000,)]
 
 
+def test_only_unsound_terms_are_reported(spark, contract):
+    unsound = [(2, None, 0, 0, 0, None, 5, 0, 0, None), (3, 1, 0, 0, -1, 4, 5, 5, 0, None)]
+    book = contract.union(frame(spark, "storage_contracts", unsound))
+    assert tuples(inventory.audit_terms(book)) == [
+        (2, "no_series"),
+        (2, "rate_not_positive"),
+        (3, "capacity_below_rate"),
+        (3, "negative_charge"),
+    ]
+
+
 def test_a_lookup_key_has_one_price(spark):
     schema = "series_id bigint, price_date date, price decimal(18,4)"
     agreeing = [(1, "2021-01-31", 5), (1, "2021-01-31", 5), (1, "2021-01-31", None)]
-    assert [row["price"] for row in records(curves.index_prices(frame(spark, schema, agreeing)))] == [5]
+    assert tuples(curves.index_prices(frame(spark, schema, agreeing)).select("price")) == [(5,)]
     with pytest.raises(SparkRuntimeException, match="series 1 has several prices on 2021-01-31"):
         curves.index_prices(frame(spark, schema, [*agreeing, (1, "2021-01-31", 6)])).collect()
 
@@ -126,7 +139,8 @@ def test_roc_of_eight_loans(pairs):
 
 def test_loss_uses_the_rounded_probability(spark):
     loans = frame(spark, "loan_amt_outstanding double, pd double", [(1000, 0.125), (1000, 0.004)])
-    assert tuples(loss.expected_loss(loans).select("lgd", "expected_loss")) == [(900, 0), (900, 108)]
+    book = loss.expected_loss(loans)
+    assert tuples(book.select("lgd", "expected_loss")) == [(900, 0), (900, 108)]
 
 
 def test_equal_losses_reach_their_share_exactly(spark):
