@@ -168,7 +168,7 @@ FROM (SELECT * FROM loans ORDER BY customer_id DESC LIMIT 10)
 
 LOAN_COLUMN_PROFILE = """
 WITH filled AS (
-    UNPIVOT (SELECT count(nullif(COLUMNS(*)::DOUBLE, 'NaN')) FROM loans)
+    UNPIVOT (SELECT count(nullif(isnan(COLUMNS(*)), true)) FROM loans)
     ON COLUMNS(*) INTO NAME column_name VALUE non_null
 )
 SELECT column_name, replace(lower(column_type), 'integer', 'int') AS data_type,

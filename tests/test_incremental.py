@@ -31,7 +31,6 @@ from tests.support import (
     assert_same_rows,
     frame,
     records,
-    run_sql,
     tuples,
     write_tables,
 )
