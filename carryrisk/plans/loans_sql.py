@@ -166,9 +166,10 @@ SELECT 'tail', row_number() OVER (ORDER BY customer_id)::INT, *
 FROM (SELECT * FROM loans ORDER BY customer_id DESC LIMIT 10)
 """
 
+# NaN is matched as text, since DuckDB may rule it out from Parquet statistics that omit it.
 LOAN_COLUMN_PROFILE = """
 WITH filled AS (
-    UNPIVOT (SELECT count(nullif(isnan(COLUMNS(*)), true)) FROM loans)
+    UNPIVOT (SELECT count(nullif(COLUMNS(*)::VARCHAR, 'nan')) FROM loans)
     ON COLUMNS(*) INTO NAME column_name VALUE non_null
 )
 SELECT column_name, replace(lower(column_type), 'integer', 'int') AS data_type,
