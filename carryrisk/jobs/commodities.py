@@ -8,6 +8,7 @@ from carryrisk.jobs.loading import load_prices
 from carryrisk.operators import forecast, valuation
 from carryrisk.operators.feeds import distinct_legs
 from carryrisk.operators.inventory import audit_terms
+from carryrisk.operators.legs import assess_legs, problem_legs
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from carryrisk.workspace import materialize
@@ -27,9 +28,9 @@ def write_valuation(curve: DataFrame, input_dir: str, outputs: Outputs) -> DataF
     """Value the book; write ``term_problems``, ``leg_problems`` and ``contract_values``."""
     contracts = read_table(outputs.spark, input_dir, "storage_contracts")
     legs = distinct_legs(read_table(outputs.spark, input_dir, "contract_legs"))
-    assessed = materialize(valuation.assess_legs(legs, contracts, curve))
+    assessed = materialize(assess_legs(legs, contracts, curve))
     outputs.write("term_problems", audit_terms(contracts))
-    outputs.write("leg_problems", valuation.leg_problems(assessed))
+    outputs.write("leg_problems", problem_legs(assessed))
     return outputs.write("contract_values", valuation.value_assessed_legs(assessed, contracts))
 
 

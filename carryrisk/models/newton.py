@@ -45,6 +45,8 @@ class NewtonSearch:
         self._steps += 1
         if self._steps > _MAX_STEPS:
             raise ArithmeticError(f"the logistic fit did not converge in {_MAX_STEPS} steps")
+        if not np.isfinite(sums).all():
+            raise OverflowError("an input is too large for its square to be summed")
         size = len(self.weights)
         objective = sums[0] + self._ridge @ self.weights**2 / 2
         if not objective <= self._objective * (1 + _TOLERANCE):

@@ -99,7 +99,7 @@ def series_summary(curve: DataFrame) -> DataFrame:
             F.count("*").alias("points"),
             F.min("price_date").alias("first_date"),
             F.max("price_date").alias("last_date"),
-            F.avg(price).alias("mean"),
+            (F.sum("price").cast("double") / F.count("*")).alias("mean"),
             F.stddev_samp(price).alias("std_dev"),
             F.min("price").alias("minimum"),
             quartiles[0].alias("q25"),

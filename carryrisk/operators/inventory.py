@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from carryrisk.functions.dates import is_month_end, month_number
 from carryrisk.functions.numbers import quotient
 from carryrisk.operators.feeds import INJECT, LEG_COLUMNS, WITHDRAW, has_valid_side
+from carryrisk.operators.legs import leg_count, net_volume, with_terms
 from carryrisk.operators.ordering import with_running_sums
-from carryrisk.operators.valuation import leg_count, net_volume, with_terms
 
 
 def inventory_profile(legs: DataFrame, contracts: DataFrame) -> DataFrame:

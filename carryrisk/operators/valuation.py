@@ -3,27 +3,29 @@
 A contract buys its injection rate on every injection and sells its withdrawal rate on every
 withdrawal, at its series' price on exactly that day. It pays flat fees per leg, and rent on every
 month-end from the first injection to the last withdrawal. Nothing is discounted.
-
-Unless single legs are asked for, they are first counted per contract and day as *movements*, so a
-pooled contract with a third of all legs enters the joins with no more rows than the calendar has
-days. Hot keys that remain, such as a benchmark series, are split by :func:`lookup_join`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from carryrisk.functions.dates import count_month_ends, month_end_calendar
+from carryrisk.functions.dates import count_month_ends
 from carryrisk.functions.numbers import MONEY, is_complete, total
 from carryrisk.operators.curves import interpolate_prices
-from carryrisk.operators.feeds import INJECT, LEG_COLUMNS, WITHDRAW, has_valid_side
 from carryrisk.operators.forecast import HORIZON_MONTHS, extend_curve
-from carryrisk.operators.joins import group_join, lookup_join
+from carryrisk.operators.legs import (
+    PRICE_KEY,
+    as_movements,
+    daily_movements,
+    leg_count,
+    lookup_prices,
+    storage_period,
+    with_terms,
+)
 from carryrisk.workspace import materialize
 
-_PRICE_KEY = ["series_id", "leg_date"]
 VALUATION_COLUMNS = (
     "contract_id",
     "injections",
@@ -39,17 +41,6 @@ VALUATION_COLUMNS = (
 )
 
 
-def leg_count() -> Column:
-    """The legs that a row of movements, or of their totals, stands for."""
-    return F.col("injections") + F.col("withdrawals")
-
-
-def net_volume() -> Column:
-    """The volume that a row of movements adds to the store."""
-    injected = F.col("injections") * F.col("injection_rate")
-    return injected - F.col("withdrawals") * F.col("withdrawal_rate")
-
-
 def purchase_cost() -> Column:
     """The summed injection prices times the injection rate."""
     return F.col("injection_prices") * F.col("injection_rate")
@@ -81,50 +72,6 @@ def handling_fees() -> Column:
     return inward + F.col("withdrawals") * (F.col("transport_fee") + F.col("withdrawal_fee"))
 
 
-def as_movements(legs: DataFrame) -> DataFrame:
-    """Each leg as a movement of its own, with 1 or 0 ``injections`` and ``withdrawals``."""
-    side = F.col("side")
-    return legs.withColumns(
-        {"injections": (side == INJECT).cast("int"), "withdrawals": (side == WITHDRAW).cast("int")}
-    )
-
-
-def daily_movements(legs: DataFrame) -> DataFrame:
-    """Count distinct, valid legs as ``injections`` and ``withdrawals`` per contract and day."""
-    counts = [F.sum(name).alias(name) for name in ("injections", "withdrawals")]
-    return as_movements(legs).groupBy("contract_id", "leg_date").agg(*counts)
-
-
-def with_terms(legs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Attach the contract's terms to legs or movements; those of unknown contracts drop out."""
-    return lookup_join(legs, contracts, ["contract_id"], "inner")
-
-
-def lookup_prices(
-    legs: DataFrame, contracts: DataFrame, curve: DataFrame, strict: bool = False
-) -> DataFrame:
-    """Attach terms and the ``price`` of exactly ``leg_date`` to legs or movements.
-
-    No nearby price stands in for a missing one: it is null, or an error if ``strict``.
-    """
-    prices = curve.withColumnRenamed("price_date", "leg_date")
-    priced = lookup_join(with_terms(legs, contracts), prices, _PRICE_KEY)
-    if not strict:
-        return priced
-    complaint = F.format_string(
-        "contract %s has no price on %s", "contract_id", F.col("leg_date").cast("string")
-    )
-    return priced.withColumn("price", F.coalesce("price", F.raise_error(complaint)))
-
-
-def _period() -> list[Column]:
-    day = F.col("leg_date")
-    return [
-        F.min(F.when(F.col("injections") > 0, day)).alias("first_injection"),
-        F.max(F.when(F.col("withdrawals") > 0, day)).alias("last_withdrawal"),
-    ]
-
-
 def _sums() -> dict[str, Column]:
     return {
         "injections": F.col("injections"),
@@ -137,7 +84,7 @@ def _sums() -> dict[str, Column]:
 
 def movement_totals() -> list[Column]:
     """Aggregates that reduce a contract's priced movements to all that its value depends on."""
-    return [total(value).alias(name) for name, value in _sums().items()] + _period()
+    return [total(value).alias(name) for name, value in _sums().items()] + storage_period()
 
 
 def with_margins(totals: DataFrame) -> DataFrame:
@@ -180,6 +127,11 @@ def value_contracts(
     return settle(priced, contracts).select(*VALUATION_COLUMNS)
 
 
+def value_assessed_legs(assessed: DataFrame, contracts: DataFrame) -> DataFrame:
+    """What :func:`value_contracts` gives, from legs that :func:`assess_legs` has priced."""
+    return settle(as_movements(assessed.where("counts")), contracts).select(*VALUATION_COLUMNS)
+
+
 def value_on_forecast(
     legs: DataFrame, contracts: DataFrame, curve: DataFrame, horizon: int = HORIZON_MONTHS
 ) -> DataFrame:
@@ -203,7 +155,7 @@ def value_on_estimates(
     """
     movements = materialize(daily_movements(legs))
     extended = materialize(extend_curve(curve, horizon))
-    dated = with_terms(movements, contracts).where(is_complete(_PRICE_KEY))
+    dated = with_terms(movements, contracts).where(is_complete(PRICE_KEY))
     wanted = dated.withColumnRenamed("leg_date", "price_date")
     between = interpolate_prices(extended, wanted).select(
         "series_id", "price_date", "estimated_price", F.lit(True)
@@ -255,116 +207,3 @@ def book_by_series(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> D
             F.max(margin).alias("best_net_margin"),
         )
     )
-
-
-def leg_cash_flows(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """Each leg's volume, price and cash flow; a leg without a price stays, with nulls."""
-    injects = F.col("side") == INJECT
-    volume = F.when(injects, F.col("injection_rate")).otherwise(F.col("withdrawal_rate"))
-    worth = (F.col("price") * volume).cast(MONEY)
-    return lookup_prices(legs, contracts, curve).select(
-        "leg_id",
-        "contract_id",
-        "series_id",
-        "side",
-        "leg_date",
-        volume.alias("volume"),
-        "price",
-        F.when(injects, -worth).otherwise(worth).alias("cash_flow"),
-    )
-
-
-def assess_legs(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """Every distinct leg with its ``price``, or else with the first ``problem`` that it has.
-
-    ``counts`` is false for the legs that valuation leaves out altogether.
-    """
-    prices = curve.withColumnRenamed("price_date", "leg_date")
-    is_known = F.col("injection_rate").isNotNull()
-    problem = (
-        F.when(~is_known, "unknown_contract")
-        .when(~has_valid_side(), "bad_side")
-        .when(F.col("leg_date").isNull(), "no_date")
-        .when(F.col("series_id").isNull(), "no_series")
-        .when(F.col("price").isNull(), "no_price")
-    )
-    return lookup_join(lookup_join(legs, contracts, ["contract_id"]), prices, _PRICE_KEY).select(
-        *LEG_COLUMNS,
-        "series_id",
-        "price",
-        (is_known & has_valid_side()).alias("counts"),
-        problem.alias("problem"),
-    )
-
-
-def leg_problems(assessed: DataFrame) -> DataFrame:
-    """The legs in which :func:`assess_legs` found a problem."""
-    return assessed.where(F.col("problem").isNotNull()).drop("price", "counts")
-
-
-def value_assessed_legs(assessed: DataFrame, contracts: DataFrame) -> DataFrame:
-    """What :func:`value_contracts` gives, from legs that :func:`assess_legs` has priced."""
-    return settle(as_movements(assessed.where("counts")), contracts).select(*VALUATION_COLUMNS)
-
-
-def estimate_leg_prices(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """For each dated leg that the curve does not price, the line between its neighbours."""
-    dated = with_terms(legs.where(F.col("leg_date").isNotNull()), contracts)
-    estimates = interpolate_prices(curve, dated.withColumnRenamed("leg_date", "price_date"))
-    return group_join(
-        dated, estimates.withColumnRenamed("price_date", "leg_date"), _PRICE_KEY, "inner"
-    ).select("leg_id", "contract_id", "leg_date", "date_before", "date_after", "estimated_price")
-
-
-def _rent_dates(movements: DataFrame, contracts: DataFrame) -> DataFrame:
-    """The contract's terms once per ``month_end`` that it owes rent on, with ``months_before``."""
-    periods = movements.groupBy("contract_id").agg(*_period())
-    calendar = month_end_calendar("first_injection", "last_withdrawal")
-    return contracts.join(periods, "contract_id").select(
-        "*", F.posexplode(calendar).alias("months_before", "month_end")
-    )
-
-
-def rent_calendar(legs: DataFrame, contracts: DataFrame) -> DataFrame:
-    """One row per contract and month-end on which rent is due, with the rent so far.
-
-    Only the earliest and latest dates matter, so ``legs`` may be the raw feed with its repeats.
-    """
-    month_no = F.col("months_before") + 1
-    return _rent_dates(as_movements(legs), contracts).select(
-        "contract_id",
-        "month_end",
-        month_no.alias("month_no"),
-        F.col("monthly_rent").alias("rent"),
-        (month_no * F.col("monthly_rent")).cast("decimal(38,2)").alias("rent_to_date"),
-    )
-
-
-def monthly_cash_flow(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """Per series and month with a leg or rent: trading cash, fees, rent and the closing stock."""
-    contracts = contracts.where(F.col("series_id").isNotNull())
-    movements = daily_movements(legs.where(is_complete(["contract_id", "leg_date"])))
-    trades = lookup_prices(movements, contracts, curve).select(
-        "series_id",
-        F.last_day("leg_date").alias("month_end"),
-        F.when(F.col("price").isNull(), leg_count()).alias("unpriced_legs"),
-        (-net_volume() * F.col("price")).alias("trading_cash"),
-        handling_fees().alias("fees"),
-        net_volume().alias("volume"),
-    )
-    rents = _rent_dates(movements, contracts).select(
-        "series_id", "month_end", F.col("monthly_rent").alias("rent")
-    )
-    so_far = Window.partitionBy("series_id").orderBy("month_end")
-    return (
-        trades.unionByName(rents, allowMissingColumns=True)
-        .groupBy("series_id", "month_end")
-        .agg(
-            total("unpriced_legs").alias("unpriced_legs"),
-            *[total(name).cast(MONEY).alias(name) for name in ("trading_cash", "fees", "rent")],
-            total("volume").alias("volume"),
-        )
-        .withColumn("net_cash", F.col("trading_cash") - F.col("fees") - F.col("rent"))
-        .withColumn("stock", F.sum("volume").over(so_far))
-        .drop("volume")
-    )

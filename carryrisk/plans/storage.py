@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.jobs.commodities import value_storage
-from carryrisk.operators import inventory, valuation
+from carryrisk.operators import cash_flows, inventory, valuation
 from carryrisk.operators.curves import price_corrections
 from carryrisk.operators.feeds import distinct_legs, valid_legs
+from carryrisk.operators.legs import assess_legs, estimate_leg_prices, problem_legs
 from carryrisk.operators.schedules import best_schedules
 from carryrisk.plans.inputs import quoted_curve
 from carryrisk.sources.tables import read_table
@@ -38,23 +39,23 @@ def leg_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booked leg that cannot be valued on the quote feed's curve, with the reason."""
     legs = distinct_legs(read_table(spark, data_dir, "contract_legs"))
     contracts, curve = _contracts(spark, data_dir), quoted_curve(spark, data_dir)
-    return valuation.leg_problems(valuation.assess_legs(legs, contracts, curve))
+    return problem_legs(assess_legs(legs, contracts, curve))
 
 
 def leg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg's price on exactly its date and its cash flow; unpriced legs stay visible."""
-    return valuation.leg_cash_flows(*_book(spark, data_dir), quoted_curve(spark, data_dir))
+    return cash_flows.leg_cash_flows(*_book(spark, data_dir), quoted_curve(spark, data_dir))
 
 
 def leg_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interpolated prices for the legs that fall between a curve's points."""
-    return valuation.estimate_leg_prices(*_book(spark, data_dir), quoted_curve(spark, data_dir))
+    return estimate_leg_prices(*_book(spark, data_dir), quoted_curve(spark, data_dir))
 
 
 def storage_rent_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month-ends on which each contract owes rent."""
     legs = read_table(spark, data_dir, "contract_legs")
-    return valuation.rent_calendar(legs, _contracts(spark, data_dir))
+    return cash_flows.rent_calendar(legs, _contracts(spark, data_dir))
 
 
 def inventory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def contract_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's cash flow and stock per series and month."""
-    return valuation.monthly_cash_flow(*_book(spark, data_dir), quoted_curve(spark, data_dir))
+    return cash_flows.monthly_cash_flow(*_book(spark, data_dir), quoted_curve(spark, data_dir))
 
 
 def storage_book_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.operators.feeds import latest
 from carryrisk.operators.joins import group_join
-from carryrisk.sources.versions import CHANGES, FULL, Version, list_versions, write_version
+from carryrisk.sources.versions import CHANGES, FULL, live_versions, write_version
 
 OPENING_BATCH = 0
 _REMOVED, _BATCH = "_removed", "_batch"
@@ -29,15 +29,9 @@ class KeyedTable:
         self.key = list(key)
         self.fold_after = fold_after
 
-    def _live_versions(self) -> list[Version]:
-        """The newest full copy, followed by the changes since."""
-        versions = list_versions(self.spark, self.folder)
-        copies = [place for place, version in enumerate(versions) if version.kind == FULL]
-        return versions[copies[-1] :] if copies else []
-
     def last_batch(self) -> int | None:
         """The number of the last batch stored, or None if there is none yet."""
-        versions = self._live_versions()
+        versions = live_versions(self.spark, self.folder)
         return versions[-1].number if versions else None
 
     def holds(self, batch: int) -> bool:
@@ -56,7 +50,7 @@ class KeyedTable:
         Batch numbers must not fall. Offering the last batch again, as a stream does after a stop,
         changes nothing.
         """
-        versions = self._live_versions()
+        versions = live_versions(self.spark, self.folder)
         if versions and batch < versions[-1].number:
             raise ValueError(f"batch {batch} is older than what {self.folder} already holds")
         if versions and batch == versions[-1].number:
@@ -71,7 +65,7 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        versions = self._live_versions()
+        versions = live_versions(self.spark, self.folder)
         if not versions:
             raise FileNotFoundError(f"no finished batch in {self.folder}")
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from carryrisk.sources.versions import FULL, Version, list_versions, write_version
+from carryrisk.sources.versions import FULL, Version, live_versions, write_version
 from carryrisk.workspace import shared_folder
 
 _CONCURRENT_WRITES = 4
@@ -22,19 +22,19 @@ class Outputs:
     spark: SparkSession
     folder: str
 
-    def _versions(self, name: str) -> list[Version]:
-        return list_versions(self.spark, f"{self.folder}/{name}")
+    def _current(self, name: str) -> Version | None:
+        return next(iter(live_versions(self.spark, f"{self.folder}/{name}")), None)
 
     def has(self, name: str) -> bool:
         """Whether a write of this table has finished."""
-        return bool(self._versions(name))
+        return self._current(name) is not None
 
     def path(self, name: str) -> str:
         """The plain Parquet folder that holds the table's current version."""
-        versions = self._versions(name)
-        if not versions:
+        current = self._current(name)
+        if current is None:
             raise FileNotFoundError(f"no finished table {name!r} in {self.folder}")
-        return versions[-1].path
+        return current.path
 
     def read(self, name: str) -> DataFrame:
         """Read the table's current version."""
@@ -42,7 +42,8 @@ class Outputs:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish ``rows`` as the table's next version and return them as they were stored."""
-        number = max((version.number for version in self._versions(name)), default=0) + 1
+        current = self._current(name)
+        number = current.number + 1 if current else 1
         version = write_version(rows, f"{self.folder}/{name}", number, FULL, partition_by)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 

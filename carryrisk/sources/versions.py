@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 FULL, CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"({FULL}|{CHANGES})-(-?\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"({FULL}|{CHANGES})-(\d+)-[0-9a-f]+")
 
 
 class Version(NamedTuple):
@@ -26,21 +26,21 @@ class Version(NamedTuple):
     path: str
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
-def list_versions(spark: SparkSession, table: str) -> list[Version]:
-    """The table's finished versions, oldest first, with one attempt for each."""
-    files, location = _locate(spark, table)
-    found = {}
-    for entry in files.listStatus(location) if files.exists(location) else ():
-        folder = entry.getPath()
-        name = _FOLDER_NAME.fullmatch(folder.getName())
-        if name and files.exists(folder.suffix("/_SUCCESS")):
-            found[int(name[2]), name[1]] = f"{table}/{name[0]}"
-    return [Version(number, kind, path) for (number, kind), path in sorted(found.items())]
+def live_versions(spark: SparkSession, table: str) -> list[Version]:
+    """The table's newest finished full copy, followed by the finished changes since."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    files = path_of(table).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    entries = files.listStatus(path_of(table)) if files.exists(path_of(table)) else ()
+    names = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
+    attempts = [Version(int(name[2]), name[1], f"{table}/{name[0]}") for name in names]
+    live = []
+    # Of two versions with one number, the full copy sorts last, and it includes those changes.
+    for version in sorted(attempts, reverse=True):
+        if files.exists(path_of(f"{version.path}/_SUCCESS")):
+            live.insert(0, version)
+            if version.kind == FULL:
+                return live
+    return []
 
 
 def write_version(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from carryrisk.operators.feeds import LEG_COLUMNS, current_curve, has_valid_side
 from carryrisk.operators.inventory import stock_summary
 from carryrisk.operators.joins import distinct_keys
-from carryrisk.operators.valuation import daily_movements, leg_count, lookup_prices, settle
+from carryrisk.operators.legs import daily_movements, leg_count, lookup_prices
+from carryrisk.operators.valuation import settle
 from carryrisk.sources.keyed_table import KeyedTable
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table, stream_table

@@ -6,7 +6,7 @@ import pytest
 
 from carryrisk.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import write_tables
+from tests.support import CLUSTER_SETTINGS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,13 +40,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Keep small data spread over many tasks and joined by shuffle, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_SETTINGS)
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,12 @@ import pytest
 
 from carryrisk.sources.tables import SCHEMAS
 
+# These keep small data spread over many tasks and joined by shuffle, as large data would be.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from carryrisk.operators import valuation
+from carryrisk.operators.cash_flows import leg_cash_flows
 from carryrisk.operators.feeds import current_curve, valid_legs
 from carryrisk.operators.joins import broadcast_if_small
 from carryrisk.plans import evaluation, losses, prices, ratings, storage
@@ -72,7 +72,7 @@ def test_a_hot_contract_and_a_hot_price_are_split_across_tasks(spark, configure)
         "decimal(id) AS price",
         "id AS published_at",
     )
-    flows = valuation.leg_cash_flows(valid_legs(legs), contracts, current_curve(quotes))
+    flows = leg_cash_flows(valid_legs(legs), contracts, current_curve(quotes))
     assert executed_plan(flows).count("SortMergeJoin(skew=true)") == 2
 
 

@@ -1,26 +1,49 @@
 """Every query that SQL can state returns what its SQL returns, on every data set."""
 
 import importlib
-import inspect
-import pkgutil
+import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from carryrisk import plans
-from tests.support import assert_matches_sql
+from carryrisk.plans.catalog import named_queries
+from carryrisk.workspace import shared_folder
+from tests.support import CLUSTER_SETTINGS, assert_matches_sql
 
 
-def _cases():
-    for module in pkgutil.iter_modules(plans.__path__, "carryrisk.plans."):
-        if module.name.endswith("_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                sql = getattr(statements, name.upper(), "")
-                if sql.lstrip().startswith(("WITH", "SELECT")):
-                    yield pytest.param(query, sql, id=name)
+def sql_of(query):
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), query.__name__.upper(), None)
+    return None
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_cases()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """The outcome of each selected comparison on one data set.
+
+    A small query spends its time planning on one core, so several run at once.
+    """
+    data_dir, session = request.getfixturevalue(f"{request.param}_dir"), spark.newSession()
+    for setting in CLUSTER_SETTINGS.items() if request.param == "awkward" else ():
+        session.conf.set(*setting)
+    shared_folder(session)
+
+    def compare(query):
+        assert_matches_sql(query(session, data_dir), data_dir, sql_of(query))
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name.startswith("stream") else batches).submit(compare, QUERIES[name])
+            for name in names
+        }
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
