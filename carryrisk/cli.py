@@ -43,6 +43,7 @@ _OPTIONS = {
     "files": (str, "read this file, folder or pattern in place of the table of lines"),
     "horizon": (int, "months to forecast"),
     "trees": (int, "number of boosted trees"),
+    "recovery": (float, "share of a defaulted loan that is recovered"),
     "batches": (int, "number of batches to cut the new arrivals into"),
 }
 
@@ -53,7 +54,7 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
         job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose
     )
     command.set_defaults(job=job)
-    command.add_argument("--input", required=True, help="folder with the input tables")
+    command.add_argument("--input", default=".", help="folder with the input tables")
     command.add_argument("--output", required=True, help="folder for the job's tables")
     parameters = inspect.signature(job).parameters
     for name, (kind, meaning) in _OPTIONS.items():
@@ -74,7 +75,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job(commands, job)
     query = commands.add_parser("query", help="Run a named query; show its first rows or store it.")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
-    query.add_argument("--input", required=True, help="folder with the input tables")
+    query.add_argument("--input", default=".", help="folder with the input tables")
     query.add_argument("--output", help="folder in which to store the whole result")
     return parser
 

@@ -1,6 +1,6 @@
 """Jobs that fit a default model on part of the book, test it on the rest and score all of it.
 
-Each saves its ``model`` and writes the same evaluation of its held-out loans:
+Each saves its ``model`` and writes the same evaluation of its held-out loans by ``model_name``:
 ``test_confusion_matrix`` and ``test_class_report`` at 60%, ``test_accuracy`` at 50%,
 ``test_roc_curve`` and ``test_roc_area``.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryrisk.functions.credit import classify, is_labelled, round_pd
+from carryrisk.functions.credit import RECOVERY_RATE, classify, is_labelled, round_pd
 from carryrisk.models.boosting import TREES
 from carryrisk.models.rating_only import rating_prior_pd
 from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, RATING_ONLY, Recipe, boosted_recipe
@@ -39,16 +39,22 @@ def _fit(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> tuple[Model | No
     return model, score_pd(model, book)
 
 
-def _evaluate(scored: DataFrame, outputs: Outputs) -> None:
-    held_out = scored.where(F.col("is_test") & is_labelled() & F.col("raw_pd").isNotNull())
-    outputs.write_all(held_out.select("is_default", F.col("raw_pd").alias("pd")), EVALUATION_TABLES)
+def _evaluate(scored: DataFrame, recipe: Recipe, outputs: Outputs) -> None:
+    pairs = scored.where(F.col("is_test") & is_labelled() & F.col("raw_pd").isNotNull()).select(
+        F.lit(recipe.name).alias("model_name"), "is_default", F.col("raw_pd").alias("pd")
+    )
+    tables = {
+        name: functools.partial(evaluate, by=["model_name"])
+        for name, evaluate in EVALUATION_TABLES.items()
+    }
+    outputs.write_all(pairs, tables)
 
 
-def _rank_losses(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> DataFrame:
+def _rank_losses(loans: DataFrame, recipe: Recipe, outputs: Outputs, recovery: float) -> DataFrame:
     _, scored = _fit(loans, recipe, outputs)
     columns = ["customer_id", "is_test", "raw_pd", "pd", "lgd", "expected_loss"]
-    book = materialize(expected_loss(scored, "raw_pd").select(*columns, "is_default"))
-    _evaluate(book, outputs)
+    book = materialize(expected_loss(scored, "raw_pd", recovery).select(*columns, "is_default"))
+    _evaluate(book, recipe, outputs)
     calls = book.select(
         F.count_if(classify() == 1).alias("above_threshold"),
         F.count_if(classify() == 0).alias("not_above_threshold"),
@@ -57,36 +63,43 @@ def _rank_losses(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> DataFram
     return outputs.write("scored_book", rank_by_expected_loss(book.select(*columns)))
 
 
-def _write_rated_book(scored: DataFrame, outputs: Outputs) -> DataFrame:
+def _write_rated_book(scored: DataFrame, recipe: Recipe, outputs: Outputs) -> DataFrame:
     columns = ["customer_id", "rating", "is_default", "is_test", "raw_pd"]
     book = outputs.write("scored_book", scored.select(*columns, round_pd("raw_pd").alias("pd")))
-    _evaluate(book, outputs)
+    _evaluate(book, recipe, outputs)
     return book
 
 
-def logistic_losses(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def logistic_losses(
+    spark: SparkSession, input_dir: str, output_dir: str, recovery: float = RECOVERY_RATE
+) -> DataFrame:
     """Fit the logistic model on features and ratios; write ``scored_book`` ranked by loss."""
-    return _rank_losses(read_table(spark, input_dir, "loans"), LOGISTIC, Outputs(spark, output_dir))
+    loans = read_table(spark, input_dir, "loans")
+    return _rank_losses(loans, LOGISTIC, Outputs(spark, output_dir), recovery)
 
 
 def boosted_losses(
-    spark: SparkSession, input_dir: str, output_dir: str, trees: int = TREES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    trees: int = TREES,
+    recovery: float = RECOVERY_RATE,
 ) -> DataFrame:
     """Fit boosted trees on the six features; write ``scored_book`` ranked by loss."""
     loans = read_table(spark, input_dir, "loans")
-    return _rank_losses(loans, boosted_recipe(trees=trees), Outputs(spark, output_dir))
+    return _rank_losses(loans, boosted_recipe(trees=trees), Outputs(spark, output_dir), recovery)
 
 
 def rating_model(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit the logistic model with the rating in place of the score; write ``scored_book``."""
     outputs = Outputs(spark, output_dir)
     _, scored = _fit(read_table(spark, input_dir, "loans"), RATING_LOGISTIC, outputs)
-    return _write_rated_book(scored, outputs)
+    return _write_rated_book(scored, RATING_LOGISTIC, outputs)
 
 
 def rating_priors(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit default on the rating alone; write ``scored_book`` and each rating's ``priors``."""
     outputs = Outputs(spark, output_dir)
     model, scored = _fit(read_table(spark, input_dir, "loans"), RATING_ONLY, outputs)
-    _write_rated_book(scored, outputs)
+    _write_rated_book(scored, RATING_ONLY, outputs)
     return outputs.write("priors", rating_prior_pd(scored, model))

@@ -6,6 +6,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carryrisk.sources.outputs import Outputs
+
 FEATURE_TYPES = {
     "credit_lines_outstanding": "int",
     "loan_amt_outstanding": "double",
@@ -53,8 +55,14 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table, be it a single Parquet file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """Read one input table, be it a single Parquet file or a folder of them.
+
+    ``folder`` may also be the output folder of a job that published a table of that name, so
+    loaded loan files can be profiled and modelled directly.
+    """
+    published = Outputs(spark, folder)
+    path = published.path(name) if published.has(name) else f"{folder}/{name}.parquet"
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def stream_table(

@@ -16,8 +16,8 @@ def read_lines(
 ) -> DataFrame:
     """Read a file, folder or pattern as rows of ``id_column``, ``line_no`` and ``raw_line``.
 
-    A file's id is the last number in its name (``prices_17.csv`` has 17), unless ``file_id`` gives
-    the id of a single file. A missing or shared id is an error. Large files are read in splits,
+    A file's id is ``file_id`` if that is given, or else the last number in its name, or else 0:
+    ``prices_17.csv`` has 17. Two files with one id are an error. Large files are read in splits,
     and a line's number is its place in its split plus the sizes of the splits before it.
     """
     lines = materialize(
@@ -28,8 +28,10 @@ def read_lines(
             F.col("value").alias("raw_line"),
         )
     )
-    named_id = F.regexp_extract(F.substring_index("file", "/", -1), _LAST_NUMBER_OF_STEM, 1)
-    identifier = named_id if file_id is None else F.lit(file_id)
+    # The path is a URL, and the digits of an escape such as %20 are no part of the name.
+    name = F.regexp_replace(F.substring_index("file", "/", -1), "%..", "_")
+    number = F.regexp_extract(name, _LAST_NUMBER_OF_STEM, 1)
+    identifier = F.concat(F.lit("0"), number) if file_id is None else F.lit(file_id)
     splits = (
         lines.groupBy("file", "split")
         .agg(F.min("serial").alias("first_serial"), F.count("*").alias("lines"))

@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from carryrisk.jobs.loading import load_loans, load_prices
 from carryrisk.plans.loans_sql import LOAN_FILES_LOAD
+from carryrisk.plans.ratings import default_rate_by_rating
 from carryrisk.sources.loan_files import read_loans
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.price_files import read_prices
@@ -21,14 +22,14 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"})
     files = {7: [f"line {n}" * (n % 3) for n in range(900)], 12: ["a", "b"], 30: ["c", "d"]}
     (tmp_path / "q1_loans_7.csv").write_text("\n".join(files[7]))
-    (tmp_path / "12.txt").write_text("\r\n".join(files[12]))
+    (tmp_path / "12 (new).txt").write_text("\r\n".join(files[12]))
     (tmp_path / "loans_30_final.csv.gz").write_bytes(gzip.compress("\n".join(files[30]).encode()))
     assert tuples(read_lines(spark, str(tmp_path), "file_id")) == [
         (file_id, *line) for file_id, lines in files.items() for line in enumerate(lines, start=1)
     ]
 
 
-@pytest.mark.parametrize("names", [["gas.csv"], ["gas_1.csv", "oil_1.csv"]])
+@pytest.mark.parametrize("names", [["gas.csv", "oil.csv"], ["gas_1.csv", "oil_1.csv"]])
 def test_every_file_needs_an_id_of_its_own(spark, tmp_path, names):
     for name in names:
         (tmp_path / name).write_text("Dates,Prices\n1/31/21,5\n")
@@ -93,3 +94,9 @@ def test_a_folder_of_loan_files_loads_like_the_table_of_its_lines(spark, sample_
         path.write_text("\n".join(file["lines"]), encoding="utf-8")
     loans = load_loans(spark, sample_dir, str(tmp_path / "out"), files=str(tmp_path / "files"))
     assert_matches_sql(loans, sample_dir, LOAN_FILES_LOAD)
+
+
+def test_one_loaded_file_is_input_to_the_loan_queries(spark, tmp_path):
+    (tmp_path / "book.csv").write_text("customer_id,fico_score,default\n1,810,0\n2,820,1\n")
+    load_loans(spark, "", str(tmp_path / "out"), files=str(tmp_path / "book.csv"))
+    assert tuples(default_rate_by_rating(spark, str(tmp_path / "out"))) == [(1, 2, 2, 1, 0.5)]

@@ -130,7 +130,7 @@ def test_logistic_losses_and_their_evaluation(spark, loans_dir, tmp_path):
 
     test, outputs = usable(book[held_out(book, 0.6)], INPUTS), Outputs(spark, str(tmp_path))
     labels, calls = test["is_default"], test["pd"] > 0.6
-    assert tuples(outputs.read("test_confusion_matrix")) == [
+    assert tuples(outputs.read("test_confusion_matrix").drop("model_name")) == [
         (a, p, ((labels == a) & (calls == p)).sum()) for a in (0, 1) for p in (0, 1)
     ]
     right = labels == (test["pd"] > 0.5)
