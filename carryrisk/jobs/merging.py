@@ -17,39 +17,17 @@ from carryrisk.operators.feeds import (
     CURVE_KEY,
     QUOTE_ORDER,
     UPDATE_ORDER,
-    latest,
     opening_states,
     priced_quotes,
 )
-from carryrisk.operators.joins import broadcast_if_small, group_join
-from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
-from carryrisk.sources.tables import LOAN_TYPES, read_table
-from carryrisk.workspace import materialize
+from carryrisk.schemas import LOAN_TYPES
+from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable, merge_latest
+from carryrisk.sources.tables import read_table
 
 BATCHES = 2
 _TICK = datetime.timedelta(microseconds=1)
 
 
-def newer_rows(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each key's latest row if it beats the stored one, which comes along as ``previous``."""
-    incoming = latest(rows, table.key, order)
-    whole_row = F.struct(*rows.columns)
-    if table.last_batch() is None:
-        return incoming.withColumn("previous", F.when(F.lit(False), whole_row))
-    incoming = materialize(incoming)
-    stored = table.read(matching=broadcast_if_small(incoming.select(*table.key)))
-    previous = F.col("previous")
-    is_newer = F.struct(*order) > F.struct(*[previous[name].alias(name) for name in order])
-    paired = group_join(incoming, stored.select(*table.key, whole_row.alias("previous")), table.key)
-    return paired.where(previous.isNull() | is_newer)
-
-
-def merge_latest(table: KeyedTable, batch: int, rows: DataFrame, order: Sequence[str]) -> None:
-    """Store those of ``rows`` that are newer than what the table holds, unless the batch is in."""
-    if not table.holds(batch):
-        table.upsert(batch, newer_rows(table, rows, order).drop("previous"))
-
-
 def arrival_batches(
     feed: DataFrame, after: int | None, batches: int
 ) -> Iterator[tuple[int, DataFrame]]:

@@ -7,6 +7,8 @@ Each saves its ``model`` and writes the same evaluation of its held-out loans by
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

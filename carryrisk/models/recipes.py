@@ -15,7 +15,7 @@ from carryrisk.models.logistic import fit_logistic
 from carryrisk.models.rating_only import fit_rating_only
 from carryrisk.models.scoring import RATING_INPUT, Model, model_inputs
 from carryrisk.operators.features import RATIOS
-from carryrisk.sources.tables import FEATURES
+from carryrisk.schemas import FEATURES
 
 
 @dataclass(frozen=True)

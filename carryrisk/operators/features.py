@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import SEED, assign_rating, is_held_out, is_labelled
 from carryrisk.functions.numbers import finite, is_complete, ratio
-from carryrisk.sources.tables import FEATURE_TYPES, FEATURES
+from carryrisk.schemas import FEATURE_TYPES, FEATURES
 
 RATIOS = ("income_to_debt", "income_to_loan")
 COHORT_SCORE = 600

@@ -10,7 +10,7 @@ from carryrisk.operators import profiling
 from carryrisk.operators.correlation import correlation_matrix
 from carryrisk.operators.features import RATIOS, income_ratios, outcome_cohorts, score_cohorts
 from carryrisk.operators.histograms import cohort_histogram, histogram, joint_histogram
-from carryrisk.sources.tables import FEATURES
+from carryrisk.schemas import FEATURES
 
 MEASURES = (*FEATURES, "is_default", *RATIOS)
 

@@ -9,7 +9,8 @@ from carryrisk.jobs.merging import merge_loan_book
 from carryrisk.jobs.profiling import build_features, export_cohorts, profile_loans
 from carryrisk.operators import loan_profile, profiling
 from carryrisk.operators.features import RATIOS, income_ratios
-from carryrisk.sources.tables import FEATURES, read_table
+from carryrisk.schemas import FEATURES
+from carryrisk.sources.tables import read_table
 from carryrisk.workspace import fresh_folder
 
 

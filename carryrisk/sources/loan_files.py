@@ -11,7 +11,7 @@ from carryrisk.functions.credit import is_labelled
 from carryrisk.functions.text import csv_fields, field_value, parse_amount, parse_integer
 from carryrisk.operators.feeds import latest
 from carryrisk.operators.joins import broadcast_if_small, lookup_join
-from carryrisk.sources.tables import FEATURE_TYPES
+from carryrisk.schemas import FEATURE_TYPES
 from carryrisk.sources.text_files import read_lines
 from carryrisk.workspace import materialize
 

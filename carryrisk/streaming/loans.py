@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import assign_rating, classify
 from carryrisk.functions.numbers import finite
-from carryrisk.jobs.merging import newer_rows, open_loan_book
+from carryrisk.jobs.merging import open_loan_book
 from carryrisk.jobs.rescoring import saved_model
 from carryrisk.models.scoring import model_inputs, score_pd
 from carryrisk.operators.feeds import UPDATE_ORDER, opening_states
 from carryrisk.operators.loss import expected_loss
-from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
-from carryrisk.sources.tables import FEATURES, read_table, stream_table
+from carryrisk.schemas import FEATURES
+from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable, newer_rows
+from carryrisk.sources.tables import read_table, stream_table
 from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount
 from carryrisk.workspace import materialize

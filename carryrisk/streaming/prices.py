@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryrisk.jobs.merging import merge_latest
 from carryrisk.operators.feeds import CURVE_KEY, QUOTE_ORDER, priced_quotes
 from carryrisk.operators.forecast import price_trend
 from carryrisk.operators.joins import distinct_keys
-from carryrisk.sources.keyed_table import KeyedTable
+from carryrisk.sources.keyed_table import KeyedTable, merge_latest
 from carryrisk.sources.tables import stream_table
 from carryrisk.streaming.runner import Pace, run_stream
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import classify
-from carryrisk.jobs.merging import newer_rows
 from carryrisk.operators.feeds import SCORE_ORDER, valid_scores
 from carryrisk.operators.joins import broadcast_if_small
 from carryrisk.operators.loss import expected_loss
 from carryrisk.operators.monitoring import daily_score_counts
-from carryrisk.sources.keyed_table import KeyedTable
+from carryrisk.sources.keyed_table import KeyedTable, newer_rows
 from carryrisk.sources.tables import read_table, stream_table
 from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount

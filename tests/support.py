@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from carryrisk.sources.tables import SCHEMAS
+from carryrisk.schemas import SCHEMAS
 
 # These keep small data spread over many tasks and joined by shuffle, as large data would be.
 CLUSTER_SETTINGS = {

@@ -20,7 +20,7 @@ from carryrisk.plans import (
     ratings_sql,
     storage_sql,
 )
-from carryrisk.sources.keyed_table import KeyedTable
+from carryrisk.sources.keyed_table import KeyedTable, merge_latest
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming import loans, prices, scores, storage
 from carryrisk.streaming.runner import Pace
@@ -147,7 +147,7 @@ def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, tmp_pat
     quotes = priced_quotes(read_table(spark, awkward_dir, "price_quotes"))
     curve = KeyedTable(spark, str(tmp_path), CURVE_KEY)
     for batch, rows in enumerate([quotes, quotes.where("quote_id < 300"), quotes]):
-        merging.merge_latest(curve, batch, rows, QUOTE_ORDER)
+        merge_latest(curve, batch, rows, QUOTE_ORDER)
     assert_matches_sql(curve.read().drop("published_at"), awkward_dir, prices_sql.PRICE_CURVE_MERGE)
     assert spark.read.parquet(f"{tmp_path}/changes-*").count() == 0
 

@@ -10,7 +10,7 @@ from carryrisk.operators.roc import roc_auc, sketch_roc_auc
 from carryrisk.plans import evaluation, loans, losses
 from carryrisk.plans.loans_sql import LOAN_FEATURE_TABLE
 from carryrisk.plans.losses_sql import LOAN_EXPECTED_LOSS
-from carryrisk.sources.tables import FEATURES
+from carryrisk.schemas import FEATURES
 from tests.support import exact_auc, records, run_sql
 
 VALID_BY_MONTH = """
