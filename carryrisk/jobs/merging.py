@@ -2,7 +2,8 @@
 
 A row replaces the stored one only if it is newer, so the outcome depends neither on how the feed
 is cut nor on how often a batch is merged. Each batch is numbered by the arrival time that it
-reaches, and a later run, or one after a stop, goes on from the last number stored.
+reaches, and a later run, or one after a stop, goes on from the last number stored. This relies on
+``received_at`` being true: a row must not land with a time that an earlier run has passed.
 """
 
 from __future__ import annotations

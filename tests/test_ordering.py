@@ -60,6 +60,18 @@ def test_one_huge_group_is_spread_over_all_slices(spark):
     assert max(size for _, size in tuples(sliced.groupBy("_slice").count())) < 80_000 / 5
 
 
+def test_slices_outlive_the_executors_that_sorted_them(spark):
+    # The input differs every time it is computed, so any recomputation would show.
+    noise = F.expr("reflect('java.lang.Math', 'random')").alias("noise")
+    rows = spark.range(5_000).select("id", noise)
+    summed = ordering.with_running_sums(rows, ["noise", "id"], {"rows": F.lit(1)})
+    before = sorted(summed.collect())
+    engine = spark._jvm.org.apache.spark.SparkEnv.get()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert sorted(summed.collect()) == before
+    assert sorted(row.running_rows for row in before) == list(range(1, 5_001))
+
+
 def test_quartiles_stay_exact_when_bracketed(spark):
     noise = np.random.default_rng(3)
     size = 50_002

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from carryrisk.operators.cash_flows import leg_cash_flows
 from carryrisk.operators.feeds import current_curve, valid_legs
 from carryrisk.operators.joins import broadcast_if_small
+from carryrisk.operators.ratings import rate_on_house_scales
 from carryrisk.plans import evaluation, losses, prices, ratings, storage
+from carryrisk.sources.loan_files import parse_loan_lines
 
 
 def executed_plan(rows):
@@ -47,8 +49,8 @@ def test_feeds_are_scanned_once_and_only_for_what_is_needed(spark, sample_dir, c
     assert not re.search("remarks|received_at|booked_at", plan)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_contract_and_a_hot_price_are_split_across_tasks(spark, configure):
+@pytest.fixture
+def small_skew_limits(as_on_a_cluster, configure):
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -56,6 +58,31 @@ def test_a_hot_contract_and_a_hot_price_are_split_across_tasks(spark, configure)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_a_huge_loan_file_is_parsed_by_many_tasks(spark):
+    lines = spark.range(90_000).selectExpr(
+        "if(id >= 1000 AND id % 3 = 0, 0, id % 1000) AS file_id",
+        "int(if(id < 1000, 1, id)) AS line_no",
+        "if(id < 1000, 'customer_id', string(id)) AS raw_line",
+    )
+    assert "SortMergeJoin(skew=true)" in executed_plan(parse_loan_lines(lines))
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_a_huge_portfolio_is_rated_by_many_tasks(spark):
+    loans = spark.range(90_000).selectExpr(
+        "id AS customer_id", "if(id % 3 = 0, 0, id % 500) AS portfolio_id", "id % 900 AS fico_score"
+    )
+    portfolios = spark.range(500).selectExpr("id AS portfolio_id", "id AS scale_id")
+    bands = spark.range(500).selectExpr("id AS scale_id", "300 AS lo", "851 AS hi", "1 AS rating")
+    plan = executed_plan(rate_on_house_scales(loans, portfolios, bands))
+    assert plan.count("SortMergeJoin(skew=true)") == 2
+
+
+@pytest.mark.usefixtures("small_skew_limits")
+def test_a_hot_contract_and_a_hot_price_are_split_across_tasks(spark):
     legs = spark.range(90_000).selectExpr(
         "id AS leg_id",
         "if(id % 3 = 0, 0, id % 5000) AS contract_id",
