@@ -126,6 +126,9 @@ def audit_schedules(legs: DataFrame, contracts: DataFrame) -> DataFrame:
         .groupBy("contract_id")
         .agg(*[F.sum(name).alias(name) for name in counts], crowded.alias("over_monthly_rate"))
     )
+    # An audit must not itself overflow on absurd terms.
+    rates = ("injection_rate", "withdrawal_rate")
+    wide_rates = {name: F.col(name).cast("decimal(38,0)") for name in rates}
     known = F.col("injection_rate").isNotNull()
     issues = {
         "unknown_contract": F.when(~known, F.col("legs")),
@@ -137,7 +140,8 @@ def audit_schedules(legs: DataFrame, contracts: DataFrame) -> DataFrame:
         },
     }
     return (
-        contracts.join(schedules, "contract_id", "full")
+        contracts.withColumns(wide_rates)
+        .join(schedules, "contract_id", "full")
         .select("contract_id", *[issue.alias(name) for name, issue in issues.items()])
         .unpivot("contract_id", list(issues), "issue", "occurrences")
         .where(F.col("occurrences") > 0)

@@ -110,6 +110,12 @@ def test_only_unsound_terms_are_reported(spark, contract):
     ]
 
 
+def test_the_audit_copes_with_volumes_beyond_64_bits(spark):
+    contract = frame(spark, "storage_contracts", [(1, 1, 0, 0, 0, None, 2**62, 2**62 + 1, 0, None)])
+    issues = inventory.audit_schedules(legs(spark, SUMMER, WINTER), contract)
+    assert tuples(issues) == [(1, "unbalanced", 1)]
+
+
 def test_a_lookup_key_has_one_price(spark):
     schema = "series_id bigint, price_date date, price decimal(18,4)"
     agreeing = [(1, "2021-01-31", 5), (1, "2021-01-31", 5), (1, "2021-01-31", None)]
