@@ -10,18 +10,35 @@ from pyspark.sql import functions as F
 
 from carryrisk.operators.feeds import latest
 from carryrisk.operators.joins import broadcast_if_small, group_join
-from carryrisk.sources.versions import CHANGES, FULL, live_versions, write_version
+from carryrisk.sources.versions import (
+    CHANGES,
+    FULL,
+    Version,
+    live_versions,
+    new_version,
+    stored_bytes,
+    write_version,
+)
 from carryrisk.workspace import materialize
 
 OPENING_BATCH = 0
-_REMOVED, _BATCH = "_removed", "_batch"
+BUCKET_SETTING = "spark.carryrisk.bucketBytes"
+_REMOVED, _BATCH, _BUCKET = "_removed", "_batch", "_bucket"
+_MAX_BUCKETS = 1 << 16
+
+
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size beyond which stored rows are split into buckets."""
+    return int(spark.conf.get(BUCKET_SETTING, str(256 << 20)))
 
 
 class KeyedTable:
-    """One row per ``key``, stored as a full copy plus the changes of each later batch.
+    """One row per ``key``, stored as a full copy plus the changes of later batches.
 
-    A batch writes only the rows that it changes. After ``fold_after`` batches the changes are
-    folded into a new full copy, so that reading stays cheap. There is one writer at a time.
+    A batch writes only the rows that it changes. Beyond ``fold_after`` folders of changes, the
+    newest are folded into one; the full copy joins a fold only once the changes rival it in size.
+    A large folder is split by a hash of the first key column, so a lookup reads only the buckets
+    of its keys. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], fold_after: int = 16):
@@ -35,6 +52,11 @@ class KeyedTable:
         versions = live_versions(self.spark, self.folder)
         return versions[-1].number if versions else None
 
+    def next_batch(self) -> int:
+        """The lowest number that a new batch may have."""
+        last = self.last_batch()
+        return OPENING_BATCH if last is None else last + 1
+
     def holds(self, batch: int) -> bool:
         """Whether that batch, or a later one, is stored."""
         last = self.last_batch()
@@ -57,35 +79,77 @@ class KeyedTable:
         if versions and batch == versions[-1].number:
             return
         flagged = rows.withColumn(_REMOVED, F.lit(False) if remove is None else remove)
-        if not versions:
-            write_version(flagged.where(~F.col(_REMOVED)).drop(_REMOVED), self.folder, batch, FULL)
-            return
-        write_version(flagged, self.folder, batch, CHANGES)
-        if len(versions) >= self.fold_after:
-            write_version(self.read(), self.folder, batch, FULL)
+        version = new_version(self.folder, batch, CHANGES if versions else FULL)
+        self._fold_if_due([*versions, self._write(flagged, version)])
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that agree with a row of ``matching`` in its key columns."""
         versions = live_versions(self.spark, self.folder)
         if not versions:
             raise FileNotFoundError(f"no finished batch in {self.folder}")
+        return self._combine(versions, matching).where(~F.col(_REMOVED)).drop(_REMOVED)
+
+    def _bucket(self, rows: DataFrame, buckets: int) -> Column:
+        """The bucket of a key, hashed in the type that it has in the stored ``rows``."""
+        leading = rows.schema[self.key[0]]
+        hashed = F.xxhash64(F.col(leading.name).cast(leading.dataType))
+        return F.pmod(hashed, F.lit(buckets)).cast("int")
+
+    def _write(self, flagged: DataFrame, version: Version) -> Version:
+        rows = flagged.where(~F.col(_REMOVED)).drop(_REMOVED) if version.kind == FULL else flagged
+        if version.buckets == 1:
+            return write_version(rows, version)
+        dealt = rows.withColumn(_BUCKET, self._bucket(rows, version.buckets))
+        return write_version(dealt.repartitionById(version.buckets, _BUCKET), version, [_BUCKET])
+
+    def _fold_if_due(self, versions: list[Version]) -> None:
+        size = functools.cache(functools.partial(stored_bytes, self.spark))
+        limit, start = bucket_bytes(self.spark), len(versions)
+        if len(versions) > self.fold_after:
+            start -= 2
+            while start and size(versions[start - 1]) <= 2 * sum(map(size, versions[start:])):
+                start -= 1
+        unsplit = [at for at, v in enumerate(versions) if v.buckets == 1 and size(v) > limit]
+        if not (folded := versions[min([start, *unsplit]) :]):
+            return
+        rows = self._combine(folded)
+        # Counts are powers of two, so a key's bucket in a large folder gives that in a small one.
+        buckets = min(1 << (sum(map(size, folded)) // limit).bit_length(), _MAX_BUCKETS)
+        if buckets > 1 and rows.where(~F.col(_REMOVED)).isEmpty():
+            buckets = 1
+        oldest, number = folded[0], folded[-1].number
+        self._write(rows, new_version(self.folder, number, oldest.kind, oldest.first, buckets))
+
+    def _combine(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
+        """The last row of each wanted key in these versions, flagged if it is a removal."""
+        oldest = self.spark.read.parquet(versions[0].path)
+        if versions[0].kind == FULL:
+            oldest = oldest.withColumn(_REMOVED, F.lit(False))
+        finest, touched = max(version.buckets for version in versions), None
+        if finest > 1 and matching is not None and self.key[0] in matching.columns:
+            touched = matching.select(self._bucket(oldest, finest)).distinct().collect()
+
+        def pruned(rows: DataFrame, version: Version) -> DataFrame:
+            if touched is not None and version.buckets > 1:
+                rows = rows.where(F.col(_BUCKET).isin({b % version.buckets for (b,) in touched}))
+            return rows.drop(_BUCKET)
 
         def wanted(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
             return group_join(rows, matching, matching.columns, "left_semi")
 
-        full = self.spark.read.parquet(versions[0].path)
+        base = wanted(pruned(oldest, versions[0]))
         if len(versions) == 1:
-            return wanted(full)
-        reader = self.spark.read.schema(full.withColumn(_REMOVED, F.lit(False)).schema)
-        changes = functools.reduce(
-            DataFrame.union,
-            [reader.parquet(v.path).withColumn(_BATCH, F.lit(v.number)) for v in versions[1:]],
-        )
-        untouched = group_join(wanted(full), changes.select(*self.key), self.key, "left_anti")
-        changed = latest(wanted(changes), self.key, [_BATCH]).where(~F.col(_REMOVED))
-        return untouched.unionByName(changed.drop(_REMOVED, _BATCH))
+            return base
+        reader = self.spark.read.schema(base.schema)
+        later = [
+            pruned(reader.parquet(v.path), v).withColumn(_BATCH, F.lit(v.number))
+            for v in versions[1:]
+        ]
+        changes = wanted(functools.reduce(DataFrame.union, later))
+        untouched = group_join(base, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(latest(changes, self.key, [_BATCH]).drop(_BATCH))
 
 
 def newer_rows(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from carryrisk.sources.versions import FULL, Version, live_versions, write_version
+from carryrisk.sources.versions import FULL, Version, live_versions, new_version, write_version
 from carryrisk.workspace import shared_folder
 
 _CONCURRENT_WRITES = 4
@@ -44,7 +44,8 @@ class Outputs:
         """Publish ``rows`` as the table's next version and return them as they were stored."""
         current = self._current(name)
         number = current.number + 1 if current else 1
-        version = write_version(rows, f"{self.folder}/{name}", number, FULL, partition_by)
+        version = new_version(f"{self.folder}/{name}", number, FULL)
+        write_version(rows, version, partition_by)
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
     def write_all(

@@ -15,39 +15,66 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 FULL, CHANGES = "full", "changes"
-_FOLDER_NAME = re.compile(rf"({FULL}|{CHANGES})-(\d+)-[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"({FULL}|{CHANGES})-(\d+)-[0-9a-f]+(?:-from(\d+)-in(\d+))?")
 
 
 class Version(NamedTuple):
-    """One finished folder: the whole table (``full``) or the rows of one batch (``changes``)."""
+    """One folder: the whole table (``full``), or the ``changes`` from ``first`` to ``number``."""
 
     number: int
     kind: str
     path: str
+    first: int
+    buckets: int
+
+
+def new_version(
+    table: str, number: int, kind: str, first: int | None = None, buckets: int = 1
+) -> Version:
+    """Name an unused folder of the table. A fold also names its ``first`` batch and buckets."""
+    path = f"{table}/{kind}-{number:06d}-{uuid.uuid4().hex[:12]}"
+    if first is None:
+        return Version(number, kind, path, number, 1)
+    return Version(number, kind, f"{path}-from{first}-in{buckets}", first, buckets)
+
+
+def write_version(rows: DataFrame, version: Version, partition_by: Sequence[str] = ()) -> Version:
+    """Write ``rows`` to the version's folder."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.partitionBy(*partition_by).parquet(version.path)
+    return version
+
+
+def _file_system(spark: SparkSession, folder: str) -> tuple:
+    """Hadoop's file system for the folder, and the constructor of its paths."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_of(folder).getFileSystem(settings), path_of
+
+
+def stored_bytes(spark: SparkSession, version: Version) -> int:
+    """The size of the version's files."""
+    files, path_of = _file_system(spark, version.path)
+    return files.getContentSummary(path_of(version.path)).getLength()
 
 
 def live_versions(spark: SparkSession, table: str) -> list[Version]:
     """The table's newest finished full copy, followed by the finished changes since."""
-    path_of = spark._jvm.org.apache.hadoop.fs.Path
-    files = path_of(table).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, path_of = _file_system(spark, table)
     entries = files.listStatus(path_of(table)) if files.exists(path_of(table)) else ()
-    names = filter(None, (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
-    attempts = [Version(int(name[2]), name[1], f"{table}/{name[0]}") for name in names]
+    attempts = []
+    for entry in entries:
+        if name := _FOLDER_NAME.fullmatch(entry.getPath().getName()):
+            kind, number, first, buckets = name.groups()
+            layout = int(first or number), int(buckets or 1)
+            attempts.append(Version(int(number), kind, f"{table}/{name[0]}", *layout))
+    # Of the versions with one number, a fold comes first, since it includes the others.
+    attempts.sort(key=lambda v: (-v.number, v.kind != FULL, v.first, -v.buckets))
     live = []
-    # Of two versions with one number, the full copy sorts last, and it includes those changes.
-    for version in sorted(attempts, reverse=True):
-        if files.exists(path_of(f"{version.path}/_SUCCESS")):
+    for version in attempts:
+        is_needed = not live or version.number < live[0].first
+        if is_needed and files.exists(path_of(f"{version.path}/_SUCCESS")):
             live.insert(0, version)
             if version.kind == FULL:
                 return live
     return []
-
-
-def write_version(
-    rows: DataFrame, table: str, number: int, kind: str, partition_by: Sequence[str] = ()
-) -> Version:
-    """Write ``rows`` to a new folder of the table."""
-    path = f"{table}/{kind}-{number:06d}-{uuid.uuid4().hex[:12]}"
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.partitionBy(*partition_by).parquet(path)
-    return Version(number, kind, path)
