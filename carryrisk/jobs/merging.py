@@ -1,17 +1,16 @@
 """Jobs that keep stored tables current by merging a feed into them, batch by batch.
 
 A row replaces the stored one only if it is newer, so the outcome depends neither on how the feed
-is cut nor on how often a batch is merged. Each batch is numbered by the arrival time that it
-reaches, and a later run, or one after a stop, goes on from the last number stored. This relies on
-``received_at`` being true: a row must not land with a time that an earlier run has passed.
+is cut nor on how often a batch is merged. Progress is a ledger of the files that have been merged
+whole. A later run, or one after a stop, takes every other file, whatever times its rows bear.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.operators.feeds import (
@@ -22,47 +21,52 @@ from carryrisk.operators.feeds import (
     priced_quotes,
 )
 from carryrisk.schemas import LOAN_TYPES
-from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable, merge_latest
-from carryrisk.sources.tables import read_table
+from carryrisk.sources.keyed_table import KeyedTable, merge_latest
+from carryrisk.sources.tables import FILE_IDENTITY, read_files, read_table, table_files
+from carryrisk.workspace import materialize
 
 BATCHES = 2
-_TICK = datetime.timedelta(microseconds=1)
 
 
-def arrival_batches(
-    feed: DataFrame, after: int | None, batches: int
-) -> Iterator[tuple[int, DataFrame]]:
-    """Cut what has arrived since batch ``after`` into equally long stretches of ``received_at``.
-
-    Stretches include both their ends, so rows that land late with a cut's very time are not lost.
-    """
+def arrival_batches(feed: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut the rows into equally long stretches of ``received_at``; each row is in exactly one."""
+    received = F.col("received_at")
+    first, last = feed.select(F.min(received), F.max(received)).first()
+    cuts = [first + (last - first) * place / batches for place in range(1, batches) if first]
+    is_later = [received > F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in cuts]
+    for started, ended in itertools.pairwise([F.lit(True), *is_later, F.lit(False)]):
+        yield feed.where(started & (~ended | received.isNull()))
+
+
+def _merge_new_files(
+    table: KeyedTable,
+    input_dir: str,
+    feed: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    order: Sequence[str],
+    batches: int,
+) -> None:
+    """Merge the feed's files that the ledger lacks, and only then enter them in it."""
     if batches < 1:
         raise ValueError("there must be at least one batch")
-
-    def moment(ticks: int) -> Column:
-        return F.lit((datetime.datetime.min + ticks * _TICK).isoformat()).cast("timestamp_ntz")
-
-    received = F.col("received_at")
-    pending = feed.where(received >= moment(after or OPENING_BATCH))
-    span = pending.select(F.min(received), F.max(received)).first()
-    if span[0] is None:
-        return
-    first, last = ((time - datetime.datetime.min) // _TICK for time in span)
-    cuts = [first + (last - first) * place // batches for place in range(batches + 1)]
-    for start, stop in zip(cuts, cuts[1:]):
-        yield stop, feed.where(received.between(moment(start), moment(stop)))
+    ledger = KeyedTable(table.spark, f"{table.folder}_files", FILE_IDENTITY)
+    files = table_files(table.spark, input_dir, feed)
+    if ledger.last_batch() is not None:
+        files = materialize(files.join(ledger.read(), ledger.key, "left_anti"))
+    if paths := [path for (path,) in files.select("path").collect()]:
+        for rows in arrival_batches(read_files(table.spark, paths, feed), batches):
+            merge_latest(table, table.next_batch(), prepare(rows), order)
+        ledger.upsert(ledger.next_batch(), files)
 
 
 def merge_price_curve(
     spark: SparkSession, input_dir: str, output_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Merge new, corrected, repeated and late quotes into the stored ``curve``."""
-    quotes = read_table(spark, input_dir, "price_quotes")
     curve = KeyedTable(spark, f"{output_dir}/curve", CURVE_KEY)
-    for batch, rows in arrival_batches(quotes, curve.last_batch(), batches):
-        merge_latest(curve, batch, priced_quotes(rows), QUOTE_ORDER)
+    _merge_new_files(curve, input_dir, "price_quotes", priced_quotes, QUOTE_ORDER, batches)
     # An empty feed has no batch, and still leaves a table.
-    curve.start_from(priced_quotes(quotes).limit(0))
+    curve.start_from(priced_quotes(read_table(spark, input_dir, "price_quotes")).limit(0))
     return curve.read().drop("published_at")
 
 
@@ -80,9 +84,9 @@ def merge_loan_book(
     spark: SparkSession, input_dir: str, output_dir: str, batches: int = BATCHES
 ) -> DataFrame:
     """Merge new, changed and closed loans into the stored ``book``, and return the open ones."""
-    updates = read_table(spark, input_dir, "loan_updates")
     book = open_loan_book(read_table(spark, input_dir, "loans"), output_dir)
-    for batch, rows in arrival_batches(updates, book.last_batch(), batches):
-        merge_latest(book, batch, rows.drop("received_at"), UPDATE_ORDER)
+    _merge_new_files(
+        book, input_dir, "loan_updates", lambda new: new.drop("received_at"), UPDATE_ORDER, batches
+    )
     still_open = book.read().where(~F.col("is_closed"))
     return still_open.select(*LOAN_TYPES, F.col("update_id").alias("last_update_id"))

@@ -3,12 +3,24 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.schemas import SCHEMAS
 from carryrisk.sources.outputs import Outputs
 
+FILE_IDENTITY = ("path", "length", "modificationTime")
+
+
+def _escape_pattern(path: str) -> str:
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    published = Outputs(spark, folder)
+    return published.path(name) if published.has(name) else f"{folder}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table, be it a single Parquet file or a folder of them.
@@ -16,18 +28,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     ``folder`` may also be the output folder of a job that published a table of that name, so
     loaded loan files can be profiled and modelled directly.
     """
-    published = Outputs(spark, folder)
-    path = published.path(name) if published.has(name) else f"{folder}/{name}.parquet"
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(_location(spark, folder, name))
+
+
+def table_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The path, length and time of each file of an input table, without opening any."""
+    listing = spark.read.format("binaryFile").load(_location(spark, folder, name))
+    return listing.select(*FILE_IDENTITY)
+
+
+def read_files(spark: SparkSession, paths: Sequence[str], name: str) -> DataFrame:
+    """Read some of the files of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*map(_escape_pattern, paths))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read one input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read one input table as a stream of the files that land in it, however old they are."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    return reader.parquet(f"{escaped}/{{{name}.parquet}}")
+    return reader.parquet(f"{_escape_pattern(folder)}/{{{name}.parquet}}")
