@@ -27,11 +27,21 @@ def saved_model(loans: DataFrame, output_dir: str) -> LogisticModel | None:
     return LogisticModel.load(outputs)
 
 
+def _not_yet_stored(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The closings of loans that still have a score, and the scores from another update."""
+    held = F.col("held")
+    is_news = F.when(F.col("is_closed"), held.isNotNull()).otherwise(
+        ~held["update_id"].eqNullSafe(F.col("update_id"))
+    )
+    deciding = stored.select("customer_id", F.struct("update_id").alias("held"))
+    return changed.join(deciding, "customer_id", "left").where(is_news).drop("held")
+
+
 def rescore_changed_loans(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Rescore the updated loans with the saved model; upsert ``scores`` and write ``rescored``.
 
-    Closed loans leave ``scores``. ``rescored`` shows each updated borrower's probability in the
-    opening book and now.
+    Only scores whose deciding update has changed are written, and closed loans leave ``scores``.
+    ``rescored`` shows each updated borrower's probability in the opening book and now.
     """
     loans = read_table(spark, input_dir, "loans")
     model = saved_model(loans, output_dir)
@@ -45,9 +55,10 @@ def rescore_changed_loans(spark: SparkSession, input_dir: str, output_dir: str)
     scores.start_from(score(opening_states(loans)))
     updates = read_table(spark, input_dir, "loan_updates").drop("received_at")
     changed = materialize(score(latest(updates, ["customer_id"], UPDATE_ORDER)))
-    scores.upsert(scores.last_batch() + 1, changed, remove=F.col("is_closed"))
-
     borrowers = broadcast_if_small(changed.select("customer_id"))
+    news = _not_yet_stored(changed, scores.read(matching=borrowers))
+    scores.upsert(scores.next_batch(), news, remove=F.col("is_closed"))
+
     before = score(opening_states(loans.join(borrowers, "customer_id", "left_semi")))
     rescored = changed.join(
         before.select("customer_id", F.col("pd").alias("old_pd")), "customer_id", "left"

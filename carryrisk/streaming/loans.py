@@ -70,4 +70,4 @@ def score_loan_updates(
 
     feed = stream_table(spark, input_dir, "loan_updates", pace.files_per_batch)
     states = feed.where(~F.col("is_closed")).select("update_id", "customer_id", *FEATURES)
-    return run_stream(states, apply_batch, scores, pace, drop_repeats=True)
+    return run_stream(states, apply_batch, scores, pace, once_per="update_id")

@@ -39,19 +39,26 @@ class Pace:
     interval: str | None = None
 
 
-def _first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
+def _with_new_ids(feed: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a stream, plus a row flagged ``_is_new`` for each id when it first comes.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new while all its sightings bear the time of a single micro-batch.
+    The state holds ids alone. ``dropDuplicates`` would send all copies of a row to one task; an
+    aggregate merges them before the shuffle, and an id is new while all its sightings bear the
+    time of a single micro-batch.
     """
-    return (
-        feed.withColumn("_seen", F.current_timestamp())
-        .groupBy(*feed.columns)
+    new_ids = (
+        feed.select(id_column, F.current_timestamp().alias("_seen"))
+        .groupBy(id_column)
         .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
         .where("_is_new")
-        .drop("_is_new")
     )
+    return feed.unionByName(new_ids, allowMissingColumns=True)
+
+
+def _first_deliveries(batch: DataFrame, id_column: str) -> DataFrame:
+    """One row for each new id of a micro-batch. Rows that share an id are equal throughout."""
+    merged = [F.max(name).alias(name) for name in batch.columns if name != id_column]
+    return materialize(batch.groupBy(id_column).agg(*merged).where("_is_new").drop("_is_new"))
 
 
 @contextmanager
@@ -72,21 +79,22 @@ def run_stream(
     apply_batch: Callable[[DataFrame, int], None],
     result: KeyedTable,
     pace: Pace,
-    drop_repeats: bool = False,
+    once_per: str | None = None,
 ) -> DataFrame:
     """Call ``apply_batch(rows, number)`` for each micro-batch, then read the table that it keeps.
 
-    With ``drop_repeats``, a batch holds only rows that no earlier one held, each once. The stream's
-    progress is stored with the table, so the two cannot be mixed up.
+    If ``once_per`` names an id column, a batch holds one row for each id that no earlier one held.
+    The stream's progress is stored with the table, so the two cannot be mixed up.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(materialize(batch) if drop_repeats else batch, OPENING_BATCH + 1 + batch_id)
+        delivered = _first_deliveries(batch, once_per) if once_per else batch
+        apply_batch(delivered, OPENING_BATCH + 1 + batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = (
-        (_first_deliveries(rows) if drop_repeats else rows)
+        (_with_new_ids(rows, once_per) if once_per else rows)
         .writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{result.folder}/progress")

@@ -11,8 +11,9 @@ from carryrisk.operators.joins import broadcast_if_small
 from carryrisk.operators.loss import expected_loss
 from carryrisk.operators.monitoring import daily_score_counts
 from carryrisk.sources.keyed_table import KeyedTable, newer_rows
-from carryrisk.sources.tables import read_table, stream_table
+from carryrisk.sources.tables import stream_table
 from carryrisk.streaming.runner import Pace, run_stream
+from carryrisk.streaming.standing import standing_table
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount
 from carryrisk.workspace import materialize
 
@@ -21,13 +22,14 @@ def track_portfolio_loss(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``portfolio_loss`` per model and portfolio current; a rescore replaces the old score."""
-    loans = read_table(spark, input_dir, "loans")
-    current = KeyedTable(spark, f"{output_dir}/current_scores", ["model_id", "customer_id"])
+    loans_of = standing_table(spark, input_dir, "loans", "customer_id", output_dir)
+    current = KeyedTable(spark, f"{output_dir}/current_scores", ["customer_id", "model_id"])
     losses = KeyedTable(spark, f"{output_dir}/portfolio_loss", ["model_id", "portfolio_id"])
 
     def apply_batch(scores: DataFrame, batch: int) -> None:
         # The scores are written last: until then, a replay finds the same changes again.
         changes = materialize(newer_rows(current, scores, SCORE_ORDER))
+        loans = loans_of(changes.select("customer_id"))
         scored = expected_loss(loans.join(broadcast_if_small(signed_rows(changes)), "customer_id"))
         additions = scored.where(F.col("expected_loss").isNotNull()).select(
             *losses.key,
@@ -55,4 +57,4 @@ def monitor_daily_scores(
         add_to_totals(days, batch, daily_score_counts(new_scores), {"mean_pd": mean_pd})
 
     feed = stream_table(spark, input_dir, "pd_scores", pace.files_per_batch)
-    return run_stream(feed, apply_batch, days, pace, drop_repeats=True).drop("pd_sum")
+    return run_stream(feed, apply_batch, days, pace, once_per="score_id").drop("pd_sum")

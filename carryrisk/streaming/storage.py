@@ -12,15 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryrisk.operators.feeds import LEG_COLUMNS, current_curve, has_valid_side
+from carryrisk.operators.feeds import CURVE_KEY, LEG_COLUMNS, current_curve, has_valid_side
 from carryrisk.operators.inventory import stock_summary
 from carryrisk.operators.joins import distinct_keys
 from carryrisk.operators.legs import daily_movements, leg_count, lookup_prices
 from carryrisk.operators.valuation import settle
 from carryrisk.sources.keyed_table import KeyedTable
-from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table, stream_table
 from carryrisk.streaming.runner import Pace, run_stream
+from carryrisk.streaming.standing import standing_table
 from carryrisk.streaming.totals import add_to_totals
 
 
@@ -33,30 +33,29 @@ def _track_contracts(
 ) -> DataFrame:
     """Keep ``result`` equal to ``work_out(movements, contracts)`` over all legs booked so far."""
     spark = result.spark
-    contracts = read_table(spark, input_dir, "storage_contracts")
+    terms_of = standing_table(spark, input_dir, "storage_contracts", "contract_id", result.folder)
     movements = KeyedTable(spark, f"{result.folder}_movements", ["contract_id", "leg_date"])
 
     def apply_batch(new_legs: DataFrame, batch: int) -> None:
         add_to_totals(movements, batch, daily_movements(new_legs))
         touched = distinct_keys(new_legs, "contract_id")
-        terms = contracts.join(touched, "contract_id", "left_semi")
+        terms = terms_of(touched).join(touched, "contract_id", "left_semi")
         result.upsert(batch, work_out(movements.read(matching=touched), terms), remove)
 
     feed = stream_table(spark, input_dir, "contract_legs", pace.files_per_batch)
     legs = feed.where(has_valid_side()).select(*LEG_COLUMNS)
-    return run_stream(legs, apply_batch, result, pace, drop_repeats=True)
+    return run_stream(legs, apply_batch, result, pace, once_per="leg_id")
 
 
 def track_contract_values(
     spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``contract_values`` current, on the price curve as it stood when the stream began."""
-    curve = Outputs(spark, output_dir).read_or_write(
-        "standing_curve", lambda: current_curve(read_table(spark, input_dir, "price_quotes"))
-    )
+    curve = KeyedTable(spark, f"{output_dir}/standing_curve", CURVE_KEY)
+    curve.start_from(current_curve(read_table(spark, input_dir, "price_quotes")))
 
     def value(movements: DataFrame, contracts: DataFrame) -> DataFrame:
-        prices = curve.join(distinct_keys(contracts, "series_id"), "series_id", "left_semi")
+        prices = curve.read(matching=distinct_keys(contracts, "series_id"))
         return settle(lookup_prices(movements, contracts, prices), contracts).select(
             "contract_id", leg_count().alias("leg_count"), "missing_prices", "net_margin"
         )

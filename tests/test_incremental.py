@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+import os
 from unittest import mock
 
 import pytest
@@ -20,10 +21,12 @@ from carryrisk.plans import (
     ratings_sql,
     storage_sql,
 )
-from carryrisk.sources.keyed_table import KeyedTable, merge_latest
+from carryrisk.sources.keyed_table import BUCKET_SETTING, KeyedTable, merge_latest
 from carryrisk.sources.tables import read_table
+from carryrisk.sources.versions import live_versions, stored_bytes
 from carryrisk.streaming import loans, prices, scores, storage
 from carryrisk.streaming.runner import Pace
+from carryrisk.streaming.standing import standing_table
 from tests.awkward_data import awkward_tables
 from tests.support import (
     add_file,
@@ -65,10 +68,10 @@ def stopping_after(upserts):
             yield
 
 
-def land_in_thirds(folder, feed, key=None):
+def land_in_thirds(folder, feed):
     """Write the awkward tables with one third of a feed; return the folder and the other thirds."""
     tables = awkward_tables()
-    rows = sorted(tables[feed], key=key) if key else tables[feed]
+    rows = tables[feed]
     cuts = [len(rows) * third // 3 for third in range(4)]
     first, *later = [rows[start:stop] for start, stop in itertools.pairwise(cuts)]
     return write_tables(folder, **{**tables, feed: first}), later
@@ -123,6 +126,17 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert day[2:] == (1, 0, 1, 0.7)
 
 
+def test_a_stream_takes_old_files_and_remembers_only_ids(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", pd_scores=[(1, 1, 1, 0.7, "2025-01-01")])
+    output = str(tmp_path / "out")
+    scores.monitor_daily_scores(spark, data_dir, output)
+    add_file(data_dir, "pd_scores", [(n, 1, 1, 0.7, "2025-01-01") for n in (1, 2, 2)])
+    os.utime(f"{data_dir}/pd_scores.parquet/part-1.parquet", (1e9, 1e9))
+    assert scores.monitor_daily_scores(spark, data_dir, output).first().score_count == 2
+    state = spark.read.format("statestore").load(f"{output}/daily_scores/progress")
+    assert state.schema["key"].dataType.names == ["score_id"]
+
+
 @pytest.mark.parametrize(
     ("job", "feed", "sql"),
     [
@@ -132,7 +146,7 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     ids=["curve", "book"],
 )
 def test_merge_survives_new_arrivals_and_stops(spark, tmp_path, job, feed, sql):
-    data_dir, later = land_in_thirds(tmp_path / "in", feed, key=lambda row: row[-1])
+    data_dir, later = land_in_thirds(tmp_path / "in", feed)
     output = str(tmp_path / "out")
     assert_matches_sql(job(spark, data_dir, output), data_dir, sql)
     for rows in later:
@@ -143,6 +157,29 @@ def test_merge_survives_new_arrivals_and_stops(spark, tmp_path, job, feed, sql):
         assert_matches_sql(job(spark, data_dir, output, batches=3), data_dir, sql)
 
 
+def test_files_are_merged_whenever_their_rows_say_they_arrived(spark, tmp_path):
+    before, at, after = (f"2025-06-01 12:00:0{second}" for second in range(3))
+    loan = (1, 1, 1.0, 1.0, 1.0, 1, 700, 0)
+    data_dir = write_tables(
+        tmp_path / "in",
+        price_quotes=[(n, n, "2025-01-31", 5, before, at) for n in range(3)],
+        loan_updates=[(n, n, *loan, False, before, at) for n in range(4)],
+    )
+    output = str(tmp_path / "out")
+    merging.merge_price_curve(spark, data_dir, output)
+    merging.merge_loan_book(spark, data_dir, output)
+    for n, received in enumerate([before, at, after]):
+        add_file(data_dir, "price_quotes", [(10 + n, n, "2025-01-31", 9, before, received)])
+        add_file(data_dir, "loan_updates", [(10 + n, n, *loan, True, before, received)])
+    for job in (merging.merge_price_curve, merging.merge_loan_book):
+        with stopping_after(1):
+            job(spark, data_dir, output)
+    assert tuples(merging.merge_price_curve(spark, data_dir, output).select("price")) == [(9,)] * 3
+    assert tuples(merging.merge_loan_book(spark, data_dir, output).select("customer_id")) == [(3,)]
+    with mock.patch.object(KeyedTable, "upsert", side_effect=AssertionError):
+        merging.merge_loan_book(spark, data_dir, output)
+
+
 def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, tmp_path):
     quotes = priced_quotes(read_table(spark, awkward_dir, "price_quotes"))
     curve = KeyedTable(spark, str(tmp_path), CURVE_KEY)
@@ -162,6 +199,8 @@ def test_rescoring_keeps_stored_scores_for_exactly_the_open_loans(spark, tmp_pat
     stored = KeyedTable(spark, f"{output}/scores", ["customer_id"]).read()
     sql = f"SELECT customer_id, last_update_id AS update_id FROM ({loans_sql.LOAN_BOOK_MERGE})"
     assert_matches_sql(stored.select("customer_id", "update_id"), data_dir, sql)
+    rescore_changed_loans(spark, data_dir, output)
+    assert spark.read.parquet(live_versions(spark, f"{output}/scores")[-1].path).count() == 0
 
 
 def test_keyed_table_follows_a_dict_through_upserts_removals_and_folds(spark, tmp_path):
@@ -177,3 +216,56 @@ def test_keyed_table_follows_a_dict_through_upserts_removals_and_folds(spark, tm
     assert tuples(table.read(matching=frame(spark, "key int", [(3,), (1,)]))) == [(3, 2)]
     with pytest.raises(ValueError, match="older"):
         table.upsert(2, rows)
+
+
+def bytes_read(rows):
+    """Run the DataFrame, and add up the sizes of the files that its scans opened."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    counts = (scans.apply(n).metrics().get("filesSize") for n in range(scans.size()))
+    return sum(count.get().value() for count in counts if count.isDefined())
+
+
+@pytest.fixture
+def small_buckets(configure):
+    configure({BUCKET_SETTING: "20000", "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_small_batches_neither_scan_nor_rewrite_a_large_table(spark, tmp_path):
+    def rows(keys, value):
+        return spark.range(*keys).selectExpr("id AS key", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), ["key"], fold_after=3)
+    table.start_from(rows((0, 200_000), 1))
+    for keys, value in [((0, 12_000), 2), ((5, 8), 0), ((7, 9), 3), ((8, 9), 4)]:
+        table.upsert(table.next_batch(), rows(keys, value), remove=F.col("value") == 0)
+    full, large, folded = live_versions(spark, str(tmp_path))
+    assert (full.number, large.number, folded.first, folded.number) == (0, 1, 2, 4)
+    assert full.buckets >= 32 > large.buckets > folded.buckets == 1
+    assert tuples(table.read().groupBy("value").count()) == [
+        (1, 188_000),
+        (2, 11_996),
+        (3, 1),
+        (4, 1),
+    ]
+    wanted = frame(spark, "key int", [(key,) for key in (4, 6, 7, 8, 150_000, -1)])
+    assert tuples(table.read(matching=wanted)) == [(4, 2), (7, 3), (8, 4), (150_000, 1)]
+    one_key = table.read(matching=wanted.where("key = 7"))
+    assert 0 < bytes_read(one_key) < stored_bytes(spark, full) / 10
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_a_large_standing_table_is_laid_out_once_per_state_of_its_files(spark, tmp_path):
+    book = [(n, 1, 1, float(n), 1.0, 1.0, 1, 700, 0) for n in range(20_000)]
+    data_dir, output = write_tables(tmp_path / "in", loans=book[1:]), str(tmp_path / "out")
+    key = frame(spark, "customer_id bigint", [(0,)])
+
+    def look_up():
+        return standing_table(spark, data_dir, "loans", "customer_id", output)(key)
+
+    assert look_up().count() == 0
+    with mock.patch.object(KeyedTable, "upsert", side_effect=AssertionError):
+        assert 0 < bytes_read(look_up()) < bytes_read(read_table(spark, data_dir, "loans")) / 10
+    add_file(data_dir, "loans", book[:1])
+    assert tuples(look_up()) == book[:1]
