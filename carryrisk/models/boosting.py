@@ -27,8 +27,6 @@ _SETTINGS = {
     "maxDepth": 6,
     "stepSize": 0.3,
     "maxBins": 256,
-    # MLlib does not shrink leaf values, so a least leaf size is what keeps noise out of them.
-    "minInstancesPerNode": 20,
     "checkpointInterval": 10,
     "seed": SEED,
 }
@@ -84,15 +82,15 @@ def fit_boosted_trees(
 ) -> BoostedModel | None:
     """Fit ``is_default`` on the inputs; None if the usable rows lack a class.
 
-    The rows are dealt to tasks by their unique ``key``, so the model does not depend on how the
-    input was laid out. They, and the residuals every ten trees, are checkpointed in the shared
-    folder, so a lost executor costs a few passes and not the whole fit.
+    MLlib draws its bin edges from a seeded sample of each task's rows. The tasks therefore follow
+    from the rows' number and unique ``key`` alone, and the model depends neither on the input's
+    layout nor on the cluster's size. The rows, and the residuals every ten trees, are checkpointed
+    in the shared folder, so a lost executor costs a few passes and not the whole fit.
     """
     rows = usable_rows(train, inputs).select(key, *inputs, "is_default")
     loans, defaults = rows.select(F.count("*"), F.count_if(F.col("is_default") == 1)).first()
     if not 0 < defaults < loans:
         return None
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = math.ceil(max(min(cores, loans / _FEWEST_ROWS_PER_TASK), loans / _MOST_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(loans / _FEWEST_ROWS_PER_TASK), loans / _MOST_ROWS_PER_TASK))
     spread = _assemble(materialize(rows.repartition(tasks, key).sortWithinPartitions(key)), inputs)
     return BoostedModel(tuple(inputs), GBTClassifier(maxIter=trees, **_SETTINGS).fit(spread))
