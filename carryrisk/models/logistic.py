@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carryrisk.functions.literals import small_table
-from carryrisk.models.newton import NewtonSearch, loss_sums
+from carryrisk.models.newton import NewtonSearch, log_loss, loss_sums
 from carryrisk.models.scoring import MODEL_TABLE, usable_rows
 from carryrisk.sources.outputs import Outputs
 
@@ -57,22 +57,25 @@ class LogisticModel:
 
 
 def _scan(
-    rows: DataFrame, inputs: Sequence[str], trials: Sequence[tuple[np.ndarray, Sequence[int]]]
+    rows: DataFrame,
+    units: Mapping[str, float],
+    summarise: Callable[..., np.ndarray | float],
+    trials: Sequence[tuple[np.ndarray, Sequence[int]]],
 ) -> np.ndarray:
-    """One pass: for each trial of (weights, folds), the loss sums over the rows of those folds.
+    """One pass: for each trial of (weights, folds), the sums over the rows of those folds.
 
-    Every task multiplies its Arrow batches out as matrices and emits one vector of sums.
+    Each input is divided by its unit. Every task multiplies its Arrow batches out as matrices and
+    emits one vector of sums.
     """
-    size = len(inputs) + 1
 
     def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trials), 1 + size + size * size))
+        sums = np.zeros(())
         for batch in batches:
-            values = np.array([batch[name].to_numpy() for name in inputs], dtype=float)
+            values = np.array([batch[name].to_numpy() / unit for name, unit in units.items()])
             labels, folds = batch["is_default"].to_numpy(), batch["fold"].to_numpy()
             masks = [np.isin(folds, wanted) for _, wanted in trials]
-            sums += [
-                loss_sums(weights, values, counted, counted * labels)
+            sums = sums + [
+                summarise(weights, values, counted, counted * labels)
                 for (weights, _), counted in zip(trials, masks)
             ]
         yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
@@ -82,21 +85,34 @@ def _scan(
 
 
 class Training:
-    """The usable rows in their folds, cached for as long as this context is open."""
+    """The usable rows in their folds, cached for as long as this context is open.
+
+    The search works on inputs in units of their typical size: the power of two nearest to the
+    geometric mean, which a few extreme values hardly move.
+    """
 
     def __init__(self, rows: DataFrame, inputs: Sequence[str], fold: Column):
         self.inputs = list(inputs)
         self._rows = usable_rows(rows, inputs).select(*inputs, "is_default", fold.alias("fold"))
         self._outcomes = Counter()
+        self._units = np.ones(len(inputs))
 
     def __enter__(self) -> Training:
-        cells = self._rows.persist().groupBy("fold", "is_default").count().collect()
-        self._outcomes.update({(fold, label): count for fold, label, count in cells})
+        logs = [F.sum(F.log2(F.abs(F.col(name).cast("double")) + 1)) for name in self.inputs]
+        grouped = self._rows.persist().groupBy("fold", "is_default")
+        cells = grouped.agg(F.count("*"), *logs).collect()
+        self._outcomes.update({(fold, label): count for fold, label, count, *_ in cells})
+        if cells:
+            exponents = np.sum([cell[3:] for cell in cells], axis=0) / self._outcomes.total()
+            self._units = 2 ** exponents.round().clip(max=np.finfo(float).maxexp - 1)
         return self
 
     def __exit__(self, *failure) -> None:
         self._rows.unpersist()
 
+    def _sums(self, summarise: Callable, trials: Sequence[tuple]) -> np.ndarray:
+        return _scan(self._rows, dict(zip(self.inputs, self._units)), summarise, trials)
+
     def count(self, folds: Sequence[int], labels: Sequence[int] = (0, 1)) -> int:
         """The rows in those folds with those outcomes."""
         return sum(self._outcomes[cell] for cell in itertools.product(folds, labels))
@@ -107,27 +123,27 @@ class Training:
         for place, (penalty, folds) in enumerate(variants):
             loans, defaults = self.count(folds), self.count(folds, labels=[1])
             if 0 < defaults < loans:
-                searches[place] = NewtonSearch(len(self.inputs), penalty, defaults, loans)
+                searches[place] = NewtonSearch(penalty / self._units / self._units, defaults, loans)
         while unfinished := [place for place, search in searches.items() if not search.done]:
             trials = [(searches[place].weights, variants[place][1]) for place in unfinished]
-            for place, sums in zip(unfinished, _scan(self._rows, self.inputs, trials)):
+            for place, sums in zip(unfinished, self._sums(loss_sums, trials)):
                 searches[place].advance(sums)
         models = [None] * len(variants)
         for place, search in searches.items():
-            intercept, *weights = search.weights.tolist()
+            intercept, *weights = (search.weights / [1, *self._units]).tolist()
             models[place] = LogisticModel(intercept, dict(zip(self.inputs, weights)))
         return models
 
     def log_losses(self, tests: Sequence[tuple[LogisticModel | None, int]]) -> list[float | None]:
         """The mean log loss of each test of (model, fold); None without a model or rows."""
         trials = {
-            place: (np.array([model.intercept, *model.weights.values()]), [fold])
+            place: (np.multiply([*model.terms().values()], [1, *self._units]), [fold])
             for place, (model, fold) in enumerate(tests)
             if model and self.count([fold])
         }
         losses = [None] * len(tests)
         if trials:
-            sums = _scan(self._rows, self.inputs, list(trials.values()))
+            sums = self._sums(log_loss, list(trials.values()))
             for (place, (_, folds)), loss in zip(trials.items(), sums[:, 0].tolist()):
                 losses[place] = loss / self.count(folds)
         return losses

@@ -6,57 +6,83 @@ Several searches can therefore advance together on a single scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-_MAX_STEPS = 200
+_MAX_STEPS = 500
 # The last step is taken once it promises less than this share of the objective. Convergence is
 # quadratic, so that step lands on the optimum to about ten digits.
 _TOLERANCE = 1e-10
+# One extreme row can hold nearly all the curvature and make every step look like the last, while
+# that curvature falls steeply from step to step. At the optimum it has stopped changing.
+_CURVATURE_DRIFT = 0.05
+_LARGEST_TERM = 1e10
+
+
+def _summed_loss(log_odds: np.ndarray, loans: np.ndarray, defaults: np.ndarray) -> float:
+    wrong_side = np.where(log_odds > 0, loans - defaults, defaults)
+    return (loans * np.log1p(np.exp(-np.abs(log_odds))) + wrong_side * np.abs(log_odds)).sum()
+
+
+def log_loss(
+    weights: np.ndarray, inputs: np.ndarray, loans: np.ndarray, defaults: np.ndarray
+) -> float:
+    """The summed log loss.
+
+    Column j of ``inputs`` stands for ``loans[j]`` loans, of which ``defaults[j]`` defaulted.
+    """
+    return _summed_loss(weights[0] + weights[1:] @ inputs, loans, defaults)
 
 
 def loss_sums(
     weights: np.ndarray, inputs: np.ndarray, loans: np.ndarray, defaults: np.ndarray
 ) -> np.ndarray:
-    """The summed log loss, its gradient and its Hessian, as one vector that adds up across rows.
+    """The :func:`log_loss`, its gradient and its Hessian, as one vector that adds up across rows.
 
-    Column j of ``inputs`` stands for ``loans[j]`` loans, of which ``defaults[j]`` defaulted.
+    The inputs should be in units of their typical size. A row more than ten billion times that
+    size only fixes which side of it the weights lie on, and would drown the other rows in the
+    Hessian's rounding. It is shrunk to that size as a whole, which leaves its side as it is.
     """
     terms = np.vstack([np.ones(len(loans)), inputs])
+    terms /= np.maximum(np.abs(terms).max(axis=0) / _LARGEST_TERM, 1)
     log_odds = weights @ terms
-    softplus = np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds)))
-    fitted = np.exp(log_odds - softplus)
-    loss = (loans * softplus - defaults * log_odds).sum()
-    gradient = terms @ (loans * fitted - defaults)
-    hessian = (terms * (loans * fitted * (1 - fitted))) @ terms.T
-    return np.concatenate([[loss], gradient, hessian.ravel()])
+    tail = np.exp(-np.abs(log_odds))
+    # Both chances are computed directly, since 1 - p would lose the smaller one.
+    default, survive = (np.where(side > 0, 1, tail) / (1 + tail) for side in (log_odds, -log_odds))
+    gradient = terms @ ((loans - defaults) * default - defaults * survive)
+    hessian = (terms * (loans * default * survive)) @ terms.T
+    return np.concatenate([[_summed_loss(log_odds, loans, defaults)], gradient, hessian.ravel()])
 
 
 class NewtonSearch:
-    """Minimises loss + penalty * |w|² / 2. Weight 0 is the intercept, which is not penalised."""
+    """Minimises loss + Σ penalty * w² / 2. Weight 0 is the intercept, which is not penalised."""
 
-    def __init__(self, inputs: int, penalty: float, defaults: int, loans: int):
-        self._ridge = np.array([0.0] + [penalty] * inputs)
-        self.weights = np.array([np.log(defaults / (loans - defaults))] + [0.0] * inputs)
+    def __init__(self, penalties: Sequence[float], defaults: int, loans: int):
+        self._ridge = np.array([0.0, *penalties])
+        self.weights = np.array([np.log(defaults / (loans - defaults))] + [0.0] * len(penalties))
         self.done = False
-        self._accepted, self._objective, self._steps = self.weights, np.inf, 0
+        self._accepted, self._objective, self._curvature = self.weights, np.inf, np.inf
+        self._steps, self._stride = 0, 1.0
 
     def advance(self, sums: np.ndarray) -> None:
         """Step on from the :func:`loss_sums` at ``weights``, or halve a step that did harm."""
         self._steps += 1
         if self._steps > _MAX_STEPS:
             raise ArithmeticError(f"the logistic fit did not converge in {_MAX_STEPS} steps")
-        if not np.isfinite(sums).all():
-            raise OverflowError("an input is too large for its square to be summed")
         size = len(self.weights)
         objective = sums[0] + self._ridge @ self.weights**2 / 2
         if not objective <= self._objective * (1 + _TOLERANCE):
-            self.weights = (self.weights + self._accepted) / 2
+            self.weights, self._stride = (self.weights + self._accepted) / 2, self._stride / 2
             return
         gradient = sums[1 : size + 1] + self._ridge * self.weights
         hessian = sums[size + 1 :].reshape(size, size) + np.diag(self._ridge)
-        # Inputs differ by orders of magnitude; a unit diagonal keeps the system well conditioned.
-        scale = 1 / np.sqrt(np.diag(hessian))
+        curvature = np.maximum(np.diag(hessian), np.finfo(float).tiny)
+        # A unit diagonal keeps the system well conditioned.
+        scale = 1 / np.sqrt(curvature)
         step = scale * np.linalg.lstsq(hessian * np.outer(scale, scale), scale * gradient)[0]
-        self._accepted, self._objective = self.weights, objective
-        self.weights = self.weights - step
-        self.done = gradient @ step <= _TOLERANCE * objective
+        is_steady = np.allclose(self._curvature, curvature, rtol=_CURVATURE_DRIFT, atol=0)
+        self.done = is_steady and gradient @ step <= _TOLERANCE * objective and self._stride == 1
+        self._accepted, self._objective, self._curvature = self.weights, objective, curvature
+        self._stride = min(2 * self._stride, 1.0)
+        self.weights = self.weights - self._stride * step

@@ -34,7 +34,7 @@ def _fit_cells(cells: pd.DataFrame, penalty: float) -> np.ndarray | None:
     loans, defaults = cells["loan_count"].sum(), cells["defaults"].sum()
     if not 0 < defaults < loans:
         return None
-    search = NewtonSearch(1, penalty, defaults, loans)
+    search = NewtonSearch([penalty], defaults, loans)
     while not search.done:
         search.advance(_cell_sums(cells, search.weights))
     return search.weights

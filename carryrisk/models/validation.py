@@ -23,8 +23,11 @@ def coefficient_table(loans: DataFrame, recipe: Recipe = LOGISTIC) -> DataFrame:
     book, records = recipe.prepare(loans), []
     if model := recipe.fit(book):
         train = usable_rows(book.where(~F.col("is_test")), recipe.inputs)
-        size, *deviations = train.select(F.count("*"), *map(F.stddev_samp, recipe.inputs)).first()
-        spreads = dict(zip(recipe.inputs, deviations))
+        values = [F.col(name).cast("double") for name in recipe.inputs]
+        size, *units = train.select(F.count("*"), *[F.max(F.abs(x)) + 1 for x in values]).first()
+        # In units of the largest value, no square can overflow.
+        deviations = [F.stddev_samp(x / unit) * unit for x, unit in zip(values, units)]
+        spreads = dict(zip(recipe.inputs, train.select(deviations).first()))
         records = [
             {"term": term, "weight": weight, "input_std": spreads.get(term), "train_loans": size}
             for term, weight in model.terms().items()
