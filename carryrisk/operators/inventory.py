@@ -25,7 +25,7 @@ def inventory_profile(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     moves = with_terms(legs.where(F.col("leg_date").isNotNull()), contracts).select(
         *LEG_COLUMNS, volume.alias("signed_volume"), "capacity"
     )
-    order = ["leg_date", injects.desc(), "leg_id"]
+    order = ["leg_date", ~injects, "leg_id"]
     stock = F.col("running_volume")
     return with_running_sums(moves, order, {"volume": "signed_volume"}, ["contract_id"]).select(
         *LEG_COLUMNS,
@@ -38,9 +38,11 @@ def inventory_profile(legs: DataFrame, contracts: DataFrame) -> DataFrame:
 
 def _legs_ending_at_most(level: Column, start: Column, step: Column, legs: Column) -> Column:
     """How many of ``legs`` equal steps from ``start`` end on a stock of at most ``level``."""
+    # The distance between a huge capacity and an overdrawn stock does not fit 64 bits.
+    level, stride = level.cast("decimal(20,0)"), F.abs(step.cast("decimal(20,0)"))
 
     def fitting(room: Column) -> Column:
-        return F.least(legs, F.greatest(F.lit(0), quotient(room, F.abs(step))))
+        return quotient(F.least(legs * stride, F.greatest(F.lit(0), room)), stride)
 
     return (
         F.when(level.isNull(), legs)

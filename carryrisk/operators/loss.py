@@ -106,7 +106,7 @@ def borrowers_behind_loss(
     """For each percentage of all positive expected loss: the fewest borrowers that carry it."""
     loss, ties = F.col("expected_loss"), F.col("ties")
     sizes = book.where(loss > 0).groupBy(loss).agg(F.count("*").alias("ties"))
-    running = with_running_sums(sizes, [loss.desc()], {"loans": ties, "loss": ties * loss})
+    running = with_running_sums(sizes, [-loss], {"loans": ties, "loss": ties * loss})
     target = F.col("total_loss") * F.col("loss_percent") / 100 * (1 - _ROUNDING)
     surplus = F.col("running_loss") - target
     spare_ties = F.least(F.floor(surplus / loss), ties - 1)

@@ -1,11 +1,11 @@
 """Exact ranks and running sums over groups of any size.
 
-A window puts each group through one task. Here the rows are instead range-partitioned into
-sorted slices of even size, so a large group spreads over many slices. Each slice is worked on
-alone and then corrected by a summary of the slices before it.
+A window puts each group through one task. Here the order is instead cut into slices of even size,
+so a large group spreads over many of them. Each slice is worked on alone and then corrected by a
+summary of the slices before it. The rows are shuffled once.
 
-The slices are checkpointed: their boundaries come from a sample, and the summary and the rows
-must see the same ones even if an executor is lost in between.
+The rows are checkpointed and the boundaries are constants of the plan, so the summary and the rows
+see the same slices even if an executor is lost in between.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carryrisk.functions.literals import constant
 from carryrisk.functions.numbers import as_column, quotient
@@ -27,6 +28,9 @@ Order = Sequence[Column | str]
 _SLICE, _ROW = "_slice", "_row"
 # The low 33 bits of a monotonically increasing id count the rows of its partition.
 _ROW_BITS = 2**33 - 1
+# Slices are dealt to tasks by hash, which is even only if each task gets several.
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -39,35 +43,33 @@ class SortedGroups:
 
     sliced: DataFrame
     by: tuple[str, ...]
-    slices: int
+    order: tuple[Column, ...]
+    at_boundary: Column
+    is_dealt: bool = False
 
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.sliced.drop(_SLICE, _ROW)
+        return self.sliced.drop(_SLICE)
 
     def _within_piece(self) -> WindowSpec:
-        return Window.partitionBy(_SLICE, *self.by).orderBy(_ROW)
+        return Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
 
     def _across_pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.by).orderBy(_SLICE)
 
     def _with_carry(self, summary: Sequence[Column], carry: Sequence[Column]) -> DataFrame:
-        """Summarise each group's piece of each slice, and attach ``carry`` as struct ``_carry``."""
+        """Summarise the groups at each slice's ends, and attach ``carry`` as struct ``_carry``."""
         piece = [_SLICE, *self.by]
-        crossing = (
-            self.sliced.groupBy(*piece)
-            .agg(*summary)
-            .select(
-                *piece,
-                F.struct(*carry).alias("_carry"),
-                F.count("*").over(_whole(self._across_pieces())).alias("_pieces"),
-            )
-            .where(F.col("_pieces") > 1)
-            .drop("_pieces")
-        )
-        # Hashing would put several slices in one task of the window and leave other tasks idle.
-        one_task_each = self.sliced.repartitionById(self.slices, _SLICE)
-        return group_join(one_task_each, F.broadcast(crossing), piece)
+        if self.is_dealt:
+            # An earlier filter would sink below the shuffle, which could then not be shared.
+            flag = F.bool_or(self.at_boundary).alias("_crosses")
+            dealt, pieces = self.sliced, self.sliced.groupBy(*piece).agg(*summary, flag)
+            pieces = pieces.where("_crosses")
+        else:
+            dealt = self.sliced.repartition(_SLICE)
+            pieces = self.sliced.where(self.at_boundary).groupBy(*piece).agg(*summary)
+        crossing = pieces.select(*piece, F.struct(*carry).alias("_carry"))
+        return group_join(dealt, F.broadcast(crossing), piece)
 
     def with_running_sums(self, values: Mapping[str, Column | str]) -> SortedGroups:
         """Add ``running_<name>``, through the row itself, and the group's ``total_<name>``."""
@@ -85,41 +87,61 @@ class SortedGroups:
                 f"_carry.total_{name}", F.sum(value).over(_whole(within))
             )
         rows = self._with_carry(summary, carry).withColumns(added)
-        return replace(self, sliced=rows.drop("_carry"))
+        return replace(self, sliced=rows.drop("_carry"), is_dealt=True)
 
-    def with_neighbours(self, name: str) -> SortedGroups:
-        """Add ``previous_<name>`` and ``next_<name>`` for a column that is never null."""
+    def with_neighbours(self, name: str, value: Column | str) -> SortedGroups:
+        """Add ``previous_<name>`` and ``next_<name>`` of a value that is never null."""
         across, within = self._across_pieces(), self._within_piece()
+        place = F.struct(*self.order)
         rows = self._with_carry(
-            [F.min_by(name, _ROW).alias("first"), F.max_by(name, _ROW).alias("last")],
+            [F.min_by(value, place).alias("first"), F.max_by(value, place).alias("last")],
             [
                 F.lag("last").over(across).alias("previous"),
                 F.lead("first").over(across).alias("next"),
             ],
         ).withColumns(
             {
-                f"previous_{name}": F.coalesce(F.lag(name).over(within), "_carry.previous"),
-                f"next_{name}": F.coalesce(F.lead(name).over(within), "_carry.next"),
+                f"previous_{name}": F.coalesce(F.lag(value).over(within), "_carry.previous"),
+                f"next_{name}": F.coalesce(F.lead(value).over(within), "_carry.next"),
             }
         )
-        return replace(self, sliced=rows.drop("_carry"))
+        return replace(self, sliced=rows.drop("_carry"), is_dealt=True)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _boundaries(keys: DataFrame) -> tuple[Column, int]:
+    """Ascending keys that cut the stored rows evenly, as a constant array, and their number."""
+    slices = _SLICES_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = slices * _SAMPLES_PER_SLICE
+    sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
+    in_order = sample.sort("key").limit(2 * wanted).select(F.to_json("key"))
+    found = [key for (key,) in in_order.collect()]
+    step = max(1, len(found) // slices)
+    cuts = found[step::step]
+    key_type = keys.schema["key"].dataType
+    return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type)), len(cuts)
+
+
 def sort_groups(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> SortedGroups:
-    """Sort the rows into slices. ``order`` should leave no ties, as ties cannot be split."""
-    keys = [*by, *order]
-    sliced = (
-        rows.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id().bitwiseAND(_ROW_BITS))
-    )
-    stored = materialize(sliced)
-    return SortedGroups(stored, tuple(by), max(stored.rdd.getNumPartitions(), 1))
+    """Cut the rows into slices of the ascending ``order``; negate a number to reverse it.
+
+    ``order`` should leave no ties, as ties cannot be split.
+    """
+    stored, order = materialize(rows), tuple(map(as_column, order))
+    group = F.struct(F.lit(0), *by)
+    key = F.struct(group.alias("group"), *[part.alias(f"_{n}") for n, part in enumerate(order)])
+    bounds, count = _boundaries(stored.select(key.alias("key")))
+
+    def advance(passed: Column, jump: Column) -> Column:
+        return F.when(key >= F.get(bounds, passed + jump - 1), passed + jump).otherwise(passed)
+
+    jumps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
+    before, after = (F.get(bounds, F.col(_SLICE) + side)["group"] for side in (-1, 0))
+    sliced = stored.withColumn(_SLICE, F.aggregate(jumps, F.lit(0), advance))
+    return SortedGroups(sliced, tuple(by), order, (before == group) | (after == group))
 
 
 def with_running_sums(
@@ -131,10 +153,14 @@ def with_running_sums(
 
 def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, with a single shuffle."""
-    groups = sort_groups(rows, order)
-    sliced = groups.sliced
+    sliced = materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .withColumn(_ROW, F.monotonically_increasing_id().bitwiseAND(_ROW_BITS))
+    )
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    counts = (sizes.get(index, 0) for index in range(groups.slices))
+    counts = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     starts = constant(list(itertools.accumulate(counts, initial=1)), "array<bigint>")
     return sliced.withColumn(name, starts[F.col(_SLICE)] + F.col(_ROW)).drop(_SLICE, _ROW)
 
@@ -159,6 +185,6 @@ def with_shared_rank(rows: DataFrame, value: str, name: str, by: Sequence[str] =
     """Add 1 plus the number of the group's rows with a greater value, so ties share a rank."""
     rows = materialize(rows)
     ties = rows.groupBy(*by, value).agg(F.count("*").alias("ties"))
-    counted = with_running_sums(ties, [as_column(value).desc()], {"ties": "ties"}, by)
+    counted = with_running_sums(ties, [-F.col(value)], {"ties": "ties"}, by)
     ranks = counted.select(*by, value, (F.col("running_ties") - F.col("ties") + 1).alias(name))
     return group_join(rows, ranks, [*by, value])

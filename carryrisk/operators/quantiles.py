@@ -51,12 +51,29 @@ def sketch_groups(
     )
 
 
-def _coarsen(name: str, ends: Sequence[float]) -> Column:
-    """Keep values within a bracket; move the others onto a bracket's end, keeping their order."""
-    value = F.col(name)
-    coarse = F.when(value > ends[-1], ends[-1])
-    for low, high in zip(ends[::2], ends[1::2]):
-        coarse = coarse.when(value <= high, F.greatest(value, F.lit(low)))
+def _brackets(
+    values: DataFrame, sizes: Mapping[str, int], shares: Sequence[float]
+) -> dict[str, list[float]]:
+    """Per column with values: a low and a high end around the two ranks beside each share."""
+
+    def ranks(size: int) -> list[float]:
+        margin = _BRACKET + 2 / size
+        return [min(max(s + side * margin, 0), 1) for s in sorted(shares) for side in (-1, 1)]
+
+    wanted = {name: ranks(size) for name, size in sizes.items() if size}
+    together = sorted(set().union(*wanted.values()))
+    estimates = sketch_columns(values, list(wanted), together) if wanted else {}
+    return {name: [estimates[name][together.index(r)] for r in wanted[name]] for name in wanted}
+
+
+def _coarsen(brackets: Mapping[str, Sequence[float]]) -> Column:
+    """Keep a ``value`` within a bracket; move any other onto a bracket's end, keeping the order."""
+    value, coarse = F.col("value"), F.col("value")
+    for name, ends in brackets.items():
+        own = F.when(value > ends[-1], ends[-1])
+        for low, high in zip(ends[::2], ends[1::2]):
+            own = own.when(value <= high, F.greatest(value, F.lit(low)))
+        coarse = F.when(F.col("column_name") == name, own).otherwise(coarse)
     return coarse
 
 
@@ -65,21 +82,23 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per ``column_name``, the array ``quantiles`` at the shares, interpolated linearly.
 
-    ``sizes`` names the columns and tells how many finite values each has. In a long column a
-    sketch first brackets each quantile, and only values within a bracket stay distinct, so about
-    one in a hundred is shuffled. No value moves past a rank that is looked at, so the result stays
-    exact. The distinct values are then counted and ranked across tasks.
+    ``sizes`` names the columns and tells how many finite values each has. A sketch first brackets
+    each quantile, and only values within a bracket stay distinct, so about one in a hundred is
+    shuffled. The distinct values are then counted and ranked across tasks. If a wanted rank fell
+    on a value that was moved, the sketch would have broken its bound, and that is an error.
     """
-    values = finite_doubles(rows, list(sizes))
-    # In a shorter column, the two ranks around a quantile could lie outside its bracket.
-    if long_columns := [name for name, size in sizes.items() if size >= 2 * SKETCH_ACCURACY]:
-        ranks = [min(max(s + side * _BRACKET, 0), 1) for s in sorted(shares) for side in (-1, 1)]
-        brackets = sketch_columns(values, long_columns, ranks)
-        values = values.withColumns({name: _coarsen(name, ends) for name, ends in brackets.items()})
-    counts = long_values(values, list(sizes)).groupBy("column_name", "value").count()
+    brackets = _brackets(finite_doubles(rows, list(sizes)), sizes, shares)
+    counts = (
+        long_values(rows, list(sizes))
+        .withColumn("coarse", _coarsen(brackets))
+        .groupBy("column_name", "coarse", F.signum(F.col("value") - F.col("coarse")).alias("side"))
+        .count()
+    )
 
     def at_rank(rank: Column) -> Column:
-        return F.min(F.when(F.col("running_count") > rank, F.col("value")))
+        found = F.min(F.when(F.col("running_count") > rank, F.struct("coarse", "side")))
+        missed = F.raise_error("a quantile lies outside the bracket of its sketch")
+        return F.when(found["side"] == 0, found["coarse"]).otherwise(missed)
 
     def quantile(share: float) -> Column:
         place = share * (F.col("total_count") - 1)
@@ -87,7 +106,7 @@ def exact_quantiles(
         return below + (above - below) * (place - F.floor(place))
 
     return (
-        with_running_sums(counts, ["value"], {"count": "count"}, ["column_name"])
+        with_running_sums(counts, ["coarse", "side"], {"count": "count"}, ["column_name"])
         .groupBy("column_name", "total_count")
         .agg(F.array(*[quantile(share) for share in shares]).alias("quantiles"))
         .drop("total_count")

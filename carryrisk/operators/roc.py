@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryrisk.operators.ordering import sort_groups, with_running_sums
+from carryrisk.operators.ordering import SortedGroups, sort_groups
 from carryrisk.operators.quantiles import SKETCH_ACCURACY
 
 _SKETCH_POINTS = 500
@@ -25,8 +25,9 @@ def _class_counts() -> list[Column]:
     ]
 
 
-def _steps(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
-    return pairs.groupBy(*by, "pd").agg(*_class_counts())
+def ranked_steps(pairs: DataFrame, by: Sequence[str] = ()) -> SortedGroups:
+    """The stored ``defaults`` and ``non_defaults`` at each ``pd``, from the highest down."""
+    return sort_groups(pairs.groupBy(*by, "pd").agg(*_class_counts()), [-F.col("pd")], by)
 
 
 def _area() -> Column:
@@ -38,9 +39,15 @@ def _area() -> Column:
 
 def roc_auc(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ties counting half; null if a class is absent."""
+    return area_under(ranked_steps(pairs, by))
+
+
+def area_under(steps: SortedGroups) -> DataFrame:
+    """:func:`roc_auc` from :func:`ranked_steps`."""
     return (
-        with_running_sums(_steps(pairs, by), [F.desc("pd")], {"defaults": "defaults"}, by)
-        .groupBy(*by)
+        steps.with_running_sums({"defaults": "defaults"})
+        .rows()
+        .groupBy(*steps.by)
         .agg(
             F.sum("defaults").alias("defaults"),
             F.sum("non_defaults").alias("non_defaults"),
@@ -56,13 +63,17 @@ def roc_curve(
 
     ``drop_intermediate`` leaves out inner points that are reached and left by the same step.
     """
-    step = F.struct("defaults", "non_defaults")
-    points = sort_groups(_steps(pairs, by).withColumn("step", step), [F.desc("pd")], by)
+    return curve_through(ranked_steps(pairs, by), drop_intermediate)
+
+
+def curve_through(steps: SortedGroups, drop_intermediate: bool = True) -> DataFrame:
+    """:func:`roc_curve` from :func:`ranked_steps`."""
     kept = F.lit(True)
     if drop_intermediate:
-        points = points.with_neighbours("step")
-        kept = F.col("previous_step").isNull() | ~F.col("next_step").eqNullSafe(F.col("step"))
-    counted = points.with_running_sums(
+        step = F.struct("defaults", "non_defaults")
+        steps = steps.with_neighbours("step", step)
+        kept = F.col("previous_step").isNull() | ~F.col("next_step").eqNullSafe(step)
+    counted = steps.with_running_sums(
         {"points": kept.cast("int"), "false": "non_defaults", "true": "defaults"}
     ).rows()
 
@@ -74,7 +85,7 @@ def roc_curve(
         counted.where(kept)
         .withColumn("weight", F.explode(weights))
         .select(
-            *by,
+            *steps.by,
             (weight * F.col("running_points")).alias("point_no"),
             F.when(weight == 1, F.col("pd")).alias("threshold"),
             false.alias("false_positives"),

@@ -1,13 +1,16 @@
 """Ranks, running sums and quantiles across slices, against pandas and NumPy."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from carryrisk.operators import ordering
+from carryrisk.operators import ordering, quantiles
 from carryrisk.operators.correlation import correlation_matrix
 from carryrisk.operators.histograms import histogram
 from carryrisk.operators.profiling import describe_columns, profile_columns
@@ -30,8 +33,8 @@ GROUPED_VALUES = st.lists(
 @given(values=GROUPED_VALUES)
 def test_sliced_results_equal_those_of_one_sort(spark, values):
     rows = frame(spark, "id int, team int, x int", [(n, *row) for n, row in enumerate(values)])
-    order, by = [F.desc("x"), "id"], ["team"]
-    groups = ordering.sort_groups(rows, order, by).with_neighbours("id")
+    order, by = [-F.col("x"), "id"], ["team"]
+    groups = ordering.sort_groups(rows, order, by).with_neighbours("id", "id")
     found = ordering.with_tile(groups.with_running_sums({"x": "x"}).rows(), order, 4, "tile", by)
     found = ordering.with_shared_rank(found, "x", "rank", by)
     found = ordering.with_position(found, order, "place")
@@ -89,6 +92,12 @@ def test_quartiles_stay_exact_when_bracketed(spark):
         assert [rows, *figures] == pytest.approx([size, *table[name].describe()], rel=1e-12)
 
 
+def test_a_bracket_that_misses_its_quantile_is_an_error(spark):
+    with mock.patch.object(quantiles, "sketch_columns", return_value={"id": [60.0, 70.0]}):
+        with pytest.raises(SparkRuntimeException, match="outside the bracket"):
+            quantiles.exact_quantiles(spark.range(100), {"id": 100}, [0.5]).collect()
+
+
 @pytest.mark.parametrize("values", [list(range(31)), [5, 5], [-2.5, 0.1, 0.2, 7, 1e6]])
 def test_histogram_agrees_with_numpy(spark, values):
     rows = frame(spark, "x double", [(value,) for value in [*values, None, np.nan, np.inf]])
