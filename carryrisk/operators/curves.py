@@ -19,19 +19,6 @@ def by_series(curve: DataFrame) -> DataFrame:
     return curve.repartition("series_id")
 
 
-def index_prices(prices: DataFrame) -> DataFrame:
-    """Make series and date a lookup key. Repeats count once; two prices for a date are an error."""
-    complaint = F.format_string(
-        "series %s has several prices on %s", "series_id", F.col("price_date").cast("string")
-    )
-    price = F.when(F.min("price") == F.max("price"), F.min("price"))
-    return (
-        prices.where(F.col("price").isNotNull())
-        .groupBy(*CURVE_KEY)
-        .agg(price.otherwise(F.raise_error(complaint)).alias("price"))
-    )
-
-
 def key_conflicts(quotes: DataFrame) -> DataFrame:
     """The dates of a series that were quoted at more than one price."""
     return (

@@ -18,16 +18,26 @@ HORIZON_MONTHS = 12
 
 
 def _points(curve: DataFrame) -> DataFrame:
+    """Each price as its ``level`` above the series' lowest price, the ``base``.
+
+    The base is taken off in decimal, so that a high price level costs the fit no digits.
+    """
     columns = ["series_id", "price_date", "price"]
+    base = F.min("price").over(Window.partitionBy("series_id"))
     return by_series(curve.select(columns).where(is_complete(columns))).withColumns(
         {
             "month": month_number("price_date"),
             "month_of_year": F.month("price_date"),
-            "level": F.col("price").cast("double"),
+            "base": base.cast("double"),
+            "level": (F.col("price") - base).cast("double"),
         }
     )
 
 
+def _restore_base(fits: DataFrame) -> DataFrame:
+    return fits.withColumn("intercept", F.col("intercept") + F.col("base")).drop("base")
+
+
 def _fit_lines(points: DataFrame, *extra: Column) -> DataFrame:
     # Comparing extremes tells a constant exactly; its computed variance may be rounding noise.
     spans_months = F.min("month") < F.max("month")
@@ -41,6 +51,7 @@ def _fit_lines(points: DataFrame, *extra: Column) -> DataFrame:
         slope.alias("slope"),
         (F.avg("level") - slope * (F.avg("month") - F.min("month"))).alias("intercept"),
         F.when(spans_months & moves, explained).alias("r_squared"),
+        F.max("base").alias("base"),
         *extra,
     )
 
@@ -81,12 +92,13 @@ def price_trend(curve: DataFrame) -> DataFrame:
 
     The line is null for a series within one month; a constant series has slope 0 and no R².
     """
-    return _fit_lines(_points(curve), F.max_by("price", "price_date").alias("last_price"))
+    last_price = F.max_by("price", "price_date").alias("last_price")
+    return _restore_base(_fit_lines(_points(curve), last_price))
 
 
 def fit_price_models(curve: DataFrame) -> DataFrame:
     """One row per series that spans two months or more: its line and its twelve ``seasons``."""
-    return _fit_models(_points(curve))
+    return _restore_base(_fit_models(_points(curve)))
 
 
 def price_seasonality(models: DataFrame) -> DataFrame:
@@ -135,8 +147,8 @@ def backtest_forecast(curve: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFr
 def extend_curve(curve: DataFrame, horizon: int = HORIZON_MONTHS) -> DataFrame:
     """The curve followed by its forecast, with prices as doubles and an ``is_forecast`` flag."""
     points = _points(curve)
-    known = points.select("series_id", "price_date", F.col("level").alias("price"))
-    ahead = price_forecast(_fit_models(points), horizon).select(*known.columns)
+    known = points.select("series_id", "price_date", F.col("price").cast("double"))
+    ahead = price_forecast(_restore_base(_fit_models(points)), horizon).select(*known.columns)
     return known.withColumn("is_forecast", F.lit(False)).union(
         ahead.withColumn("is_forecast", F.lit(True))
     )

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from carryrisk.operators import curves, forecast, inventory, loss, metrics, roc, valuation
+from carryrisk.operators.legs import daily_movements
 from carryrisk.operators.strategies import SeasonalContract, backtest_seasonal_contract
 from carryrisk.sources.price_files import read_prices
 from tests.support import frame, tuples
@@ -116,12 +117,25 @@ def test_the_audit_copes_with_volumes_beyond_64_bits(spark):
     assert tuples(issues) == [(1, "unbalanced", 1)]
 
 
-def test_a_lookup_key_has_one_price(spark):
-    schema = "series_id bigint, price_date date, price decimal(18,4)"
-    agreeing = [(1, "2021-01-31", 5), (1, "2021-01-31", 5), (1, "2021-01-31", None)]
-    assert tuples(curves.index_prices(frame(spark, schema, agreeing)).select("price")) == [(5,)]
-    with pytest.raises(SparkRuntimeException, match="series 1 has several prices on 2021-01-31"):
-        curves.index_prices(frame(spark, schema, [*agreeing, (1, "2021-01-31", 6)])).collect()
+@pytest.mark.parametrize("rate", [1, 100])
+def test_an_overdraft_under_the_greatest_capacity_is_a_breach(spark, rate):
+    contract = frame(spark, "storage_contracts", [(1, 1, 0, 0, 0, 2**63 - 1, rate, rate, 0, None)])
+    movements = daily_movements(legs(spark, WINTER, SUMMER))
+    assert tuples(inventory.stock_summary(movements, contract)) == [
+        (1, 5, datetime.date.fromisoformat(SUMMER[0]), 0, -3 * rate, 0)
+    ]
+
+
+def test_a_huge_constant_changes_only_the_intercept(gas):
+    def figures(curve):
+        model = forecast.fit_price_models(curve).first()
+        errors = forecast.backtest_forecast(curve).first()
+        return [model.slope, model.r_squared, *(each.seasonal for each in model.seasons), *errors]
+
+    raised = gas.withColumn("price", (gas["price"] + 10**13).cast("decimal(18,4)"))
+    assert figures(raised) == pytest.approx(figures(gas), rel=0, abs=1e-9)
+    low, high = (forecast.price_trend(curve).first().intercept for curve in (gas, raised))
+    assert high - low == pytest.approx(1e13, rel=0, abs=0.01)
 
 
 def test_calls_on_eight_loans(pairs):
