@@ -2,59 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import CALL_THRESHOLD, classify
 
-_COUNTS = ("borrowers", "both_right", "only_a_right", "only_b_right", "both_wrong")
-_TALLY = ", ".join(f"{name} bigint" for name in ("model_a", "model_b", *_COUNTS)) + ", gap double"
-
-
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lay each batch out as a matrix of borrowers by models, and compare its columns."""
-    for batch in batches:
-        calls = batch["calls"].flatten()
-        models, column = np.unique(calls.field("model_id").to_numpy(), return_inverse=True)
-        row = batch["calls"].value_parent_indices().to_numpy()
-        pd = np.full((len(batch), len(models)), np.nan)
-        right = np.zeros(pd.shape, dtype=bool)
-        pd[row, column] = calls.field("pd").to_numpy()
-        right[row, column] = calls.field("is_right").to_numpy(zero_copy_only=False)
-        for a, model in enumerate(models[:-1]):
-            scored = ~np.isnan(pd[:, a])
-            gaps = np.abs(pd[scored, a + 1 :] - pd[scored, a, None])
-            shared, first, second = ~np.isnan(gaps), right[scored, a, None], right[scored, a + 1 :]
-            cases = (True, first & second, first & ~second, ~first & second, ~first & ~second)
-            tally = {
-                "model_a": np.full(gaps.shape[1], model),
-                "model_b": models[a + 1 :],
-                **{name: (shared & case).sum(axis=0) for name, case in zip(_COUNTS, cases)},
-                "gap": np.nansum(gaps, axis=0),
-            }
-            yield pa.record_batch(tally).filter(shared.any(axis=0))
-
 
 def model_agreement(pairs: DataFrame, threshold: float = CALL_THRESHOLD) -> DataFrame:
     """For every two models that share a borrower: who was right, and how far apart they were.
 
-    The scores are not joined with themselves. Each task tallies its borrowers and passes on only
-    totals per two models.
+    The scores are not joined with themselves. A borrower has one call per model; each task pairs
+    its borrowers' calls and passes on only totals per two models.
     """
     is_right = (classify(threshold=threshold) == F.col("is_default")).alias("is_right")
+    later_calls = F.slice("calls", F.col("place") + 2, F.size("calls"))
+    first, second = F.col("a.is_right"), F.col("b.is_right")
     return (
         pairs.groupBy("customer_id")
-        .agg(F.collect_list(F.struct("model_id", "pd", is_right)).alias("calls"))
-        .where(F.size("calls") > 1)
-        .select("calls")
-        .mapInArrow(_tally, _TALLY)
-        .groupBy("model_a", "model_b")
+        .agg(F.sort_array(F.collect_list(F.struct("model_id", "pd", is_right))).alias("calls"))
+        .select("calls", F.posexplode("calls").alias("place", "a"))
+        .select("a", F.explode(later_calls).alias("b"))
+        .groupBy(F.col("a.model_id").alias("model_a"), F.col("b.model_id").alias("model_b"))
         .agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
-            (F.sum("gap") / F.sum("borrowers")).alias("mean_abs_difference"),
+            F.count("*").alias("borrowers"),
+            F.count_if(first & second).alias("both_right"),
+            F.count_if(first & ~second).alias("only_a_right"),
+            F.count_if(~first & second).alias("only_b_right"),
+            F.count_if(~first & ~second).alias("both_wrong"),
+            F.avg(F.abs(F.col("a.pd") - F.col("b.pd"))).alias("mean_abs_difference"),
         )
     )

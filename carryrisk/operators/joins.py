@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.functions.numbers import is_complete
+from carryrisk.functions.numbers import is_complete, total
 from carryrisk.workspace import materialize
 
 BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 << 20
+_VARYING_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def group_join(
@@ -34,15 +36,22 @@ def lookup_join(
     return group_join(rows, lookup.where(is_complete(on)), on, how)
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a materialized table of narrow rows, and mark it for broadcast if it proves small.
+def broadcast_if_small(
+    stored: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a materialized table, and mark it for broadcast if its rows and bytes prove few.
 
     This spares the other side its shuffle where Spark cannot foresee the size of a derived table.
     A larger table, or any table in a session that forbids broadcasts, is joined by shuffle.
     """
-    threshold = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    is_small = not threshold.startswith("-") and stored.count() <= max_rows
-    return F.broadcast(stored) if is_small else stored
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    row_bytes = F.lit(8 * len(stored.columns))
+    for name, data_type in stored.dtypes:
+        if data_type.startswith(_VARYING_TYPES):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+    rows, size = stored.select(F.count("*"), total(row_bytes)).first()
+    return F.broadcast(stored) if rows <= max_rows and size <= max_bytes else stored
 
 
 def distinct_keys(rows: DataFrame, *key: str) -> DataFrame:

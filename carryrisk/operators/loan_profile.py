@@ -29,7 +29,7 @@ def column_summary(loans: DataFrame) -> DataFrame:
 
 def class_counts(loans: DataFrame) -> DataFrame:
     """The balance of the default label."""
-    return profiling.value_counts(loans, "is_default")
+    return profiling.value_counts(loans, "is_default", bounded=True)
 
 
 def default_crosstab(loans: DataFrame) -> DataFrame:

@@ -71,8 +71,14 @@ def sketch_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return small_table(rows.sparkSession, records, fields)
 
 
-def sort_summary(summary: DataFrame, order: Order) -> DataFrame:
-    """Record an order in ``sort_position``, from 1, since a stored table keeps none."""
+def sort_summary(summary: DataFrame, order: Order, bounded: bool = False) -> DataFrame:
+    """Record an order in ``sort_position``, from 1, since a stored table keeps none.
+
+    A summary whose keys are known to be ``bounded``, such as outcomes or ratings, is numbered in
+    one task.
+    """
+    if bounded:
+        return summary.withColumn("sort_position", F.row_number().over(Window.orderBy(*order)))
     numbered = with_position(summary, order, "sort_position")
     return numbered.withColumn("sort_position", F.col("sort_position").cast("int"))
 
@@ -82,16 +88,20 @@ def _count_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return present.groupBy(*columns).agg(F.count("*").alias("loan_count"))
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
+def value_counts(rows: DataFrame, column: str, bounded: bool = False) -> DataFrame:
     """The count and share of each non-null value, commonest first."""
-    counts = sort_summary(_count_combinations(rows, [column]), [F.desc("loan_count"), column])
-    share = F.col("loan_count") / counts.select(F.sum("loan_count")).scalar()
+    counts = _count_combinations(rows, [column])
+    counts = sort_summary(counts, [F.desc("loan_count"), column], bounded)
+    everyone = F.sum("loan_count")
+    whole = everyone.over(Window.partitionBy()) if bounded else counts.select(everyone).scalar()
+    share = F.col("loan_count") / whole
     return counts.select(column, "loan_count", share.alias("share"), "sort_position")
 
 
-def group_value_counts(rows: DataFrame, key: str, column: str) -> DataFrame:
+def group_value_counts(rows: DataFrame, key: str, column: str, bounded: bool = False) -> DataFrame:
     """The count of each combination of key and value that occurs, rarest first."""
-    return sort_summary(_count_combinations(rows, [key, column]), ["loan_count", key, column])
+    counts = _count_combinations(rows, [key, column])
+    return sort_summary(counts, ["loan_count", key, column], bounded)
 
 
 def group_mean(rows: DataFrame, key: str, means: Mapping[str, str]) -> DataFrame:

@@ -8,7 +8,6 @@ fix the stock. Money is counted in whole ten-thousandths, so nothing is rounded.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +77,13 @@ def _integers(values: pa.Array, outsized: bool) -> np.ndarray:
     return values.cast(pa.int64()).to_numpy()
 
 
+def _money(ticks: np.ndarray) -> pa.Array:
+    """Whole ten-thousandths as decimals: the same digits, with the point moved."""
+    whole = pa.decimal128(38, 0)
+    digits = pa.array(ticks, whole) if ticks.dtype == object else pa.array(ticks).cast(whole)
+    return digits.view(pa.decimal128(38, 4))
+
+
 def _solve(contracts: pa.RecordBatch, dates: int, outsized: bool) -> pa.RecordBatch:
     prices, months = (
         _integers(contracts[name].flatten(), outsized).reshape(-1, dates).T
@@ -90,9 +96,7 @@ def _solve(contracts: pa.RecordBatch, dates: int, outsized: bool) -> pa.RecordBa
         {
             "contract_id": contracts["contract_id"],
             "date_count": contracts["date_count"],
-            "best_net_margin": pa.array(
-                [Decimal(f"{margin}E-4") for margin in margins.tolist()], pa.decimal128(38, 4)
-            ),
+            "best_net_margin": _money(margins),
             "schedule": letters.view(f"U{dates}").ravel(),
         }
     )

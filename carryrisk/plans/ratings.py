@@ -20,7 +20,7 @@ def default_rate_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of rating and outcome, from rarest to commonest."""
     rated = read_table(spark, data_dir, "loans").withColumn("rating", assign_rating())
-    return group_value_counts(rated, "rating", "is_default")
+    return group_value_counts(rated, "rating", "is_default", bounded=True)
 
 
 def portfolio_scale_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

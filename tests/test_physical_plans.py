@@ -1,10 +1,12 @@
 """Properties of the plans that small data would never show but large data depends on."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from carryrisk.operators import ordering
 from carryrisk.operators.cash_flows import leg_cash_flows
 from carryrisk.operators.feeds import current_curve, valid_legs
 from carryrisk.operators.joins import broadcast_if_small
@@ -30,6 +32,7 @@ def executed_plan(rows):
         (losses.loan_expected_loss, 2),
         (storage.storage_rent_calendar, 2),
         (evaluation.confusion_matrix, 4),
+        (evaluation.model_agreement, 4),
     ],
 )
 def test_shuffles_stay_few_and_rows_stay_in_the_jvm(spark, sample_dir, query, shuffles):
@@ -38,6 +41,20 @@ def test_shuffles_stay_few_and_rows_stay_in_the_jvm(spark, sample_dir, query, sh
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(
+    ("query", "before", "small_after"),
+    [(evaluation.roc_auc, 4, 3), (evaluation.roc_curve, 4, 3), (storage.inventory_profile, 3, 2)],
+)
+def test_running_sums_shuffle_their_rows_once(spark, sample_dir, query, before, small_after):
+    with mock.patch.object(ordering, "materialize", wraps=ordering.materialize) as checkpoint:
+        result = query(spark, sample_dir)
+    [(stored, _)] = checkpoint.call_args_list
+    assert executed_plan(*stored).count("- Exchange ") == before
+    after = re.findall(r"- Exchange .*, ([A-Z_]+), ", executed_plan(result))
+    assert sorted(after) == ["ENSURE_REQUIREMENTS"] * small_after + ["REPARTITION_BY_COL"]
+
+
 @pytest.mark.parametrize(
     "query", [storage.contract_values_on_forecast, storage.storage_monthly_cash_flow]
 )
@@ -109,7 +126,9 @@ def test_top_losses_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit \[portfolio_id.*Partial", plan)
 
 
-@pytest.mark.parametrize(("limit", "is_hinted"), [(100, True), (99, False)])
-def test_only_a_counted_table_is_broadcast(spark, limit, is_hinted):
-    lookup = broadcast_if_small(spark.range(100).withColumn("x", F.lit(1)), max_rows=limit)
+@pytest.mark.parametrize(
+    ("limits", "is_hinted"), [((100, 9_000), True), ((99, 9_000), False), ((100, 5_000), False)]
+)
+def test_only_a_measured_table_is_broadcast(spark, limits, is_hinted):
+    lookup = broadcast_if_small(spark.range(100).withColumn("x", F.lit("x" * 50)), *limits)
     assert ("broadcast" in lookup._jdf.queryExecution().analyzed().toString()) == is_hinted
