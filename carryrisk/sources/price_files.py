@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carryrisk.functions.text import parse_date, parse_price
 from carryrisk.operators.joins import broadcast_if_small, lookup_join
 from carryrisk.sources.text_files import read_lines
-from carryrisk.workspace import materialize
+from carryrisk.workspace import materialize, stage
 
 HEADER = ("Dates", "Prices")
 _KEY = ["series_id", "price_date"]
@@ -47,7 +47,7 @@ def validate_prices(lines: DataFrame) -> PriceLoad:
     Lines that agree on a date's price count toward its ``line_count``. If they disagree, all of
     them are quarantined, since nothing tells which one is right. The text is parsed only once.
     """
-    parsed = materialize(parse_price_lines(lines))
+    parsed = stage(parse_price_lines(lines), "price-lines")
     good = parsed.where(F.col("reason").isNull())
     dates = materialize(
         good.groupBy(*_KEY).agg(
