@@ -25,6 +25,7 @@ JOBS = (
     modelling.boosted_losses,
     modelling.rating_model,
     modelling.rating_priors,
+    modelling.score_book,
     rescoring.rescore_changed_loans,
     merging.merge_price_curve,
     merging.merge_loan_book,
@@ -44,6 +45,9 @@ _OPTIONS = {
     "horizon": (int, "months to forecast"),
     "trees": (int, "number of boosted trees"),
     "recovery": (float, "share of a defaulted loan that is recovered"),
+    "ratios": (bool, "give the trees the two income ratios as well"),
+    "model": (str, "output folder of the job that saved the model"),
+    "strict": (bool, "fail if a leg has no price"),
     "batches": (int, "number of batches to cut the new arrivals into"),
 }
 
@@ -58,9 +62,17 @@ def _add_job(commands: argparse._SubParsersAction, job: Callable) -> None:
     command.add_argument("--output", required=True, help="folder for the job's tables")
     parameters = inspect.signature(job).parameters
     for name, (kind, meaning) in _OPTIONS.items():
-        if name in parameters:
+        if name in parameters and kind is bool:
+            command.add_argument(f"--{name}", action="store_true", help=meaning)
+        elif name in parameters:
             default = parameters[name].default
-            command.add_argument(f"--{name}", type=kind, default=default, help=meaning)
+            command.add_argument(
+                f"--{name}",
+                type=kind,
+                default=default,
+                required=default is inspect.Parameter.empty,
+                help=meaning,
+            )
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, help="most files in a micro-batch")
         command.add_argument("--interval", help="keep running and look this often, as '1 minute'")

@@ -18,19 +18,26 @@ def write_forecast(
     curve: DataFrame, outputs: Outputs, horizon: int = forecast.HORIZON_MONTHS
 ) -> DataFrame:
     """Fit every series; write ``price_trends``, ``price_seasons`` and ``price_forecast``."""
-    models = materialize(forecast.fit_price_models(curve))
-    outputs.write("price_trends", models.drop("seasons"))
-    outputs.write("price_seasons", forecast.price_seasonality(models))
-    return outputs.write("price_forecast", forecast.price_forecast(models, horizon))
+    tables = {
+        "price_trends": lambda models: models.drop("seasons"),
+        "price_seasons": forecast.price_seasonality,
+        "price_forecast": lambda models: forecast.price_forecast(models, horizon),
+    }
+    written = outputs.write_all(materialize(forecast.fit_price_models(curve)), tables)
+    return written["price_forecast"]
 
 
-def write_valuation(curve: DataFrame, input_dir: str, outputs: Outputs) -> DataFrame:
+def write_valuation(
+    curve: DataFrame, input_dir: str, outputs: Outputs, strict: bool = False
+) -> DataFrame:
     """Value the book; write ``term_problems``, ``leg_problems`` and ``contract_values``."""
     contracts = read_table(outputs.spark, input_dir, "storage_contracts")
     legs = distinct_legs(read_table(outputs.spark, input_dir, "contract_legs"))
     assessed = materialize(assess_legs(legs, contracts, curve))
-    outputs.write("term_problems", audit_terms(contracts))
-    outputs.write("leg_problems", problem_legs(assessed))
+    problems = {"term_problems": lambda _: audit_terms(contracts), "leg_problems": problem_legs}
+    outputs.write_all(assessed, problems)
+    if strict and (unpriced := assessed.where("counts AND price IS NULL").count()):
+        raise ValueError(f"{unpriced} legs have no price; see {outputs.path('leg_problems')}")
     return outputs.write("contract_values", valuation.value_assessed_legs(assessed, contracts))
 
 
@@ -50,12 +57,17 @@ def forecast_prices(
 
 
 def value_storage(
-    spark: SparkSession, input_dir: str, output_dir: str, files: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    files: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the price files, and write the ``contract_values`` of the whole storage book.
 
     ``leg_problems`` names the legs that have no price or were left out, and ``term_problems`` the
-    contracts whose terms look wrong.
+    contracts whose terms look wrong. If ``strict``, a leg without a price is an error, and no
+    values are published.
     """
     curve = load_prices(spark, input_dir, output_dir, files)
-    return write_valuation(curve, input_dir, Outputs(spark, output_dir))
+    return write_valuation(curve, input_dir, Outputs(spark, output_dir), strict)

@@ -1,8 +1,8 @@
 """Jobs that fit a default model on part of the book, test it on the rest and score all of it.
 
 Each saves its ``model`` and writes the same evaluation of its held-out loans by ``model_name``:
-``test_confusion_matrix`` and ``test_class_report`` at 60%, ``test_accuracy`` at 50%,
-``test_roc_curve`` and ``test_roc_area``.
+``test_predictions`` and their ``test_pd_distribution``, ``test_confusion_matrix`` and
+``test_class_report`` at 60%, ``test_accuracy`` at 50%, ``test_roc_curve`` and ``test_roc_area``.
 """
 
 from __future__ import annotations
@@ -13,24 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import RECOVERY_RATE, classify, is_labelled, round_pd
-from carryrisk.models.boosting import TREES
+from carryrisk.models.boosting import TREES, BoostedModel
+from carryrisk.models.logistic import LogisticModel
 from carryrisk.models.rating_only import rating_prior_pd
 from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, RATING_ONLY, Recipe, boosted_recipe
-from carryrisk.models.scoring import Model, score_pd
+from carryrisk.models.scoring import MODEL_TABLE, Model, model_inputs, score_pd
 from carryrisk.operators import metrics, roc
+from carryrisk.operators.features import RATIOS
 from carryrisk.operators.loss import expected_loss, rank_by_expected_loss
+from carryrisk.operators.monitoring import pd_distribution
+from carryrisk.schemas import FEATURES
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from carryrisk.workspace import materialize
 
-EVALUATION_TABLES = {
-    "test_roc_curve": roc.roc_curve,
-    "test_roc_area": roc.roc_auc,
-    "test_confusion_matrix": metrics.confusion_matrix,
-    "test_class_report": metrics.classification_report,
-    "test_accuracy": metrics.accuracy,
-}
-
 
 def _fit(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> tuple[Model | None, DataFrame]:
     """The fitted model, and the prepared book with its ``raw_pd``."""
@@ -42,14 +38,28 @@ def _fit(loans: DataFrame, recipe: Recipe, outputs: Outputs) -> tuple[Model | No
 
 
 def _evaluate(scored: DataFrame, recipe: Recipe, outputs: Outputs) -> None:
+    """Count the held-out loans once per probability and outcome, and derive all figures from it."""
+    by = ["model_name"]
     pairs = scored.where(F.col("is_test") & is_labelled() & F.col("raw_pd").isNotNull()).select(
-        F.lit(recipe.name).alias("model_name"), "is_default", F.col("raw_pd").alias("pd")
+        F.lit(recipe.name).alias(*by), "customer_id", "is_default", F.col("raw_pd").alias("pd")
     )
+    steps = roc.ranked_steps(pairs, by)
+    outcomes = F.stack(F.lit(2), F.lit(0), "non_defaults", F.lit(1), "defaults")
+    counts = steps.rows().select(*by, "pd", outcomes.alias("is_default", "loans"))
+    summaries = {
+        "test_confusion_matrix": metrics.confusion_matrix,
+        "test_class_report": metrics.classification_report,
+        "test_accuracy": metrics.accuracy,
+        "test_pd_distribution": pd_distribution,
+    }
     tables = {
-        name: functools.partial(evaluate, by=["model_name"])
-        for name, evaluate in EVALUATION_TABLES.items()
+        "test_roc_curve": lambda _: roc.curve_through(steps),
+        "test_roc_area": lambda _: roc.area_under(steps),
+        "test_predictions": lambda _: pairs.withColumn("predicted", classify()),
     }
-    outputs.write_all(pairs, tables)
+    for name, summarise in summaries.items():
+        tables[name] = functools.partial(summarise, by=by, weight="loans")
+    outputs.write_all(counts, tables)
 
 
 def _rank_losses(loans: DataFrame, recipe: Recipe, outputs: Outputs, recovery: float) -> DataFrame:
@@ -86,10 +96,15 @@ def boosted_losses(
     output_dir: str,
     trees: int = TREES,
     recovery: float = RECOVERY_RATE,
+    ratios: bool = False,
 ) -> DataFrame:
-    """Fit boosted trees on the six features; write ``scored_book`` ranked by loss."""
+    """Fit boosted trees on the six features; write ``scored_book`` ranked by loss.
+
+    With ``ratios``, the two income ratios are inputs as well.
+    """
     loans = read_table(spark, input_dir, "loans")
-    return _rank_losses(loans, boosted_recipe(trees=trees), Outputs(spark, output_dir), recovery)
+    recipe = boosted_recipe(FEATURES + RATIOS if ratios else FEATURES, trees)
+    return _rank_losses(loans, recipe, Outputs(spark, output_dir), recovery)
 
 
 def rating_model(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -105,3 +120,24 @@ def rating_priors(spark: SparkSession, input_dir: str, output_dir: str) -> DataF
     model, scored = _fit(read_table(spark, input_dir, "loans"), RATING_ONLY, outputs)
     _write_rated_book(scored, RATING_ONLY, outputs)
     return outputs.write("priors", rating_prior_pd(scored, model))
+
+
+def load_model(outputs: Outputs) -> Model:
+    """The model that any of these jobs saved in an output folder."""
+    is_boosted = "ensemble" in outputs.read(MODEL_TABLE).columns
+    return BoostedModel.load(outputs) if is_boosted else LogisticModel.load(outputs)
+
+
+def score_book(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    model: str,
+    recovery: float = RECOVERY_RATE,
+) -> DataFrame:
+    """Score a book with the model saved in folder ``model``; write ``scored_book`` by loss."""
+    book = model_inputs(read_table(spark, input_dir, "loans"))
+    scored = expected_loss(score_pd(load_model(Outputs(spark, model)), book), "raw_pd", recovery)
+    losses = scored.select("customer_id", "rating", "raw_pd", "pd", "lgd", "expected_loss")
+    ranked = rank_by_expected_loss(materialize(losses))
+    return Outputs(spark, output_dir).write("scored_book", ranked)

@@ -1,7 +1,8 @@
 """How good a model's default calls are.
 
 These take *pairs*: rows with a probability ``pd`` and an outcome ``is_default`` of 0 or 1. The
-columns ``by`` set apart models or segments, which are then evaluated together in one scan.
+columns ``by`` set apart models or segments, which are then evaluated together in one scan. Where
+a ``weight`` column is named, each row stands for that many pairs.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import ACCURACY_THRESHOLD, CALL_THRESHOLD, classify, is_labelled
+from carryrisk.functions.numbers import total
 from carryrisk.operators.features import filter_cohorts
 from carryrisk.operators.ordering import with_tile
 from carryrisk.operators.ratings import outcome_counts
@@ -44,15 +46,20 @@ def _cell(actual: int, predicted: int) -> Column:
     return F.col(f"cell_{actual}{predicted}")
 
 
-def _count_cells(pairs: DataFrame, threshold: float, by: Sequence[str]) -> DataFrame:
+def _count_cells(
+    pairs: DataFrame, threshold: float, by: Sequence[str], weight: str | None
+) -> DataFrame:
     label, call = F.col("is_default"), classify(threshold=threshold)
-    return pairs.groupBy(*by).agg(
-        *[F.count_if((label == a) & (call == p)).alias(f"cell_{a}{p}") for a, p in _CELLS]
-    )
+    loans = F.col(weight) if weight else F.lit(1)
+    cells = {(a, p): total(F.when((label == a) & (call == p), loans)) for a, p in _CELLS}
+    return pairs.groupBy(*by).agg(*[cells[a, p].alias(f"cell_{a}{p}") for a, p in _CELLS])
 
 
 def confusion_matrix(
-    pairs: DataFrame, threshold: float = CALL_THRESHOLD, by: Sequence[str] = ()
+    pairs: DataFrame,
+    threshold: float = CALL_THRESHOLD,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The four counts of actual against predicted outcome, empty cells included."""
     cells = [
@@ -63,11 +70,14 @@ def confusion_matrix(
         )
         for actual, predicted in _CELLS
     ]
-    return _count_cells(pairs, threshold, by).select(*by, F.inline(F.array(*cells)))
+    return _count_cells(pairs, threshold, by, weight).select(*by, F.inline(F.array(*cells)))
 
 
 def classification_report(
-    pairs: DataFrame, threshold: float = CALL_THRESHOLD, by: Sequence[str] = ()
+    pairs: DataFrame,
+    threshold: float = CALL_THRESHOLD,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Precision, recall, F1 and support of both classes, with accuracy and two averages."""
 
@@ -95,16 +105,19 @@ def classification_report(
         line("macro avg", [(a + b) / 2 for a, b in zip(*scores)], everyone),
         line("weighted avg", weighted, everyone),
     ]
-    return _count_cells(pairs, threshold, by).select(*by, F.inline(F.array(*lines)))
+    return _count_cells(pairs, threshold, by, weight).select(*by, F.inline(F.array(*lines)))
 
 
 def accuracy(
-    pairs: DataFrame, threshold: float = ACCURACY_THRESHOLD, by: Sequence[str] = ()
+    pairs: DataFrame,
+    threshold: float = ACCURACY_THRESHOLD,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The share of right calls, beside that of always guessing the commoner outcome."""
     non_defaults, defaults = (_cell(label, 0) + _cell(label, 1) for label in (0, 1))
     everyone, correct = non_defaults + defaults, _cell(0, 0) + _cell(1, 1)
-    return _count_cells(pairs, threshold, by).select(
+    return _count_cells(pairs, threshold, by, weight).select(
         *by,
         everyone.alias("loan_count"),
         correct.alias("correct"),

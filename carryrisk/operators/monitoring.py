@@ -17,17 +17,21 @@ _MERGE_BRANCHES = 64
 
 
 def pd_distribution(
-    scores: DataFrame, by: Sequence[str] = (), threshold: float = CALL_THRESHOLD
+    scores: DataFrame,
+    by: Sequence[str] = (),
+    threshold: float = CALL_THRESHOLD,
+    weight: str | None = None,
 ) -> DataFrame:
     """Borrowers at each probability rounded to a whole percent, commonest first.
 
-    ``predicted`` judges the rounded value, so here 0.604 is not above 60%.
+    ``predicted`` judges the rounded value, so here 0.604 is not above 60%. A row stands for one
+    borrower, or for ``weight`` of them.
     """
     commonest = Window.partitionBy(*by).orderBy(F.desc("borrowers"), "pd_percent")
     return (
         valid_scores(scores)
         .groupBy(*by, F.rint(F.col("pd") * 100).cast("int").alias("pd_percent"))
-        .agg(F.count("*").alias("borrowers"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("borrowers"))
         .withColumn("predicted", classify(F.col("pd_percent") / 100, threshold))
         .withColumn("sort_position", F.row_number().over(commonest))
     )

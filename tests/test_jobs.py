@@ -120,6 +120,15 @@ def test_command_line_runs_jobs_streams_and_queries(spark, awkward_dir, tmp_path
     assert "value-storage" in cli.build_parser().format_help()
 
 
+def test_strict_valuation_names_unpriced_legs_and_publishes_no_values(spark, awkward_dir, tmp_path):
+    folders = ["--input", awkward_dir, "--output", str(tmp_path)]
+    with mock.patch.object(cli, "build_session", return_value=spark):
+        with pytest.raises(ValueError, match="legs have no price"):
+            cli.main(["value-storage", *folders, "--strict"])
+    outputs = Outputs(spark, str(tmp_path))
+    assert outputs.has("leg_problems") and not outputs.has("contract_values")
+
+
 def cluster_session(settings):
     context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)

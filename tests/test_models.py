@@ -1,17 +1,19 @@
 """The default models against independent solvers and against held-out loans."""
 
 import hashlib
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from carryrisk.jobs.modelling import boosted_losses, logistic_losses
+from carryrisk.jobs.modelling import boosted_losses, logistic_losses, rating_model, score_book
 from carryrisk.models import validation
-from carryrisk.models.boosting import BoostedModel
+from carryrisk.models.boosting import BoostedModel, fit_boosted_trees
 from carryrisk.models.logistic import fit_logistic
 from carryrisk.models.newton import loss_sums
 from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, STANDARD_RECIPES, boosted_recipe
@@ -115,6 +117,34 @@ def test_logistic_fit_converges_on_separable_constant_and_repeated_inputs(spark)
     assert list(scored["raw_pd"]) == pytest.approx(list(scored["is_default"]), abs=1e-6)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+@pytest.mark.parametrize(
+    ("column", "value"), [("total_debt_outstanding", 1e-10), ("income", 1e15), ("income", 1e200)]
+)
+def test_one_extreme_loan_does_not_stop_the_fit_early(spark, sample_dir, column, value, label):
+    others = usable(prepared(sample_dir), INPUTS)[[*INPUTS, "is_default"]].iloc[:2000].astype(float)
+    extreme = others.iloc[0].copy()
+    extreme[[column, "is_default"]] = value, label
+    extreme["income_to_debt"] = extreme["income"] / extreme["total_debt_outstanding"]
+    extreme["income_to_loan"] = extreme["income"] / extreme["loan_amt_outstanding"]
+    train = spark.createDataFrame(pd.concat([others, extreme.to_frame().T])).coalesce(1)
+    found = np.array([*fit_logistic(train, INPUTS).terms().values()])
+
+    # Such a loan costs nothing on its own side of a plane and everything on the other. So the
+    # optimum is that of the other loans, or else the best weights within that plane.
+    direction = extreme[INPUTS].to_numpy() / extreme[INPUTS].max()
+    best = solve(others, INPUTS)
+    if (best[1:] @ direction > 0) != label:
+        plane = np.linalg.svd(direction[None]).Vh[1:].T
+        within = (others[INPUTS] @ plane).assign(is_default=others["is_default"])
+        intercept, *weights = solve(within, list(range(plane.shape[1])))
+        best = np.array([intercept, *plane @ weights])
+    assert (found[0] + found[1:] @ extreme[INPUTS]) * (2 * label - 1) > 10
+    np.testing.assert_allclose(
+        predict(found, others, INPUTS), predict(best, others, INPUTS), rtol=0, atol=1e-6
+    )
+
+
 def test_test_labels_never_reach_the_model(spark, awkward_dir):
     book = LOGISTIC.prepare(read_table(spark, awkward_dir, "loans"))
     label = F.col("is_default")
@@ -139,6 +169,10 @@ def test_logistic_losses_and_their_evaluation(spark, loans_dir, tmp_path):
     assert_close(outputs.read("test_roc_area").first().auc, exact_auc(test["pd"], labels))
     assert tuples(outputs.read("test_roc_curve").select("fpr", "tpr"))[-1] == (1, 1)
     assert outputs.read("test_class_report").count() == 5
+    predictions = by_key(outputs.read("test_predictions"))
+    assert_close(predictions[["is_default", "pd"]], test[["is_default", "pd"]])
+    spread = by_key(outputs.read("test_pd_distribution"), "pd_percent")["borrowers"]
+    assert spread.to_dict() == (100 * test["pd"]).round().value_counts().to_dict()
     assert tuples(outputs.read("book_calls")) == [
         ((found["pd"] > 0.6).sum(), (found["pd"] <= 0.6).sum())
     ]
@@ -259,6 +293,51 @@ def test_boosted_model_is_the_same_after_reshuffling_and_reloading(spark, sample
     assert scored.where(~F.col("raw_pd").eqNullSafe(F.col("again"))).count() == 0
 
 
+def test_boosted_model_does_not_depend_on_the_number_of_cores(spark):
+    train = spark.range(120_000).selectExpr(
+        "id AS customer_id",
+        "hash(id) / 1e9 AS a",
+        "hash(id, 1) / 1e9 AS b",
+        "int(a * b > hash(id, 2) / 1e9) AS is_default",
+    )
+    ensembles = set()
+    for cores in (2, 8):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            model = fit_boosted_trees(train.repartition(cores), ["a", "b"], trees=2)
+        ensembles.add(model.ensemble.toDebugString.partition("\n")[2])
+    assert len(ensembles) == 1
+
+
+def test_boosting_learns_from_a_handful_of_loans(spark, tmp_path):
+    rows = [(n, 1, n % 2, 100.0, 200.0, 900.0, 4, 700, n % 2) for n in range(43)]
+    data_dir = write_tables(tmp_path, loans=rows)
+    curve = by_key(modelling.boosted_round_curve(spark, data_dir), "rounds")
+    assert curve.loc[100, "train_log_loss"] < curve.loc[10, "train_log_loss"] < np.log(2)
+
+
+def test_a_hundred_trees_fit_ever_closer_and_beat_the_base_rate(spark, sample_dir):
+    curve = by_key(modelling.boosted_round_curve(spark, sample_dir), "rounds")
+    book = usable(prepared(sample_dir), list(FEATURES))
+    train, test = book[~held_out(book, 0.3)], book[held_out(book, 0.3)]
+    assert list(curve.index) == list(range(10, 101, 10))
+    assert curve["train_log_loss"].is_monotonic_decreasing
+    by_base_rate = mean_log_loss(train["is_default"].mean(), test["is_default"])
+    assert curve["test_log_loss"].min() < by_base_rate
+
+
+@pytest.mark.parametrize(
+    ("job", "options"), [(boosted_losses, {"trees": 2, "ratios": True}), (rating_model, {})]
+)
+def test_a_saved_model_scores_a_book_as_its_job_did(spark, awkward_dir, tmp_path, job, options):
+    trained = by_key(job(spark, awkward_dir, str(tmp_path / "fit"), **options))
+    scored = by_key(score_book(spark, awkward_dir, str(tmp_path / "out"), str(tmp_path / "fit")))
+    book = prepared(awkward_dir)
+    is_complete = book[INPUTS if options else RATING_INPUTS].notna().all(axis=1)
+    assert list(scored["raw_pd"].notna()) == list(is_complete)
+    assert_close(scored["raw_pd"], trained["raw_pd"])
+    assert_losses_follow(scored, book)
+
+
 def test_boosting_curve_ends_at_the_loss_of_the_whole_model(spark, loans_dir):
     loans, recipe = read_table(spark, loans_dir, "loans"), boosted_recipe(trees=6)
     curve = by_key(validation.boosting_curve(loans, recipe, every=2), "rounds")
