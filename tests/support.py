@@ -67,10 +67,9 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables in a folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(sql))
 
 
