@@ -4,7 +4,8 @@ A text is a unit TF-IDF vector of hashed character n-grams. Document frequencies
 all labelled texts; the centroids are clustered by spherical k-means on a bounded sample of them.
 
 A text far from every centroid is rejected. A short text is only a noisy draw from its language,
-so the limit follows the cosine to be expected at its length n: ``1 / sqrt(1 + spread / n)``.
+so the limit follows the cosine to be expected at its length n: ``1 / sqrt(1 + spread / n)``,
+but no more than the language's own texts typically reach.
 """
 
 from __future__ import annotations
@@ -118,30 +119,33 @@ def _cluster(vectors: Vectors, count: int) -> np.ndarray:
     return centroids
 
 
-def _spread(vectors: Vectors) -> float:
-    """The median ``spread`` of a language, from each text's cosine with the sum of the others."""
+def _typical_fit(vectors: Vectors) -> tuple[float, float]:
+    """A language's median spread and cosine, each text being held against the sum of the others."""
     total = np.bincount(vectors.buckets.values, vectors.weights, 1 << BUCKET_BITS)
     written = vectors.letters > 0
     with_others = vectors.cosines([total])[0][written] - 1
     squared = with_others**2 / np.maximum(total @ total - 2 * with_others - 1, 1)
-    return float(np.median(vectors.letters[written] * (1 / np.clip(squared, 0.01, 0.99) - 1)))
+    squared = squared.clip(0.01, 0.99)
+    return np.median(vectors.letters[written] * (1 / squared - 1)), np.median(squared) ** 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Unit centroids, with the language and the spread of each."""
+    """Unit centroids, with the language, the spread and the typical cosine of each."""
 
     letters: np.ndarray
     idf: np.ndarray
     centroids: np.ndarray
     languages: np.ndarray
     spreads: np.ndarray
+    typical: np.ndarray
 
     def _judge(self, chunk: pa.Array, tolerance: float) -> pa.StructArray:
         vectors = _vectors(chunk, self.letters, self.idf)
         cosines = vectors.cosines(self.centroids)
         nearest, score = cosines.argmax(axis=0), cosines.max(axis=0).clip(0, 1)
-        expected = (1 + self.spreads[nearest] / np.maximum(vectors.letters, 1)) ** -0.5
+        at_length = (1 + self.spreads[nearest] / np.maximum(vectors.letters, 1)) ** -0.5
+        expected = np.minimum(at_length, self.typical[nearest])
         language = np.where(vectors.letters > 0, self.languages[nearest], UNDETERMINED)
         return pa.StructArray.from_arrays(
             [pa.array(language, pa.string()), score, score <= tolerance * expected], _VERDICT
@@ -191,9 +195,7 @@ def fit_language_model(
         own = pa.array([text for text, label in zip(texts, labels) if label == language])
         vectors = _stack([_vectors(chunk, table, idf) for chunk in hashing.chunks(own)])
         if vectors.weights.any():
-            spread = _spread(vectors)
-            learned += [(row, language, spread) for row in _cluster(vectors, centroids_per_language)]
-    centroids, languages, spreads = zip(*learned or [(np.zeros_like(idf), UNDETERMINED, 0.0)])
-    return LanguageModel(
-        table, idf, np.array(centroids), np.array(languages, object), np.array(spreads)
-    )
+            fit = _typical_fit(vectors)
+            learned += [(row, language, *fit) for row in _cluster(vectors, centroids_per_language)]
+    columns = zip(*learned or [(np.zeros_like(idf), UNDETERMINED, 0.0, 1.0)])
+    return LanguageModel(table, idf, *map(np.array, columns))
