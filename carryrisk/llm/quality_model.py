@@ -7,6 +7,7 @@ stochastic gradient descent on a bounded sample; scoring is one pass without a s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -85,11 +86,15 @@ def _bags(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class Descent:
-    """Stochastic gradient descent on the log loss, with a rate that falls linearly to 0."""
+    """Stochastic gradient descent on the log loss, with a rate that falls linearly to 0.
+
+    A small training set gets more than ``epochs`` passes, until ``min_steps`` are taken.
+    """
 
     dimensions: int = 8
     epochs: int = 5
-    rate: float = 0.1
+    min_steps: int = 6000
+    rate: float = 0.3
     seed: int = 0
 
     def train(self, texts: Sequence[str], labels: Sequence[int]) -> QualityModel:
@@ -98,7 +103,8 @@ class Descent:
         output = random.normal(0, self.dimensions**-0.5, (self.dimensions, 2)).astype(np.float32)
         bias = np.zeros(2, np.float32)
         bags = list(_bags(texts))
-        order = np.concatenate([random.permutation(len(bags)) for _ in range(self.epochs)])
+        epochs = max(self.epochs, math.ceil(self.min_steps / max(len(bags), 1)))
+        order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
         for step, example in enumerate(order):
             rows, shares = bags[example]
             vectors = embeddings.take(rows, axis=0)
