@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -36,6 +37,21 @@ _NAMES = {
     "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0", RESTRICTED),
     "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0", RESTRICTED),
 }
+# Families of licenses, for notices that name no version.
+_FAMILIES = {
+    "Apache": ("the Apache License", PERMISSIVE),
+    "BSD": ("the BSD License", PERMISSIVE),
+    "GPL": ("the GNU General Public License", COPYLEFT),
+    "LGPL": ("the GNU Lesser General Public License", COPYLEFT),
+    "AGPL": ("the GNU Affero General Public License", COPYLEFT),
+}
+# The conditions of the Creative Commons licenses, spelled out.
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 
 # The granting sentences of the licenses' standard headers.
 _GNU_GRANT = (
@@ -81,12 +97,25 @@ _GRANTS = {
     "AGPL-3.0": _GNU_GRANT.format("Affero General", 3),
 }
 
+
+def _wordings(spdx: str, name: str) -> Iterator[str]:
+    for verb in ("Licensed", "Released", "Distributed"):
+        yield f"{verb} under {name}"
+    if spdx in _NAMES:
+        yield f"SPDX-License-Identifier: {spdx}"
+    if spdx in _GRANTS:
+        yield _GRANTS[spdx]
+    if spdx.startswith("CC-"):
+        _, *codes, version = spdx.split("-")
+        conditions = "-".join(_CONDITIONS[code] for code in codes)
+        yield f"Creative Commons {conditions} {version} International"
+
+
 TEMPLATES = (
     Template("All-rights-reserved", RESTRICTED, "All rights reserved."),
     *(
-        Template(spdx, terms, f"{verb} under {name}")
-        for spdx, (name, terms) in _NAMES.items()
-        for verb in ("Licensed", "Released", "Distributed")
+        Template(spdx, terms, wording)
+        for spdx, (name, terms) in (_NAMES | _FAMILIES).items()
+        for wording in _wordings(spdx, name)
     ),
-    *(Template(spdx, _NAMES[spdx][1], grant) for spdx, grant in _GRANTS.items()),
 )

@@ -59,7 +59,8 @@ class BandTable:
         self.min_shared = math.ceil(containment * min(sizes) - 1e-9)
         similarity = containment * min(sizes) / (2 * stride + (1 - containment) * min(sizes))
         self.bands = math.ceil(math.log(miss_rate) / math.log1p(-(similarity**BAND_ROWS)))
-        keys = self._band_keys(Ragged(np.concatenate([*sets.values()]), hashing.bounds_of(sizes)))
+        self.shingles = np.concatenate([*sets.values()])
+        keys = self._band_keys(Ragged(self.shingles, hashing.bounds_of(sizes)))
         order = np.argsort(keys)
         self.keys, self.templates = keys[order], np.array([*sets])[order // self.bands]
 
@@ -67,12 +68,16 @@ class BandTable:
         signatures = hashing.min_hashes(sets, self.bands * BAND_ROWS)
         return hashing.mix(signatures).reshape(-1, BAND_ROWS).sum(axis=1)
 
-    def windows(self, bounds: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The starts and ends of the windows with enough of the ``known`` places for a match."""
-        texts = np.searchsorted(bounds, known, "right") - 1
-        own = known - (known - bounds[texts]) % self.stride
-        starts = np.union1d(own, np.maximum(own - self.stride, bounds[texts]))
-        ends = np.minimum(starts + 2 * self.stride, bounds[np.searchsorted(bounds, starts, "right")])
+    def windows(self, shingles: Ragged, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the windows with enough of these templates' shingles to match.
+
+        Those shingles must all be among the ``known`` places.
+        """
+        known, bounds = known[np.isin(shingles.values[known], self.shingles)], shingles.bounds
+        text_starts = bounds[bounds.searchsorted(known, "right") - 1]
+        own = known - (known - text_starts) % self.stride
+        starts = np.union1d(own, np.maximum(own - self.stride, text_starts))
+        ends = np.minimum(starts + 2 * self.stride, bounds[bounds.searchsorted(starts, "right")])
         enough = np.searchsorted(known, ends) - np.searchsorted(known, starts) >= self.min_shared
         return starts[enough], ends[enough]
 
@@ -145,7 +150,7 @@ class LicenseIndex:
         # A window with too few shingles of any template can match none, and needs no signature.
         known = np.flatnonzero(self.maybe_known[shingles.values >> (64 - _FILTER_BITS)])
         for table in self.tables:
-            windows = table.windows(shingles.bounds, known)
+            windows = table.windows(shingles, known)
             for start, end, template in table.retrieve(shingles.values, *windows):
                 wanted, window = self.sets[template], shingles.values[start:end]
                 inside = wanted.take(wanted.searchsorted(window), mode="clip") == window
@@ -187,6 +192,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
 
     @F.arrow_udf(MATCHES)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([own for part in hashing.chunks(texts) for own in index.search(part)], matches)
+        found = [own for chunk in hashing.chunks(texts) for own in index.search(chunk)]
+        return pa.array(found, matches)
 
     return docs.withColumn("licenses", search("text"))
