@@ -64,40 +64,38 @@ def _smallest_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.n
     return roots
 
 
-def _retrieve(codes: np.ndarray, second: int, table: int, radius: int) -> np.ndarray:
-    """Which codes before ``second`` first meet one from it on in ``table``, within the radius.
-
-    With ``second`` 0, each code is compared with all later ones.
-    """
-    ones, others = codes[: second or None], codes[second:]
-    found = np.arange(len(ones))[:, None] < np.arange(second, len(codes))
-    distances = np.zeros(found.shape, np.int32)
-    for part in range(codes.shape[1]):
+def _retrieve(ones: np.ndarray, others: np.ndarray, table: int, radius: int) -> np.ndarray:
+    """Which pairs of codes are within the radius, and meet in no table before ``table``."""
+    distances = np.zeros((len(ones), len(others)), np.int32)
+    is_first = np.ones(distances.shape, np.bool_)
+    for part in range(ones.shape[1]):
         flips = np.bitwise_count(ones[:, part, None] ^ others[:, part])
         distances += flips
         if part < table:
-            found &= flips > 0
-    return found & (distances <= radius)
+            is_first &= flips > 0
+    return is_first & (distances <= radius)
 
 
 def _search_tile(tile: pa.Table, radius: int, cosine: float) -> pa.Table:
-    """For each vector with links in the tile: their number, and the smallest id they lead to."""
+    """For each vector with links in the tile: their number, and one id that they lead to."""
     tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
     ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
-    second = int(np.searchsorted(blocks, tile["high"][0].as_py()))
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     codes = pc.list_flatten(tile["code"]).to_numpy().reshape(len(tile), -1)
-    found = _retrieve(codes, second, tile["table"][0].as_py(), radius)
-    if second == 0 and tile["low"][0] != tile["high"][0]:
-        found[:] = False
-    rows, columns = np.flatnonzero(found.any(axis=1)), np.flatnonzero(found.any(axis=0))
+    found = _retrieve(codes[low], codes[high], tile["table"][0].as_py(), radius)
+    found &= low[:, None] < high
+
+    rows, columns = found.any(axis=1), found.any(axis=0)
+    low, high, found = low[rows], high[columns], found[rows][:, columns]
     units = _units(tile["embedding"], tile["dimensions"][0].as_py())
-    close = units[rows] @ units[second + columns].T >= cosine
-    at_row, at_column = np.nonzero(found[np.ix_(rows, columns)] & close)
-    ones, others = rows[at_row], second + columns[at_column]
+    at_low, at_high = np.nonzero(found & (units[low] @ units[high].T >= cosine))
+    ones, others = low[at_low], high[at_high]
 
-    links = np.bincount(ones, copies[others], len(ids)) + np.bincount(others, copies[ones], len(ids))
+    links = np.zeros(len(ids), np.int64)
+    np.add.at(links, ones, copies[others])
+    np.add.at(links, others, copies[ones])
     roots = ids[_smallest_reachable(len(ids), ones, others)]
-    return pa.table({"node": ids, "other": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    return pa.table({"node": ids, "other": roots, "links": links}).filter(links > 0)
 
 
 def _learn_codes(originals: DataFrame, search: Search) -> Coder | None:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carryrisk.functions.numbers import quotient
-from carryrisk.llm.columns import word_count, words
+from carryrisk.llm.columns import bind, word_count, words
 from carryrisk.llm.rows import one_row_per_id
 from carryrisk.operators.joins import group_join
 from carryrisk.workspace import materialize
 
+CAPACITY = 2048
 _TIE_BREAKS = ("cluster", "doc_id", "source", "copy", "start")
 
 
@@ -78,7 +79,7 @@ def _pieces(items: DataFrame, capacity: int, run: int) -> DataFrame:
 
 def pack_documents(
     docs: DataFrame,
-    capacity: int = 2048,
+    capacity: int = CAPACITY,
     max_sources: int = 4,
     size: Column | None = None,
     cluster: Column | None = None,
@@ -125,20 +126,31 @@ def pack_documents(
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, placed)
 
 
-def sequence_texts(docs: DataFrame, pieces: DataFrame, separator: str = "\n\n") -> DataFrame:
-    """Write out the bins of a packing by words: ``bin_id``, ``doc_ids``, ``n_words``, ``text``.
+def sequence_texts(
+    docs: DataFrame, pieces: DataFrame, capacity: int = CAPACITY, separator: str = "\n\n"
+) -> DataFrame:
+    """Write out a packing by words at ``capacity``: ``bin_id``, ``doc_ids``, ``n_words``, ``text``.
 
-    Words are joined by single spaces. Of different texts with one id, the greatest is used.
+    Words are joined by single spaces. Of different texts with one id the greatest is used, and a
+    piece without an id has no text.
     """
+
+    def cut(tokens: Column) -> Column:
+        def piece(start: Column) -> Column:
+            part = F.array_join(F.slice(tokens, start + 1, capacity), " ")
+            return F.struct(start.alias("start"), part.alias("part"))
+
+        return F.transform(F.sequence(F.lit(0), F.size(tokens), F.lit(capacity)), piece)
+
     texts = one_row_per_id(docs.select("doc_id", "text"), "doc_id", "text").dropna(subset="doc_id")
-    part = F.array_join(F.slice(words("text"), F.col("start") + 1, F.col("length")), " ")
-    parts = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", part.alias("part"))))
+    parts = texts.select("doc_id", F.inline(bind(words("text"), cut)))
+    in_order = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "part")))
     return (
-        group_join(pieces.where(F.col("bin_id").isNotNull()), texts, ["doc_id"])
+        group_join(pieces.where(F.col("bin_id").isNotNull()), parts, ["doc_id", "start"])
         .groupBy("bin_id")
         .agg(
-            parts["doc_id"].alias("doc_ids"),
+            in_order["doc_id"].alias("doc_ids"),
             F.sum("length").alias("n_words"),
-            F.array_join(parts["part"], separator).alias("text"),
+            F.array_join(in_order["part"], separator).alias("text"),
         )
     )

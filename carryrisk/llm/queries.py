@@ -88,8 +88,10 @@ def _of_kind(spans: str, *kinds: str) -> Column:
 
 def _span_list(spans: Column | str, name: str) -> Column:
     """Spans as ``name:start:end``, joined by commas."""
-    listed = F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"]))
-    return F.array_join(listed, ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span[name], span["start"], span["end"])),
+        ",",
+    )
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
