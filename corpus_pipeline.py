@@ -6,11 +6,16 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.llm import language, minhash, mixing, packing, secret_model, secret_scan
 from carryrisk.llm.queries import MIX_MAX_EPOCHS, MIX_SHARE, MIX_WEIGHTS
+from carryrisk.session import build_session
+from carryrisk.sources.outputs import Outputs
 from carryrisk.workspace import fresh_folder
 
 
@@ -54,12 +59,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents`` and return the last one's result.
 
-    Each result is written as Parquet to ``<output>/<stage name>`` and read back for the next
-    stage. ``output`` defaults to a new folder under ``spark.checkpoint.dir``.
+    Each result is published as a Parquet table of the stage's name in ``output``, and read back
+    for the next stage. A run that was stopped goes on after its last finished stage. ``output``
+    defaults to a new folder under ``spark.checkpoint.dir``.
     """
-    output = output or fresh_folder(spark, "corpus")
+    outputs = Outputs(spark, output or fresh_folder(spark, "corpus"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = outputs.read_or_write(name, functools.partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show the first rows of its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--input", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables")
+    given = parser.parse_args()
+    run(build_session(given.master), given.input, given.output).show()
+
+
+if __name__ == "__main__":
+    main()
