@@ -15,6 +15,7 @@ from carryrisk.functions.dates import count_month_ends
 from carryrisk.functions.numbers import MONEY, is_complete, total
 from carryrisk.operators.curves import interpolate_prices
 from carryrisk.operators.forecast import HORIZON_MONTHS, extend_curve
+from carryrisk.operators.hindsight import price_as_booked
 from carryrisk.operators.legs import (
     PRICE_KEY,
     as_movements,
@@ -72,13 +73,13 @@ def handling_fees() -> Column:
     return inward + F.col("withdrawals") * (F.col("transport_fee") + F.col("withdrawal_fee"))
 
 
-def _sums() -> dict[str, Column]:
+def _sums(price: str = "price") -> dict[str, Column]:
     return {
         "injections": F.col("injections"),
         "withdrawals": F.col("withdrawals"),
-        "missing_prices": F.when(F.col("price").isNull(), leg_count()),
-        "injection_prices": F.col("price") * F.col("injections"),
-        "withdrawal_prices": F.col("price") * F.col("withdrawals"),
+        "missing_prices": F.when(F.col(price).isNull(), leg_count()),
+        "injection_prices": F.col(price) * F.col("injections"),
+        "withdrawal_prices": F.col(price) * F.col("withdrawals"),
     }
 
 
@@ -169,6 +170,26 @@ def value_on_estimates(
     )
 
 
+def backtest_values(legs: DataFrame, contracts: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each booked contract's margin as it looked at its first booking, and as it turned out.
+
+    ``legs`` and ``quotes`` are the feeds themselves, with their times of booking and publication.
+    """
+    expected = _sums("expected_price")
+    realised = settle(
+        price_as_booked(legs, contracts, quotes),
+        contracts,
+        F.max("known_points").alias("known_points"),
+        F.struct(*(total(value).alias(name) for name, value in expected.items())).alias("expected"),
+    ).withColumnRenamed("net_margin", "realised_margin")
+    as_booked = realised.withColumns({name: F.col("expected")[name] for name in expected})
+    return (
+        with_margins(as_booked.where(F.col("known_points").isNotNull()))
+        .withColumnRenamed("net_margin", "expected_margin")
+        .select("contract_id", "known_points", "expected_margin", "realised_margin")
+    )
+
+
 def revalue_contracts(legs: DataFrame, contracts: DataFrame, corrections: DataFrame) -> DataFrame:
     """How a curve of price changes moves each contract that it touches.
 

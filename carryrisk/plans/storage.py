@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.jobs.commodities import value_storage
+from carryrisk.jobs.release import write_release
 from carryrisk.operators import cash_flows, inventory, valuation
 from carryrisk.operators.curves import price_corrections
 from carryrisk.operators.feeds import distinct_legs, valid_legs
@@ -30,6 +31,17 @@ def storage_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_storage(spark, data_dir, fresh_folder(spark, "storage-valuation"))
 
 
+def storage_release_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' book could be released, with its margin or the leg that blocks it."""
+    return write_release(spark, data_dir, fresh_folder(spark, "storage-release"))
+
+
+def contract_value_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's margin on the quotes known at its first booking, beside the final one."""
+    legs, quotes = (read_table(spark, data_dir, name) for name in ("contract_legs", "price_quotes"))
+    return valuation.backtest_values(legs, _contracts(spark, data_dir), quotes)
+
+
 def value_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net margin of every contract on the quote feed's current curve, with each component."""
     return valuation.value_contracts(*_book(spark, data_dir), quoted_curve(spark, data_dir))

@@ -80,6 +80,66 @@ WITH {FILE_CURVE}, {_valued_on("curve")}
 SELECT * EXCLUDE (series_id) FROM margins
 """
 
+STORAGE_RELEASE_JOB = f"""
+WITH {FILE_CURVE}, {_valued_on("curve")},
+blockers AS (
+    SELECT series_id, leg_id, leg_date
+    FROM priced
+    WHERE price IS NULL
+    QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY leg_date NULLS LAST, leg_id) = 1
+)
+SELECT m.series_id, count(*) AS contracts, sum(missing_prices)::BIGINT AS missing_prices,
+       if(leg_id IS NULL, 'released', 'failed') AS status,
+       leg_id AS blocking_leg_id, leg_date AS blocking_date,
+       if(leg_id IS NULL, sum(net_margin), NULL) AS released_margin
+FROM margins m LEFT JOIN blockers b ON b.series_id IS NOT DISTINCT FROM m.series_id
+GROUP BY m.series_id, leg_id, leg_date
+"""
+
+CONTRACT_VALUE_BACKTEST = f"""
+WITH {QUOTED_CURVE}, {_valued_on("curve")},
+booked AS (
+    SELECT contract_id, series_id, min(booked_at) AS booked_at
+    FROM contract_legs JOIN storage_contracts USING (contract_id)
+    WHERE side IN ('inject', 'withdraw')
+    GROUP BY ALL
+),
+known AS (
+    SELECT contract_id, price_date, price::DOUBLE AS y,
+           date_diff('month', DATE '2020-01-01', price_date) AS x
+    FROM booked JOIN price_quotes USING (series_id)
+    WHERE price IS NOT NULL AND published_at <= booked_at
+    QUALIFY row_number() OVER (
+        PARTITION BY contract_id, price_date ORDER BY published_at DESC, quote_id DESC) = 1
+),
+trends AS (
+    SELECT contract_id, count(*) AS points, regr_intercept(y, x) AS intercept,
+           if(min(x) < max(x), regr_slope(y, x), NULL) AS slope
+    FROM known
+    GROUP BY contract_id
+),
+seasons AS (
+    SELECT contract_id, month(price_date) AS season, avg(y - intercept - slope * x) AS term
+    FROM known JOIN trends USING (contract_id)
+    GROUP BY ALL
+),
+hoped AS (
+    SELECT l.contract_id, coalesce(points, 0) AS known_points,
+           -signed_volume * coalesce(y, intercept + coalesce(term, 0)
+               + slope * date_diff('month', DATE '2020-01-01', leg_date)) AS cash
+    FROM legs l
+    LEFT JOIN trends t ON t.contract_id = l.contract_id
+    LEFT JOIN known k ON k.contract_id = l.contract_id AND price_date = leg_date
+    LEFT JOIN seasons s ON s.contract_id = l.contract_id AND season = month(leg_date)
+)
+SELECT contract_id, known_points,
+       if(count(cash) = count(*), sum(cash) - storage_cost - handling_fees, NULL)
+           AS expected_margin,
+       net_margin AS realised_margin
+FROM hoped JOIN margins USING (contract_id)
+GROUP BY contract_id, known_points, storage_cost, handling_fees, net_margin
+"""
+
 VALUE_CONTRACTS = f"""
 WITH {QUOTED_CURVE}, {_valued_on("curve")}
 SELECT * EXCLUDE (series_id) FROM margins

@@ -12,10 +12,11 @@ from carryrisk import cli, workspace
 from carryrisk.jobs import report
 from carryrisk.jobs.commodities import forecast_prices, value_storage
 from carryrisk.jobs.profiling import export_cohorts, profile_loans
+from carryrisk.jobs.release import release_storage
 from carryrisk.operators.valuation import value_contracts
 from carryrisk.plans import loans_sql, prices_sql, storage_sql
 from carryrisk.sources.outputs import Outputs
-from tests.support import assert_matches_sql, frame, records, run_sql, tuples
+from tests.support import assert_matches_sql, frame, records, run_sql, tuples, write_tables
 
 
 def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
@@ -129,6 +130,21 @@ def test_strict_valuation_names_unpriced_legs_and_publishes_no_values(spark, awk
     assert outputs.has("leg_problems") and not outputs.has("contract_values")
 
 
+def test_one_missing_price_holds_back_its_own_book_and_fails_the_job(spark, tmp_path):
+    legs = [(1, 1, "inject", "2021-01-31"), (2, 2, "inject", "2021-02-28")]
+    data_dir = write_tables(
+        tmp_path / "in",
+        price_lines=[(series, 1, "1/31/21,5") for series in (1, 2)],
+        storage_contracts=[(n, min(n, 2), 0, 0, 0, 10, 10, 10, 0, None) for n in (1, 2, 3)],
+        contract_legs=[(*leg, "2021-01-01") for leg in legs],
+    )
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        with pytest.raises(ValueError, match="series 2 has no price on 2021-02-28 for leg 2"):
+            release_storage(spark, data_dir, outputs.folder)
+    assert tuples(outputs.read("released_values").select("contract_id", "net_margin")) == [(1, -50)]
+
+
 def cluster_session(settings):
     context = mock.Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)
