@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.operators import loss
 from carryrisk.operators.feeds import borrower_scores
+from carryrisk.operators.roll_forward import roll_forward
 from carryrisk.plans.inputs import scored_pairs
 from carryrisk.sources.tables import read_table
 from carryrisk.streaming.scores import track_portfolio_loss
@@ -59,6 +60,12 @@ def expected_vs_realised_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.expected_vs_realised(scored_pairs(spark, data_dir), by=["model_id"])
 
 
+def expected_loss_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The book's expected loss at each month-end, and what moved it since the one before."""
+    tables = ("loans", "loan_updates", "pd_scores")
+    return roll_forward(*(read_table(spark, data_dir, name) for name in tables))
+
+
 def stream_portfolio_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's expected loss under each model once the scores have been streamed."""
     return track_portfolio_loss(spark, data_dir, fresh_folder(spark, "loss-stream"))

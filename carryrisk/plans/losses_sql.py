@@ -103,3 +103,45 @@ FROM scores JOIN loans USING (customer_id)
 WHERE isfinite(loan_amt_outstanding)
 GROUP BY model_id, portfolio_id
 """
+
+EXPECTED_LOSS_ROLL_FORWARD = f"""
+WITH times AS (
+    SELECT date_trunc('month', changed_at) AS opens FROM loan_updates
+    UNION SELECT date_trunc('month', scored_at) FROM pd_scores
+),
+months AS (
+    SELECT last_day(unnest(generate_series(min(opens), max(opens), INTERVAL 1 MONTH))) AS month_end
+    FROM times
+),
+states AS (
+    SELECT month_end, customer_id, is_closed, 0.9 * loan_amt_outstanding AS lgd
+    FROM months JOIN (FROM loan_updates UNION ALL BY NAME SELECT *, false AS is_closed FROM loans)
+        ON changed_at IS NULL OR changed_at::DATE <= month_end
+    QUALIFY row_number() OVER (
+        PARTITION BY month_end, customer_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1
+),
+scores AS (
+    SELECT month_end, customer_id, {_ROUNDED_PD} AS pd
+    FROM months JOIN pd_scores ON scored_at::DATE <= month_end
+    WHERE pd BETWEEN 0 AND 1 AND NOT isnan(pd)
+    QUALIFY row_number() OVER (
+        PARTITION BY month_end, customer_id ORDER BY scored_at DESC, score_id DESC) = 1
+),
+counted AS (
+    SELECT month_end, customer_id, pd, lgd
+    FROM states JOIN scores USING (month_end, customer_id)
+    WHERE NOT is_closed AND isfinite(lgd)
+),
+carried AS (
+    SELECT last_day(month_end + 1) AS month_end, customer_id, pd AS old_pd, lgd AS old_lgd
+    FROM counted
+)
+SELECT month_end, count(pd) AS scored_loans, coalesce(sum(pd * lgd), 0) AS expected_loss,
+       coalesce(sum(pd * lgd) FILTER (old_pd IS NULL), 0) AS entered,
+       coalesce(sum(old_pd * old_lgd) FILTER (pd IS NULL), 0) AS exited,
+       coalesce(sum(old_pd * (lgd - old_lgd)), 0) AS amount_effect,
+       coalesce(sum((pd - old_pd) * lgd), 0) AS pd_effect
+FROM months LEFT JOIN (FROM counted FULL JOIN carried USING (month_end, customer_id))
+    USING (month_end)
+GROUP BY month_end
+"""

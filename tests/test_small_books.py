@@ -104,6 +104,14 @@ EXPECTED = {
     "contract_values_on_forecast": [(3, 1, 1, None), (4, 1, 0, 240 - 140 - 9 - 30)],
     "contract_values_on_estimates": [(3, 2, 0, 220 - 130 - 9 - 25), (4, 1, 0, 61)],
     "contract_revaluation": [(1, 1, 2, 20, -50, -70), (2, 1, 2, 20, -50, -70)],
+    "contract_value_backtest": [
+        (1, 3, 200 - 100 - 9 - 25, 46),
+        (2, 3, 66, 46),
+        # When booked, January stood at 10: the line was 44/3 + 31/13 * (months - 5/3).
+        (3, 3, 10 * (44 / 3 + 31 / 13 * 10 / 3) - 140 - 9 - 25, None),
+        (4, 3, 10 * (44 / 3 + 31 / 13 * 13 / 3) - 140 - 9 - 30, None),
+        (5, 0, None, None),
+    ],
     "storage_monthly_cash_flow": [
         (1, JAN, 0, -240, 8, 10, -258, 20),
         (1, FEB, 1, -140, 8, 20, -168, 40),
@@ -220,6 +228,14 @@ EXPECTED = {
         for recovery in (0, 10, 40)
         for factor, unrecovered in [(1, 50 + 50 + 48), (2, 100 + 100 + 96), (3, 100 + 150 + 144)]
     ],
+    "expected_loss_roll_forward": [
+        ("2025-01-31", 2, 31.5 + 135, 166.5, 0, 0, 0),
+        ("2025-02-28", 2, 166.5, 0, 0, 0, 0),
+        ("2025-03-31", 1, 31.5, 0, 135, 0, 0),
+        ("2025-04-30", 1, 31.5, 0, 0, 0, 0),
+        ("2025-05-31", 1, 31.5, 0, 0, 0, 0),
+        ("2025-06-30", 2, 22.5 + 43.2, 43.2, 0, 0, -9),
+    ],
     "expected_vs_realised_loss": [
         (1, 1, 2, 90, 180, 0.5),
         (1, 6, 1, 43.2, 0, None),
