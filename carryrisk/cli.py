@@ -6,7 +6,17 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from carryrisk.jobs import commodities, loading, merging, modelling, profiling, report, rescoring
+from carryrisk.jobs import (
+    commodities,
+    loading,
+    merging,
+    model_review,
+    modelling,
+    profiling,
+    release,
+    report,
+    rescoring,
+)
 from carryrisk.plans.catalog import named_queries
 from carryrisk.session import build_session
 from carryrisk.sources.outputs import Outputs
@@ -18,6 +28,7 @@ JOBS = (
     loading.load_loans,
     commodities.forecast_prices,
     commodities.value_storage,
+    release.release_storage,
     profiling.profile_loans,
     profiling.build_features,
     profiling.export_cohorts,
@@ -26,6 +37,9 @@ JOBS = (
     modelling.rating_model,
     modelling.rating_priors,
     modelling.score_book,
+    model_review.score_loan_files,
+    model_review.review_holdout,
+    model_review.compare_income_ratios,
     rescoring.rescore_changed_loans,
     merging.merge_price_curve,
     merging.merge_loan_book,

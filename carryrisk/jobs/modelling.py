@@ -133,11 +133,19 @@ def score_book(
     input_dir: str,
     output_dir: str,
     model: str,
+    files: str | None = None,
     recovery: float = RECOVERY_RATE,
 ) -> DataFrame:
-    """Score a book with the model saved in folder ``model``; write ``scored_book`` by loss."""
-    book = model_inputs(read_table(spark, input_dir, "loans"))
-    scored = expected_loss(score_pd(load_model(Outputs(spark, model)), book), "raw_pd", recovery)
+    """Score a book with the model saved in folder ``model``; write ``scored_book`` by loss.
+
+    The book is the table ``loans``, or the valid records of ``files``. Nothing is fitted.
+    """
+    fitted = load_model(Outputs(spark, model))
+    if files:
+        loans = load_loans(spark, input_dir, output_dir, files)
+    else:
+        loans = read_table(spark, input_dir, "loans")
+    scored = expected_loss(score_pd(fitted, model_inputs(loans)), "raw_pd", recovery)
     losses = scored.select("customer_id", "rating", "raw_pd", "pd", "lgd", "expected_loss")
     ranked = rank_by_expected_loss(materialize(losses))
     return Outputs(spark, output_dir).write("scored_book", ranked)

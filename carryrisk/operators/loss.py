@@ -40,12 +40,10 @@ def _with_loss(book: DataFrame) -> DataFrame:
     return book.where(F.col("expected_loss").isNotNull())
 
 
-def rank_by_expected_loss(book: DataFrame) -> DataFrame:
+def rank_by_expected_loss(book: DataFrame, loss: str = "expected_loss") -> DataFrame:
     """Add ``loss_rank``: from 1 at the largest loss, ties by id, and null without a loss."""
-    ranked = with_position(book, [F.desc_nulls_last("expected_loss"), "customer_id"], "loss_rank")
-    return ranked.withColumn(
-        "loss_rank", F.when(F.col("expected_loss").isNotNull(), F.col("loss_rank"))
-    )
+    ranked = with_position(book, [F.desc_nulls_last(loss), "customer_id"], "loss_rank")
+    return ranked.withColumn("loss_rank", F.when(F.col(loss).isNotNull(), F.col("loss_rank")))
 
 
 def portfolio_loss(book: DataFrame, portfolios: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carryrisk.jobs import modelling
+from carryrisk.jobs import model_review, modelling
 from carryrisk.jobs.rescoring import rescore_changed_loans
 from carryrisk.models import rating_only, validation
 from carryrisk.models.recipes import BOOSTED, LOGISTIC, RATING_ONLY
@@ -31,6 +31,22 @@ def boosted_loss_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.boosted_losses(spark, data_dir, fresh_folder(spark, "boosted-losses"))
 
 
+def saved_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected loss of each loan in other lenders' files, by each of four saved models."""
+    return model_review.score_loan_files(spark, data_dir, fresh_folder(spark, "scored-files"))
+
+
+def holdout_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's held-out loans, with label, probability and how common that probability is."""
+    return model_review.review_holdout(spark, data_dir, fresh_folder(spark, "holdout-review"))
+
+
+def income_ratio_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each loan's probability and loss by boosted trees without and with the income ratios."""
+    book = model_review.compare_income_ratios(spark, data_dir, fresh_folder(spark, "ratio-impact"))
+    return book.drop("is_default", "loss_rank")
+
+
 def rating_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book scored by the logistic model that sees the rating in place of the score."""
     return modelling.rating_model(spark, data_dir, fresh_folder(spark, "rating-model"))

@@ -3,16 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from carryrisk.sources.versions import FULL, Version, live_versions, new_version, write_version
-from carryrisk.workspace import shared_folder
-
-_CONCURRENT_WRITES = 4
+from carryrisk.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -51,22 +47,12 @@ class Outputs:
     def write_all(
         self, source: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
     ) -> dict[str, DataFrame]:
-        """Derive several tables from one source and publish them side by side.
-
-        Each ends in small stages that leave the cluster nearly idle, which the others then fill.
-        """
+        """Derive several tables from one source and publish them side by side."""
 
         def publish(name: str) -> DataFrame:
             return self.write(name, tables[name](source))
 
-        shared_folder(self.spark)
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            # Each wrapper takes its own copy of the job properties, which threads must not share.
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(publish), name)
-                for name in tables
-            }
-            return {name: write.result() for name, write in writes.items()}
+        return dict(zip(tables, side_by_side(self.spark, publish, tables)))
 
     def read_or_write(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if an earlier run finished it; otherwise compute and publish it."""

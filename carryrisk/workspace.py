@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_STEPS = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,3 +47,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
+    """``step(item)`` for each item, a few at a time.
+
+    This suits steps made of small stages, each of which would leave the cluster nearly idle.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+        # Each wrapper takes its own copy of the job properties, which threads must not share.
+        started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [each.result() for each in started]

@@ -11,20 +11,28 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from carryrisk.jobs import model_review
 from carryrisk.jobs.modelling import boosted_losses, logistic_losses, rating_model, score_book
 from carryrisk.models import validation
 from carryrisk.models.boosting import BoostedModel, fit_boosted_trees
 from carryrisk.models.logistic import fit_logistic
 from carryrisk.models.newton import loss_sums
-from carryrisk.models.recipes import LOGISTIC, RATING_LOGISTIC, STANDARD_RECIPES, boosted_recipe
+from carryrisk.models.recipes import (
+    LOGISTIC,
+    RATING_LOGISTIC,
+    STANDARD_RECIPES,
+    Recipe,
+    boosted_recipe,
+)
 from carryrisk.models.scoring import score_pd, usable_rows
-from carryrisk.plans import modelling, report
+from carryrisk.plans import loans_sql, modelling, report
 from carryrisk.schemas import FEATURES
 from carryrisk.sources.outputs import Outputs
 from carryrisk.sources.tables import read_table
 from tests.support import exact_auc, frame, records, run_sql, tuples, write_tables
 
 INPUTS, RATING_INPUTS = list(LOGISTIC.inputs), list(RATING_LOGISTIC.inputs)
+QUICK_RECIPES = [*STANDARD_RECIPES[:3], boosted_recipe(trees=2)]
 
 
 def prepared(data_dir, sql="FROM loans"):
@@ -338,6 +346,59 @@ def test_a_saved_model_scores_a_book_as_its_job_did(spark, awkward_dir, tmp_path
     assert_losses_follow(scored, book)
 
 
+def test_loan_files_are_scored_by_models_that_are_fitted_once(spark, sample_dir, tmp_path):
+    def run():
+        folders = sample_dir, str(tmp_path)
+        scored = model_review.score_loan_files(spark, *folders, recipes=QUICK_RECIPES)
+        return by_key(scored, ["model_name", "customer_id"])
+
+    found, book, new = run(), prepared(sample_dir), prepared(sample_dir, loans_sql.LOAN_FILES_LOAD)
+    for recipe in QUICK_RECIPES[:3]:
+        weights = solve(book[~held_out(book, recipe.test_share)], list(recipe.inputs))
+        assert_close(found.loc[recipe.name, "raw_pd"], predict(weights, new, list(recipe.inputs)))
+    is_complete = new[list(FEATURES)].notna().all(axis=1)
+    assert list(found.loc["boosted", "raw_pd"].between(0, 1)) == list(is_complete)
+    assert_close(found["lgd"], np.tile(0.9 * new["loan_amt_outstanding"], 4))
+    assert_close(found["expected_loss"], found["raw_pd"].round(2) * found["lgd"])
+    with mock.patch.object(Recipe, "fit", side_effect=AssertionError):
+        pd.testing.assert_frame_equal(run(), found)
+
+
+def test_holdout_review_lists_the_test_loans_of_each_model(spark, awkward_dir, tmp_path):
+    review = model_review.review_holdout(spark, awkward_dir, str(tmp_path), QUICK_RECIPES)
+    found, book = by_key(review, ["model_name", "customer_id"]), prepared(awkward_dir)
+    counts = by_key(Outputs(spark, str(tmp_path)).read("test_counts"), "model_name")
+    for recipe in QUICK_RECIPES:
+        inputs, is_test = list(recipe.inputs), held_out(book, recipe.test_share)
+        own, test = found.loc[recipe.name], usable(book[is_test], inputs)
+        assert own["is_default"].to_dict() == test["is_default"].to_dict()
+        if recipe.name != "boosted":
+            assert_close(own["raw_pd"], predict(solve(book[~is_test], inputs), test, inputs))
+        percents, calls = (100 * own["raw_pd"]).round(), own["raw_pd"] > 0.6
+        expected = np.column_stack([calls, percents, percents.map(percents.value_counts())])
+        assert_close(own[["predicted", "pd_percent", "pd_frequency"]], expected)
+        sizes = [(column == n).sum() for column in (test["is_default"], calls) for n in (0, 1)]
+        assert list(counts.loc[recipe.name]) == sizes
+
+
+def test_income_ratios_change_probabilities_calls_and_losses(spark, sample_dir, tmp_path):
+    found = by_key(model_review.compare_income_ratios(spark, sample_dir, str(tmp_path), trees=4))
+    figures = by_key(Outputs(spark, str(tmp_path)).read("model_figures"), "model_name")
+    book = prepared(sample_dir).dropna(subset=INPUTS)
+    assert found["is_test"].to_dict() == held_out(book, 0.3).to_dict()
+    assert found["call_changed"].equals((found["base_pd"] > 0.6) != (found["ratio_pd"] > 0.6))
+    assert found["call_changed"].any()
+    assert_close(found["loss_rank"], found["ratio_loss"].rank(method="first", ascending=False))
+    test = usable(book[held_out(book, 0.3)], INPUTS)
+    for model in ("base", "ratio"):
+        losses = found[f"{model}_pd"].round(2) * 0.9 * book["loan_amt_outstanding"]
+        scores, labels = found.loc[test.index, f"{model}_pd"], test["is_default"]
+        expected = [losses.sum(), ((scores > 0.5) == labels).mean(), exact_auc(scores, labels)]
+        assert_close(found[f"{model}_loss"], losses)
+        assert_close(figures.loc[model], expected)
+        assert expected[-1] > exact_auc(-test["fico_score"], labels) + 0.05
+
+
 def test_boosting_curve_ends_at_the_loss_of_the_whole_model(spark, loans_dir):
     loans, recipe = read_table(spark, loans_dir, "loans"), boosted_recipe(trees=6)
     curve = by_key(validation.boosting_curve(loans, recipe, every=2), "rounds")
@@ -390,6 +451,9 @@ def test_a_book_without_defaults_gives_no_probabilities(spark, tmp_path, size):
         modelling.default_model_comparison,
         modelling.boosted_round_curve,
         modelling.boosted_feature_importance,
+        modelling.holdout_review_job,
+        modelling.income_ratio_impact_job,
+        modelling.saved_model_scoring_job,
         modelling.changed_loans_rescoring,
         modelling.stream_loan_scoring,
     ):
