@@ -30,10 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder over every secret, and count each text's characters again."""
+    """Put a placeholder over every secret, and count those texts' characters again."""
     model = secret_model.fit_secret_model(secret_model.labelled_samples(docs))
     redacted = secret_scan.redact_secrets(docs, model)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    is_redacted = F.col("text").contains(secret_scan.PLACEHOLDER)
+    n_chars = F.when(is_redacted, F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
