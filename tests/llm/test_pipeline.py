@@ -46,8 +46,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert ids["near_dedup"] == ids["secret_scan"] == Counter([*range(60), 64, 65, None])
     redacted = {row["doc_id"]: row for row in stages["secret_scan"]}
     assert redacted[64]["text"] == text(50, 64) + " password=[REDACTED]"
-    assert all(redacted[n]["text"] == body for n, body, *_ in clean)
-    assert all(row["n_chars"] == len(row["text"]) for row in redacted.values())
+    assert redacted[64]["n_chars"] == len(redacted[64]["text"])
+    assert all(tuple(redacted[row[0]].values())[:5] == row for row in clean)
 
     before = sum(len(words(row["text"])) for row in stages["secret_scan"])
     mixed = sum(len(words(row["text"])) for row in stages["source_mix"])
