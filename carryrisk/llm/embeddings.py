@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryrisk.llm.binary_codes import Coder, fit_coder, unit_rows
-from carryrisk.llm.graph import connected_components, with_tiles
+from carryrisk.llm.graph import connected_components
 from carryrisk.llm.rows import one_row_per_id
 from carryrisk.llm.sampling import draw_rows
+from carryrisk.llm.tiles import with_tiles
 from carryrisk.operators.joins import broadcast_if_small, group_join
 from carryrisk.workspace import materialize
 

@@ -1,8 +1,8 @@
-"""Connected components, and tiles that split a large group's comparisons over many tasks."""
+"""Connected components of links that no single machine could hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carryrisk.operators.joins import group_join
@@ -35,15 +35,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if not edges.where("moved").count():
             return edges.select("node", other.alias("root"))
-
-
-def with_tiles(members: DataFrame, partners: Column) -> DataFrame:
-    """Repeat each member of a ``block`` for the blocks from 0 to ``partners - 1``.
-
-    Two blocks meet in the tile ``(low, high)``. A tile with ``low == high`` holds one block.
-    """
-    return (
-        members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("partner")
-    )

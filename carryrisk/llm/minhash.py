@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.llm.graph import connected_components, with_tiles
+from carryrisk.llm.graph import connected_components
 from carryrisk.llm.hashing import chunks
 from carryrisk.llm.minhash_block import COORDINATE_MASK, Block, Similarity
 from carryrisk.llm.rows import one_row_per_id
+from carryrisk.llm.tiles import map_tiles, with_tiles
 from carryrisk.operators.joins import broadcast_if_small, group_join
 from carryrisk.workspace import materialize
 
@@ -101,19 +102,15 @@ def _search_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     min_collisions = similarity.min_collisions()
 
     def search(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("block", "ascending"), ("is_head", "descending")])
         labels, blocks = tile["label"].to_numpy(), tile["block"].to_numpy()
         merged = Block(tile["text"].to_pylist(), similarity, min_collisions).merge(
             labels, tile["prefix"].to_pylist(), second=int(np.searchsorted(blocks, blocks[-1]))
         )
         return pa.table({"node": labels[merged != labels], "other": merged[merged != labels]})
 
-    is_head = (F.col("doc_id") == F.col("cell")).alias("is_head")
-    return (
-        tiles.select("cell", "low", "high", "block", is_head, "label", "prefix", "text")
-        .groupBy("cell", "low", "high")
-        .applyInArrow(search, "node long, other long")
-    )
+    key, head_first = ["cell", "low", "high"], F.col("doc_id") != F.col("cell")
+    rows = tiles.select(*key, "block", "doc_id", "label", "prefix", "text")
+    return map_tiles(rows, key, ["block", head_first, "doc_id"], search, "node long, other long")
 
 
 def _block_among(blocks: Column) -> Column:

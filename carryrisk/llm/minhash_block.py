@@ -67,6 +67,13 @@ class Block:
         self.signatures = similarity.signatures(self.sets)
         order = np.argsort(self.signatures, axis=None)
         self.keys, self.posted = self.signatures.ravel()[order], order // similarity.coordinates
+        _, which, counts = np.unique(self.sets.values, return_inverse=True, return_counts=True)
+        self.shareable = Ragged(counts[which] > 1, self.sets.bounds).sums()
+
+    def within_reach(self, probe: int) -> np.ndarray:
+        """Which texts could be similar enough, given the shingles that no other text here has."""
+        most = np.minimum(self.shareable, self.shareable[probe])
+        return 100 * most >= self.percent * (self.sizes + self.sizes[probe] - most)
 
     def matches(self, probe: int, prefix: Sequence[int], eligible: np.ndarray) -> np.ndarray:
         """The eligible texts whose signatures collide often enough with the probe's.
@@ -74,13 +81,12 @@ class Block:
         Only the short posting lists of the prefix are merged. The long ones are skipped, and
         looked up just for the texts that the merge turned up (after Li, Lu and Lu, 2008).
         """
-        signature, size = self.signatures[probe], self.sizes[probe]
+        signature = self.signatures[probe]
         starts = np.searchsorted(self.keys, signature[prefix], "left")
         ends = np.searchsorted(self.keys, signature[prefix], "right")
         merged = self.posted[ranges(starts, ends - starts).values]
         in_prefix = np.bincount(merged, minlength=len(eligible))
-        fits = 100 * np.minimum(self.sizes, size) >= self.percent * np.maximum(self.sizes, size)
-        found = np.flatnonzero(eligible & fits & (in_prefix > 0))
+        found = np.flatnonzero(eligible & (in_prefix > 0))
         in_rest = self.signatures[found] == signature
         in_rest[:, prefix] = False
         return found[in_prefix[found] + in_rest.sum(axis=1) >= self.min_collisions]
@@ -103,7 +109,7 @@ class Block:
         """
         labels = labels.copy()
         for probe in range(second or len(labels) - 1):
-            eligible = labels != labels[probe]
+            eligible = (labels != labels[probe]) & self.within_reach(probe)
             eligible[: second or probe] = False
             if eligible.any() and len(found := self.matches(probe, prefixes[probe], eligible)):
                 joined = labels[[probe, *self.confirmed(probe, found)]]

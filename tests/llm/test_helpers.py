@@ -16,6 +16,7 @@ from carryrisk.llm.columns import running, word_count
 from carryrisk.llm.graph import connected_components
 from carryrisk.llm.rows import one_row_per_id
 from carryrisk.llm.sampling import TextSample, draw_rows
+from carryrisk.llm.tiles import map_tiles
 from tests.llm.support import ODD_TEXTS, documents, smallest_reachable, words
 from tests.support import frame, tuples
 
@@ -84,6 +85,17 @@ def test_components_of_a_shuffled_chain_a_star_and_loops(spark):
     assert dict(tuples(found)) == {node: root for node, root in roots.items() if node != root}
 
 
+def test_tiles_arrive_whole_and_in_order_across_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    rows = spark.range(100).withColumn("tile", F.floor(F.sqrt("id")))
+
+    def list_ids(tile):
+        return pa.table({"ids": [tile["id"].to_pylist()]})
+
+    seen = map_tiles(rows, ["tile"], ["id"], list_ids, "ids array<long>")
+    assert tuples(seen) == [(list(range(n * n, (n + 1) ** 2)),) for n in range(1, 10)]
+
+
 def test_one_row_stays_per_id_and_all_without_one(spark):
     rows = [(1, "a", 9), (1, "b", 1), (1, "b", 2), (2, None, 0), (None, "c", 0), (None, "c", 0)]
     unique = one_row_per_id(frame(spark, "id int, text string, row int", rows), "id", "text")
