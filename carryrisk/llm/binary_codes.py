@@ -1,7 +1,7 @@
 """Binary codes learned by iterative quantisation (Gong and Lazebnik, 2011).
 
-A code is cut into substrings, one per hash table (Norouzi, Punjani and Fleet, 2012). Rotations
-are added until the tables find nearly all of a set of trial pairs at exactly the cosine limit.
+Each hash table is keyed by one substring of the code (Norouzi, Punjani and Fleet, 2012). Tables
+are added until they find nearly all of a set of trial pairs at exactly the cosine limit.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+CODE_BITS = 256
 MAX_COMPONENTS = 128
-MAX_ROTATIONS = 64
+MAX_TABLES = 256
 
 _ROTATION_STEPS = 20
 # Centring balances the bits, but a centre close to the vectors would part close neighbours.
 _MAX_CENTRE_NORM = 0.5
-_RADIUS_MARGIN = 1.25
+_RADIUS_MARGIN = 1.15
+_TRIAL_PAIRS = 4000
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -40,20 +42,62 @@ def learn_rotation(projected: np.ndarray, random: np.random.Generator) -> np.nda
     return rotation
 
 
+def _pack(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
 @dataclass(frozen=True)
 class Coder:
-    """Hyperplanes through ``centre``, ``bits`` to a table, and the Hamming radius of a search."""
+    """One hyperplane through ``centre`` for each bit of a code."""
 
     centre: np.ndarray
     planes: np.ndarray
-    tables: int
-    bits: int
+
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """One row of 64-bit words per unit vector."""
+        return _pack((units - self.centre) @ self.planes > 0)
+
+
+def fit_coder(sample: np.ndarray, seed: int = 0) -> Coder:
+    """Rotate the principal components of unit vectors, from as many starts as fill a code."""
+    random = np.random.default_rng(seed)
+    mean = sample.mean(axis=0)
+    centre = mean / max(1.0, np.linalg.norm(mean) / _MAX_CENTRE_NORM)
+    # Some random directions keep a small or flat sample from hiding dimensions that it lacks.
+    jitter = 1e-6 * random.normal(size=(MAX_COMPONENTS, len(centre)))
+    axes = np.linalg.svd(np.vstack((sample - centre, jitter)), full_matrices=False).Vh
+    components = axes[:MAX_COMPONENTS].T
+    projected = (sample - centre) @ components
+    starts = range(math.ceil(CODE_BITS / components.shape[1]))
+    planes = np.hstack([components @ learn_rotation(projected, random) for _ in starts])
+    return Coder(centre, planes[:, :CODE_BITS])
+
+
+@dataclass(frozen=True)
+class HammingTables:
+    """The mask of each table's substring, and the greatest distance of a candidate."""
+
+    masks: np.ndarray
     radius: int
 
-    def substrings(self, units: np.ndarray) -> np.ndarray:
-        """One row per unit vector and one key per table."""
-        signs = (units - self.centre) @ self.planes > 0
-        return signs.reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
+    def candidates(
+        self, codes: np.ndarray, low: np.ndarray, high: np.ndarray, table: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``low`` and later rows of ``high`` in one bucket that are within the radius.
+
+        Pairs that also meet in an earlier table are left to that one.
+        """
+        distances = sum(
+            np.bitwise_count(word[low, None] ^ word[high]).astype(np.int16) for word in codes.T
+        )
+        at_low, at_high = np.nonzero((distances <= self.radius) & (low[:, None] < high))
+        ones, others = low[at_low], high[at_high]
+        for mask in self.masks[:table]:
+            if not len(ones):
+                break
+            apart = ((codes[ones] ^ codes[others]) & mask).any(axis=1)
+            ones, others = ones[apart], others[apart]
+        return ones, others
 
 
 def _trial_partners(units: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
@@ -63,37 +107,30 @@ def _trial_partners(units: np.ndarray, cosine: float, random: np.random.Generato
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
-def _tables_needed(flips: np.ndarray, bits: int, recall: float) -> int | None:
-    """The fewest substrings of which one has no flipped bit, for ``recall`` of the pairs."""
-    tables = flips.shape[1] // bits if bits else 1
-    intact = ~flips[:, : tables * bits].reshape(len(flips), tables, bits).any(axis=2)
-    enough = np.logical_or.accumulate(intact, axis=1).mean(axis=0) >= recall
-    return int(enough.argmax()) + 1 if enough.any() else None
+def _substring_masks(bits: int, random: np.random.Generator) -> np.ndarray:
+    """Cut the shuffled code into substrings of ``bits`` bits, and shuffle again when it ends."""
+    shuffles = [random.permutation(CODE_BITS) for _ in range(MAX_TABLES * bits // CODE_BITS + 1)]
+    places = np.concatenate(shuffles)[: MAX_TABLES * bits].reshape(MAX_TABLES, bits)
+    chosen = np.zeros((MAX_TABLES, CODE_BITS), np.bool_)
+    np.put_along_axis(chosen, places, True, axis=1)
+    return _pack(chosen)
 
 
-def fit_coder(
-    sample: np.ndarray, cosine: float, bits: int, recall: float, seed: int = 0, trials: int = 4000
-) -> Coder:
-    """Learn codes from a sample of unit vectors, with substrings of up to ``bits`` bits.
+def plan_tables(
+    coder: Coder, sample: np.ndarray, cosine: float, bits: int, recall: float, seed: int = 0
+) -> HammingTables:
+    """The fewest tables in which ``recall`` of the trial pairs meet, with ``bits`` to a substring.
 
-    If no number of rotations reaches ``recall``, as in very few dimensions, the substrings are
-    shortened until they do.
+    If ``MAX_TABLES`` do not suffice, as in very few dimensions, the substrings are shortened.
     """
     random = np.random.default_rng(seed)
-    mean = sample.mean(axis=0)
-    centre = mean / max(1.0, np.linalg.norm(mean) / _MAX_CENTRE_NORM)
-    components = np.linalg.svd(sample - centre, full_matrices=False).Vh[:MAX_COMPONENTS].T
-    projected = (sample - centre) @ components
-    ones = sample[random.integers(len(sample), size=trials)]
-    others = _trial_partners(ones, cosine, random)
-
-    planes, flips = np.empty((len(centre), 0)), np.empty((trials, 0), np.bool_)
-    while (tables := _tables_needed(flips, bits, recall)) is None:
-        if planes.shape[1] < MAX_ROTATIONS * components.shape[1]:
-            added = components @ learn_rotation(projected, random)
-            differ = ((ones - centre) @ added > 0) != ((others - centre) @ added > 0)
-            planes, flips = np.hstack((planes, added)), np.hstack((flips, differ))
-        else:
-            bits -= 1
-    radius = math.ceil(_RADIUS_MARGIN * flips[:, : tables * bits].sum(axis=1).max())
-    return Coder(centre, planes[:, : tables * bits], tables, bits, radius)
+    ones = sample[random.integers(len(sample), size=_TRIAL_PAIRS)]
+    flips = coder.encode(ones) ^ coder.encode(_trial_partners(ones, cosine, random))
+    radius = math.ceil(_RADIUS_MARGIN * np.bitwise_count(flips).sum(axis=1).max())
+    while True:
+        masks = _substring_masks(bits, random)
+        meets = np.array([~(flips & mask).any(axis=1) for mask in masks])
+        enough = np.logical_or.accumulate(meets).mean(axis=1) >= recall
+        if enough.any():
+            return HammingTables(masks[: enough.argmax() + 1], radius)
+        bits -= 1

@@ -1,13 +1,15 @@
 """Near-duplicate embeddings, through multi-index Hamming tables over learned binary codes.
 
-Equal vectors are represented by one of them. Each is posted under every substring of its code.
-Within a bucket, codes within the Hamming radius are reranked by the cosine of the original
-vectors. A pair counts only in the first table in which it meets, so links are counted without
-ever being written. A crowded bucket is searched whole, in tiles of two blocks.
+Equal vectors are represented by one of them. Only codes are posted in the tables; a vector follows
+its code into a bucket just if it has a candidate there, within the Hamming radius. Candidates are
+reranked by the cosine of the original vectors. A pair counts only in the first table in which it
+meets, so links are counted without ever being written. A crowded bucket is searched whole, in
+tiles of two blocks.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -17,15 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carryrisk.llm.binary_codes import Coder, fit_coder, unit_rows
+from carryrisk.functions.literals import constant
+from carryrisk.llm.binary_codes import Coder, HammingTables, fit_coder, plan_tables, unit_rows
 from carryrisk.llm.graph import connected_components
 from carryrisk.llm.rows import one_row_per_id
 from carryrisk.llm.sampling import draw_rows
-from carryrisk.llm.tiles import with_tiles
+from carryrisk.llm.tiles import map_tiles, with_tiles
 from carryrisk.operators.joins import broadcast_if_small, group_join
 from carryrisk.workspace import materialize
 
 _BUCKET = ["label", "dimensions", "table", "key"]
+_TILE = [*_BUCKET, "low", "high"]
 _MIN_BITS = 4
 
 
@@ -65,33 +69,28 @@ def _smallest_reachable(size: int, ones: np.ndarray, others: np.ndarray) -> np.n
     return roots
 
 
-def _retrieve(ones: np.ndarray, others: np.ndarray, table: int, radius: int) -> np.ndarray:
-    """Which pairs of codes are within the radius, and meet in no table before ``table``."""
-    distances = np.zeros((len(ones), len(others)), np.int32)
-    is_first = np.ones(distances.shape, np.bool_)
-    for part in range(ones.shape[1]):
-        flips = np.bitwise_count(ones[:, part, None] ^ others[:, part])
-        distances += flips
-        if part < table:
-            is_first &= flips > 0
-    return is_first & (distances <= radius)
+def _candidates(tile: pa.Table, tables: HammingTables) -> tuple[np.ndarray, np.ndarray]:
+    """The two rows of each candidate pair in a tile that is sorted by block."""
+    blocks = tile["block"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
+    codes = pc.list_flatten(tile["code"]).to_numpy().view(np.uint64).reshape(len(tile), -1)
+    return tables.candidates(codes, low, high, tile["table"][0].as_py())
 
 
-def _search_tile(tile: pa.Table, radius: int, cosine: float) -> pa.Table:
-    """For each vector with links in the tile: their number, and one id that they lead to."""
-    tile = tile.sort_by([("block", "ascending"), ("vec_id", "ascending")])
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("vec_id", "copies", "block"))
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
-    codes = pc.list_flatten(tile["code"]).to_numpy().reshape(len(tile), -1)
-    found = _retrieve(codes[low], codes[high], tile["table"][0].as_py(), radius)
-    found &= low[:, None] < high
+def _shortlist(tile: pa.Table, tables: HammingTables) -> pa.Table:
+    """The rows of a tile of codes that have a candidate in it."""
+    ones, others = _candidates(tile, tables)
+    return tile.filter(np.bincount(np.concatenate((ones, others)), minlength=len(tile)) > 0)
+
 
-    rows, columns = found.any(axis=1), found.any(axis=0)
-    low, high, found = low[rows], high[columns], found[rows][:, columns]
+def _rerank(tile: pa.Table, tables: HammingTables, cosine: float) -> pa.Table:
+    """For each vector with links in the tile: their number, and one id that they lead to."""
+    ones, others = _candidates(tile, tables)
     units = _units(tile["embedding"], tile["dimensions"][0].as_py())
-    at_low, at_high = np.nonzero(found & (units[low] @ units[high].T >= cosine))
-    ones, others = low[at_low], high[at_high]
+    is_close = (units @ units.T)[ones, others] >= cosine
+    ones, others = ones[is_close], others[is_close]
 
+    ids, copies = tile["vec_id"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(ids), np.int64)
     np.add.at(links, ones, copies[others])
     np.add.at(links, others, copies[ones])
@@ -99,44 +98,52 @@ def _search_tile(tile: pa.Table, radius: int, cosine: float) -> pa.Table:
     return pa.table({"node": ids, "other": roots, "links": links}).filter(links > 0)
 
 
-def _learn_codes(originals: DataFrame, search: Search) -> Coder | None:
+def _code_tiles(
+    originals: DataFrame, coder: Coder, tables: HammingTables, block_size: int
+) -> DataFrame:
+    """Every vector's code in its bucket of every table, and there in each tile of its block."""
+
+    @F.arrow_udf("array<long>")
+    def encode(vectors: pa.Array) -> pa.Array:
+        codes = coder.encode(_units(vectors, len(coder.centre)))
+        return pa.array(list(codes.view(np.int64)), pa.list_(pa.int64()))
+
+    coded = originals.select("vec_id", "label", "dimensions", encode("embedding").alias("code"))
+    masks = constant(tables.masks.view(np.int64).tolist(), "array<array<long>>")
+    words = range(tables.masks.shape[1])
+    postings = (
+        materialize(coded)
+        .select("*", F.posexplode(masks).alias("table", "mask"))
+        .withColumn("key", F.xxhash64(*(F.expr(f"code[{n}] & mask[{n}]") for n in words)))
+        .drop("mask")
+    )
+    sizes = postings.groupBy(_BUCKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1)))
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = group_join(postings, crowded, _BUCKET)
+    tiles = with_tiles(placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)), blocks)
+    return tiles.select(*_TILE, "block", "vec_id", "code")
+
+
+def _links(originals: DataFrame, search: Search) -> DataFrame:
+    """``(node, other, links)``: per tile, a vector's links and another that they lead to."""
     groups = originals.groupBy("label", "dimensions").count()
     largest, dimensions = groups.agg(F.max("count"), F.max("dimensions")).first()
     if largest is None:
-        return None
+        return originals.select("vec_id", "vec_id", "copies").toDF("node", "other", "links")
     drawn = draw_rows(originals, "vec_id", search.sample_size, search.seed)
     sample = _units(drawn.select("embedding").toArrow()["embedding"], dimensions)
+    coder = fit_coder(sample, search.seed)
     bits = max(_MIN_BITS, math.ceil(math.log2(largest / search.bucket_size)))
-    return fit_coder(sample, search.cosine, bits, search.recall, search.seed)
-
-
-def _links(originals: DataFrame, search: Search) -> DataFrame:
-    """``(node, other, links)``: per tile, a vector's links and another that they lead to."""
-    coder = _learn_codes(originals, search)
-    if coder is None:
-        return originals.select("vec_id", "vec_id", "copies").toDF("node", "other", "links")
-
-    @F.arrow_udf("array<long>")
-    def encode(vectors: pa.Array) -> pa.Array:
-        codes = coder.substrings(_units(vectors, len(coder.centre)))
-        return pa.array(list(codes), pa.list_(pa.int64()))
-
-    coded = materialize(originals.withColumn("code", encode("embedding")))
-    postings = coded.select("*", F.posexplode("code").alias("table", "key"))
-    sizes = postings.groupBy(_BUCKET).agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1)))
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = group_join(postings, crowded, _BUCKET).withColumn(
-        "block", F.pmod(F.xxhash64("vec_id"), blocks)
-    )
-    radius, cosine = coder.radius, search.cosine
-    return (
-        with_tiles(placed, blocks)
-        .groupBy(*_BUCKET, "low", "high")
-        .applyInArrow(
-            lambda tile: _search_tile(tile, radius, cosine), "node long, other long, links long"
-        )
-    )
+    tables = plan_tables(coder, sample, search.cosine, bits, search.recall, search.seed)
+
+    tiles = _code_tiles(originals, coder, tables, search.block_size)
+    order, shortlist = ["block", "vec_id"], functools.partial(_shortlist, tables=tables)
+    shortlisted = materialize(map_tiles(tiles, _TILE, order, shortlist, tiles.schema))
+    vectors = originals.select("vec_id", "embedding", "copies")
+    with_vectors = vectors.join(broadcast_if_small(shortlisted), "vec_id")
+    rerank = functools.partial(_rerank, tables=tables, cosine=search.cosine)
+    return map_tiles(with_vectors, _TILE, order, rerank, "node long, other long, links long")
 
 
 def embedding_duplicates(vectors: DataFrame, search: Search = Search()) -> DataFrame:

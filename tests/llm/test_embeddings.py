@@ -62,8 +62,7 @@ def test_the_rotation_lowers_the_quantisation_error_and_bits_are_balanced():
     np.testing.assert_allclose(rotation @ rotation.T, np.eye(16), atol=1e-12)
     by_chance = np.linalg.qr(noise.normal(size=(16, 16))).Q
     assert np.abs(centred @ rotation).sum() > np.abs(centred @ by_chance).sum()
-    coder = fit_coder(sample, cosine=0.93, bits=8, recall=0.99)
-    ones = (coder.substrings(sample)[:, :, None] >> np.arange(coder.bits)) & 1
+    ones = np.unpackbits(fit_coder(sample).encode(sample).view(np.uint8), axis=1)
     assert np.abs(ones.mean(axis=0) - 0.5).max() < 0.1
 
 
