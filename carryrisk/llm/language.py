@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.llm import hashing
 from carryrisk.llm.hashing import Ragged
+from carryrisk.llm.rows import limit_arrow_batches
 from carryrisk.llm.sampling import TextSample
 
 UNDETERMINED = "und"
@@ -78,6 +79,7 @@ def _vectors(chunk: pa.Array, table: np.ndarray, idf: np.ndarray) -> Vectors:
 
 def _inverse_frequencies(texts: DataFrame, table: np.ndarray) -> np.ndarray:
     """The smoothed IDF of every bucket over all texts. N-grams of spaces alone weigh nothing."""
+    limit_arrow_batches(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +154,7 @@ class LanguageModel:
         )
 
     def _verdict(self, spark: SparkSession, tolerance: float) -> Column:
+        limit_arrow_batches(spark)
         arrays = spark.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")

@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType
 from carryrisk.llm import hashing
 from carryrisk.llm.hashing import Ragged
 from carryrisk.llm.license_templates import TEMPLATES, Template
+from carryrisk.llm.rows import limit_arrow_batches
 
 SHINGLE_WORDS = 2
 BAND_ROWS = 2
@@ -195,4 +196,5 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
         found = [own for chunk in hashing.chunks(texts) for own in index.search(chunk)]
         return pa.array(found, matches)
 
+    limit_arrow_batches(docs.sparkSession)
     return docs.withColumn("licenses", search("text"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carryrisk.llm.graph import connected_components
 from carryrisk.llm.hashing import chunks
 from carryrisk.llm.minhash_block import COORDINATE_MASK, Block, Similarity
-from carryrisk.llm.rows import one_row_per_id
+from carryrisk.llm.rows import limit_arrow_batches, one_row_per_id
 from carryrisk.llm.tiles import map_tiles, with_tiles
 from carryrisk.operators.joins import broadcast_if_small, group_join
 from carryrisk.workspace import materialize
@@ -171,6 +171,7 @@ def _link_members(members: DataFrame, similarity: Similarity, block_slots: int)
 
 
 def _group_texts(docs: DataFrame, similarity: Similarity, block_slots: int) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketched = texts.select("doc_id", _sketch(F.col("text"), similarity).alias("sketch"))
     sketches = materialize(sketched.select("doc_id", "sketch.*"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.llm import hashing
 from carryrisk.llm.hashing import Ragged
+from carryrisk.llm.rows import limit_arrow_batches
 from carryrisk.llm.sampling import TextSample, draw_rows
 from carryrisk.workspace import materialize
 
@@ -73,6 +74,7 @@ class QualityModel:
                 log_odds.append(total / sum(part.sizes() for part in parts) + offset)
             return pa.array((1 + np.tanh(np.concatenate(log_odds) / 2)) / 2)
 
+        limit_arrow_batches(docs.sparkSession)
         return docs.withColumn("score", probability("text"))
 
 

@@ -1,13 +1,24 @@
-"""Helpers for tables whose ids may repeat and whose other columns are unknown."""
+"""Helpers for tables with long texts, ids that may repeat and unknown other columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.operators.joins import broadcast_if_small
 from carryrisk.workspace import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default lets both sides of every task hold several buffers of 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the table's own columns has."""
