@@ -43,6 +43,8 @@ IDENTIFIER_WORDS = """
 _CLASS_OF = {character: members for members in CLASSES for character in members}
 # How many observations after a character outweigh what is known of its class.
 _BACK_OFF = 200
+# A huge token is taken apart in pieces, each of which ends with the next one's first character.
+_PIECES = "(?=(.{2,1025})).{1,1024}"
 
 
 def _log_probabilities(pairs: Mapping[str, int]) -> list[float]:
@@ -70,16 +72,21 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a token of the alphabet is random and not ordinary."""
-        table = constant(self.log_ratios, "array<double>")
+        table, alphabet = constant(self.log_ratios, "array<double>"), F.lit(ALPHABET)
 
-        def total(codes: Column) -> Column:
-            steps = F.transform(
+        def add_up(steps: Column) -> Column:
+            return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.zeroifnull(step))
+
+        def transitions(codes: Column) -> Column:
+            return F.transform(
                 codes, lambda code, at: table[F.get(codes, at - 1) * len(ALPHABET) + code]
             )
-            return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.zeroifnull(step))
 
-        codes = F.transform(F.split(token, ""), lambda each: F.position(each, F.lit(ALPHABET)) - 1)
-        return bind(codes, total)
+        def score(piece: Column) -> Column:
+            codes = F.transform(F.split(piece, ""), lambda each: F.position(each, alphabet) - 1)
+            return add_up(bind(codes, transitions))
+
+        return add_up(F.transform(F.regexp_extract_all(token, F.lit(_PIECES), 1), score))
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carryrisk.functions.numbers import quotient
 from carryrisk.llm.columns import bind, or_empty, running
 from carryrisk.llm.secret_model import TOKEN_CHARACTERS, SecretModel
 
@@ -29,6 +30,8 @@ MIN_ASSIGNED_CHARACTERS = 6
 LONG_TOKEN = f"[{TOKEN_CHARACTERS}]{{16,}}"
 MIN_LOG_RATIO = 10.0
 PLACEHOLDER = "[REDACTED]"
+# Finding an offset takes a walk from the start of a string, so a text is first cut into pages.
+_PAGE = 256
 
 
 def _spans(text: Column, kind: str, pattern: str, width: Callable[[Column], Column]) -> Column:
@@ -83,22 +86,24 @@ def secret_spans(
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
     """The text with one placeholder for each run of overlapping spans, which go by start."""
 
-    def rewrite(found: Column, characters: Column, covered: Column) -> Column:
+    def rewrite(found: Column, pages: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            first, last = quotient(start, F.lit(_PAGE)), quotient(end, F.lit(_PAGE))
+            around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+            return F.substr(around, start % _PAGE + 1, end - start)
 
         def piece(span: Column, at: Column) -> Column:
             resume = F.zeroifnull(F.get(covered, at - 1))
             before = F.concat(between(resume, span["start"]), F.lit(placeholder))
             return F.when(span["start"] >= resume, before)
 
-        tail = between(F.array_max(covered), F.size(characters))
+        tail = between(F.array_max(covered), F.length(text))
         return F.concat(F.array_join(F.transform(found, piece), ""), tail)
 
     def apply(found: Column) -> Column:
-        reach = running(found["end"], F.greatest)
-        parts = F.struct(F.split(text, "").alias("characters"), reach.alias("covered"))
-        cleaned = bind(parts, lambda both: rewrite(found, both["characters"], both["covered"]))
+        pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
+        parts = F.struct(pages.alias("pages"), running(found["end"], F.greatest).alias("covered"))
+        cleaned = bind(parts, lambda both: rewrite(found, both["pages"], both["covered"]))
         return F.when(F.size(found) > 0, cleaned).otherwise(text)
 
     return bind(spans, apply)

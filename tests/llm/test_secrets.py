@@ -1,14 +1,16 @@
 """Secret spans against Python's regular expressions, and the chains on unseen tokens."""
 
 import hashlib
+import itertools
 import random
 import re
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
 from carryrisk.llm import queries
-from carryrisk.llm.secret_model import fit_secret_model, labelled_samples
+from carryrisk.llm.secret_model import ALPHABET, fit_secret_model, labelled_samples
 from carryrisk.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.support import DOCS, ODD_TEXTS, by_id, documents, is_native, stored, with_clashes
 from tests.support import frame, records, tuples
@@ -72,6 +74,21 @@ def test_chains_find_keys_that_no_pattern_does_and_spare_identifiers(spark, mode
     assert spans_of(spark, model, [ordinary]) == [[]]
 
 
+def test_the_ratio_sums_every_transition_of_a_token(spark, model):
+    noise = random.Random(3)
+    tokens = ["".join(noise.choices(ALPHABET, k=size)) for size in (1, 2, 1024, 1025, 1026, 99_999)]
+    ratios = dict(zip(itertools.product(ALPHABET, repeat=2), model.log_ratios))
+    scored = documents(spark, tokens).select("text", model.log_likelihood_ratio(F.col("text")))
+    for token, found in scored.collect():
+        assert found == pytest.approx(sum(ratios[pair] for pair in itertools.pairwise(token)))
+
+
+def test_redaction_of_many_secrets_in_a_very_long_text(spark, model):
+    gaps = [" é😀\n" * (n % 150 + 1) for n in range(3000)]
+    [(_, redacted)] = redact_secrets(documents(spark, [ACCESS_KEY.join(gaps)]), model).collect()
+    assert redacted.split("[REDACTED]") == gaps
+
+
 def test_findings_on_the_corpus(spark, sample_dir):
     found = by_id(queries.secret_findings(spark, sample_dir))
     for doc in stored(sample_dir, "documents"):
