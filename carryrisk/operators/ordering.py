@@ -11,6 +11,7 @@ see the same slices even if an executor is lost in between.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,9 +29,7 @@ Order = Sequence[Column | str]
 _SLICE, _ROW = "_slice", "_row"
 # The low 33 bits of a monotonically increasing id count the rows of its partition.
 _ROW_BITS = 2**33 - 1
-# Slices are dealt to tasks by hash, which is even only if each task gets several.
-_SLICES_PER_TASK = 4
-_SAMPLES_PER_SLICE = 16
+_SAMPLES_PER_SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,7 @@ class SortedGroups:
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[Column, ...]
+    slices: int
     at_boundary: Column
     is_dealt: bool = False
 
@@ -66,7 +66,8 @@ class SortedGroups:
             dealt, pieces = self.sliced, self.sliced.groupBy(*piece).agg(*summary, flag)
             pieces = pieces.where("_crosses")
         else:
-            dealt = self.sliced.repartition(_SLICE)
+            # Hashing would put several slices in one task and leave other tasks idle.
+            dealt = self.sliced.repartitionById(self.slices, _SLICE)
             pieces = self.sliced.where(self.at_boundary).groupBy(*piece).agg(*summary)
         crossing = pieces.select(*piece, F.struct(*carry).alias("_carry"))
         return group_join(dealt, F.broadcast(crossing), piece)
@@ -114,12 +115,12 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 def _boundaries(keys: DataFrame) -> tuple[Column, int]:
     """Ascending keys that cut the stored rows evenly, as a constant array, and their number."""
-    slices = _SLICES_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = slices * _SAMPLES_PER_SLICE
     sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
     in_order = sample.sort("key").limit(2 * wanted).select(F.to_json("key"))
     found = [key for (key,) in in_order.collect()]
-    step = max(1, len(found) // slices)
+    step = max(1, math.ceil(len(found) / slices))
     cuts = found[step::step]
     key_type = keys.schema["key"].dataType
     return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(key_type)), len(cuts)
@@ -141,7 +142,7 @@ def sort_groups(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Sorted
     jumps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
     before, after = (F.get(bounds, F.col(_SLICE) + side)["group"] for side in (-1, 0))
     sliced = stored.withColumn(_SLICE, F.aggregate(jumps, F.lit(0), advance))
-    return SortedGroups(sliced, tuple(by), order, (before == group) | (after == group))
+    return SortedGroups(sliced, tuple(by), order, count + 1, (before == group) | (after == group))
 
 
 def with_running_sums(

@@ -52,7 +52,7 @@ def test_running_sums_shuffle_their_rows_once(spark, sample_dir, query, before,
     [(stored, _)] = checkpoint.call_args_list
     assert executed_plan(*stored).count("- Exchange ") == before
     after = re.findall(r"- Exchange .*, ([A-Z_]+), ", executed_plan(result))
-    assert sorted(after) == ["ENSURE_REQUIREMENTS"] * small_after + ["REPARTITION_BY_COL"]
+    assert sorted(after) == ["ENSURE_REQUIREMENTS"] * small_after + ["REPARTITION_BY_NUM"]
 
 
 @pytest.mark.parametrize(
