@@ -60,15 +60,18 @@ class SortedGroups:
     def _with_carry(self, summary: Sequence[Column], carry: Sequence[Column]) -> DataFrame:
         """Summarise the groups at each slice's ends, and attach ``carry`` as struct ``_carry``."""
         piece = [_SLICE, *self.by]
-        if self.is_dealt:
-            # An earlier filter would sink below the shuffle, which could then not be shared.
-            flag = F.bool_or(self.at_boundary).alias("_crosses")
-            dealt, pieces = self.sliced, self.sliced.groupBy(*piece).agg(*summary, flag)
-            pieces = pieces.where("_crosses")
-        else:
+        dealt, marked = self.sliced, self.sliced.withColumn("_crosses", self.at_boundary)
+        if not self.is_dealt:
             # Hashing would put several slices in one task and leave other tasks idle.
-            dealt = self.sliced.repartitionById(self.slices, _SLICE)
-            pieces = self.sliced.where(self.at_boundary).groupBy(*piece).agg(*summary)
+            dealt = dealt.repartitionById(self.slices, _SLICE)
+            inner_as_one = {name: F.when(F.col("_crosses"), F.col(name)) for name in self.by}
+            marked = marked.withColumns(inner_as_one)
+        # A filter on the flag itself would sink below the shuffle and repeat the slice search.
+        pieces = (
+            marked.groupBy(*piece, "_crosses")
+            .agg(*summary, F.count_if("_crosses").alias("_crossing"))
+            .where(F.col("_crossing") > 0)
+        )
         crossing = pieces.select(*piece, F.struct(*carry).alias("_carry"))
         return group_join(dealt, F.broadcast(crossing), piece)
 
@@ -136,12 +139,12 @@ def sort_groups(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Sorted
     key = F.struct(group.alias("group"), *[part.alias(f"_{n}") for n, part in enumerate(order)])
     bounds, count = _boundaries(stored.select(key.alias("key")))
 
-    def advance(passed: Column, jump: Column) -> Column:
-        return F.when(key >= F.get(bounds, passed + jump - 1), passed + jump).otherwise(passed)
-
-    jumps = constant([1 << bit for bit in reversed(range(count.bit_length()))], "array<int>")
+    # A binary search with one projection per step, since Spark would not compile a lambda.
+    sliced = stored.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(count.bit_length())):
+        is_past = key >= F.get(bounds, F.col(_SLICE) + (1 << bit) - 1)
+        sliced = sliced.withColumn(_SLICE, F.col(_SLICE) + F.when(is_past, 1 << bit).otherwise(0))
     before, after = (F.get(bounds, F.col(_SLICE) + side)["group"] for side in (-1, 0))
-    sliced = stored.withColumn(_SLICE, F.aggregate(jumps, F.lit(0), advance))
     return SortedGroups(sliced, tuple(by), order, count + 1, (before == group) | (after == group))
 
 
