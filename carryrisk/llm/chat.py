@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.numbers import quotient
 from carryrisk.llm.columns import bind, or_empty
+from carryrisk.llm.rows import split_crowded
 
 RESTARTS = ("message", "edit", "regenerate")
 DELTA = "delta"
@@ -27,9 +28,12 @@ DELTA = "delta"
 # The turn markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-EVENTS_PER_STRETCH = 1024
+EVENTS_PER_STRETCH = 16_384
 TURNS_PER_PART = 256
 
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message_id")
+
 
 def escape(text: Column) -> Column:
     r"""Put one more backslash between ``<`` and ``|``, so that no control string can remain."""
@@ -62,30 +66,42 @@ def _fold(changes: Column) -> Column:
     return bind(F.sort_array(changes), combine)
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def fold_events(
+    events: DataFrame,
+    turns_per_part: int = TURNS_PER_PART,
+    events_per_stretch: int = EVENTS_PER_STRETCH,
+) -> DataFrame:
     """The final ``role`` and ``text`` of each ``(conv_id, part, turn, message_id)``.
 
-    A long conversation is partitioned into parts of ``turns_per_part`` turns, and a much-edited
-    message is first folded in stretches, so that neither has to fit in one task.
+    The log is shuffled once, into parts of ``turns_per_part`` turns of a conversation, and
+    :func:`render_messages` needs no further shuffle. Only a part with over ``events_per_stretch``
+    events is first folded in stretches of that length, which does not change the result. So
+    neither a long conversation nor a much-edited message has to fit in one task.
 
     An event delivered twice counts once, and one of a null or unknown kind is ignored. A null
     ``seq`` comes first; at equal ``seq``, restarts precede deltas and then the text decides. A
     null text is empty. The role is the last one named, or else empty. A null ``conv_id``, ``turn``
     or ``message_id`` is a key like any other. Other columns are ignored; no events, no messages.
     """
+    if min(turns_per_part, events_per_stretch) < 1:
+        raise ValueError("turns_per_part and events_per_stretch must be positive")
     change = F.struct(
         "seq", (F.col("kind") == DELTA).alias("appends"), or_empty("text").alias("text"), "role"
     )
-    return (
+    log = (
         events.where(F.col("kind").isin(DELTA, *RESTARTS))
-        .groupBy("conv_id", "turn", "message_id", quotient("seq", F.lit(EVENTS_PER_STRETCH)))
-        .agg(_fold(F.collect_set(change)).alias("change"))
         .withColumn("part", quotient("turn", F.lit(turns_per_part)))
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part", "turn", "message_id")
-        .agg(_fold(F.collect_list("change")).alias("final"))
-        .withColumns({"role": or_empty("final.role"), "text": F.col("final.text")})
-        .drop("final")
+        .select(*_MESSAGE, change.alias("change"))
+    )
+    folded = _fold(F.collect_set("change")).alias("change")
+    ordinary, crowded = split_crowded(log, _PART, events_per_stretch)
+    stretch = quotient("change.seq", F.lit(events_per_stretch))
+    return (
+        ordinary.union(crowded.groupBy(*_MESSAGE, stretch).agg(folded).select(log.columns))
+        .repartition(*_PART)
+        .groupBy(*_MESSAGE)
+        .agg(folded)
+        .select(*_MESSAGE, or_empty("change.role").alias("role"), "change.text")
     )
 
 

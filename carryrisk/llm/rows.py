@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carryrisk.operators.joins import broadcast_if_small
+from carryrisk.operators.joins import broadcast_if_small, group_join
 from carryrisk.workspace import materialize
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -28,6 +30,19 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def split_crowded(rows: DataFrame, key: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key``, null included, occurs at most ``limit`` times, and the others.
+
+    This spares ordinary groups the extra shuffle that crowded ones need.
+    """
+    counts = rows.groupBy(*key).count()
+    crowded = materialize(counts.where(F.col("count") > limit).select(*key))
+    if crowded.isEmpty():
+        return rows, rows.limit(0)
+    crowded = broadcast_if_small(crowded)
+    return group_join(rows, crowded, key, "left_anti"), group_join(rows, crowded, key, "left_semi")
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of the rows that share an id, keep the one with the greatest ``content``.
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from carryrisk.llm import chat
@@ -27,12 +28,14 @@ def test_a_conversation_is_rebuilt_and_rendered(spark):
     rendered = chat.render_messages(messages)
     text = "<|im_start|>user\n2+2?<|im_end|>\n<|im_start|>assistant\nFour.<|im_end|>\n"
     assert is_native(rendered)
+    assert rendered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert tuples(rendered) == [(7, 0, 2, text, [(54, 59)])]
     [(start, end)] = chat.render_messages(messages, learn_to_stop=True).first().loss_spans
     assert text[start:end] == "Four.<|im_end|>"
 
 
-def test_long_shuffled_logs_fold_like_a_replay(spark):
+@pytest.mark.parametrize("stretch", [1024, chat.EVENTS_PER_STRETCH])
+def test_long_shuffled_logs_fold_like_a_replay(spark, stretch):
     noise, log, expected = random.Random(2), [], {}
     for seq in range(6000):
         message = (1, 0, 0) if seq % 3 else (noise.randrange(3), noise.randrange(600), 0)
@@ -40,7 +43,7 @@ def test_long_shuffled_logs_fold_like_a_replay(spark):
         log.append((*message, seq, kind, "user", f"{seq} "))
         expected[message] = (expected.get(message, "") if kind == "delta" else "") + f"{seq} "
     log = noise.sample(log * 2, 2 * len(log))
-    folded = chat.fold_events(frame(spark, EVENTS, log).repartition(5))
+    folded = chat.fold_events(frame(spark, EVENTS, log).repartition(5), events_per_stretch=stretch)
     assert tuples(folded.select(*MESSAGE)) == sorted(
         (*message, "user", text) for message, text in expected.items()
     )
@@ -66,9 +69,10 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
     assert [text for part in parts for text in part["learned"]] == answers
 
 
-def test_odd_rows_and_empty_table(spark):
+@pytest.mark.parametrize("stretch", [1, chat.EVENTS_PER_STRETCH])
+def test_odd_rows_and_empty_table(spark, stretch):
     log = [
-        (None, None, None, None, "message", None, None),
+        *[(None, None, None, None, "message", None, None)] * 2,
         (1, 0, 0, 1, "delta", None, "c"),
         (1, 0, 0, 1, "delta", None, "b"),
         (1, 0, 0, 1, "edit", None, "a"),
@@ -77,8 +81,8 @@ def test_odd_rows_and_empty_table(spark):
         (1, 0, 0, 3, None, None, "ignored"),
         (1, 0, 1, 0, "delta", "assistant", "same turn"),
     ]
-    events = with_clashes(frame(spark, EVENTS, log), "part", "change", "final", "through")
-    messages = chat.fold_events(events)
+    events = with_clashes(frame(spark, EVENTS, log), "part", "change", "count", "through")
+    messages = chat.fold_events(events, events_per_stretch=stretch)
     assert tuples(messages.select(*MESSAGE)) == [
         (None, None, None, "", ""),
         (1, 0, 0, "user", "abc"),
