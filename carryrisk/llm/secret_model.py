@@ -64,6 +64,24 @@ def _log_probabilities(pairs: Mapping[str, int]) -> list[float]:
     return table
 
 
+def _sum_of_transitions(token: Column, table: Column) -> Column:
+    """The sum of the table's entries for all pairs of neighbouring characters."""
+
+    def add_up(steps: Column) -> Column:
+        return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.zeroifnull(step))
+
+    def transitions(codes: Column) -> Column:
+        return F.transform(
+            codes, lambda code, at: table[F.get(codes, at - 1) * len(ALPHABET) + code]
+        )
+
+    def score(piece: Column) -> Column:
+        codes = F.transform(F.split(piece, ""), lambda each: F.position(each, F.lit(ALPHABET)) - 1)
+        return add_up(bind(codes, transitions))
+
+    return add_up(F.transform(F.regexp_extract_all(token, F.lit(_PIECES), 1), score))
+
+
 @dataclass(frozen=True)
 class SecretModel:
     """For each pair of characters: the log of how much likelier it is in a random string."""
@@ -72,21 +90,9 @@ class SecretModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that a token of the alphabet is random and not ordinary."""
-        table, alphabet = constant(self.log_ratios, "array<double>"), F.lit(ALPHABET)
-
-        def add_up(steps: Column) -> Column:
-            return F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.zeroifnull(step))
-
-        def transitions(codes: Column) -> Column:
-            return F.transform(
-                codes, lambda code, at: table[F.get(codes, at - 1) * len(ALPHABET) + code]
-            )
-
-        def score(piece: Column) -> Column:
-            codes = F.transform(F.split(piece, ""), lambda each: F.position(each, alphabet) - 1)
-            return add_up(bind(codes, transitions))
-
-        return add_up(F.transform(F.regexp_extract_all(token, F.lit(_PIECES), 1), score))
+        # Over in-memory rows Spark folds no constants, and would parse the table at each lookup.
+        table = constant(self.log_ratios, "array<double>")
+        return bind(table, lambda ratios: _sum_of_transitions(token, ratios))
 
 
 def fit_secret_model(samples: DataFrame) -> SecretModel:
