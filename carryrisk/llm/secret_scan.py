@@ -52,18 +52,22 @@ def _spans(text: Column, kind: str, pattern: str, width: Callable[[Column], Colu
 
 
 def secret_spans(
-    text: Column | str, model: SecretModel, min_log_ratio: float = MIN_LOG_RATIO
+    text: Column | str,
+    model: SecretModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    values_only: bool = False,
 ) -> Column:
     """The ``(kind, start, end)`` of every secret, by start and then in the order of ``KINDS``.
 
     Offsets count code points from 0, end exclusive. Spans of one kind never overlap; those of
-    different kinds may. An assignment's span is its value. Tokens without a letter are numbers,
-    not secrets. A null or empty text has no spans.
+    different kinds may. An assignment's span begins at its name, or at its value if
+    ``values_only``. Tokens without a letter are numbers, not secrets. A null or empty text has no
+    spans.
     """
 
-    def value_width(match: Column) -> Column:
-        width = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
-        return F.when(width >= MIN_ASSIGNED_CHARACTERS, width)
+    def assignment_width(match: Column) -> Column:
+        value = F.length(F.regexp_extract(match, ASSIGNMENT, 2))
+        return F.when(value >= MIN_ASSIGNED_CHARACTERS, value if values_only else F.length(match))
 
     def random_width(token: Column) -> Column:
         is_random = model.log_likelihood_ratio(token) >= min_log_ratio
@@ -75,7 +79,7 @@ def secret_spans(
 
     text = or_empty(text)
     found = F.concat(
-        _spans(text, "assign", ASSIGNMENT, value_width),
+        _spans(text, "assign", ASSIGNMENT, assignment_width),
         _spans(text, "access", ACCESS_KEY, F.length),
         _spans(text, "hex", HEXADECIMAL, F.length),
         _spans(text, "random", LONG_TOKEN, random_width),
@@ -119,5 +123,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
-    """Replace every secret in ``text``. All rows and columns stay, and a null text stays null."""
-    return docs.withColumn("text", redact(F.col("text"), secret_spans("text", model)))
+    """Replace every secret in ``text``, but not the name that it is assigned to.
+
+    All rows and columns stay, and a null text stays null.
+    """
+    spans = secret_spans("text", model, values_only=True)
+    return docs.withColumn("text", redact(F.col("text"), spans))

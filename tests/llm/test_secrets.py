@@ -27,7 +27,7 @@ PATTERNS = [
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in PATTERNS
         for match in pattern.finditer(text or "")
         if len(match[1]) >= least
@@ -60,6 +60,11 @@ def test_patterns_on_tricky_and_very_long_texts(spark, model):
         assert [span for span in spans if span[0] != "random"] == pattern_spans(text)
 
 
+def test_an_assignment_is_found_whole_if_its_value_is_long_enough(spark, model):
+    texts = ["my token = abcdef", "my token = abcde"]
+    assert spans_of(spark, model, texts) == [[("assign", 3, 17)], []]
+
+
 def test_chains_find_keys_that_no_pattern_does_and_spare_identifiers(spark, model):
     noise = random.Random(2)
     alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_uppercase + "234567"]
