@@ -3,16 +3,20 @@
 Templates are grouped by length, and each group has windows of two strides, where a stride is
 long enough for any of its templates. Every notice thus lies whole in some window, with a known
 least Jaccard similarity to it, from which the number of bands follows. A window retrieves the
-templates that it shares a band with, and exact containment of their shingles decides.
+templates that it shares a band with. Exact containment of their shingles is then taken on each
+contiguous stretch of up to a stride, so that notices which share a window are told apart.
 
 The scan is one pass without a shuffle. Only the index of the templates is broadcast.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+import operator
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -41,12 +45,13 @@ _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 
 
 class Match(NamedTuple):
-    """The places of a window's shingles that are in a template, and the share of it they make."""
+    """A stretch of shingles and the share of a template in it. Matches sort by their last place."""
 
+    last: int
+    first: int
     template: int
-    places: np.ndarray
     containment: float
-    merit: int
+    merit: tuple[int, int, int, int]
 
 
 class BandTable:
@@ -117,11 +122,35 @@ def _word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts - continuations.searchsorted(starts), ends - continuations.searchsorted(ends)
 
 
+def _stride(length: int) -> int:
+    return 2 ** math.ceil(math.log2(length * _STRETCH))
+
+
+def _best_apart(matches: Iterable[Match]) -> list[Match]:
+    """Of sorted matches, those that do not overlap and have the greatest merit together.
+
+    Taking the best one first would let a long template that straddles two notices displace both.
+    """
+    lasts, totals, steps = [-1], [(0, 0, 0, 0)], [None]
+    for match in matches:
+        before = bisect_left(lasts, match.first) - 1
+        total = tuple(map(operator.add, totals[before], match.merit))
+        if total > totals[-1]:
+            lasts.append(match.last)
+            totals.append(total)
+            steps.append((match, before))
+    chosen, at = [], len(steps) - 1
+    while at:
+        match, at = steps[at]
+        chosen.append(match)
+    return chosen
+
+
 class LicenseIndex:
     """Templates, ready to be searched for without regard to case, punctuation and line breaks.
 
-    A notice matches if it has ``containment`` of a template's two-word shingles. The bands fail
-    to retrieve such a notice with probability below ``miss_rate``.
+    A notice matches if one stretch of it has ``containment`` of a template's two-word shingles.
+    The bands fail to retrieve such a notice with probability below ``miss_rate``.
     """
 
     def __init__(
@@ -134,20 +163,23 @@ class LicenseIndex:
             raise ValueError(f"the templates may hold {MAX_TEMPLATE_BYTES} bytes at most")
         self.templates, self.containment = tuple(templates), containment
         texts = pa.array([template.text for template in templates], pa.string())
-        sets = hashing.distinct(_shingles(_normalise(texts)))
-        self.sets = sets.lists()
+        wordings = _shingles(_normalise(texts))
+        sets = hashing.distinct(wordings)
+        self.wordings, self.sets = wordings.lists(), sets.lists()
         self.maybe_known = np.zeros(1 << _FILTER_BITS, np.bool_)
         self.maybe_known[sets.values >> (64 - _FILTER_BITS)] = True
         by_stride = defaultdict(dict)
-        for number, length in enumerate(_shingles(_normalise(texts)).sizes()):
+        for number, length in enumerate(wordings.sizes()):
             if length:
-                by_stride[2 ** math.ceil(math.log2(length * _STRETCH))][number] = self.sets[number]
+                by_stride[_stride(length)][number] = self.sets[number]
         self.tables = [
             BandTable(stride, members, containment, miss_rate)
             for stride, members in by_stride.items()
         ]
 
-    def _verified(self, shingles: Ragged) -> Iterator[Match]:
+    def _candidates(self, shingles: Ragged) -> dict[int, dict[int, set[int]]]:
+        """By text and template, the places of its shingles in the windows with enough of them."""
+        candidates = defaultdict(lambda: defaultdict(set))
         # A window with too few shingles of any template can match none, and needs no signature.
         known = np.flatnonzero(self.maybe_known[shingles.values >> (64 - _FILTER_BITS)])
         for table in self.tables:
@@ -155,29 +187,63 @@ class LicenseIndex:
             for start, end, template in table.retrieve(shingles.values, *windows):
                 wanted, window = self.sets[template], shingles.values[start:end]
                 inside = wanted.take(wanted.searchsorted(window), mode="clip") == window
-                shared = len(set(window[inside].tolist()))
-                if shared / len(wanted) >= self.containment:
-                    places, merit = start + np.flatnonzero(inside), 2 * shared - len(wanted)
-                    yield Match(template, places, shared / len(wanted), merit)
+                if len(set(window[inside].tolist())) / len(wanted) >= self.containment:
+                    text = shingles.bounds.searchsorted(start, "right") - 1
+                    candidates[text][template].update((start + np.flatnonzero(inside)).tolist())
+        return candidates
+
+    def _stretches(self, shingles: np.ndarray, template: int, places: list[int]) -> Iterator[Match]:
+        """By last place, each stretch that has enough of the template and needs both its ends.
+
+        Merit is the shingles shared, less those missing and any undue length. Ties go to more of
+        the wording, its repeats included, then to the shorter stretch, then to the first template.
+        """
+        size, wording = len(self.sets[template]), Counter(self.wordings[template].tolist())
+        stride, due = _stride(wording.total()), math.ceil(wording.total() * _STRETCH)
+        values = shingles[places].tolist()
+        for end, last in enumerate(places):
+            within, seen, covered = range(bisect_left(places, last - stride), end + 1), {}, 0
+            if len(within) / size < self.containment:
+                continue
+            for at in reversed(within):
+                value = values[at]
+                seen[value] = seen.get(value, 0) + 1
+                if seen[value] <= wording[value]:
+                    covered, shared, span = covered + 1, len(seen), last - places[at] + 1
+                    if shared / size >= self.containment:
+                        closeness = max(2 * shared - size - max(span - due, 0), 1)
+                        merit = closeness, covered, -span, -template
+                        yield Match(last, places[at], template, shared / size, merit)
+                elif value == values[end]:
+                    break
+
+    def _notices(self, shingles: np.ndarray, candidates: dict[int, set[int]]) -> Iterator[Match]:
+        """One text's matches. What they leave is searched again, as a notice may enclose one."""
+        claimed = set()
+        while True:
+            free = {template: sorted(places - claimed) for template, places in candidates.items()}
+            stretches = [self._stretches(shingles, *each) for each in free.items()]
+            if not (chosen := _best_apart(heapq.merge(*stretches))):
+                return
+            for match in chosen:
+                places = free[match.template]
+                own = places[bisect_left(places, match.first) : bisect_right(places, match.last)]
+                values = shingles[own].tolist()
+                spare = Counter(values) - Counter(self.wordings[match.template].tolist())
+                claimed.update(place for place, value in zip(own, values) if value not in spare)
+                yield match
 
     def search(self, chunk: pa.Array) -> list[list[tuple]]:
         """Each text's matches by start. Where templates vie for a passage, the closest wins."""
         texts = _normalise(chunk)
         shingles = _shingles(texts)
-        claimed = np.zeros(len(shingles.values), np.bool_)
-        found, offsets = [[] for _ in texts], {}
-        ranked = sorted(self._verified(shingles), key=lambda match: (-match.merit, match.template))
-        for template, places, containment, _ in ranked:
-            if claimed[places].mean() >= 0.5:
-                continue
-            own, claimed[places] = places[~claimed[places]], True
-            text = shingles.bounds.searchsorted(own[0], "right") - 1
-            if text not in offsets:
-                offsets[text] = _word_offsets(texts[text])
-            starts, ends = offsets[text]
-            first, last = own[[0, -1]] - shingles.bounds[text]
-            span = int(starts[first]), int(ends.take(last + SHINGLE_WORDS - 1, mode="clip"))
-            found[text].append((*self.templates[template][:2], *span, containment))
+        found = [[] for _ in texts]
+        for text, candidates in self._candidates(shingles).items():
+            starts, ends = _word_offsets(texts[text])
+            for match in self._notices(shingles.values, candidates):
+                first, last = np.subtract((match.first, match.last), shingles.bounds[text])
+                span = int(starts[first]), int(ends.take(last + SHINGLE_WORDS - 1, mode="clip"))
+                found[text].append((*self.templates[match.template][:2], *span, match.containment))
         return [sorted(matches, key=lambda match: match[2]) for matches in found]
 
 

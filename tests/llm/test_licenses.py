@@ -27,6 +27,41 @@ def test_every_template_is_found_as_itself_wherever_it_stands():
         assert text[start:end] == template.text.rstrip(".")
 
 
+def assert_each_found(lists, separator):
+    texts = [separator.join(template.text for template in listed) for listed in lists]
+    for listed, text, found in zip(lists, texts, LicenseIndex().search(pa.array(texts))):
+        assert [(name, text[start:end], share) for name, _, start, end, share in found] == [
+            (template.license, template.text.rstrip("."), 1) for template in listed
+        ]
+
+
+@pytest.mark.parametrize("separator", ["\n", ". This work is "])
+def test_adjacent_notices_are_each_found_as_themselves(separator):
+    alike = [template for template in TEMPLATES if template.text.startswith(("Licensed", "This"))]
+    everything = random.Random(0).sample(TEMPLATES, len(TEMPLATES))
+    assert_each_found([*itertools.permutations(alike, 2), everything], separator)
+
+
+def test_a_repeated_notice_is_found_each_time():
+    assert_each_found([[template] * times for template in TEMPLATES for times in (2, 7)], " ")
+
+
+def test_reworded_and_enclosed_notices_are_found_wherever_they_stand():
+    # These headers are made up, from wordings that are deliberately altered.
+    mit = "Released under the MIT License."
+    gnu = next(each.text for each in TEMPLATES if "either version 3" in each.text)
+    cases = {
+        f"Licensed under the terms and conditions of the ISC License. {mit}": ["ISC", "MIT"],
+        f"{mit} Released under the GNU General Public License (GPL), version 3": ["MIT", "GPL-3.0"],
+        f"Provided under the Apache License, Version 2.0. {mit}": ["Apache-2.0", "MIT"],
+        gnu.replace("Foundation,", f"Foundation ({mit})"): ["GPL-3.0", "MIT"],
+    }
+    index = LicenseIndex()
+    for header, expected in cases.items():
+        for found in index.search(pa.array([f"{prose(lead, 0)} {header}" for lead in range(70)])):
+            assert [match[0] for match in found] == expected
+
+
 def test_damaged_notices_match_exactly_when_enough_is_contained():
     # The licenses are made up, and their copies deliberately corrupted.
     templates = [Template(f"L{size}", "", prose(size, size)) for size in (6, 14, 27, 60, 300)]
