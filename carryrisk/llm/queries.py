@@ -21,11 +21,13 @@ from carryrisk.llm.columns import word_count
 from carryrisk.llm.license_templates import RESTRICTED
 from carryrisk.llm.minhash_block import Similarity
 from carryrisk.llm.sampling import is_held_out
+from carryrisk.operators.joins import group_join
 from carryrisk.workspace import materialize
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MAX_EPOCHS = (5, 2, 1), 1.5, 2
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 MIN_QUALITY_SCORE = 0.3
+NEAR_COPIES = Similarity(width=3, percent=85)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -44,8 +46,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2,048 words."""
-    return packing.pack_documents(_table(spark, data_dir))
+    """The place of every piece of every document in sequences of 2,048 words, near copies apart."""
+    # Keyed by id and text, so that rows with a null or shared id also join their text's cluster.
+    docs, key = _table(spark, data_dir), F.xxhash64("doc_id", "text")
+    groups = minhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), NEAR_COPIES)
+    clusters = groups.select(F.col("doc_id").alias("key"), "component_id")
+    sized = docs.select("doc_id", "source", key.alias("key"), word_count("text").alias("size"))
+    return packing.pack_documents(
+        group_join(sized, clusters, ["key"]), size=F.col("size"), cluster=F.col("component_id")
+    )
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +76,7 @@ def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their three-word shingles."""
-    return minhash.near_duplicates(_table(spark, data_dir), Similarity(width=3, percent=85))
+    return minhash.near_duplicates(_table(spark, data_dir), NEAR_COPIES)
 
 
 def learned_quality(spark: SparkSession, data_dir: str) -> DataFrame:

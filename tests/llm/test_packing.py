@@ -63,6 +63,18 @@ def test_the_corpus_is_packed_whole_and_tightly(spark, sample_dir):
     assert placed.total() / (2048 * assert_sound(pieces, 2048, 4)) > 0.97
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    text = prose(100, 0)
+    copies = [text, text.upper(), text.replace(" ", "  "), f"{text} more", text, text, text]
+    ids = [0, 1, 2, 3, None, None, 4]
+    rows = [*((n, "a", copy) for n, copy in zip(ids, copies)), (4, "a", "zzz unlike the rest")]
+    frame(spark, SOURCED, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = records(queries.sequence_packing(spark, str(tmp_path)))
+    assert sorted(piece["length"] for piece in pieces) == [4, *[100] * 6, 101]
+    assert len({piece["bin_id"] for piece in pieces if piece["length"] >= 100}) == len(copies)
+    assert assert_sound(pieces, 2048, 4) == len(copies)
+
+
 def test_sequences_hold_every_word_once_whatever_the_layout(spark):
     rows = [(n, "abc"[n % 3], prose(n % 50, seed=n)) for n in range(200)]
     docs = frame(spark, SOURCED, rows)
