@@ -2,13 +2,16 @@
 
 A document is cut only if it is longer than a sequence. The pieces are dealt by hash into shards
 of bounded size, so a large source or cluster spreads over all of them, and each shard is packed
-longest piece first.
+longest piece first. The pieces of the bins that this leaves under-filled are then dealt by source
+and packed again, so that they meet those of other shards.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +27,11 @@ from carryrisk.workspace import materialize
 
 CAPACITY = 2048
 _TIE_BREAKS = ("cluster", "doc_id", "source", "copy", "start")
+_PIECE = ("doc_id", "source", "cluster", "copy", "start", "length")
+# A bin filled to less than this share of its capacity is under-filled.
+_FILLED = 0.99
+# Large sources are salted into groups of which so many make a shard, to keep the shards even.
+_GROUPS_PER_SHARD = 8
 
 
 class _Bin(NamedTuple):
@@ -73,10 +81,63 @@ def _pieces(items: DataFrame, capacity: int, run: int) -> DataFrame:
         .withColumn("copy", F.explode(copies))
         .withColumn("start", F.explode(starts))
         .withColumn("length", F.least(size - F.col("start"), F.lit(capacity)))
-        .select("doc_id", "source", "cluster", "copy", "start", "length")
+        .select(*_PIECE)
     )
 
 
+def _pack_shards(pieces: DataFrame, capacity: int, max_sources: int) -> DataFrame:
+    """Pack each ``shard`` on its own. ``loose`` marks the pieces of under-filled bins."""
+
+    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        order = [("length", "descending"), *((name, "ascending") for name in _TIE_BREAKS)]
+        shard = shard.drop_columns("shard").sort_by(order)
+        wanted = list(zip(*(shard[name].to_pylist() for name in ("length", "source", "cluster"))))
+        places = list(best_fit((piece for piece in wanted if piece[0]), capacity, max_sources))
+        used = {number: offset + piece[0] for (number, offset), piece in zip(places, wanted)}
+        first_bin, unplaced = key[0].as_py() << 32, [None] * (len(shard) - len(places))
+        bins = pa.array([first_bin + number for number, _ in places] + unplaced, pa.int64())
+        offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
+        loose = [used[number] < _FILLED * capacity for number, _ in places] + unplaced
+        shard = shard.append_column("bin_id", bins).append_column("bin_offset", offsets)
+        return shard.append_column("loose", pa.array(loose, pa.bool_()).fill_null(False))
+
+    placed = StructType([pieces.schema[name] for name in _PIECE])
+    placed.add("bin_id", "long").add("bin_offset", "long").add("loose", "boolean")
+    return pieces.select(*_PIECE, "shard").groupBy("shard").applyInArrow(pack_shard, placed)
+
+
+def _deal_by_source(pieces: DataFrame, shards: range, shard_pieces: int) -> DataFrame:
+    """Give each piece a ``shard``: a small source stays together, and a large one is salted."""
+    groups = F.ceil(F.count("*") * _GROUPS_PER_SHARD / shard_pieces).alias("groups")
+    salt = F.pmod(F.xxhash64(*_PIECE), F.col("groups"))
+    shard = shards.start + F.pmod(F.xxhash64("source", salt), F.lit(len(shards)))
+    sources = pieces.groupBy("source").agg(groups)
+    return group_join(pieces, sources, ["source"]).withColumn("shard", shard)
+
+
+def _repack(
+    placed: DataFrame, pack: Callable[[DataFrame], DataFrame], shards: range, shard_pieces: int
+) -> DataFrame:
+    """Pack the shards' under-filled bins together, and again while their pieces keep halving.
+
+    A pass is kept only if it saves bins. Each has new shard numbers, so bin ids stay distinct.
+    """
+    settled, earlier, bins = [], math.inf, F.count_if(F.col("bin_offset") == 0)
+    placed = materialize(placed)
+    while len(shards) > 1:
+        loose = placed.where("loose")
+        n_pieces, n_bins = loose.agg(F.count("*"), bins).first()
+        if n_bins < 2 or 2 * n_pieces > earlier:
+            break
+        shards = range(shards.stop, shards.stop + n_pieces // shard_pieces + 1)
+        repacked = materialize(pack(_deal_by_source(loose, shards, shard_pieces)))
+        if repacked.agg(bins).first()[0] >= n_bins:
+            break
+        settled.append(placed.where(~F.col("loose")))
+        placed, earlier = repacked, n_pieces
+    return functools.reduce(DataFrame.union, settled, placed)
+
+
 def pack_documents(
     docs: DataFrame,
     capacity: int = CAPACITY,
@@ -109,21 +170,12 @@ def pack_documents(
     )
     total = items.agg(F.sum(F.col("copies") * (quotient("size", F.lit(capacity)) + 1))).first()[0]
     shards = (total or 0) // shard_pieces + 1
-    pieces = _pieces(items, capacity, shard_pieces)
-
-    def pack_shard(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        order = [("length", "descending"), *((name, "ascending") for name in _TIE_BREAKS)]
-        shard = shard.drop_columns("shard").sort_by(order)
-        wanted = zip(*(shard[name].to_pylist() for name in ("length", "source", "cluster")))
-        places = list(best_fit((piece for piece in wanted if piece[0]), capacity, max_sources))
-        first_bin, unplaced = key[0].as_py() << 32, [None] * (len(shard) - len(places))
-        bins = pa.array([first_bin + number for number, _ in places] + unplaced, pa.int64())
-        offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
-        return shard.append_column("bin_id", bins).append_column("bin_offset", offsets)
-
-    placed = StructType([*pieces.schema]).add("bin_id", "long").add("bin_offset", "long")
     shard = F.pmod(F.xxhash64(*_TIE_BREAKS), F.lit(shards))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack_shard, placed)
+    pack = functools.partial(_pack_shards, capacity=capacity, max_sources=max_sources)
+    placed = pack(_pieces(items, capacity, shard_pieces).withColumn("shard", shard))
+    if shards > 1:
+        placed = _repack(placed, pack, range(shards), shard_pieces)
+    return placed.drop("loose")
 
 
 def sequence_texts(

@@ -87,6 +87,20 @@ def test_sequences_hold_every_word_once_whatever_the_layout(spark):
     )
 
 
+@pytest.mark.parametrize(("sources", "capacity"), [(150, 32), (1, 1000)])
+def test_under_filled_bins_of_different_shards_are_packed_together(spark, sources, capacity):
+    # Many small sources, or a few short texts among those that fill a bin alone.
+    lengths = [1] * 1200 if sources > 1 else [1] * 50 + [capacity] * 500
+    rows = [(n, f"s{n % sources}", "w " * length) for n, length in enumerate(lengths)]
+    docs = frame(spark, SOURCED, [*rows, (-1, None, None)])
+    pieces = records(pack_documents(docs, capacity, cluster=F.col("doc_id"), shard_pieces=200))
+    assert sorted((piece["doc_id"], piece["length"]) for piece in pieces) == [
+        (-1, 0),
+        *enumerate(lengths),
+    ]
+    assert assert_sound(pieces, capacity, 4) <= sum(lengths) // capacity + 3
+
+
 def test_odd_rows(spark):
     rows = [*[(1, "a", "same")] * 30, (2, None, None), (3, "a", ""), (None, None, "w " * 10_003)]
     docs = with_clashes(frame(spark, SOURCED, rows), "cluster", "size", "copy", "shard", "bin_id")
