@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carryrisk.operators.feeds import latest
 from carryrisk.operators.joins import broadcast_if_small, group_join
+from carryrisk.sizing import tasks_for_bytes
 from carryrisk.sources.versions import (
     CHANGES,
     FULL,
@@ -95,12 +97,16 @@ class KeyedTable:
         hashed = F.xxhash64(F.col(leading.name).cast(leading.dataType))
         return F.pmod(hashed, F.lit(buckets)).cast("int")
 
-    def _write(self, flagged: DataFrame, version: Version) -> Version:
+    def _write(self, flagged: DataFrame, version: Version, tasks: int = 1) -> Version:
+        """Write a version. If it has buckets, each is shared out by whole key among ``tasks``."""
         rows = flagged.where(~F.col(_REMOVED)).drop(_REMOVED) if version.kind == FULL else flagged
         if version.buckets == 1:
             return write_version(rows, version)
         dealt = rows.withColumn(_BUCKET, self._bucket(rows, version.buckets))
-        return write_version(dealt.repartitionById(version.buckets, _BUCKET), version, [_BUCKET])
+        shares = math.ceil(tasks / version.buckets)
+        task = F.col(_BUCKET) * shares + F.pmod(F.hash(*self.key), F.lit(shares))
+        dealt = dealt.repartitionById(version.buckets * shares, task)
+        return write_version(dealt, version, [_BUCKET])
 
     def _fold_if_due(self, versions: list[Version]) -> None:
         size = functools.cache(functools.partial(stored_bytes, self.spark))
@@ -112,13 +118,14 @@ class KeyedTable:
         unsplit = [at for at, v in enumerate(versions) if v.buckets == 1 and size(v) > limit]
         if not (folded := versions[min([start, *unsplit]) :]):
             return
-        rows = self._combine(folded)
+        rows, folded_bytes = self._combine(folded), sum(map(size, folded))
         # Counts are powers of two, so a key's bucket in a large folder gives that in a small one.
-        buckets = min(1 << (sum(map(size, folded)) // limit).bit_length(), _MAX_BUCKETS)
+        buckets = min(1 << (folded_bytes // limit).bit_length(), _MAX_BUCKETS)
         if buckets > 1 and rows.where(~F.col(_REMOVED)).isEmpty():
             buckets = 1
         oldest, number = folded[0], folded[-1].number
-        self._write(rows, new_version(self.folder, number, oldest.kind, oldest.first, buckets))
+        version = new_version(self.folder, number, oldest.kind, oldest.first, buckets)
+        self._write(rows, version, tasks_for_bytes(self.spark, folded_bytes))
 
     def _combine(self, versions: list[Version], matching: DataFrame | None = None) -> DataFrame:
         """The last row of each wanted key in these versions, flagged if it is a removal."""
