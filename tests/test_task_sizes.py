@@ -4,10 +4,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from carryrisk.plans import losses_sql
 from carryrisk.sizing import TASK_SETTING
 from carryrisk.sources.keyed_table import BUCKET_SETTING, KeyedTable
 from carryrisk.sources.versions import live_versions
-from tests.support import tuples
+from carryrisk.streaming.scores import track_portfolio_loss
+from tests.support import assert_matches_sql, tuples, write_tables
 
 
 def rows_per_file(spark, folder):
@@ -27,3 +29,14 @@ def test_a_bucket_is_written_by_many_tasks_even_for_one_leading_key(spark, confi
     assert max(rows_per_file(spark, tmp_path)) < 45_000 / 15
     assert tuples(table.read()) == tuples(rows)
     assert table.read(matching=spark.range(2).toDF("series_id")).count() == 15_001
+
+
+def test_a_large_score_feed_is_stored_by_many_tasks(spark, configure, tmp_path):
+    configure({BUCKET_SETTING: "100000", TASK_SETTING: "10000"})
+    loans = [(n, n % 3, 1, 100.0 + n, 1.0, 1.0, 1, 700, 0) for n in range(500)]
+    scores = [(n, n % 2, n // 2, n / 12_007, "2025-01-01") for n in range(12_000)]
+    data_dir = write_tables(tmp_path / "in", loans=loans, pd_scores=scores)
+    losses = track_portfolio_loss(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(losses, data_dir, losses_sql.STREAM_PORTFOLIO_LOSS)
+    written = rows_per_file(spark, tmp_path / "out" / "current_scores")
+    assert sum(written) == 12_000 and max(written) < 12_000 / 8
