@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carryrisk.functions.dates import month_end_calendar
+from carryrisk.functions.dates import count_month_ends, month_end, month_end_calendar, month_number
 from carryrisk.functions.numbers import MONEY, is_complete, total
-from carryrisk.operators.feeds import INJECT
+from carryrisk.operators.feeds import CURVE_KEY, INJECT
 from carryrisk.operators.legs import (
     as_movements,
     daily_movements,
@@ -15,8 +15,10 @@ from carryrisk.operators.legs import (
     lookup_prices,
     net_volume,
     storage_period,
+    with_terms,
 )
 from carryrisk.operators.valuation import handling_fees
+from carryrisk.sizing import tasks_for_tables
 
 
 def leg_cash_flows(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
@@ -36,11 +38,14 @@ def leg_cash_flows(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> D
     )
 
 
+def _with_periods(movements: DataFrame, contracts: DataFrame) -> DataFrame:
+    return contracts.join(movements.groupBy("contract_id").agg(*storage_period()), "contract_id")
+
+
 def _rent_dates(movements: DataFrame, contracts: DataFrame) -> DataFrame:
     """The contract's terms once per ``month_end`` that it owes rent on, with ``months_before``."""
-    periods = movements.groupBy("contract_id").agg(*storage_period())
     calendar = month_end_calendar("first_injection", "last_withdrawal")
-    return contracts.join(periods, "contract_id").select(
+    return _with_periods(movements, contracts).select(
         "*", F.posexplode(calendar).alias("months_before", "month_end")
     )
 
@@ -60,31 +65,87 @@ def rent_calendar(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def _rent_changes(movements: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per series and ``month``, the change in the paying ``tenants`` and in their ``rent``."""
+    first = month_number("first_injection")
+    months = count_month_ends("first_injection", "last_withdrawal")
+    ends = F.stack(F.lit(2), first, F.lit(1), first + months, F.lit(-1)).alias("month", "sign")
+    return (
+        _with_periods(movements, contracts)
+        .select("series_id", "monthly_rent", months.alias("months"), ends)
+        .where(F.col("months") > 0)
+        .groupBy("series_id", "month")
+        .agg(
+            F.sum("sign").alias("tenants"),
+            F.sum(F.col("sign") * F.col("monthly_rent")).alias("rent"),
+        )
+    )
+
+
+def _daily_trades(movements: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per series and day, the ``legs`` of all its contracts with their ``volume`` and ``fees``."""
+    amounts = {"legs": leg_count(), "volume": net_volume(), "fees": handling_fees()}
+    return (
+        with_terms(movements, contracts)
+        .groupBy("series_id", F.col("leg_date").alias("price_date"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumn("month", month_number("price_date"))
+    )
+
+
+def _monthly_totals(entries: DataFrame) -> DataFrame:
+    """Sum daily trades and rent changes by month; the curve's rows only lend their day a price."""
+    amounts = {name: F.col(name) for name in ("legs", "volume", "fees", "tenants", "rent")}
+    amounts["unpriced_legs"] = F.when(F.col("price").isNull(), F.col("legs"))
+    amounts["trading_cash"] = -F.col("volume") * F.col("price")
+    return (
+        entries.withColumn("price", F.max("price").over(Window.partitionBy(*CURVE_KEY)))
+        .where(F.col("month").isNotNull())
+        .groupBy("series_id", "month")
+        .agg(*(total(amount).alias(name) for name, amount in amounts.items()))
+    )
+
+
 def monthly_cash_flow(legs: DataFrame, contracts: DataFrame, curve: DataFrame) -> DataFrame:
-    """Per series and month with a leg or rent: trading cash, fees, rent and the closing stock."""
+    """Per series and month with a leg or rent: trading cash, fees, rent and the closing stock.
+
+    Trades are summed per series and day, and a contract's rent enters only where it starts and
+    stops. A series is then no longer than the calendar, and is finished in one task.
+    """
     contracts = contracts.where(F.col("series_id").isNotNull())
     movements = daily_movements(legs.where(is_complete(["contract_id", "leg_date"])))
-    trades = lookup_prices(movements, contracts, curve).select(
-        "series_id",
-        F.last_day("leg_date").alias("month_end"),
-        F.when(F.col("price").isNull(), leg_count()).alias("unpriced_legs"),
-        (-net_volume() * F.col("price")).alias("trading_cash"),
-        handling_fees().alias("fees"),
-        net_volume().alias("volume"),
+    entries = (
+        _daily_trades(movements, contracts)
+        .unionByName(_rent_changes(movements, contracts), allowMissingColumns=True)
+        .unionByName(curve.select(*CURVE_KEY, "price"), allowMissingColumns=True)
+        .repartition(tasks_for_tables(legs, curve), "series_id")
     )
-    rents = _rent_dates(movements, contracts).select(
-        "series_id", "month_end", F.col("monthly_rent").alias("rent")
+    so_far, month = Window.partitionBy("series_id").orderBy("month"), F.col("month")
+    # Rent runs on through the months in which nothing else happens.
+    is_let = F.sum("tenants").over(so_far) > 0
+    quiet_months = F.when(is_let, F.lead(month).over(so_far) - month - 1)
+    balances = _monthly_totals(entries).withColumns(
+        {
+            "rent": F.sum("rent").over(so_far).cast(MONEY),
+            "stock": F.sum("volume").over(so_far),
+            "quiet_months": F.coalesce(quiet_months, F.when(F.col("legs") > 0, 0)),
+        }
     )
-    so_far = Window.partitionBy("series_id").orderBy("month_end")
+
+    def booked(name: str) -> Column:
+        return F.when(F.col("later") == 0, F.col(name)).otherwise(0)
+
     return (
-        trades.unionByName(rents, allowMissingColumns=True)
-        .groupBy("series_id", "month_end")
-        .agg(
-            total("unpriced_legs").alias("unpriced_legs"),
-            *[total(name).cast(MONEY).alias(name) for name in ("trading_cash", "fees", "rent")],
-            total("volume").alias("volume"),
+        balances.withColumn("later", F.explode(F.sequence(F.lit(0), "quiet_months")))
+        .withColumns({name: booked(name).cast(MONEY) for name in ("trading_cash", "fees")})
+        .select(
+            "series_id",
+            month_end(month + F.col("later")).alias("month_end"),
+            booked("unpriced_legs").alias("unpriced_legs"),
+            "trading_cash",
+            "fees",
+            "rent",
+            (F.col("trading_cash") - F.col("fees") - F.col("rent")).alias("net_cash"),
+            "stock",
         )
-        .withColumn("net_cash", F.col("trading_cash") - F.col("fees") - F.col("rent"))
-        .withColumn("stock", F.sum("volume").over(so_far))
-        .drop("volume")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TASK_SETTING = "spark.carryrisk.taskBytes"
 
@@ -17,3 +17,20 @@ def tasks_for_bytes(spark: SparkSession, stored_bytes: int) -> int:
     """Enough tasks to use every core, and to give none more than its share of Parquet bytes."""
     share = int(spark.conf.get(TASK_SETTING, str(8 << 20)))
     return max(spark.sparkContext.defaultParallelism, math.ceil(stored_bytes / share))
+
+
+def tasks_for_tables(*tables: DataFrame) -> int:
+    """The tasks for the files behind the tables, which are not read for this.
+
+    If some rows do not come from files, the session's shuffle partitions are the least.
+    """
+    spark, size, fewest = tables[0].sparkSession, 0, 1
+    for table in tables:
+        sources = table._jdf.queryExecution().analyzed().collectLeaves()
+        for source in map(sources.apply, range(sources.size())):
+            relation = source.relation() if source.nodeName() == "LogicalRelation" else source
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                size += relation.sizeInBytes()
+            else:
+                fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(fewest, tasks_for_bytes(spark, size))
