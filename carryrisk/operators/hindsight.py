@@ -3,7 +3,8 @@
 Every contract has a curve of its own, but no curve is built per contract. A trend, a seasonal term
 and a day's price all follow from a few sums, and each quote changes those sums by a known amount.
 Quotes and bookings are therefore put on one time line per series, and exact running sums give each
-booking the state of its moment. A busy series is summed across many tasks.
+booking the state of its moment. A busy series is cut into periods that each open with the curve as
+it then stood, so it is summed across many tasks.
 """
 
 from __future__ import annotations
@@ -13,25 +14,18 @@ from pyspark.sql import functions as F
 
 from carryrisk.functions.dates import month_number
 from carryrisk.functions.numbers import PRICE
-from carryrisk.operators.feeds import CURVE_KEY, has_valid_side, latest, priced_quotes
+from carryrisk.operators.feeds import has_valid_side, latest, priced_quotes
+from carryrisk.operators.joins import group_join
 from carryrisk.operators.legs import as_movements, with_terms
-from carryrisk.operators.ordering import sort_groups, with_running_sums
+from carryrisk.sizing import tasks_for_tables
+from carryrisk.workspace import materialize
 
+PERIOD_ROWS = 100_000
+_SAMPLES_PER_PERIOD = 32
 _MOVEMENT = ("contract_id", "day", "injections", "withdrawals")
-_SERIES, _SEASON, _DAY = range(3)
-
-
-def _curve_changes(quotes: DataFrame) -> DataFrame:
-    """What each publication adds to its curve's ``points`` and to the price of its ``day``."""
-    standing = latest(priced_quotes(quotes), [*CURVE_KEY, "published_at"], ["quote_id"])
-    revisions = sort_groups(standing, ["published_at"], CURVE_KEY).with_neighbours("price", "price")
-    return revisions.rows().select(
-        "series_id",
-        F.col("price_date").alias("day"),
-        F.col("published_at").alias("moment"),
-        F.col("previous_price").isNull().cast("long").alias("points"),
-        (F.col("price") - F.zeroifnull("previous_price")).alias("rise"),
-    )
+_PERIOD = ("series_id", "period")
+# A quote has no contract, so it comes before a booking of the same moment.
+_PLACE = ("moment", "contract_id")
 
 
 def _bookings(legs: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -46,24 +40,94 @@ def _bookings(legs: DataFrame, contracts: DataFrame) -> DataFrame:
     return with_terms(movements, contracts.select("contract_id", "series_id"))
 
 
-def _sums_when_booked(changes: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Per movement, the sums over its ``series``, its ``season`` and its own ``point``."""
-    parts = F.array(F.lit(0), F.month("day"), F.unix_date("day"))
-    timeline = changes.unionByName(bookings, allowMissingColumns=True).select(
-        "*", F.posexplode(parts).alias("scope", "part")
+def _period_cuts(events: DataFrame, period_rows: int) -> DataFrame:
+    """For each busy series, its ``cuts``: ascending places, about ``period_rows`` apart."""
+    sample = events.select("series_id", F.struct(*_PLACE).alias("place")).sample(
+        min(1.0, _SAMPLES_PER_PERIOD / period_rows), seed=0
+    )
+    number = F.row_number().over(Window.partitionBy("series_id").orderBy("place"))
+    return (
+        sample.withColumn("number", number)
+        .where(F.col("number") % min(_SAMPLES_PER_PERIOD, period_rows) == 0)
+        .groupBy("series_id")
+        .agg(F.sort_array(F.collect_set("place")).alias("cuts"))
+    )
+
+
+def _with_period(events: DataFrame, cuts: DataFrame, most_cuts: int) -> DataFrame:
+    """Add each event's ``period`` and its series' ``last_period``, both 0 unless that is busy."""
+    period = F.col("period")
+    placed = group_join(events, F.broadcast(cuts), ["series_id"]).withColumn("period", F.lit(0))
+    # A binary search with one projection per step, since Spark would not compile a lambda.
+    for bit in reversed(range(most_cuts.bit_length())):
+        is_past = F.get("cuts", period + ((1 << bit) - 1)) <= F.struct(*_PLACE)
+        placed = placed.withColumn("period", period + F.when(is_past, 1 << bit).otherwise(0))
+    return placed.withColumn("last_period", F.zeroifnull(F.array_size("cuts"))).drop("cuts")
+
+
+def _carried_quotes(quotes: DataFrame) -> DataFrame:
+    """For every period, each day's last quote from before it, and each day's last quote of all."""
+    closing = latest(quotes, [*_PERIOD, "day"], ["moment", "quote_id"])
+    revised_in = F.lead("period").over(Window.partitionBy("series_id", "day").orderBy("period"))
+    first = F.when(F.col("revised_in").isNull(), 0).otherwise(F.col("period") + 1)
+    periods = F.sequence(first, F.coalesce("revised_in", "last_period"))
+    return (
+        closing.withColumn("revised_in", revised_in)
+        .withColumn("period", F.explode(periods))
+        .drop("revised_in")
     )
-    points, rise, month = F.zeroifnull("points"), F.zeroifnull("rise"), month_number("day")
+
+
+def _timeline(quotes: DataFrame, bookings: DataFrame, period_rows: int) -> DataFrame:
+    """Quotes and bookings in periods, each of which holds all the quotes that its bookings need."""
+    events = quotes.unionByName(bookings, allowMissingColumns=True)
+    cuts = materialize(_period_cuts(events, period_rows))
+    (most_cuts,) = cuts.select(F.max(F.array_size("cuts"))).first()
+    if not most_cuts:
+        return events.withColumn("period", F.lit(0))
+    quotes = quotes.withColumn("contract_id", F.lit(None).cast(dict(events.dtypes)["contract_id"]))
+    quotes, bookings = (_with_period(rows, cuts, most_cuts) for rows in (quotes, bookings))
+    is_busy = F.col("last_period") > 0
+    # No cut can part the quotes of one moment, so only each day's last is kept.
+    busy = latest(quotes.where(is_busy), [*_PERIOD, "day", "moment"], ["quote_id"])
+    needed = quotes.where(~is_busy).unionByName(busy).unionByName(_carried_quotes(busy))
+    return needed.unionByName(bookings, allowMissingColumns=True).drop("last_period")
+
+
+def _with_day_prices(timeline: DataFrame) -> DataFrame:
+    """Add the price that each event's day had just before it, and the one that it ends with."""
+    day = Window.partitionBy(*_PERIOD, "day").orderBy(*_PLACE, "quote_id", "price")
+    price, start = F.last("price", ignorenulls=True), Window.unboundedPreceding
+    return timeline.withColumns(
+        {
+            "known_price": price.over(day.rowsBetween(start, -1)),
+            "final_price": price.over(day.rowsBetween(start, Window.unboundedFollowing)),
+        }
+    )
+
+
+def _sums_when_booked(priced: DataFrame) -> DataFrame:
+    """Per movement, the sums over the known points of its ``series`` and of its ``season``."""
+    points, rise, month = F.col("points"), F.col("rise"), F.col("month")
     sums = {"n": points, "x": points * month, "xx": points * month * month}
     sums |= {"y": rise, "xy": rise * month}
-    # A quote has no contract, so it comes before a booking of the same moment.
-    order, by = ["moment", "contract_id", "day"], ["series_id", "scope", "part"]
-    state = F.struct(*(F.col(f"running_{name}").alias(name) for name in sums), "total_n", "total_y")
-    scopes = {"series": _SERIES, "season": _SEASON, "point": _DAY}
+
+    def so_far(names: tuple[str, ...], *by: str) -> Column:
+        in_order = Window.partitionBy(*_PERIOD, *by).orderBy(*_PLACE)
+        window = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.struct(*(F.sum(sums[name]).over(window).alias(name) for name in names))
+
+    changes = {
+        "points": (F.col("price").isNotNull() & F.col("known_price").isNull()).cast("long"),
+        "rise": F.zeroifnull(F.col("price") - F.zeroifnull("known_price")),
+        "month": month_number("day"),
+        "month_of_year": F.month("day"),
+    }
     return (
-        with_running_sums(timeline, order, sums, by)
+        priced.withColumns(changes)
+        .withColumn("season", so_far(("n", "x", "y"), "month_of_year"))
+        .withColumn("series", so_far(tuple(sums)))
         .where(F.col("contract_id").isNotNull())
-        .groupBy(*_MOVEMENT)
-        .agg(*(F.max(F.when(F.col("scope") == n, state)).alias(name) for name, n in scopes.items()))
     )
 
 
@@ -72,23 +136,33 @@ def _forecast() -> Column:
     n, x, xx, y, xy = (F.col(f"series.{name}") for name in ("n", "x", "xx", "y", "xy"))
     n, x = n.cast("decimal(20,0)"), x.cast("decimal(20,0)")
     slope = F.try_divide((n * xy - x * y).cast("double"), (n * xx - x * x).cast("double"))
-    anchor = F.when(F.col("season.n") > 0, F.col("season")).otherwise(F.col("series"))
+    season, series = F.col("season"), F.col("series")
+    anchor = {s: F.when(season["n"] > 0, season[s]).otherwise(series[s]) for s in "nxy"}
     mean_month, mean_price = (F.try_divide(anchor[s].cast("double"), anchor["n"]) for s in "xy")
     return mean_price + slope * (month_number("day") - mean_month)
 
 
-def price_as_booked(legs: DataFrame, contracts: DataFrame, quotes: DataFrame) -> DataFrame:
+def price_as_booked(
+    legs: DataFrame, contracts: DataFrame, quotes: DataFrame, period_rows: int = PERIOD_ROWS
+) -> DataFrame:
     """Each movement of the leg feed with its final ``price`` and the ``expected_price``.
 
     That is the day's price as known when the contract was first booked, or else the forecast
-    from the ``known_points`` of that moment. Later quotes never affect it.
+    from the ``known_points`` of that moment. Later quotes never affect it. ``period_rows`` sizes
+    the pieces of a busy series, and has no bearing on the result.
     """
-    sums = _sums_when_booked(_curve_changes(quotes), _bookings(legs, contracts))
-    point = F.col("point")
-    expected = F.when(point["n"] > 0, point["y"].cast("double")).otherwise(_forecast())
-    return sums.select(
-        *_MOVEMENT,
-        F.col("series.n").alias("known_points"),
-        expected.alias("expected_price"),
-        F.when(point["total_n"] > 0, point["total_y"].cast(PRICE)).alias("price"),
-    ).withColumnRenamed("day", "leg_date")
+    names = {"price_date": "day", "published_at": "moment"}
+    published = priced_quotes(quotes).withColumnsRenamed(names)
+    timeline = _timeline(published, materialize(_bookings(legs, contracts)), period_rows)
+    # A task holds its rows in three orders at once, so it gets half the usual share.
+    periods = timeline.repartition(2 * tasks_for_tables(legs, quotes), *_PERIOD)
+    return (
+        _sums_when_booked(_with_day_prices(periods))
+        .select(
+            *_MOVEMENT,
+            F.col("series.n").alias("known_points"),
+            F.coalesce(F.col("known_price").cast("double"), _forecast()).alias("expected_price"),
+            F.col("final_price").cast(PRICE).alias("price"),
+        )
+        .withColumnRenamed("day", "leg_date")
+    )
