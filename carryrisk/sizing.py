@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_SETTING = "spark.carryrisk.taskBytes"
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 def tasks_for_bytes(spark: SparkSession, stored_bytes: int) -> int:
@@ -34,3 +35,17 @@ def tasks_for_tables(*tables: DataFrame) -> int:
             else:
                 fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(fewest, tasks_for_bytes(spark, size))
+
+
+def size_batch_shuffles(batch: DataFrame, joined_bytes: int) -> None:
+    """Size the shuffles that start from a micro-batch to its files and the tables that it joins.
+
+    Adaptive execution merges partitions that prove small, but adds none if all are large. Unlike
+    a repartition, a setting keeps the map-side step of an aggregate. It is made in the stream's
+    own copy of the session, so the caller's other work is not affected.
+    """
+    spark = batch.sparkSession
+    size = batch._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    tasks = tasks_for_bytes(spark, joined_bytes + (size if size < _UNKNOWN_SIZE else 0))
+    fewest = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", max(fewest, tasks))

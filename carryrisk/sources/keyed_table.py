@@ -64,6 +64,10 @@ class KeyedTable:
         last = self.last_batch()
         return last is not None and last >= batch
 
+    def size(self) -> int:
+        """The bytes of the files that hold the current rows."""
+        return sum(stored_bytes(self.spark, v) for v in live_versions(self.spark, self.folder))
+
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows`` as the opening batch, unless the table already exists."""
         if not self.holds(OPENING_BATCH):

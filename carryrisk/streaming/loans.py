@@ -49,8 +49,8 @@ def track_rating_exposure(
         book.upsert(batch, changes.drop("previous"))
 
     count_in(opening_states(loans).withColumn("sign", F.lit(1)), OPENING_BATCH)
-    feed = stream_table(spark, input_dir, "loan_updates", pace.files_per_batch)
-    totals = run_stream(feed.drop("received_at"), apply_batch, exposure, pace)
+    feed = stream_table(spark, input_dir, "loan_updates", pace.files_per_batch).drop("received_at")
+    totals = run_stream(feed, apply_batch, exposure, pace, joined_bytes=book.size)
     return totals.select(*exposure.key, "open_loans", "defaults", "exposure")
 
 

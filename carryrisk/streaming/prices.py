@@ -25,4 +25,4 @@ def track_price_trends(
         trends.upsert(batch, fits.select("series_id", "points", "last_date", "last_price", "slope"))
 
     feed = stream_table(spark, input_dir, "price_quotes", pace.files_per_batch)
-    return run_stream(priced_quotes(feed), apply_batch, trends, pace)
+    return run_stream(priced_quotes(feed), apply_batch, trends, pace, joined_bytes=curve.size)

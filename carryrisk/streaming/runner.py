@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carryrisk.sizing import size_batch_shuffles
 from carryrisk.sources.keyed_table import OPENING_BATCH, KeyedTable
 from carryrisk.workspace import materialize
 
@@ -80,15 +81,20 @@ def run_stream(
     result: KeyedTable,
     pace: Pace,
     once_per: str | None = None,
+    joined_bytes: Callable[[], int] | None = None,
 ) -> DataFrame:
     """Call ``apply_batch(rows, number)`` for each micro-batch, then read the table that it keeps.
 
     If ``once_per`` names an id column, a batch holds one row for each id that no earlier one held.
-    The stream's progress is stored with the table, so the two cannot be mixed up.
+    If ``joined_bytes`` gives the size of the tables that a batch is joined to, its shuffles follow
+    that and its own size. The stream's progress is stored with the table, so the two cannot be
+    mixed up.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if joined_bytes:
+            size_batch_shuffles(batch, joined_bytes())
         delivered = _first_deliveries(batch, once_per) if once_per else batch
         apply_batch(delivered, OPENING_BATCH + 1 + batch_id)
 

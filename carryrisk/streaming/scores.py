@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carryrisk.functions.credit import classify
+from carryrisk.functions.numbers import total
 from carryrisk.operators.feeds import SCORE_ORDER, valid_scores
 from carryrisk.operators.joins import broadcast_if_small
 from carryrisk.operators.loss import expected_loss
 from carryrisk.operators.monitoring import daily_score_counts
 from carryrisk.sources.keyed_table import KeyedTable, newer_rows
-from carryrisk.sources.tables import stream_table
+from carryrisk.sources.tables import stream_table, table_files
 from carryrisk.streaming.runner import Pace, run_stream
 from carryrisk.streaming.standing import standing_table
 from carryrisk.streaming.totals import add_to_totals, signed_amount, signed_rows, summed_amount
@@ -23,6 +24,7 @@ def track_portfolio_loss(
 ) -> DataFrame:
     """Keep ``portfolio_loss`` per model and portfolio current; a rescore replaces the old score."""
     loans_of = standing_table(spark, input_dir, "loans", "customer_id", output_dir)
+    [loan_bytes] = table_files(spark, input_dir, "loans").select(total("length")).first()
     current = KeyedTable(spark, f"{output_dir}/current_scores", ["customer_id", "model_id"])
     losses = KeyedTable(spark, f"{output_dir}/portfolio_loss", ["model_id", "portfolio_id"])
 
@@ -30,7 +32,8 @@ def track_portfolio_loss(
         # The scores are written last: until then, a replay finds the same changes again.
         changes = materialize(newer_rows(current, scores, SCORE_ORDER))
         loans = loans_of(changes.select("customer_id"))
-        scored = expected_loss(loans.join(broadcast_if_small(signed_rows(changes)), "customer_id"))
+        # A join runs in the session of its left side, and the batch's has the sized shuffles.
+        scored = expected_loss(broadcast_if_small(signed_rows(changes)).join(loans, "customer_id"))
         additions = scored.where(F.col("expected_loss").isNotNull()).select(
             *losses.key,
             F.col("sign").alias("scored_loans"),
@@ -42,7 +45,9 @@ def track_portfolio_loss(
 
     feed = stream_table(spark, input_dir, "pd_scores", pace.files_per_batch)
     calls = valid_scores(feed).withColumn("flagged", classify())
-    totals = run_stream(calls, apply_batch, losses, pace)
+    totals = run_stream(
+        calls, apply_batch, losses, pace, joined_bytes=lambda: loan_bytes + current.size()
+    )
     return totals.select(*losses.key, "scored_loans", "flagged_loans", "expected_loss")
 
 

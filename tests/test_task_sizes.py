@@ -1,15 +1,21 @@
 """Steps whose tasks must stay small however large the tables grow."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from carryrisk.plans import losses_sql
 from carryrisk.sizing import TASK_SETTING
 from carryrisk.sources.keyed_table import BUCKET_SETTING, KeyedTable
 from carryrisk.sources.versions import live_versions
+from carryrisk.streaming.loans import track_rating_exposure
+from carryrisk.streaming.prices import track_price_trends
 from carryrisk.streaming.scores import track_portfolio_loss
-from tests.support import assert_matches_sql, tuples, write_tables
+from carryrisk.streaming.totals import add_to_totals
+from tests.support import add_file, assert_matches_sql, tuples, write_tables
 
 
 def rows_per_file(spark, folder):
@@ -40,3 +46,49 @@ def test_a_large_score_feed_is_stored_by_many_tasks(spark, configure, tmp_path):
     assert_matches_sql(losses, data_dir, losses_sql.STREAM_PORTFOLIO_LOSS)
     written = rows_per_file(spark, tmp_path / "out" / "current_scores")
     assert sum(written) == 12_000 and max(written) < 12_000 / 8
+
+
+@pytest.fixture
+def too_few_partitions(configure):
+    """A session whose two shuffle partitions are far too few for some thousand rows."""
+    configure(
+        {
+            TASK_SETTING: "5000",
+            "spark.sql.shuffle.partitions": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1000",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+
+
+DAY, LOAN = "2025-01-31", (1, 1, 100.0, 1.0, 1.0, 1, 700, 0)
+
+
+@pytest.mark.usefixtures("too_few_partitions")
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "row"),
+    [
+        (track_portfolio_loss, "pd_scores", "current_scores", lambda n: (n, 1, n, 0.5, DAY)),
+        (track_price_trends, "price_quotes", "curve", lambda n: (n, n, DAY, 9, DAY, DAY)),
+        (track_rating_exposure, "loan_updates", "book", lambda n: (n, n, *LOAN, False, DAY, DAY)),
+    ],
+)
+def test_a_large_micro_batch_is_merged_by_many_tasks(spark, tmp_path, job, feed, table, row):
+    data_dir = write_tables(tmp_path / "in", **{feed: [row(n) for n in range(12_000)]})
+    job(spark, data_dir, str(tmp_path))
+    newest = live_versions(spark, str(tmp_path / table))[-1]
+    written = [pq.read_metadata(path).num_rows for path in Path(newest.path).glob("*.parquet")]
+    assert sum(written) == 12_000 and max(written) < 12_000 / 8
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
+@pytest.mark.usefixtures("too_few_partitions")
+def test_a_small_micro_batch_is_joined_to_a_large_book_by_many_tasks(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", loans=[(n, *LOAN) for n in range(20_000)])
+    add_file(data_dir, "pd_scores", [(n, 1, n, 0.5, DAY) for n in range(200)])
+    with mock.patch("carryrisk.streaming.scores.add_to_totals", wraps=add_to_totals) as added:
+        losses = track_portfolio_loss(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(losses, data_dir, losses_sql.STREAM_PORTFOLIO_LOSS)
+    additions = added.call_args.args[2]
+    assert additions.select(F.spark_partition_id()).distinct().count() > 4
