@@ -12,7 +12,7 @@ from carryrisk.functions.credit import classify, is_labelled, loss_given_default
 from carryrisk.functions.numbers import is_complete
 from carryrisk.jobs.loading import load_loans
 from carryrisk.jobs.modelling import load_model
-from carryrisk.models.boosting import TREES
+from carryrisk.models.boosting import TREES, fits_at_once
 from carryrisk.models.recipes import STANDARD_RECIPES, Recipe, boosted_recipe
 from carryrisk.models.scoring import MODEL_TABLE, Model, model_inputs, score_pd, usable_rows
 from carryrisk.operators import metrics, roc
@@ -125,12 +125,14 @@ def compare_income_ratios(
     """Fit boosted trees with and without the income ratios, and show what changes for each loan.
 
     Both learn from the same loans: those with all eight inputs. Writes ``model_figures``, and
-    ``scored_book`` ranked by the expected loss with the ratios.
+    ``scored_book`` ranked by the expected loss with the ratios. The fits take turns if the
+    executors' memory cannot hold both.
     """
     recipes = [boosted_recipe(inputs, trees) for inputs in (FEATURES, FEATURES + RATIOS)]
     book = recipes[0].prepare(read_table(spark, input_dir, "loans"))
     book = book.where(is_complete(FEATURES + RATIOS))
-    base, with_ratios = side_by_side(spark, lambda recipe: recipe.fit(book), recipes)
+    at_once = fits_at_once(book.where(~F.col("is_test")), FEATURES + RATIOS)
+    base, with_ratios = side_by_side(spark, lambda recipe: recipe.fit(book), recipes, at_once)
     scored = score_pd(with_ratios, score_pd(base, book, "base_pd"), "ratio_pd")
     compared = materialize(
         scored.where(F.lit(base is not None)).select(

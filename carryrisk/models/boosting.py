@@ -17,6 +17,7 @@ from carryrisk.functions.credit import SEED
 from carryrisk.functions.literals import small_table
 from carryrisk.functions.numbers import is_complete
 from carryrisk.models.scoring import MODEL_TABLE, usable_rows
+from carryrisk.sizing import cache_bytes
 from carryrisk.sources.outputs import Outputs
 from carryrisk.workspace import materialize
 
@@ -32,6 +33,8 @@ _SETTINGS = {
 }
 # Each level of each tree is a pass over the rows, so tasks should be neither tiny nor huge.
 _FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 10_000, 2_000_000
+# MLlib caches each row's bins, its residual and its last three predictions as Java objects.
+_CACHED_BYTES_PER_ROW, _CACHED_BYTES_PER_INPUT = 220, 4
 
 
 def _assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -77,6 +80,16 @@ class BoostedModel:
         return cls(tuple(inputs), GBTClassificationModel.load(f"{outputs.folder}/{ensemble}"))
 
 
+def fits_at_once(train: DataFrame, inputs: Sequence[str]) -> int:
+    """How many fits on these rows the executors can hold in memory together; at least one.
+
+    More than that push each other's rows to disk, and read them back for every level of a tree.
+    """
+    row_bytes = _CACHED_BYTES_PER_ROW + _CACHED_BYTES_PER_INPUT * len(inputs)
+    fit_bytes = row_bytes * max(usable_rows(train, inputs).count(), 1)
+    return max(cache_bytes(train.sparkSession) // fit_bytes, 1)
+
+
 def fit_boosted_trees(
     train: DataFrame, inputs: Sequence[str], trees: int = TREES, key: str = "customer_id"
 ) -> BoostedModel | None:

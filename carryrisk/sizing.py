@@ -14,6 +14,17 @@ TASK_SETTING = "spark.carryrisk.taskBytes"
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def cache_bytes(spark: SparkSession) -> int:
+    """A lower bound on the memory in which the executors can cache rows.
+
+    On a cluster Spark lists the driver among them without saying which it is, so the largest is
+    left out. In a local session the driver is the only executor.
+    """
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = sorted(executor.totalOnHeapStorageMemory() for executor in executors)
+    return sum(sizes[:-1] or sizes)
+
+
 def tasks_for_bytes(spark: SparkSession, stored_bytes: int) -> int:
     """Enough tasks to use every core, and to give none more than its share of Parquet bytes."""
     share = int(spark.conf.get(TASK_SETTING, str(8 << 20)))

@@ -49,13 +49,15 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def side_by_side(spark: SparkSession, step: Callable, items: Iterable) -> list:
-    """``step(item)`` for each item, a few at a time.
+def side_by_side(
+    spark: SparkSession, step: Callable, items: Iterable, at_once: int = _CONCURRENT_STEPS
+) -> list:
+    """``step(item)`` for each item, ``at_once`` at a time.
 
     This suits steps made of small stages, each of which would leave the cluster nearly idle.
     """
     shared_folder(spark)
-    with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each wrapper takes its own copy of the job properties, which threads must not share.
         started = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [each.result() for each in started]

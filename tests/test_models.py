@@ -399,6 +399,28 @@ def test_income_ratios_change_probabilities_calls_and_losses(spark, sample_dir,
         assert expected[-1] > exact_auc(-test["fico_score"], labels) + 0.05
 
 
+def test_boosted_fits_take_turns_only_if_memory_cannot_hold_both(spark, sample_dir, tmp_path):
+    fit, events = Recipe.fit, []
+
+    def watched(recipe, book):
+        events.append("start")
+        model = fit(recipe, book)
+        events.append("end")
+        return model
+
+    def run():
+        events.clear()
+        with mock.patch.object(Recipe, "fit", watched):
+            return by_key(model_review.compare_income_ratios(spark, sample_dir, str(tmp_path), 2))
+
+    together = run()
+    assert events == ["start", "start", "end", "end"]
+    with mock.patch("carryrisk.models.boosting.cache_bytes", return_value=2_000_000):
+        in_turn = run()
+    assert events == ["start", "end", "start", "end"]
+    pd.testing.assert_frame_equal(in_turn, together, check_exact=True)
+
+
 def test_boosting_curve_ends_at_the_loss_of_the_whole_model(spark, loans_dir):
     loans, recipe = read_table(spark, loans_dir, "loans"), boosted_recipe(trees=6)
     curve = by_key(validation.boosting_curve(loans, recipe, every=2), "rounds")
