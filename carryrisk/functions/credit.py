@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -51,19 +52,21 @@ def is_probability(pd: Column | str = "pd") -> Column:
 
 
 def _draw(key: Column | str, seed: int) -> Column:
-    """32 well-mixed bits that depend on the key and the seed, and not on the partitioning."""
+    """Eight well-mixed hex digits that depend on the key and the seed, not on the partitioning."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.substring(digest, 1, 8)
 
 
 def is_held_out(share: float, key: Column | str = "customer_id", seed: int = SEED) -> Column:
     """Whether the key is in the test set of that share; smaller sets lie within larger ones."""
-    return _draw(key, seed) < share * 2**32
+    # Hex digits sort as their numbers do, and converting them costs as much as the digest.
+    last_draw = min(math.ceil(share * 2**32), 2**32) - 1
+    return _draw(key, seed) <= (f"{last_draw:08x}" if last_draw >= 0 else "")
 
 
 def fold_of(folds: int, key: Column | str = "customer_id", seed: int = SEED) -> Column:
     """The key's cross-validation fold, from 0."""
-    return (_draw(key, seed) % folds).cast("int")
+    return (F.conv(_draw(key, seed), 16, 10).cast("bigint") % folds).cast("int")
 
 
 def round_pd(pd: Column | str = "pd", digits: int = 2) -> Column:

@@ -56,10 +56,14 @@ def score_loan_files(
     """Score other lenders' loan files with all four models; write ``scored_book``.
 
     The first run fits the models on ``loans`` and saves them; later runs only load them. The
-    files never affect a model, and their bad records go to ``loan_quarantine``.
+    files never affect a model, so they are read meanwhile. Their bad records go to
+    ``loan_quarantine``.
     """
-    models = _saved_models(read_table(spark, input_dir, "loans"), output_dir, recipes)
-    book = model_inputs(load_loans(spark, input_dir, output_dir, files))
+    steps = [
+        lambda: _saved_models(read_table(spark, input_dir, "loans"), output_dir, recipes),
+        lambda: model_inputs(load_loans(spark, input_dir, output_dir, files)),
+    ]
+    models, book = side_by_side(spark, lambda step: step(), steps)
     scored = _stacked(recipes, [score_pd(model, book) for model in models])
     losses = expected_loss(scored, "raw_pd").select(
         "model_name", "customer_id", "raw_pd", "pd", "lgd", "expected_loss"

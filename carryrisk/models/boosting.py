@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +37,8 @@ _CACHED_BYTES_PER_ROW, _CACHED_BYTES_PER_INPUT = 220, 4
 
 
 def _assemble(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="_features", handleInvalid="keep")
-    return assembler.transform(rows)
+    values = [F.coalesce(F.col(name).cast("double"), F.lit(math.nan)) for name in inputs]
+    return rows.withColumn("_features", array_to_vector(F.array(*values)))
 
 
 @dataclass(frozen=True)

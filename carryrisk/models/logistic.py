@@ -56,8 +56,24 @@ class LogisticModel:
         return cls(weights.pop(INTERCEPT), weights)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch as one binary ``block``."""
+    for batch in batches:
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"block": [block.getvalue().to_pybytes()]})
+
+
+def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that :func:`_pack` was given."""
+    for blocks in packed:
+        for block in blocks["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
 def _scan(
-    rows: DataFrame,
+    blocks: DataFrame,
     units: Mapping[str, float],
     summarise: Callable[..., np.ndarray | float],
     trials: Sequence[tuple[np.ndarray, Sequence[int]]],
@@ -68,9 +84,9 @@ def _scan(
     emits one vector of sums.
     """
 
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_sums(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(())
-        for batch in batches:
+        for batch in _unpack(packed):
             values = np.array([batch[name].to_numpy() / unit for name, unit in units.items()])
             labels, folds = batch["is_default"].to_numpy(), batch["fold"].to_numpy()
             masks = [np.isin(folds, wanted) for _, wanted in trials]
@@ -80,13 +96,17 @@ def _scan(
             ]
         yield pa.record_batch({"place": np.arange(sums.size), "value": sums.ravel()})
 
-    totals = rows.mapInArrow(task_sums, "place bigint, value double").groupBy("place").sum("value")
+    by_task = blocks.mapInArrow(task_sums, "place bigint, value double")
+    totals = by_task.groupBy("place").sum("value")
     return np.reshape([value for _, value in sorted(totals.collect())], (len(trials), -1))
 
 
 class Training:
     """The usable rows in their folds, cached for as long as this context is open.
 
+    They are cached as whole Arrow batches. Spark would convert cached rows one by one for every
+    scan, which costs several times as much as the sums do.
+
     The search works on inputs in units of their typical size: the power of two nearest to the
     geometric mean, which a few extreme values hardly move.
     """
@@ -94,13 +114,14 @@ class Training:
     def __init__(self, rows: DataFrame, inputs: Sequence[str], fold: Column):
         self.inputs = list(inputs)
         self._rows = usable_rows(rows, inputs).select(*inputs, "is_default", fold.alias("fold"))
+        self._blocks = self._rows.mapInArrow(_pack, "block binary")
         self._outcomes = Counter()
         self._units = np.ones(len(inputs))
 
     def __enter__(self) -> Training:
         logs = [F.sum(F.log2(F.abs(F.col(name).cast("double")) + 1)) for name in self.inputs]
-        grouped = self._rows.persist().groupBy("fold", "is_default")
-        cells = grouped.agg(F.count("*"), *logs).collect()
+        rows = self._blocks.persist().mapInArrow(_unpack, self._rows.schema)
+        cells = rows.groupBy("fold", "is_default").agg(F.count("*"), *logs).collect()
         self._outcomes.update({(fold, label): count for fold, label, count, *_ in cells})
         if cells:
             exponents = np.sum([cell[3:] for cell in cells], axis=0) / self._outcomes.total()
@@ -108,10 +129,10 @@ class Training:
         return self
 
     def __exit__(self, *failure) -> None:
-        self._rows.unpersist()
+        self._blocks.unpersist()
 
     def _sums(self, summarise: Callable, trials: Sequence[tuple]) -> np.ndarray:
-        return _scan(self._rows, dict(zip(self.inputs, self._units)), summarise, trials)
+        return _scan(self._blocks, dict(zip(self.inputs, self._units)), summarise, trials)
 
     def count(self, folds: Sequence[int], labels: Sequence[int] = (0, 1)) -> int:
         """The rows in those folds with those outcomes."""

@@ -1,6 +1,7 @@
 """The default models against independent solvers and against held-out loans."""
 
 import hashlib
+import threading
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from carryrisk.functions.credit import is_held_out
 from carryrisk.jobs import model_review
 from carryrisk.jobs.modelling import boosted_losses, logistic_losses, rating_model, score_book
 from carryrisk.models import validation
@@ -20,6 +22,7 @@ from carryrisk.models.newton import loss_sums
 from carryrisk.models.recipes import (
     LOGISTIC,
     RATING_LOGISTIC,
+    RATING_ONLY,
     STANDARD_RECIPES,
     Recipe,
     boosted_recipe,
@@ -364,6 +367,50 @@ def test_loan_files_are_scored_by_models_that_are_fitted_once(spark, sample_dir,
         pd.testing.assert_frame_equal(run(), found)
 
 
+def test_loan_files_are_read_while_the_models_are_fitted(spark, awkward_dir, tmp_path):
+    load, both_started = model_review.load_loans, threading.Barrier(2, timeout=20)
+
+    def learn(train):
+        both_started.wait()
+        return RATING_ONLY.learn(train)
+
+    def watched_load(*arguments):
+        both_started.wait()
+        return load(*arguments)
+
+    recipe = Recipe(RATING_ONLY.name, RATING_ONLY.inputs, RATING_ONLY.test_share, learn)
+    with mock.patch.object(model_review, "load_loans", watched_load):
+        scored = model_review.score_loan_files(spark, awkward_dir, str(tmp_path), recipes=[recipe])
+    new = prepared(awkward_dir, loans_sql.LOAN_FILES_LOAD)
+    assert list(by_key(scored).index) == list(new.index)
+
+
+def test_logistic_fit_converts_each_loan_to_arrow_only_once(spark):
+    train = spark.range(0, 50_000, 1, 2).selectExpr(
+        "hash(id) / 1e9 AS a", "int(a > hash(id, 1) / 1e9) AS is_default"
+    )
+    map_in_arrow, rows_sent = type(train).mapInArrow, []
+
+    def counted(rows, *arguments):
+        rows_sent.append(rows.count())
+        return map_in_arrow(rows, *arguments)
+
+    with mock.patch.object(type(train), "mapInArrow", counted):
+        model = fit_logistic(train, ["a"])
+    assert 50_000 <= sum(rows_sent) < 50_500
+    assert_close(list(model.terms().values()), solve(train.toPandas(), ["a"]))
+
+
+def test_a_loan_is_held_out_only_by_shares_above_its_draw(spark):
+    draws = [int(hashlib.md5(f"123:{key}".encode()).hexdigest()[:8], 16) for key in range(300)]
+    edges = [min(draws), draws[0], max(draws)]
+    shares = [-1, 0, 1, 2, *[(edge + step) / 2**32 for edge in edges for step in (0, 0.5, 1)]]
+    keys = spark.range(-1, 300).selectExpr("nullif(id, -1) AS customer_id")
+    found = keys.withColumn("is_test", F.array(*map(is_held_out, shares)))
+    expected = [(key, [draw < share * 2**32 for share in shares]) for key, draw in enumerate(draws)]
+    assert tuples(found) == [(None, [None] * len(shares)), *expected]
+
+
 def test_holdout_review_lists_the_test_loans_of_each_model(spark, awkward_dir, tmp_path):
     review = model_review.review_holdout(spark, awkward_dir, str(tmp_path), QUICK_RECIPES)
     found, book = by_key(review, ["model_name", "customer_id"]), prepared(awkward_dir)
